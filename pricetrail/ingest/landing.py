@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import NoDataError
 from pricetrail.functions import dates
+from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.numbers import total
-from pricetrail.functions.strict_json import value_if
+from pricetrail.functions.strict_json import json_type, value_if
 from pricetrail.ingest import crawls
 from pricetrail.sources import layers
 from pricetrail.sources.lake import Lake
@@ -112,17 +113,23 @@ def _stamped_lines(pages: DataFrame) -> DataFrame:
         F.col("page").alias("_page"),
         F.col("crawled_at").alias("_crawled_at"),
     )
-    listings = pages.select(*FOLDER_LABELS, "payload", F.to_json(stamps).alias("stamps")).withColumn(
-        "listing", F.explode(F.from_json("payload", crawls.PAYLOAD)["data"])
-    )
-    return listings.withColumn("line", _merge_objects(_as_object("listing"), F.col("stamps")))
+    stamped = pages.select(*FOLDER_LABELS, "payload", F.to_json(stamps).alias("stamps"))
+    listings = stamped.withColumn("listing", F.explode(_listing_objects(F.col("payload"))))
+    return listings.withColumn("line", _merge_objects(F.col("listing"), F.col("stamps")))
+
+
+def _listing_objects(payload: Column) -> Column:
+    """The `data` elements as compact object texts. A stray scalar or array goes under `_element`."""
+    texts = F.from_json(payload, crawls.PAYLOAD)["data"]
+    # As text, a string in braces looks like an object. Only pages that may hold one are parsed again.
+    may_mislead = payload.rlike(r'"(\{|\\u007[bB])')
+    variants = F.when(may_mislead, F.from_json(payload, "data array<variant>")["data"])
 
+    def as_object(text: Column, variant: Column) -> Column:
+        is_object = text.startswith("{") & (json_type(variant) != "string")
+        return F.when(is_object, text).otherwise(F.to_json(F.struct(text.alias("_element"))))
 
-def _as_object(element: str) -> Column:
-    """A `data` element as object text. A stray scalar or array is kept under `_element`."""
-    text = F.col(element)
-    is_object = text.startswith("{") & text.endswith("}")
-    return F.when(is_object, text).otherwise(F.to_json(F.struct(text.alias("_element"))))
+    return F.zip_with(texts, or_empty(variants), as_object)
 
 
 def _merge_objects(first: Column, second: Column) -> Column:
