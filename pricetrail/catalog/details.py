@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from pricetrail.functions import arrays, dates
 from pricetrail.functions.casts import safe_cast
 from pricetrail.operators.sequences import join_as_of
+from pricetrail.operators.skew import crowded_keys
 from pricetrail.warehouse.staging import READING_KEY, product_readings
 
 
@@ -23,7 +24,11 @@ def enrich_readings(listings: DataFrame, details: DataFrame) -> DataFrame:
         "current_seller.name AS seller_name",
         "list_price AS detail_list_price",
     )
-    enriched = join_as_of(readings, pages, "product_id", "read_at", "fetched_at", "fetch_id")
+    # The calendar bounds a product's readings, but nothing bounds its fetches.
+    crowded = crowded_keys(details, "product_id")
+    enriched = join_as_of(
+        readings, pages, "product_id", "read_at", "fetched_at", "fetch_id", crowded
+    )
     return enriched.drop("read_at", "fetched_at")
 
 

@@ -1,4 +1,4 @@
-"""Arguments that may be given in a short form."""
+"""Small building blocks for column expressions."""
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
@@ -29,3 +29,8 @@ def all_of(conditions: Iterable[Column]) -> Column:
 def any_of(conditions: Iterable[Column]) -> Column:
     """The disjunction of the conditions; false if there are none."""
     return reduce(or_, conditions, F.lit(False))
+
+
+def computed_once(value: Column) -> Column:
+    """The value as a one-row generator, which the optimizer will not copy into later filters."""
+    return F.explode_outer(F.array(value))

@@ -1,10 +1,14 @@
 """JSON parsing that takes a declared schema at its word.
 
-Spark's parser ignores whatever follows the first value and turns any value into text for a string
+Spark's parser ignores whatever follows the first value, and turns any value into text for a string
 field. Here the text is parsed inside an envelope, which only closes properly after exactly one
-value, and string fields are read as variants, which remember their JSON type.
+value. The rare text in which a string field might hold something else is parsed a second time,
+into variants, which remember their JSON type.
 """
 
+import re
+from collections.abc import Iterator
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -17,7 +21,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from pricetrail.functions.columns import ColumnOrName, any_of, as_column
+from pricetrail.functions.columns import ColumnOrName, any_of, as_column, computed_once
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -25,15 +29,24 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
+# Spark's names for the types of variants, and what JSON calls them. All others are numbers.
+_JSON_TYPES = {
+    "VOID": "null",
+    "BOOLEAN": "boolean",
+    "STRING": "string",
+    "ARRAY": "array",
+    "OBJECT": "object",
+}
+
+# A field name that is spelled with an escape, and so could be any name.
+_ESCAPED_NAME = r'\\[^"\\]*+"\s*+:'
+
 
 def json_type(variant: ColumnOrName) -> Column:
     """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    kind = F.substring_index(F.schema_of_variant(variant), "<", 1)
-    return (
-        F.when(kind.isNull() | (kind == "VOID"), "null")
-        .when(kind.isin("BOOLEAN", "STRING", "ARRAY", "OBJECT"), F.lower(kind))
-        .otherwise("number")
-    )
+    kind = F.substring_index(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
+    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
+    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
 
 
 def value_if(variant: ColumnOrName, data_type: str) -> Column:
@@ -52,22 +65,43 @@ def with_json_object(
     """
     envelope_schema = (
         StructType()
-        .add("values", ArrayType(_strings_as_variants(schema)))
+        .add("values", ArrayType(schema))
         .add("closed", "boolean")
         .add("malformed", "string")
     )
     enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
-    # A generator keeps the optimizer from copying the parse into every filter on its result.
-    parsed_once = F.explode(F.array(F.from_json(enveloped, envelope_schema, _STANDARD_JSON)))
     envelope = F.col(name)
-    value = F.get(envelope["values"], 0)
     fits = (
         envelope["malformed"].isNull()
         & envelope["closed"]
         & (F.size(envelope["values"]) == 1)
-        & ~_has_false_string(value, schema)
+        & ~_mistypes_a_string(as_column(text), schema)
     )
-    return rows.withColumn(name, parsed_once).withColumn(name, F.when(fits, value.cast(schema)))
+    return rows.withColumn(
+        name, computed_once(F.from_json(enveloped, envelope_schema, _STANDARD_JSON))
+    ).withColumn(name, computed_once(F.when(fits, F.get(envelope["values"], 0))))
+
+
+def _mistypes_a_string(text: Column, schema: DataType) -> Column:
+    """Whether the text gives another JSON type to something that is declared as a string."""
+    names = "|".join(map(re.escape, sorted(set(_string_fields(schema)))))
+    if not names:
+        return F.lit(False)
+    suspect = text.rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | (
+        text.contains("\\") & text.rlike(_ESCAPED_NAME)
+    )
+    typed = F.array(F.from_json(text, _strings_as_variants(schema)))
+    return suspect & F.exists(typed, lambda value: _has_false_string(value, schema))
+
+
+def _string_fields(data_type: DataType, name: str = "") -> Iterator[str]:
+    if isinstance(data_type, StructType):
+        for field in data_type:
+            yield from _string_fields(field.dataType, field.name)
+    elif isinstance(data_type, ArrayType):
+        yield from _string_fields(data_type.elementType, name)
+    elif isinstance(data_type, StringType):
+        yield name
 
 
 def _strings_as_variants(data_type: DataType) -> DataType:
@@ -81,7 +115,7 @@ def _strings_as_variants(data_type: DataType) -> DataType:
 
 
 def _has_false_string(value: Column, declared: DataType) -> Column:
-    """Whether something declared as a string holds another JSON type. Never null."""
+    """Whether a variant in the place of a declared string holds another type. Never null."""
     if isinstance(declared, StructType):
         return any_of(
             _has_false_string(value[field.name], field.dataType)

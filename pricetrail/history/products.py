@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import at_hour
 from pricetrail.operators.catch_up import RUN_AT
-from pricetrail.operators.picks import first_per_key
+from pricetrail.operators.picks import first_per_key, first_per_period
 from pricetrail.operators.sequences import with_previous
+from pricetrail.operators.skew import crowded_keys
 from pricetrail.operators.snapshots import SnapshotSpec
 from pricetrail.operators.stored_history import StoredHistory
 from pricetrail.sources.lake import Lake
@@ -60,7 +61,7 @@ def known_products(staged: DataFrame, *extra_columns: str) -> DataFrame:
 def daily_products(staged: DataFrame) -> DataFrame:
     """Each crawl day's products as its last run saw them, with the day's snapshot time."""
     known = staged.where("product_id IS NOT NULL")
-    last = first_per_key(known, ["product_id", "dt"], [F.desc("hour"), "category_slug"])
+    last = first_per_period(known, "product_id", "dt", [F.desc("hour"), "category_slug"])
     return last.select("product_id", *ATTRIBUTES, at_hour("dt", DAILY_SNAPSHOT_HOUR).alias(RUN_AT))
 
 
@@ -73,7 +74,8 @@ def daily_runs(staged: DataFrame) -> list[datetime]:
 def with_previous_version(history: DataFrame, columns: list[str]) -> DataFrame:
     """Add struct `previous`, with some columns of the product's version before each one."""
     slices = F.struct("valid_from", F.substring("scd_id", 1, 2))
-    return with_previous(history, "product_id", ["valid_from", "scd_id"], columns, slices)
+    crowded = crowded_keys(history, "product_id")
+    return with_previous(history, "product_id", ["valid_from", "scd_id"], columns, crowded, slices)
 
 
 def attribute_changes(history: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pricetrail.errors import NoDataError
 from pricetrail.functions.dates import month_label
 from pricetrail.sources import layers
+from pricetrail.sources.folders import replacing_folders, scan_folders
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.schemas import SILVER, STRING, extended
 from pricetrail.sources.scratch import materialize
@@ -50,7 +51,8 @@ def compact_month(
     if dry_run:
         return plan
 
-    shares = plan.select(*COMPACTED_LABELS, F.ceil(F.col("row_count") / rows_per_file).alias("files"))
+    new_files = F.ceil(F.col("row_count") / rows_per_file)
+    shares = plan.select(*COMPACTED_LABELS, new_files.alias("files"))
     share = F.pmod(F.xxhash64("product_id", "dt", "hour"), F.col("files"))
     tasks = max(lake.spark.sparkContext.defaultParallelism, 2 * rows // rows_per_file)
     merged = (
@@ -60,10 +62,11 @@ def compact_month(
         .sortWithinPartitions(*COMPACTED_LABELS, "product_id", "dt", "hour")
         .select(*COMPACTED.names)
     )
-    layers.replacing_folders(merged, COMPACTED_LABELS).parquet(lake.compacted, compression="snappy")
+    replacing_folders(merged, COMPACTED_LABELS).parquet(lake.compacted, compression="snappy")
     return plan
 
 
 def read_compacted(lake: Lake) -> DataFrame:
     """All compacted listings, with their `month`."""
-    return lake.spark.read.schema(COMPACTED).parquet(lake.compacted).select(*COMPACTED.names)
+    stored = scan_folders(lake.spark, lake.compacted, [lake.compacted], COMPACTED)
+    return stored.select(*COMPACTED.names)

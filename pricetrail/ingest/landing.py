@@ -7,6 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import VariantType
 
 from pricetrail.errors import NoDataError
 from pricetrail.functions import dates
@@ -15,13 +16,21 @@ from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import json_type, value_if
 from pricetrail.ingest import crawls
 from pricetrail.sources import layers
+from pricetrail.sources.folders import writing_tasks
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import literal_rows
-from pricetrail.sources.schemas import FOLDER_LABELS
+from pricetrail.sources.schemas import BIGINT, FOLDER_LABELS, INT, STRING, record
 from pricetrail.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# A longer crawl is cut into several gzip files, which different tasks write and later read.
+PAGES_PER_FILE = 2_500
+
+_GLANCE = record(
+    id=BIGINT, name=VariantType(), price=BIGINT, _category_id=BIGINT, _page=INT, _crawled_at=STRING
+)
+
 
 @dataclass(frozen=True)
 class LandingReport:
@@ -62,15 +71,16 @@ def land_pages(
     if listings == 0:
         raise NoDataError("no crawl yielded any listings")
     payloads = chosen.join(responses.select("response_id", "payload"), "response_id")
-    layers.write_bronze(_stamped_lines(layers.by_folder(payloads)), lake.bronze)
+    file_of_page = F.floor(F.col("page") / PAGES_PER_FILE)
+    by_file = payloads.repartition(writing_tasks(lake.spark), *FOLDER_LABELS, file_of_page)
+    layers.write_bronze(_stamped_lines(by_file), lake.bronze)
     log.info("landed %d listings", listings)
     return LandingReport(listings, unknown)
 
 
 def landed_listings(lines: DataFrame) -> DataFrame:
     """A glance at Bronze lines: their stamps, and id, name and price where well typed."""
-    fields = "id bigint, name variant, price bigint, _category_id bigint, _page int, _crawled_at string"
-    return lines.withColumn("listing", F.from_json("line", fields)).select(
+    return lines.withColumn("listing", F.from_json("line", _GLANCE)).select(
         *FOLDER_LABELS,
         F.col("listing._category_id").alias("category_id"),
         F.col("listing._page").alias("page"),
@@ -119,9 +129,9 @@ def _stamped_lines(pages: DataFrame) -> DataFrame:
 
 
 def _listing_objects(payload: Column) -> Column:
-    """The `data` elements as compact object texts. A stray scalar or array goes under `_element`."""
+    """The `data` elements as compact object texts. Any other value goes under `_element`."""
     texts = F.from_json(payload, crawls.PAYLOAD)["data"]
-    # As text, a string in braces looks like an object. Only pages that may hold one are parsed again.
+    # As text, a string in braces looks like an object, so pages that may hold one are parsed again.
     may_mislead = payload.rlike(r'"(\{|\\u007[bB])')
     variants = F.when(may_mislead, F.from_json(payload, "data array<variant>")["data"])
 

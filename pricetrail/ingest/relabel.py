@@ -10,6 +10,7 @@ from pricetrail.errors import JobError
 from pricetrail.functions import dates
 from pricetrail.functions.numbers import total
 from pricetrail.sources import layers
+from pricetrail.sources.folders import scan_folders
 from pricetrail.sources.schemas import SILVER, STRING, extended
 from pricetrail.sources.scratch import materialize
 
@@ -50,7 +51,8 @@ def plan_moves(listings: DataFrame) -> DataFrame:
 
 def apply_moves(listings: DataFrame, moves: DataFrame) -> DataFrame:
     """The rows that stay, with `dt` corrected and the former label in `old_dt`."""
-    kept = listings.withColumn("true_dt", _true_day()).join(moves, [*_NEW_FOLDER, "dt"], "left_semi")
+    dated = listings.withColumn("true_dt", _true_day())
+    kept = dated.join(moves, [*_NEW_FOLDER, "dt"], "left_semi")
     return kept.withColumns({"old_dt": F.col("dt"), "dt": F.col("true_dt")}).drop("true_dt")
 
 
@@ -73,7 +75,8 @@ def migrate_silver(listings: DataFrame, corrected_layer: str) -> RelabelReport:
 
 def read_migrated(spark: SparkSession, corrected_layer: str) -> DataFrame:
     """A migrated layer with each row's former label."""
-    return spark.read.schema(extended(SILVER, old_dt=STRING)).parquet(corrected_layer)
+    days = layers.day_folders(spark, corrected_layer)
+    return scan_folders(spark, corrected_layer, days, extended(SILVER, old_dt=STRING))
 
 
 def _true_day() -> Column:

@@ -94,4 +94,4 @@ def build_silver(lake: Lake, day: str = "*", shop_url: str = SHOP_URL) -> Silver
     lines = layers.read_bronze(lake.spark, lake.bronze, day)
     if lines.isEmpty():
         raise NoDataError(f"Bronze has no lines for day {day}")
-    return store_as_silver(lines, lake.silver, shop_url)
+    return store_as_silver(layers.spread_large_files(lines), lake.silver, shop_url)

@@ -94,14 +94,15 @@ def _changes(
     values = F.struct(*spec.checked(source_columns))
     opens = ~values.eqNullSafe(F.lag(values).over(by_run))
     if spec.closes_absent:
-        # An observation holds until the next run. A later arrival means the key was away.
+        # An observation holds until the next run; a later arrival means the key was away. The
+        # schedule has one row per run, which is what makes it safe to broadcast.
         schedule = literal_rows(
             observations.sparkSession,
             zip_longest(runs, runs[1:]),
             f"{RUN_AT} timestamp_ntz, _holds_until timestamp_ntz",
         )
         whole_key = by_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        observations = observations.join(schedule, RUN_AT).withColumns(
+        observations = observations.join(F.broadcast(schedule), RUN_AT).withColumns(
             {
                 "_earlier_held": F.lag("_holds_until").over(by_run),
                 "_last_holds": F.last("_holds_until").over(whole_key),

@@ -21,7 +21,8 @@ def join_valid_version(
     A version covers the dates from that of `valid_from` up to, but without, that of `valid_to`.
     A key's first version also covers all earlier days, because a history starts at its first
     snapshot and not at the first sighting. "First" goes by the full time, so two versions opened
-    on one day never both reach back.
+    on one day never both reach back. Versions that cover no day are left out before the join, so
+    a key that changes all day long brings no more of them than the calendar has days.
     """
     key = as_names(key)
     opening = F.struct("valid_from", "scd_id")
@@ -32,6 +33,7 @@ def join_valid_version(
         F.col("valid_to").cast("date").alias("_until"),
         *as_names(carry),
     )
+    spans = spans.where("(_since < _until) IS NOT FALSE")
     covered = (
         all_of(F.col(name) == F.col(f"_of_{name}") for name in key)
         & (F.col("_since").isNull() | (F.col(day) >= F.col("_since")))

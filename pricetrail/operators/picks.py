@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import DuplicateKeyError
 from pricetrail.functions.columns import ColumnOrName, Names, all_of, as_names
+from pricetrail.operators.skew import crowded_keys
 
 
 def top_per_key(
@@ -27,6 +28,21 @@ def first_per_key(rows: DataFrame, key: Names, order: Sequence[ColumnOrName]) ->
     return top_per_key(rows, key, order, 1, "_rank").drop("_rank")
 
 
+def first_per_period(
+    rows: DataFrame, entity: str, period: Names, order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """Each entity's time series: its first row in `order` for each period, such as a day.
+
+    The result is partitioned by entity and sorted by period, so windows, groups and joins by entity
+    that follow need no shuffle of their own. A crowded entity is thinned to one row per period
+    beforehand, across all tasks, so that the calendar bounds what any one task receives of it.
+    """
+    key = [entity, *as_names(period)]
+    if (crowded := crowded_keys(rows, entity)) is not None:
+        rows = rows.where(~crowded).unionByName(first_per_key(rows.where(crowded), key, order))
+    return first_per_key(rows.repartition(entity), key, order)
+
+
 def lowest_per_key(rows: DataFrame, key: Names, leading: Names, copies: str) -> DataFrame:
     """One row per key, the same one on every run; column `copies` counts the key's rows.
 

@@ -2,9 +2,9 @@
 
 A window puts all rows of a key into one task. That is fine where the calendar bounds them, as with
 one reading per crawl run, but not for a feed in which one product may hold a third of the rows.
-Here such crowded keys are cut into time slices that are processed side by side. Each slice is
-handed the last value before it, which a second, small window over one row per slice finds.
-Ordinary keys pay for a single window only.
+Here the keys marked as `crowded` (see `crowded_keys`) are cut into time slices that are processed
+side by side. Each slice is handed the last value before it, which a second, small window over one
+row per slice finds. Ordinary keys pay for a single window only.
 """
 
 from collections.abc import Sequence
@@ -15,30 +15,24 @@ from pyspark.sql import functions as F
 from pricetrail.functions import dates
 from pricetrail.functions.columns import Names, all_of, as_names
 
-ROWS_PER_WINDOW = 500_000
-
-# Only the largest keys are sliced. Any other holds under a thousandth of the rows and takes the
-# plain window, with the same result.
-_MOST_SLICED_KEYS = 1_000
-
 
 def with_previous(
     rows: DataFrame,
     key: Names,
     order: Sequence[str],
     columns: Names,
+    crowded: Column | None,
     slice_by: Column | None = None,
-    rows_per_window: int = ROWS_PER_WINDOW,
 ) -> DataFrame:
     """Add struct `previous`: the `columns` of the key's preceding row, null for its first row.
 
-    `order` starts with a time and leaves no ties. `slice_by` must never fall along that order; by
-    default it is the minute of that time. Null keys form one group.
+    `order` starts with a time and leaves no ties but between copies. `slice_by` must never fall
+    along that order; by default it is the minute of that time. Null keys form one group.
     """
-    key = as_names(key)
-    slices = _slices(rows, key, order[0], slice_by, rows_per_window)
+    slice_by = dates.truncate("minute", order[0]) if slice_by is None else slice_by
     valued = rows.withColumn("_value", F.struct(*as_names(columns)))
-    return _last_value_before(valued, key, order, slices).withColumnRenamed("_value", "previous")
+    linked = _last_value_before(valued, as_names(key), order, crowded, slice_by)
+    return linked.withColumnRenamed("_value", "previous")
 
 
 def join_as_of(
@@ -48,7 +42,7 @@ def join_as_of(
     left_time: str,
     right_time: str,
     tie_break: str,
-    rows_per_window: int = ROWS_PER_WINDOW,
+    crowded: Column | None,
 ) -> DataFrame:
     """Give each left row the columns of the latest right row at or before its time.
 
@@ -67,27 +61,13 @@ def join_as_of(
     )
     asks = left.withColumns({"_time": F.col(left_time), "_asks": F.lit(True)})
     both = asks.unionByName(offers, allowMissingColumns=True)
-    slices = _slices(both, key, "_time", None, rows_per_window)
-    answered = _last_value_before(both, key, ["_time", "_asks", "_tie"], slices)
+    minute = dates.truncate("minute", "_time")
+    answered = _last_value_before(both, key, ["_time", "_asks", "_tie"], crowded, minute)
     return answered.where("_asks").select(*left.columns, "_value.*")
 
 
-def _slices(
-    rows: DataFrame, key: list[str], time: str, slice_by: Column | None, rows_per_window: int
-) -> Column | None:
-    """A row's slice, null unless its key is crowded; `None` if no key is."""
-    key_hash = F.xxhash64(*key)
-    sizes = rows.groupBy(key_hash.alias("key_hash")).count()
-    largest = sizes.where(F.col("count") > rows_per_window).orderBy(F.desc("count"))
-    crowded = [row.key_hash for row in largest.take(_MOST_SLICED_KEYS)]
-    if not crowded:
-        return None
-    position = dates.truncate("minute", time) if slice_by is None else slice_by
-    return F.when(key_hash.isin(crowded), F.struct(position.alias("position")))
-
-
 def _last_value_before(
-    rows: DataFrame, key: list[str], order: Sequence[str], slices: Column | None
+    rows: DataFrame, key: list[str], order: Sequence[str], crowded: Column | None, slice_by: Column
 ) -> DataFrame:
     """Replace `_value` by the last non-null `_value` among the key's earlier rows."""
 
@@ -96,13 +76,14 @@ def _last_value_before(
         earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
         return F.last("_value", ignorenulls=True).over(earlier)
 
-    if slices is None:
+    if crowded is None:
         return rows.withColumn("_value", look_back(key, order))
 
-    sliced = rows.withColumns({"_slice": slices, "_real": F.lit(True)})
+    own_slice = F.when(crowded, F.struct(slice_by.alias("position")))
+    sliced = rows.withColumns({"_slice": own_slice, "_real": F.lit(True)})
     position = F.when(F.col("_value").isNotNull(), F.struct(*order))
     handed_over = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(crowded)
         .groupBy(*key, "_slice")
         .agg(F.max_by("_value", position).alias("_value"))
         .withColumns({"_value": look_back(key, ["_slice"]), "_real": F.lit(False)})

@@ -1,0 +1,42 @@
+"""Finding the keys that hold too many rows for one task.
+
+Operators send such keys along a route that splits them, and spare all other keys its cost. Both
+routes give the same rows, so only the plan depends on what is found here, never a result.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from pricetrail.functions.columns import Names, as_names
+
+ROWS_PER_KEY_SETTING = "spark.pricetrail.rowsPerKey"
+DEFAULT_ROWS_PER_KEY = 100_000
+
+# A key at the limit is expected this often in the probe, which tells its size to about a tenth.
+_PROBE_HITS = 100
+
+# Any key beyond the largest thousand holds under a thousandth of the rows.
+_MOST_CROWDED_KEYS = 1_000
+
+# What a row takes in a compressed file, roughly.
+_STORED_BYTES_PER_ROW = 40
+
+
+def crowded_keys(rows: DataFrame, key: Names) -> Column | None:
+    """A condition, never null, that marks the rows of crowded keys; `None` if there are none.
+
+    The probe reads the key columns only, and is skipped for an input that would fit one task whole.
+    """
+    limit = int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
+    if _estimated_bytes(rows) <= limit * _STORED_BYTES_PER_ROW:
+        return None
+    key_hash = F.xxhash64(*as_names(key))
+    fraction = min(1.0, _PROBE_HITS / limit)
+    hits = rows.select(key_hash.alias("key_hash")).sample(fraction, 0).groupBy("key_hash").count()
+    largest = hits.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
+    crowded = [row.key_hash for row in largest.take(_MOST_CROWDED_KEYS)]
+    return key_hash.isin(crowded) if crowded else None
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

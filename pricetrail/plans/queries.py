@@ -17,6 +17,7 @@ from pricetrail.plans.warehouse_steps import stored_relations
 from pricetrail.sources.exports import read_table, restore_bronze, restore_silver
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import no_rows
+from pricetrail.sources.schemas import BIGINT, BOOLEAN, INT, record
 from pricetrail.warehouse import facts
 
 log = logging.getLogger(__name__)
@@ -24,9 +25,17 @@ log = logging.getLogger(__name__)
 # Someone is waiting for the answer, so retries come quickly.
 _QUICK_RETRIES = RetryPolicy(first_wait_seconds=1.0)
 
-_PRICE_REPORT = (
-    "date_key int, hour int, product_key bigint, price bigint, list_price bigint, "
-    "product_id bigint, seller_key bigint, category_key bigint, is_current boolean, price_cu bigint"
+_PRICE_REPORT = record(
+    date_key=INT,
+    hour=INT,
+    product_key=BIGINT,
+    price=BIGINT,
+    list_price=BIGINT,
+    product_id=BIGINT,
+    seller_key=BIGINT,
+    category_key=BIGINT,
+    is_current=BOOLEAN,
+    price_cu=BIGINT,
 )
 
 
@@ -77,14 +86,10 @@ def _restored_lake(spark: SparkSession, tables_dir: str) -> Lake:
 
 
 def _price_report(relations: dict[str, DataFrame]) -> DataFrame:
-    grain = ["date_key", "hour", "product_key"]
-    # The stored change fact has no hour, so its rows are derived again to meet their readings.
-    changes = facts.with_dimension_keys(
-        facts.price_changes(relations["stg_price_readings"]), relations[PRODUCT_HISTORY]
-    )
+    changes = relations["fact_price_change"].select(*facts.GRAIN, "price_cu")
     return (
         relations["fact_price_daily"]
+        .join(changes, list(facts.GRAIN), "left")
         .join(relations["dim_product"], "product_key")
-        .join(changes.selectExpr(*grain, "old_price AS price_cu"), grain, "left")
-        .select(*(column.split()[0] for column in _PRICE_REPORT.split(",")))
+        .select(*_PRICE_REPORT.names)
     )

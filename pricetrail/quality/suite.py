@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.functions.columns import any_of
 from pricetrail.functions.numbers import total
 
 
@@ -58,7 +59,9 @@ def failed_tests(outcomes: DataFrame) -> list[str]:
 
 
 def _nulls(model: DataFrame, columns: Sequence[str]) -> DataFrame:
-    return _as_rows(model, {(name, "not_null"): F.count_if(F.isnull(name)) for name in columns})
+    # The filter reaches the scan, which then skips the row groups that have no nulls.
+    gappy = model.where(any_of(F.isnull(name) for name in columns))
+    return _as_rows(gappy, {(name, "not_null"): F.count_if(F.isnull(name)) for name in columns})
 
 
 def _bad_keys(model: DataFrame, columns: Sequence[str]) -> DataFrame:

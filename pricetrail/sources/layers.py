@@ -1,19 +1,19 @@
-"""Bronze and Silver on storage: one folder per `dt=/hour=/category=`.
-
-The three labels are declared as strings, so the hour keeps its leading zero and a numeric category
-stays text whatever the session's partition-inference setting is.
-"""
+"""Bronze and Silver on storage: one folder per `dt=/hour=/category=`."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricetrail.sources import files
-from pricetrail.sources.literals import no_rows
+from pricetrail.sources.folders import replacing_folders, scan_folders, writing_tasks
 from pricetrail.sources.schemas import FOLDER_LABELS, SILVER, STRING, record
 
 BRONZE = record(line=STRING, dt=STRING, hour=STRING, category=STRING)
 
+# Several times what an ordinary category crawl leaves behind.
+LARGE_GZIP_BYTES = 1 << 20
+
 
 def day_folders(spark: SparkSession, layer: str, days: str = "*") -> list[str]:
     """The layer's day folders whose date matches a glob such as '2026-01-12' or '2026-01-*'."""
@@ -26,18 +26,23 @@ def read_bronze(spark: SparkSession, layer: str, days: str = "*") -> DataFrame:
 
 
 def read_bronze_folders(spark: SparkSession, layer: str, folders: Sequence[str]) -> DataFrame:
-    """Every line below some of the layer's folders. No other folder is even listed."""
-    if not folders:
-        return no_rows(spark, BRONZE)
-    return spark.read.schema(BRONZE).option("basePath", layer).text(list(folders), lineSep="\n")
+    """Every line below some of the layer's folders."""
+    return scan_folders(spark, layer, folders, BRONZE, "text", lineSep="\n")
 
 
 def read_silver(spark: SparkSession, layer: str, days: str = "*") -> DataFrame:
-    """The listings of some days. No other day's folders are even listed."""
-    folders = day_folders(spark, layer, days)
-    if not folders:
-        return no_rows(spark, SILVER)
-    return spark.read.schema(SILVER).option("basePath", layer).parquet(*folders)
+    """The listings of some days."""
+    return scan_folders(spark, layer, day_folders(spark, layer, days), SILVER)
+
+
+def spread_large_files(lines: DataFrame, above_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
+    """Deal the lines of large Bronze files out to many tasks, ahead of costly work on each line.
+
+    A gzip file cannot be split, so one task unpacks it, but that task need not parse it too. The
+    size test picks whole files before the scan; each is read once, and small ones are not shuffled.
+    """
+    is_large = F.col("_metadata.file_size") > above_bytes
+    return lines.where(~is_large).unionByName(lines.where(is_large).hint("rebalance"))
 
 
 def by_folder(rows: DataFrame) -> DataFrame:
@@ -46,21 +51,11 @@ def by_folder(rows: DataFrame) -> DataFrame:
 
 
 def in_ranges(rows: DataFrame, within_folder: str) -> DataFrame:
-    """Like `by_folder`, for a whole layer: equal ranges of folders, at least one per core.
+    """Like `by_folder`, for the thousands of folders of a whole layer: equal ranges of them.
 
-    Writing thousands of small folders costs time per file rather than per byte, so small tasks are
-    not merged. A folder that is larger than a range is cut along column `within_folder`.
+    A folder that is larger than a range is cut along column `within_folder`.
     """
-    spark = rows.sparkSession
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranges = max(spark.sparkContext.defaultParallelism, configured)
-    return rows.repartitionByRange(ranges, *FOLDER_LABELS, within_folder)
-
-
-def replacing_folders(rows: DataFrame, labels: Sequence[str]) -> DataFrameWriter:
-    """A writer that replaces the folders that the rows fill and leaves all others alone."""
-    writer = rows.write.partitionBy(*labels)
-    return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    return rows.repartitionByRange(writing_tasks(rows.sparkSession), *FOLDER_LABELS, within_folder)
 
 
 def write_bronze(lines: DataFrame, layer: str) -> None:

@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from pricetrail.errors import ConcurrentWriteError, NoDataError, SchemaError
 from pricetrail.sources import files
-from pricetrail.sources.literals import no_rows
+from pricetrail.sources.folders import scan_folders
 
 Partition = str | None
 Notes = Mapping[str, object]
@@ -34,22 +34,17 @@ class Table:
     `ConcurrentWriteError` rather than undo their change.
 
     `partition_by` names a column of few values, such as a day; a stored table keeps the one that
-    it was created with. Partitions are named by the text of their value. With `gather`, each
-    partition's rows are brought together before writing, large partitions split, so that files
-    come out at a useful size. `notes` are facts that a job publishes together with its rows, such
-    as the deliveries applied so far.
+    it was created with. Partitions are named by the text of their value. `notes` are facts that a
+    job publishes together with its rows, such as the deliveries applied so far.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, partition_by: str | None = None, gather: bool = True
-    ):
+    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
         self.version = 0
         self.schema = StructType()
         self.notes: dict = {}
-        self._gather = gather
         self._folders: list[str] = []
         if manifests := files.names_in(spark, f"{self.path}/manifests", "*.json"):
             self._adopt(files.read_text(spark, f"{self.path}/manifests/{manifests[-1]}"))
@@ -130,8 +125,6 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid4().hex}"
-        if self.partition_by and self._gather:
-            rows = rows.hint("rebalance", self.partition_by)
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
         return self._folders_of(write)
 
@@ -146,10 +139,8 @@ class Table:
         return unquote(value) if self.partition_by and value != _NULL_PARTITION else None
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
-        if not folders:
-            return no_rows(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
-        stored = reader.parquet(*(f"{self.path}/data/{folder}" for folder in folders))
+        data = f"{self.path}/data"
+        stored = scan_folders(self.spark, data, [f"{data}/{name}" for name in folders], schema)
         return stored.selectExpr(*(f"`{name}`" for name in schema.names))
 
     def _publish(self, folders: list[str], schema: StructType, notes: Notes) -> "Table":

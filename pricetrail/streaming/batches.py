@@ -21,35 +21,31 @@ FILES_PER_BATCH = 1_000
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
 
-def read_feed(spark: SparkSession, folder: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The price feed as a stream of the Parquet files that are delivered into a folder."""
+def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The price feed as a stream of the Parquet files that arrive in a folder, or match a glob."""
     reader = spark.readStream.schema(PRICE_FEED).option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**NEVER_TOO_OLD).parquet(folder)
+    return reader.options(**NEVER_TOO_OLD).parquet(path)
 
 
 def start(
     stream: DataFrame, handle: Callable[[DataFrame], object], checkpoint: str, every: str | None
 ) -> StreamingQuery:
-    """Hand each batch to `handle`: at an interval such as '1 minute', or until all is caught up."""
+    """Hand each batch to `handle`: at an interval such as '1 minute', or until all is caught up.
 
-    def handle_cached(batch: DataFrame, _batch_id: int) -> None:
-        batch.persist()
-        try:
-            handle(batch)
-        finally:
-            batch.unpersist()
-
-    writer = stream.writeStream.foreachBatch(handle_cached).option("checkpointLocation", checkpoint)
+    Batches are not cached. They are files, and each use of one reads only the columns it needs.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
     timing = {"processingTime": every} if every else {"availableNow": True}
-    return writer.trigger(**timing).start()
+    return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
 
-def stored_rows(table: Table, partitions: set[Partition], like: DataFrame) -> DataFrame:
-    """Some partitions of a table; no rows, shaped `like` others, before its first write."""
-    return table.read(partitions) if table.exists else like.limit(0)
+def with_stored(rows: DataFrame, table: Table, partitions: set[Partition]) -> DataFrame:
+    """The rows together with those of some partitions of a table, which need not exist yet."""
+    return rows.unionByName(table.read(partitions)) if partitions & table.partitions else rows
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Names, partitions: set[Partition]) -> None:
     """Add the rows whose key the table lacks. Each key occurs once and belongs in `partitions`."""
-    seen = stored_rows(table, partitions, rows).select(*as_names(key))
-    table.append(join_groups(rows, seen, key, "left_anti"))
+    if partitions & table.partitions:
+        rows = join_groups(rows, table.read(partitions).select(*as_names(key)), key, "left_anti")
+    table.append(rows)

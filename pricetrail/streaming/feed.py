@@ -7,43 +7,68 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.concurrency import run_together
 from pricetrail.functions import dates
 from pricetrail.operators.picks import first_per_key
-from pricetrail.operators.sequences import with_previous
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.table import Table
 from pricetrail.streaming import batches
-from pricetrail.streaming.batches import append_unseen, stored_rows
+from pricetrail.streaming.batches import append_unseen, with_stored
 from pricetrail.warehouse.staging import READING_KEY
 
 CURRENT_PRICES = "current_prices"
 READINGS = "feed_readings"
-PRICE_CHANGES = "feed_price_changes"
+UPDATES = "feed_updates"
 WINDOWS = "feed_windows"
 SET_ASIDE = "late_or_untimed_updates"
 
+PRODUCT_BUCKETS = 16
 LATE_AFTER_HOURS = 24
 WINDOW_HOURS = 6
 
-_UPDATE_ORDER = ["crawled_at", "update_id"]
+UPDATE_ORDER = ("crawled_at", "update_id")
 
 
 def start_feed_stream(
     lake: Lake,
+    name: str,
     feed: DataFrame,
     take_in: Callable[[Lake, DataFrame], None],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Run one of this module's functions on a streaming feed, with a checkpoint of its own."""
-    checkpoint = lake.stream_checkpoint(take_in.__name__)
-    return batches.start(feed, partial(take_in, lake), checkpoint, every)
+    """Run a batch handler on a streaming feed. A stream of the same `name` resumes after a stop."""
+    return batches.start(feed, partial(take_in, lake), lake.stream_checkpoint(name), every)
 
 
-def upsert_current_prices(lake: Lake, batch: DataFrame) -> None:
-    """Keep each product's newest update. A late, older one never overwrites it."""
-    columns = ["product_id", "update_id", "price", "list_price", "inventory_status", "crawled_at"]
-    _keep_newest(lake.table(CURRENT_PRICES), batch.where("product_id IS NOT NULL").select(*columns))
+def newest_per_product(updates: DataFrame) -> DataFrame:
+    """Each product's update with the latest crawl time; an untimed one counts as the oldest."""
+    return first_per_key(updates, "product_id", [F.desc_nulls_last(n) for n in UPDATE_ORDER])
+
+
+def with_crawl_day(updates: DataFrame) -> DataFrame:
+    """Add `crawl_day`, by which the tables that are kept in event time are partitioned."""
+    return updates.withColumn("crawl_day", F.col("crawled_at").cast("date"))
+
+
+def upsert_current_prices(lake: Lake, batch: DataFrame, buckets: int = PRODUCT_BUCKETS) -> None:
+    """Keep each product's newest update. A late, older one never overwrites it.
+
+    Only the buckets that hold the batch's products are rewritten. A table keeps the number of
+    `buckets` that it was created with.
+    """
+    table = lake.table(CURRENT_PRICES, partition_by="bucket")
+    buckets = table.notes.get("buckets", buckets)
+    updates = (
+        batch.where("product_id IS NOT NULL")
+        .select("product_id", "update_id", "price", "list_price", "inventory_status", "crawled_at")
+        .withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)))
+    )
+    touched = table.partitions_of(updates)
+    newest = newest_per_product(with_stored(updates, table, touched))
+    table.replace(touched, newest, {"buckets": buckets})
+
+
+def read_current_prices(lake: Lake) -> DataFrame:
+    """One row per product, from its newest update so far."""
+    return lake.table(CURRENT_PRICES).read().drop("bucket")
 
 
 def append_first_readings(lake: Lake, batch: DataFrame) -> None:
@@ -55,86 +80,33 @@ def append_first_readings(lake: Lake, batch: DataFrame) -> None:
     append_unseen(table, readings, READING_KEY, table.partitions_of(batch))
 
 
-def maintain_price_changes(lake: Lake, batch: DataFrame) -> None:
-    """Keep the table of price changes right, although a late update may add, alter or withdraw some.
-
-    Every update is stored with the price before it, by crawl day. A batch can only affect the days
-    from its earliest on, so only those are read and linked anew. The price that a product had
-    before them is on its first update there or, failing that, is its newest price.
-    """
-    timed = batch.dropna(subset=["product_id", "crawled_at"])
-    updates = _with_crawl_day(timed.select("update_id", "product_id", "crawled_at", "price"))
-    chain = lake.table("feed_price_chain", partition_by="crawl_day")
-    newest = lake.table("feed_price_chain_ends")
-
-    days = chain.partitions_of(updates)
-    days |= {day for day in chain.partitions if days and day >= min(days)}
-    unlinked = updates.withColumn("old_price", F.lit(None).cast("bigint"))
-    stored = stored_rows(chain, days, unlinked)
-    ends = stored_rows(newest, {None}, updates)
-    chain.replace(days, _linked(stored, updates, ends))
-
-    changes = chain.read(days).where("price != old_price")
-    lake.table(PRICE_CHANGES, partition_by="crawl_day").replace(
-        days,
-        changes.selectExpr(
-            "update_id",
-            "product_id",
-            "crawled_at AS changed_at",
-            "old_price AS price_cu",
-            "price AS price_moi",
-            "crawl_day",
-        ),
-    )
-    # Last, so that a batch replayed after a stop still finds the prices from before it.
-    _keep_newest(newest, updates)
+def read_first_readings(lake: Lake) -> DataFrame:
+    """All readings passed on so far."""
+    return lake.table(READINGS).read()
 
 
 def monitor_feed(lake: Lake, batch: DataFrame) -> None:
     """Keep volume and quality per window of crawl time; late and untimed updates are set aside.
 
-    Updates are stored once each, by crawl day, and the windows of the days that a batch touches are
-    counted again from them. So neither a repeated delivery nor a replayed batch counts twice.
+    Updates are stored once each, by crawl day, and the days that a batch touches are judged again
+    from them. So neither a repeated delivery nor a replayed batch counts twice.
     """
+    batch = with_crawl_day(batch)
+    seen = lake.table(UPDATES, partition_by="crawl_day")
+    days = seen.partitions_of(batch)
+    append_unseen(seen, first_per_key(batch, "update_id", ["received_at"]), "update_id", days)
+
     is_late = F.col("received_at") > dates.add("hour", LATE_AFTER_HOURS, "crawled_at")
-    updates = _with_crawl_day(batch.dropDuplicates(["update_id"])).withColumn("late", is_late)
-    on_time = lake.table("feed_updates", partition_by="crawl_day")
+    updates = seen.read(days).withColumn("late", is_late)
     set_aside = lake.rejects(SET_ASIDE, partition_by="crawl_day")
-    days = on_time.partitions_of(_with_crawl_day(batch))
-    run_together(
-        lake.spark,
-        [
-            partial(append_unseen, on_time, updates.where("NOT late"), "update_id", days),
-            partial(append_unseen, set_aside, updates.where("late IS NOT FALSE"), "update_id", days),
-        ],
-    )
-
-    timed_days = days - {None}
-    counted = on_time.read(timed_days).unionByName(set_aside.read(timed_days))
-    lake.table(WINDOWS, partition_by="crawl_day").replace(timed_days, _window_counts(counted))
+    set_aside.replace(days, updates.where("late IS NOT FALSE"))
+    windows = lake.table(WINDOWS, partition_by="crawl_day")
+    windows.replace(days, _window_counts(updates.where("crawl_day IS NOT NULL")))
 
 
-def _with_crawl_day(updates: DataFrame) -> DataFrame:
-    return updates.withColumn("crawl_day", F.col("crawled_at").cast("date"))
-
-
-def _keep_newest(table: Table, updates: DataFrame) -> None:
-    candidates = stored_rows(table, {None}, updates).unionByName(updates)
-    newest_first = [F.desc_nulls_last(name) for name in _UPDATE_ORDER]
-    table.overwrite(first_per_key(candidates, "product_id", newest_first))
-
-
-def _linked(stored: DataFrame, updates: DataFrame, ends: DataFrame) -> DataFrame:
-    """The stored and the new updates, once each, with `old_price` set from the one before."""
-    hints = stored.withColumn("fallback", F.lit(False)).unionByName(
-        ends.withColumns({"old_price": F.col("price"), "fallback": F.lit(True)})
-    )
-    openings = first_per_key(hints, "product_id", ["fallback", *_UPDATE_ORDER])
-    merged = stored.drop("old_price").unionByName(updates.distinct().join(stored, "update_id", "left_anti"))
-    paired = with_previous(merged, "product_id", _UPDATE_ORDER, "price")
-    opened = paired.join(openings.select("product_id", "old_price"), "product_id", "left")
-    old_price = F.expr("IF(previous IS NULL, old_price, previous.price)")
-    return opened.withColumn("old_price", old_price).select(*stored.columns)
+def read_windows(lake: Lake) -> DataFrame:
+    """The counts of every window that has had an update."""
+    return lake.table(WINDOWS).read().drop("crawl_day")
 
 
 def _window_counts(updates: DataFrame) -> DataFrame:

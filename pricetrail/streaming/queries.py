@@ -1,63 +1,50 @@
-"""The streams, each replayed from exported tables into a scratch lake, in several batches."""
+"""The streams, each run over exported tables into a scratch lake until it has caught up."""
 
-import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pricetrail.sources import layers
-from pricetrail.sources.exports import read_table, restore_bronze
+from pricetrail.sources import files, layers
+from pricetrail.sources.exports import restore_bronze
 from pricetrail.sources.lake import Lake
-from pricetrail.streaming import batches, feed
+from pricetrail.streaming import batches, feed, price_changes
 from pricetrail.streaming.silver import start_silver_stream
 
-REPLAY_BATCHES = 3
-
 
 def stream_bronze_to_silver(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The Silver layer that results from processing the Bronze files as they land."""
     lake = Lake.scratch(spark)
     restore_bronze(lake, tables_dir)
-    files_per_batch = _share_of_files(layers.read_bronze(spark, lake.bronze))
-    start_silver_stream(lake, files_per_batch).awaitTermination()
+    start_silver_stream(lake).awaitTermination()
     return layers.read_silver(spark, lake.silver)
 
 
 def stream_price_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's current price after the whole feed."""
-    return _replayed(spark, tables_dir, feed.upsert_current_prices, feed.CURRENT_PRICES)
+    return feed.read_current_prices(_caught_up(spark, tables_dir, feed.upsert_current_prices))
 
 
 def stream_reading_dedupe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One reading per product and run out of a feed with repeats."""
-    return _replayed(spark, tables_dir, feed.append_first_readings, feed.READINGS)
+    return feed.read_first_readings(_caught_up(spark, tables_dir, feed.append_first_readings))
 
 
 def stream_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The price changes in a feed whose updates may come late or twice."""
-    return _replayed(spark, tables_dir, feed.maintain_price_changes, feed.PRICE_CHANGES)
+    lake = _caught_up(spark, tables_dir, price_changes.maintain_price_changes)
+    return price_changes.read_price_changes(lake)
 
 
 def stream_feed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feed's volume, lateness and quality in six-hour windows."""
-    return _replayed(spark, tables_dir, feed.monitor_feed, feed.WINDOWS)
-
-
-def _share_of_files(delivered: DataFrame) -> int:
-    return max(1, math.ceil(len(delivered.inputFiles()) / REPLAY_BATCHES))
+    return feed.read_windows(_caught_up(spark, tables_dir, feed.monitor_feed))
 
 
-def _replayed(
-    spark: SparkSession, tables_dir: str, take_in: Callable[[Lake, DataFrame], None], result: str
-) -> DataFrame:
-    """Deliver the exported feed as files, each a stretch of arrival time, and stream them in."""
+def _caught_up(
+    spark: SparkSession, tables_dir: str, take_in: Callable[[Lake, DataFrame], None]
+) -> Lake:
     lake = Lake.scratch(spark)
-    inbox = f"{lake.root}/feed"
-    updates = read_table(spark, tables_dir, "price_feed")
-    deliveries = REPLAY_BATCHES * max(1, updates.rdd.getNumPartitions())
-    updates.repartitionByRange(deliveries, "received_at", "update_id").write.parquet(inbox)
-
-    files_per_batch = deliveries // REPLAY_BATCHES
-    stream = batches.read_feed(spark, inbox, files_per_batch)
-    feed.start_feed_stream(lake, stream, take_in).awaitTermination()
-    return lake.table(result).read().drop("crawl_day")
+    # A file stream takes a single file only through a glob; this one fits a folder as well.
+    stream = batches.read_feed(spark, files.as_literal(tables_dir) + "/{price_feed.parquet}")
+    feed.start_feed_stream(lake, "feed", stream, take_in).awaitTermination()
+    return lake

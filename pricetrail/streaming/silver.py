@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.ingest.silver import SilverReport, store_as_silver
-from pricetrail.sources import files, layers
+from pricetrail.sources import layers
 from pricetrail.sources.lake import Lake
 from pricetrail.streaming import batches
 
@@ -36,11 +36,11 @@ def start_silver_stream(
     )
 
     def rebuild(batch: DataFrame) -> None:
-        folders = sorted({files.as_literal(row.folder) for row in batch.collect()})
+        folders = sorted({row.folder for row in batch.collect()})
         if not folders:
             return
         lines = layers.read_bronze_folders(lake.spark, lake.bronze, folders)
-        report = store_as_silver(lines, lake.silver)
+        report = store_as_silver(layers.spread_large_files(lines), lake.silver)
         if on_batch:
             on_batch(report)
 

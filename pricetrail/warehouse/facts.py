@@ -9,6 +9,8 @@ from pricetrail.operators.joins import join_valid_version
 from pricetrail.warehouse.dimensions import in_calendar
 from pricetrail.warehouse.staging import MEASURES
 
+GRAIN = ("date_key", "hour", "product_key")
+
 
 def with_dimension_keys(readings: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:
     """The readings that the calendar and a product version cover, with the keys of both.
@@ -34,14 +36,16 @@ def price_changes(readings: DataFrame) -> DataFrame:
 def daily_price_fact(readings: DataFrame, history: DataFrame) -> DataFrame:
     """One row per observed price."""
     keyed = with_dimension_keys(readings, history)
-    return keyed.select("date_key", "hour", "product_key", *MEASURES)
+    return keyed.select(*GRAIN, *MEASURES)
 
 
 def price_change_fact(readings: DataFrame, history: DataFrame) -> DataFrame:
-    """One row per real change, with the old price (price_cu) and the new one (price_moi)."""
+    """One row per real change, with the old price (price_cu) and the new one (price_moi).
+
+    It has the grain of the daily fact, so that a change can be joined to its reading.
+    """
     return with_dimension_keys(price_changes(readings), history).select(
-        "date_key",
-        "product_key",
+        *GRAIN,
         F.col("crawled_at").alias("changed_at"),
         F.col("old_price").alias("price_cu"),
         F.col("price").alias("price_moi"),

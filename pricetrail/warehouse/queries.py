@@ -58,7 +58,7 @@ def fact_price_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fact_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every real price change between a product's consecutive readings."""
     model = facts.price_change_fact(*_readings_and_history(spark, tables_dir))
-    return store_model(Lake.scratch(spark), "fact_price_change", model)
+    return store_model(Lake.scratch(spark), "fact_price_change", model).drop("hour")
 
 
 def _stored_lookup(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
@@ -69,4 +69,4 @@ def _stored_lookup(spark: SparkSession, tables_dir: str, entity: str) -> DataFra
 
 def _readings_and_history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
     staged = staging.staged_listings(read_listings(spark, tables_dir))
-    return staging.price_readings(staged), read_table(spark, tables_dir, "product_history")
+    return staging.readings_by_product(staged), read_table(spark, tables_dir, "product_history")

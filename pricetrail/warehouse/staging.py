@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.casts import strict_cast
-from pricetrail.operators.picks import first_per_key
+from pricetrail.operators.picks import first_per_key, first_per_period
 
 # Columns whose type changes in staging. The cast of crawled_at drops its offset, unapplied.
 STAGED_TYPES = {"quantity_sold": "int", "crawled_at": "timestamp_ntz", "dt": "date", "hour": "int"}
@@ -39,6 +39,13 @@ def price_readings(staged: DataFrame) -> DataFrame:
     return chosen.select(*READING_KEY, *MEASURES, "crawled_at")
 
 
+def readings_by_product(staged: DataFrame) -> DataFrame:
+    """The price readings of known products, partitioned by product, which is how facts use them."""
+    known = staged.where("product_id IS NOT NULL")
+    chosen = first_per_period(known, "product_id", ["dt", "hour"], ["category_slug"])
+    return chosen.select(*READING_KEY, *MEASURES, "crawled_at")
+
+
 def publish_views(raw: DataFrame) -> dict[str, DataFrame]:
     """Make both staging models available to SQL in this session, and return them by name."""
     staged = staged_listings(raw)
@@ -52,15 +59,16 @@ def product_readings(listings: DataFrame) -> DataFrame:
     """Silver reduced to one row per known product and run, with `dt` a date and `hour` a number.
 
     However many categories list a product, it now has at most 24 rows a day. The calendar thus
-    bounds any later window over one product.
+    bounds any later window over one product, and that window needs no further shuffle.
     """
-    return first_per_key(_of_known_products(listings), READING_KEY, ["category"])
+    known = _of_known_products(listings)
+    return first_per_period(known, "product_id", ["dt", "hour"], ["category"])
 
 
 def day_prices(listings: DataFrame) -> DataFrame:
     """Each known product's last listing of each day that shows a real price, one above 0."""
     priced = _of_known_products(listings).where("price > 0")
-    return first_per_key(priced, ["product_id", "dt"], [F.desc("hour"), "category"])
+    return first_per_period(priced, "product_id", "dt", [F.desc("hour"), "category"])
 
 
 def _of_known_products(listings: DataFrame) -> DataFrame:

@@ -23,9 +23,10 @@ TABLES = (
 
 
 def star_models(raw: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
-    """The staging views, dimensions and facts by name. Nothing is computed or written."""
+    """The staging views, dimensions and facts by name. Nothing is written."""
     views = staging.publish_views(raw)
-    staged, readings = views["stg_listings"], views["stg_price_readings"]
+    staged = views["stg_listings"]
+    readings = staging.readings_by_product(staged)
     lookups = {entity: dimensions.lookup_dimension(staged, entity) for entity in dimensions.LOOKUPS}
     return {
         **views,
@@ -39,7 +40,10 @@ def star_models(raw: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
 
 def store_model(lake: Lake, name: str, model: DataFrame) -> DataFrame:
     """Replace a warehouse table by the model's rows, and read it back."""
-    return lake.table(name, PARTITIONING.get(name)).overwrite(model).read()
+    if partition_by := PARTITIONING.get(name):
+        # Otherwise every task would leave a small file in every day. Large days are split.
+        model = model.hint("rebalance", partition_by)
+    return lake.table(name, partition_by).overwrite(model).read()
 
 
 def build_star(lake: Lake, raw: DataFrame, history: DataFrame) -> None:
