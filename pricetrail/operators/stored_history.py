@@ -26,7 +26,7 @@ class StoredHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str, spec: snapshots.SnapshotSpec):
-        self.table = Table(spark, path, partition_by=_STATE, gather=False)
+        self.table = Table(spark, path, partition_by=_STATE)
         self.spec = spec
 
     @property
