@@ -33,6 +33,14 @@ FROM (SELECT *, lag(price) OVER (PARTITION BY product_id ORDER BY dt, hour) AS o
 GROUP BY dt, category
 """
 
+WEEKDAY_REPRICING = f"""
+SELECT category_id, isodow(dt)::INT AS dow, count(DISTINCT dt) AS days,
+       count(*) FILTER (price > old_price) AS rises, count(*) FILTER (price < old_price) AS drops
+FROM ({FACT_ROWS})
+WHERE price <> old_price
+GROUP BY ALL
+"""
+
 TOP_PRICE_DROPS = f"""
 SELECT dt, category,
        row_number() OVER (PARTITION BY dt, category

@@ -19,8 +19,8 @@ from pricetrail.operators.medians import exact_median
 from pricetrail.operators.picks import first_per_key, top_per_key
 from pricetrail.operators.spines import period_number, period_spine
 from pricetrail.sources.scratch import materialize
-from pricetrail.warehouse.dimensions import CALENDAR_START
-from pricetrail.warehouse.facts import with_dimension_keys
+from pricetrail.warehouse.dimensions import CALENDAR_START, date_dimension
+from pricetrail.warehouse.facts import price_changes, with_dimension_keys
 
 
 def weekly_trend(readings: DataFrame, history: DataFrame) -> DataFrame:
@@ -63,6 +63,21 @@ def change_rates(readings: DataFrame) -> DataFrame:
     return days.withColumn("change_rate", F.expr("try_divide(rises + drops, compared)"))
 
 
+def changes_by_weekday(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """Per category and ISO weekday (dow): rises, drops, and the days on which any happened."""
+    prices = readings.select("product_id", "dt", "hour", "price")
+    changes = with_dimension_keys(price_changes(prices), history, "category_id")
+    days = changes.groupBy("category_id", "date_key").agg(
+        F.expr("count_if(price > old_price)").alias("rises"),
+        F.expr("count_if(price < old_price)").alias("drops"),
+    )
+    # The date dimension is a fixed sixteen years, whatever the data.
+    dated = days.join(F.broadcast(date_dimension(readings.sparkSession)), "date_key")
+    return dated.groupBy("category_id", "dow").agg(
+        F.count("*").alias("days"), F.sum("rises").alias("rises"), F.sum("drops").alias("drops")
+    )
+
+
 def steepest_drops(day_prices: DataFrame, count: int = 10) -> DataFrame:
     """The `count` largest relative price drops of each day and category."""
     cut = F.col("old_price") - F.col("price")

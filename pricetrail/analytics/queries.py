@@ -22,6 +22,12 @@ def price_change_rate_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.change_rates(product_readings(read_listings(spark, tables_dir)))
 
 
+def weekday_repricing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """On which weekdays each category's prices rise and fall, by the price-change fact's rows."""
+    readings = product_readings(read_listings(spark, tables_dir))
+    return market.changes_by_weekday(readings, read_table(spark, tables_dir, "product_history"))
+
+
 def top_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten steepest price drops of each day and category."""
     return market.steepest_drops(day_prices(read_listings(spark, tables_dir)))

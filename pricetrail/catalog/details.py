@@ -32,6 +32,19 @@ def enrich_readings(listings: DataFrame, details: DataFrame) -> DataFrame:
     return enriched.drop("read_at", "fetched_at")
 
 
+def fetch_backlog(listings: DataFrame, history: DataFrame, details: DataFrame) -> DataFrame:
+    """The listed products whose page was 'never_fetched', or is 'outdated' by a later change."""
+    listed = listings.where("product_id IS NOT NULL").select("product_id").distinct()
+    fetches = details.groupBy("product_id").agg(F.max("fetched_at").alias("fetched_at"))
+    changes = history.groupBy("product_id").agg(F.max("valid_to").alias("changed_at"))
+    overtaken = fetches.join(changes, "product_id").where("changed_at > fetched_at")
+    missing = listed.subtract(fetches.select("product_id"))
+    outdated = listed.intersect(overtaken.select("product_id"))
+    return missing.withColumn("reason", F.lit("never_fetched")).unionByName(
+        outdated.withColumn("reason", F.lit("outdated"))
+    )
+
+
 def typed_specifications(details: DataFrame) -> DataFrame:
     """One row per specification attribute, its free text read as each type that it spells."""
     groups = details.select("fetch_id", F.posexplode("specifications.attributes"))

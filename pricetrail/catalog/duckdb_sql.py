@@ -145,3 +145,12 @@ FROM split
 WHERE len(f) = 6 AND (seller_id IS NULL) = (f[1] IS NULL) AND (joined_on IS NULL) = (f[4] IS NULL)
   AND (commission_rate IS NULL) = (f[5] IS NULL) AND (is_official IS NULL) = (f[6] IS NULL)
 """
+
+DETAIL_FETCH_BACKLOG = """
+SELECT DISTINCT product_id, IF(last_fetch IS NULL, 'never_fetched', 'outdated') AS reason
+FROM (SELECT DISTINCT product_id FROM silver_listings WHERE product_id IS NOT NULL)
+LEFT JOIN (SELECT product_id, max(fetched_at) AS last_fetch FROM product_details GROUP BY ALL)
+    USING (product_id)
+LEFT JOIN product_history USING (product_id)
+WHERE last_fetch IS NULL OR valid_to > last_fetch
+"""

@@ -23,6 +23,13 @@ def listing_detail_enrichment(spark: SparkSession, tables_dir: str) -> DataFrame
     return details.enrich_readings(read_listings(spark, tables_dir), _details(spark, tables_dir))
 
 
+def detail_fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The products whose detail page should be fetched next, and why."""
+    history = read_table(spark, tables_dir, "product_history")
+    listings = read_listings(spark, tables_dir)
+    return details.fetch_backlog(listings, history, _details(spark, tables_dir))
+
+
 def specification_safe_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Specifications flattened, with their text as typed values wherever it converts."""
     return details.typed_specifications(_details(spark, tables_dir))

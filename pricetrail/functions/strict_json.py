@@ -56,12 +56,17 @@ def value_if(variant: ColumnOrName, data_type: str) -> Column:
 
 
 def with_json_object(
-    rows: DataFrame, name: str, text: ColumnOrName, schema: StructType | MapType
+    rows: DataFrame,
+    name: str,
+    text: ColumnOrName,
+    schema: StructType | MapType,
+    raw_strings: bool = False,
 ) -> DataFrame:
     """Add column `name`: the text parsed, or null unless it is one object that fits `schema`.
 
     An object fits if each declared field is absent, null or of its type; a whole number fits a
-    double. Undeclared fields are dropped, and fields declared as variants take anything.
+    double. Undeclared fields are dropped, and fields declared as variants take anything. With
+    `raw_strings`, so do those declared as strings, which then hold the value's JSON text.
     """
     envelope_schema = (
         StructType()
@@ -71,12 +76,9 @@ def with_json_object(
     )
     enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     envelope = F.col(name)
-    fits = (
-        envelope["malformed"].isNull()
-        & envelope["closed"]
-        & (F.size(envelope["values"]) == 1)
-        & ~_mistypes_a_string(as_column(text), schema)
-    )
+    fits = envelope["malformed"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
+    if not raw_strings:
+        fits &= ~_mistypes_a_string(as_column(text), schema)
     return rows.withColumn(
         name, computed_once(F.from_json(enveloped, envelope_schema, _STANDARD_JSON))
     ).withColumn(name, computed_once(F.when(fits, F.get(envelope["values"], 0))))

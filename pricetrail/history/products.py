@@ -47,15 +47,19 @@ def stored_products(lake: Lake, spec: SnapshotSpec = PRODUCT_SNAPSHOT) -> Stored
     return StoredHistory(lake.spark, lake.table_path(PRODUCT_HISTORY), spec)
 
 
-def known_products(staged: DataFrame, *extra_columns: str) -> DataFrame:
-    """Every product ever listed, as last seen in the lowest category that ever listed it.
+def defining_listings(staged: DataFrame) -> DataFrame:
+    """Each product's last listing in the lowest category that ever listed it.
 
     Holding on to one category keeps a product that is listed in several from flipping between
     their ids and opening a version each time.
     """
     order = ["category_slug", F.desc_nulls_first("crawled_at"), F.desc("dt"), F.desc("hour")]
-    latest = first_per_key(staged, "product_id", order)
-    return latest.select("product_id", *ATTRIBUTES, *extra_columns)
+    return first_per_key(staged, "product_id", order)
+
+
+def known_products(staged: DataFrame, *extra_columns: str) -> DataFrame:
+    """Every product ever listed, with the attributes of its defining listing."""
+    return defining_listings(staged).select("product_id", *ATTRIBUTES, *extra_columns)
 
 
 def daily_products(staged: DataFrame) -> DataFrame:

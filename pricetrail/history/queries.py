@@ -14,7 +14,7 @@ from pricetrail.operators.catch_up import RUN_AT
 from pricetrail.operators.snapshots import SnapshotSpec, change_set
 from pricetrail.operators.stored_history import StoredHistory
 from pricetrail.sources.exports import read_listings, read_table
-from pricetrail.sources.scratch import scratch_folder
+from pricetrail.sources.scratch import materialize, scratch_folder
 from pricetrail.warehouse.staging import staged_listings
 
 SNAPSHOT_TIME = datetime(2026, 1, 12, 5, 7)
@@ -48,11 +48,12 @@ def snapshot_added_column(
     spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """The history once its source gains `badge_count`: merely 'carried', and also 'checked'."""
+    source = materialize(products.known_products(_staged(spark, tables_dir), "badge_count"))
 
     def run(variant: str, *also_checked: str) -> DataFrame:
         spec = replace(PRODUCT_SNAPSHOT, check_columns=(*products.CHECKED, *also_checked))
-        history = _after_snapshot(spark, tables_dir, spec, as_of, "badge_count")
-        return history.select(F.lit(variant).alias("variant"), "*")
+        history = _copied_history(spark, tables_dir, spec).take_snapshot(source, as_of)
+        return history.read().select(F.lit(variant).alias("variant"), "*")
 
     variants = [partial(run, "carried"), partial(run, "checked", "badge_count")]
     carried, checked = run_together(spark, variants)
@@ -141,9 +142,9 @@ def _copied_history(spark: SparkSession, tables_dir: str, spec: SnapshotSpec) ->
 
 
 def _after_snapshot(
-    spark: SparkSession, tables_dir: str, spec: SnapshotSpec, as_of: datetime, *extra_columns: str
+    spark: SparkSession, tables_dir: str, spec: SnapshotSpec, as_of: datetime
 ) -> DataFrame:
-    source = products.known_products(_staged(spark, tables_dir), *extra_columns)
+    source = products.known_products(_staged(spark, tables_dir))
     return _copied_history(spark, tables_dir, spec).take_snapshot(source, as_of).read()
 
 

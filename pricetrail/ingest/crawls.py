@@ -38,10 +38,13 @@ def page_outcomes(responses: DataFrame) -> DataFrame:
     `response_id` and `listings` describe the page's earliest good response and are null without
     one. `failure` says how its latest response would end a crawl.
     """
-    parsed = with_json_object(responses, "body", "payload", record())
     answered = F.col("http_status").eqNullSafe(200)
-    is_json = F.col("body").isNotNull()
-    listings = F.when(answered & is_json, F.array_size(F.from_json("payload", PAYLOAD)["data"]))
+    parsed = with_json_object(responses, "body", "payload", PAYLOAD, raw_strings=True)
+    # Only a payload that is no listing page is parsed again, to see if it is any object at all.
+    unexplained = F.when(answered & F.isnull("body"), F.col("payload"))
+    parsed = with_json_object(parsed, "other", unexplained, record())
+    is_json = F.col("body").isNotNull() | F.col("other").isNotNull()
+    listings = F.array_size("body.data")
     failure = F.when(~answered, "http_error").when(~is_json, "not_json").otherwise("empty")
     graded = parsed.select(
         *CRAWL, "page", "response_id", listings.alias("listings"), failure.alias("failure")

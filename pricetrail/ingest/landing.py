@@ -13,7 +13,7 @@ from pricetrail.errors import NoDataError
 from pricetrail.functions import dates
 from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.numbers import total
-from pricetrail.functions.strict_json import json_type, value_if
+from pricetrail.functions.strict_json import value_if
 from pricetrail.ingest import crawls
 from pricetrail.sources import layers
 from pricetrail.sources.folders import writing_tasks
@@ -132,11 +132,11 @@ def _listing_objects(payload: Column) -> Column:
     """The `data` elements as compact object texts. Any other value goes under `_element`."""
     texts = F.from_json(payload, crawls.PAYLOAD)["data"]
     # As text, a string in braces looks like an object, so pages that may hold one are parsed again.
-    may_mislead = payload.rlike(r'"(\{|\\u007[bB])')
+    may_mislead = payload.contains('"{') | payload.contains('"\\u007')
     variants = F.when(may_mislead, F.from_json(payload, "data array<variant>")["data"])
 
     def as_object(text: Column, variant: Column) -> Column:
-        is_object = text.startswith("{") & (json_type(variant) != "string")
+        is_object = text.startswith("{") & value_if(variant, "string").isNull()
         return F.when(is_object, text).otherwise(F.to_json(F.struct(text.alias("_element"))))
 
     return F.zip_with(texts, or_empty(variants), as_object)
@@ -144,5 +144,6 @@ def _listing_objects(payload: Column) -> Column:
 
 def _merge_objects(first: Column, second: Column) -> Column:
     """Two compact JSON objects as one, without parsing either."""
-    joined = F.concat(F.left(first, F.length(first) - 1), F.lit(","), F.substr(second, F.lit(2)))
+    unclosed = F.substr(first.cast("binary"), F.lit(1), F.octet_length(first) - 1).cast("string")
+    joined = F.concat(unclosed, F.lit(","), F.substr(second, F.lit(2)))
     return F.when(first == "{}", second).otherwise(joined)

@@ -31,7 +31,7 @@ def plan_moves(listings: DataFrame) -> DataFrame:
     """Per corrected folder: the one old day `dt` whose rows fill it, and rows `kept` and `dropped`.
 
     Where several old days meet, the one crawled last wins, untimed ones lose, and the later day
-    settles a tie. Rows are counted per crawl time first, so the plan is as small as the folder list.
+    settles a tie. Rows are counted per crawl time first, so the plan is as short as a folder list.
     """
     crawls = listings.groupBy("dt", "hour", "category", "crawled_at").count()
     arrivals = (
@@ -51,8 +51,9 @@ def plan_moves(listings: DataFrame) -> DataFrame:
 
 def apply_moves(listings: DataFrame, moves: DataFrame) -> DataFrame:
     """The rows that stay, with `dt` corrected and the former label in `old_dt`."""
-    dated = listings.withColumn("true_dt", _true_day())
-    kept = dated.join(moves, [*_NEW_FOLDER, "dt"], "left_semi")
+    contested = moves.where("dropped > 0").select(*_NEW_FOLDER, F.col("dt").alias("winner"))
+    dated = listings.withColumn("true_dt", _true_day()).join(contested, _NEW_FOLDER, "left")
+    kept = dated.where("winner IS NULL OR winner = dt").drop("winner")
     return kept.withColumns({"old_dt": F.col("dt"), "dt": F.col("true_dt")}).drop("true_dt")
 
 
@@ -65,7 +66,7 @@ def migrate_silver(listings: DataFrame, corrected_layer: str) -> RelabelReport:
     if layers.day_folders(listings.sparkSession, corrected_layer):
         raise JobError(f"{corrected_layer} already holds a Silver layer")
     moves = plan_moves(listings)
-    corrected = layers.in_ranges(apply_moves(listings, moves), "product_id")
+    corrected = layers.across_cores(apply_moves(listings, moves), "product_id")
     layers.write_silver(corrected, corrected_layer, "old_dt")
     moved = F.when(F.col("dt") != F.col("true_dt"), F.col("kept"))
     report = RelabelReport(*moves.agg(total(moved), total("dropped")).first())

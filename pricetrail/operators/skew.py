@@ -38,5 +38,13 @@ def crowded_keys(rows: DataFrame, key: Names) -> Column | None:
     return key_hash.isin(crowded) if crowded else None
 
 
+def spread_by(rows: DataFrame, key: Names, within_key: str, tasks: int) -> DataFrame:
+    """Bring each key's rows to one task, but deal a crowded key out by column `within_key`."""
+    placement = as_names(key)
+    if (crowded := crowded_keys(rows, key)) is not None:
+        placement.append(F.when(crowded, F.col(within_key)))
+    return rows.repartition(tasks, *placement)
+
+
 def _estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

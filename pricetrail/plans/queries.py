@@ -1,20 +1,22 @@
 """The whole runs, each on a scratch lake restored from exported tables."""
 
 import logging
-from datetime import date, datetime
-from functools import reduce
+from datetime import date, datetime, time
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.concurrency import run_together
 from pricetrail.errors import GateError
 from pricetrail.history.products import PRODUCT_HISTORY, stored_products
 from pricetrail.history.queries import SNAPSHOT_TIME
 from pricetrail.ingest.gate import GateLimits
+from pricetrail.plans.extension import extend_warehouse
 from pricetrail.plans.runs import refresh_warehouse, run_day
 from pricetrail.plans.steps import RetryPolicy
 from pricetrail.plans.warehouse_steps import stored_relations
-from pricetrail.sources.exports import read_table, restore_bronze, restore_silver
+from pricetrail.sources.exports import read_listings, read_table, restore_bronze, restore_silver
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import no_rows
 from pricetrail.sources.schemas import BIGINT, BOOLEAN, INT, record
@@ -51,8 +53,9 @@ def daily_run(
 
     There are no rows if the gate stops the run.
     """
-    lake = _restored_lake(spark, tables_dir)
-    restore_bronze(lake, tables_dir)
+    lake = Lake.scratch(spark)
+    restores = (restore_silver, restore_bronze, _restore_history)
+    run_together(spark, [partial(restore, lake, tables_dir) for restore in restores])
     categories = read_table(spark, tables_dir, "crawl_categories")
     try:
         status = run_day(lake, day, hour, categories, snapshot_time, limits, _QUICK_RETRIES)
@@ -60,15 +63,16 @@ def daily_run(
         return no_rows(spark, _PRICE_REPORT)
     for failure in status.failed_tests:
         log.warning("data test failed: %s", failure)
-    return _price_report(stored_relations(lake))
+    return _price_report(lake)
 
 
 def warehouse_refresh(
     spark: SparkSession, tables_dir: str, snapshot_time: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """Refresh the warehouse from Silver, then count the rows of each of its relations."""
-    lake = _restored_lake(spark, tables_dir)
-    refresh_warehouse(lake, snapshot_time, _QUICK_RETRIES)
+    lake = Lake.scratch(spark)
+    _restore_history(lake, tables_dir)
+    refresh_warehouse(lake, snapshot_time, _QUICK_RETRIES, read_listings(spark, tables_dir))
     relations = stored_relations(lake)
     relations["product_snapshot"] = relations.pop(PRODUCT_HISTORY)
     counts = (
@@ -78,18 +82,32 @@ def warehouse_refresh(
     return reduce(DataFrame.unionByName, counts)
 
 
-def _restored_lake(spark: SparkSession, tables_dir: str) -> Lake:
+def warehouse_extension(
+    spark: SparkSession,
+    tables_dir: str,
+    day: date = date(2026, 1, 11),
+    snapshot_time: datetime = SNAPSHOT_TIME,
+) -> DataFrame:
+    """Build the warehouse as it stood before `day`, extend it by the rest, and list every price."""
     lake = Lake.scratch(spark)
-    restore_silver(lake, tables_dir)
-    stored_products(lake).adopt(read_table(spark, tables_dir, "product_history"))
-    return lake
+    _restore_history(lake, tables_dir)
+    listings = read_listings(spark, tables_dir)
+    earlier = listings.where(F.col("dt") < str(day))
+    extend_warehouse(lake, day, datetime.combine(day, time.min), earlier)
+    extend_warehouse(lake, day, snapshot_time, listings)
+    return _price_report(lake)
+
+
+def _restore_history(lake: Lake, tables_dir: str) -> None:
+    stored_products(lake).adopt(read_table(lake.spark, tables_dir, "product_history"))
 
 
-def _price_report(relations: dict[str, DataFrame]) -> DataFrame:
-    changes = relations["fact_price_change"].select(*facts.GRAIN, "price_cu")
+def _price_report(lake: Lake) -> DataFrame:
+    changes = lake.table("fact_price_change").read().select(*facts.GRAIN, "price_cu")
     return (
-        relations["fact_price_daily"]
+        lake.table("fact_price_daily")
+        .read()
         .join(changes, list(facts.GRAIN), "left")
-        .join(relations["dim_product"], "product_key")
+        .join(lake.table("dim_product").read(), "product_key")
         .select(*_PRICE_REPORT.names)
     )

@@ -15,6 +15,7 @@ from pricetrail.ingest.compaction import compact_month
 from pricetrail.ingest.gate import GateLimits, require_complete_run
 from pricetrail.ingest.silver import build_silver
 from pricetrail.plans import warehouse_steps
+from pricetrail.plans.extension import extend_warehouse
 from pricetrail.plans.steps import RetryPolicy, run_steps
 from pricetrail.quality.suite import failed_tests
 from pricetrail.sources.lake import Lake
@@ -41,36 +42,40 @@ def run_day(
     snapshot_time: datetime,
     limits: GateLimits = GateLimits(),
     retry: RetryPolicy = RetryPolicy(),
+    incremental: bool = False,
 ) -> RunStatus:
     """Take a day's Bronze through Silver into the tested star schema.
 
     The crawl of `hour` must pass the gate first; if not, `GateError` is raised and nothing written.
+    By default the warehouse is rebuilt from all of Silver. An `incremental` run gives the same
+    history, dimensions and facts at the cost of the new days only, and leaves the raw table alone.
     """
     retry.run("gate", partial(require_complete_run, lake, str(day), hour, categories, limits))
-    readers_of_silver = [
-        partial(load_raw_listings, lake),
-        partial(compact_month, lake, f"{day:%Y-%m}"),
-    ]
-    steps = {
-        "silver": partial(build_silver, lake, str(day)),
-        "load_and_compact": partial(run_together, lake.spark, readers_of_silver),
+    load, compact = partial(load_raw_listings, lake), partial(compact_month, lake, f"{day:%Y-%m}")
+    rebuild = {
+        "load_and_compact": partial(run_together, lake.spark, [load, compact]),
         "snapshot": partial(warehouse_steps.snapshot_products, lake, snapshot_time),
         "models": partial(warehouse_steps.build_models, lake),
         "tests": partial(warehouse_steps.check_models, lake),
     }
+    extend = {"extend": partial(extend_warehouse, lake, day, snapshot_time), "compact": compact}
+    steps = {"silver": partial(build_silver, lake, str(day)), **(extend if incremental else rebuild)}
     run_steps(lake, f"daily-{day}-{hour}-{snapshot_time:%Y%m%dT%H%M%S}", steps, retry)
     return RunStatus(failed_tests(lake.table(warehouse_steps.TEST_RESULTS).read()))
 
 
 def refresh_warehouse(
-    lake: Lake, snapshot_time: datetime, retry: RetryPolicy = RetryPolicy()
+    lake: Lake,
+    snapshot_time: datetime,
+    retry: RetryPolicy = RetryPolicy(),
+    listings: DataFrame | None = None,
 ) -> None:
-    """Load Silver, build all models, and take the product snapshot last.
+    """Load the lake's Silver, or `listings`, build all models, and take the product snapshot last.
 
     The dimensions and facts therefore show the history as it was before this run.
     """
     steps = {
-        "load": partial(load_raw_listings, lake),
+        "load": partial(load_raw_listings, lake, listings),
         "models": partial(warehouse_steps.build_models, lake),
         "snapshot": partial(warehouse_steps.snapshot_products, lake, snapshot_time),
     }

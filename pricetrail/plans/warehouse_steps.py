@@ -1,5 +1,6 @@
 """The warehouse steps that runs are made of. Each reads the lake's stored tables."""
 
+from collections.abc import Mapping
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -13,6 +14,7 @@ from pricetrail.warehouse import staging, star
 from pricetrail.warehouse.raw import RAW_LISTINGS
 
 TEST_RESULTS = "test_results"
+DIGEST = "listings_digest"
 
 
 def snapshot_products(lake: Lake, as_of: datetime) -> None:
@@ -23,13 +25,21 @@ def snapshot_products(lake: Lake, as_of: datetime) -> None:
 
 def build_models(lake: Lake) -> None:
     """Rebuild staging, dimensions and facts from the raw table and the history as it stands."""
-    star.build_star(lake, lake.table(RAW_LISTINGS).read(), _history(lake))
+    # Any old day may have changed, so a later extension must not trust its digest of them.
+    if (digest := lake.table(DIGEST)).notes:
+        digest.truncate()
+    views = staging.publish_views(lake.table(RAW_LISTINGS).read())
+    star.build_star(lake, views["stg_listings"], _history(lake))
 
 
 def check_models(lake: Lake) -> DataFrame:
-    """Run the test suite, store its outcomes and return them. No tested table is changed."""
-    outcomes = run_suite(stored_relations(lake))
-    return lake.table(TEST_RESULTS).overwrite(outcomes.repartition(1)).read()
+    """Test all stored relations and return the outcomes. No tested table is changed."""
+    return store_test_results(lake, stored_relations(lake))
+
+
+def store_test_results(lake: Lake, models: Mapping[str, DataFrame]) -> DataFrame:
+    """Run the test suite on the models, and store its outcomes in place of the last ones."""
+    return lake.table(TEST_RESULTS).overwrite(run_suite(models).hint("rebalance")).read()
 
 
 def stored_relations(lake: Lake) -> dict[str, DataFrame]:
@@ -38,7 +48,7 @@ def stored_relations(lake: Lake) -> dict[str, DataFrame]:
     return {
         RAW_LISTINGS: raw,
         **staging.publish_views(raw),
-        **{name: lake.table(name).read() for name in star.TABLES},
+        **{name: lake.table(name).read() for name in (*star.DIMENSIONS, *star.FACTS)},
         PRODUCT_HISTORY: _history(lake),
     }
 

@@ -14,7 +14,7 @@ from pricetrail.quality.freshness import Source, grade_freshness
 from pricetrail.quality.suite import run_suite
 from pricetrail.sources.exports import read_listings, read_table
 from pricetrail.sources.lake import Lake
-from pricetrail.warehouse.staging import READING_KEY
+from pricetrail.warehouse.staging import READING_KEY, publish_views
 from pricetrail.warehouse.star import star_models
 
 LISTING_KEY = ("product_id", "dt", "hour", "category")
@@ -75,8 +75,9 @@ def check_severity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def warehouse_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The outcome of every configured test on staging, the history and the star schema."""
     history = read_table(spark, tables_dir, "product_history")
-    models = star_models(read_listings(spark, tables_dir), history)
-    return run_suite({**models, "product_history": history})
+    views = publish_views(read_listings(spark, tables_dir))
+    models = star_models(views["stg_listings"], history)
+    return run_suite({**views, **models, "product_history": history})
 
 
 def source_freshness(

@@ -1,10 +1,12 @@
 """Bronze and Silver on storage: one folder per `dt=/hour=/category=`."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.operators.skew import spread_by
 from pricetrail.sources import files
 from pricetrail.sources.folders import replacing_folders, scan_folders, writing_tasks
 from pricetrail.sources.schemas import FOLDER_LABELS, SILVER, STRING, record
@@ -35,6 +37,12 @@ def read_silver(spark: SparkSession, layer: str, days: str = "*") -> DataFrame:
     return scan_folders(spark, layer, day_folders(spark, layer, days), SILVER)
 
 
+def read_silver_since(spark: SparkSession, layer: str, first_day: date) -> DataFrame:
+    """The listings of a day and all later ones."""
+    days = [folder for folder in day_folders(spark, layer) if folder >= f"{layer}/dt={first_day}"]
+    return scan_folders(spark, layer, days, SILVER)
+
+
 def spread_large_files(lines: DataFrame, above_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
     """Deal the lines of large Bronze files out to many tasks, ahead of costly work on each line.
 
@@ -50,12 +58,12 @@ def by_folder(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *FOLDER_LABELS)
 
 
-def in_ranges(rows: DataFrame, within_folder: str) -> DataFrame:
-    """Like `by_folder`, for the thousands of folders of a whole layer: equal ranges of them.
+def across_cores(rows: DataFrame, within_folder: str) -> DataFrame:
+    """Like `by_folder`, for the thousands of folders of a whole layer, which keep all cores busy.
 
-    A folder that is larger than a range is cut along column `within_folder`.
+    A crowded folder is shared between tasks by column `within_folder`.
     """
-    return rows.repartitionByRange(writing_tasks(rows.sparkSession), *FOLDER_LABELS, within_folder)
+    return spread_by(rows, FOLDER_LABELS, within_folder, writing_tasks(rows.sparkSession))
 
 
 def write_bronze(lines: DataFrame, layer: str) -> None:

@@ -9,6 +9,7 @@ was, and a job may read the table that it is replacing. No stored file is change
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 from uuid import uuid4
@@ -109,6 +110,12 @@ class Table:
             raise SchemaError(f"rows for {self.name} lack stored columns: {sorted(unmatched)}")
         return self._publish(kept + self._write(rows), rows.schema, {**self.notes, **(notes or {})})
 
+    def consolidate(self, most_folders: int = 30) -> "Table":
+        """Rewrite the partitions that appends have scattered over more than `most_folders`."""
+        folders = Counter(map(self._partition_of, self._folders))
+        scattered = {partition for partition, count in folders.items() if count > most_folders}
+        return self.replace(scattered, self.read(scattered)) if scattered else self
+
     def truncate(self) -> "Table":
         """Leave the table with its schema and no rows."""
         return self._publish([], self.read().schema, {})

@@ -1,8 +1,8 @@
 """Running a stream batch by batch.
 
-No reading is ever too late for these jobs, so no watermark could bound a state store. Their state
-is the stored tables instead, partitioned so that a batch reads and rewrites only the part that it
-concerns. Every handler can be given a batch twice, which is what Spark does after a stop.
+No reading is ever too late for the price tables, so no watermark on crawl time could bound a state
+store. Their state is the stored tables instead, partitioned so that a batch reads and rewrites only
+the part that it concerns. Every handler can be given a batch twice, as Spark does after a stop.
 """
 
 from collections.abc import Callable
@@ -32,9 +32,10 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch to `handle`: at an interval such as '1 minute', or until all is caught up.
 
-    Batches are not cached. They are files, and each use of one reads only the columns it needs.
+    Batches are not cached; each use of a batch of files reads only the columns that it needs. The
+    batch of an aggregated stream holds the groups that changed.
     """
-    writer = stream.writeStream.foreachBatch(lambda batch, _batch_id: handle(batch))
+    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _id: handle(batch))
     timing = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
@@ -48,4 +49,4 @@ def append_unseen(table: Table, rows: DataFrame, key: Names, partitions: set[Par
     """Add the rows whose key the table lacks. Each key occurs once and belongs in `partitions`."""
     if partitions & table.partitions:
         rows = join_groups(rows, table.read(partitions).select(*as_names(key)), key, "left_anti")
-    table.append(rows)
+    table.append(rows).consolidate()

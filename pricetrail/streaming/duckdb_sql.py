@@ -30,3 +30,11 @@ FROM (SELECT DISTINCT *, received_at > crawled_at + INTERVAL 24 HOUR AS late
       FROM price_feed WHERE crawled_at IS NOT NULL)
 GROUP BY window_start
 """
+
+STREAM_DELIVERY_LAG = """
+SELECT date_trunc('hour', received_at) AS hour_start, count(*) AS updates,
+       avg(lag) AS mean_lag_seconds, max(lag) AS max_lag_seconds
+FROM (SELECT DISTINCT update_id, received_at, date_diff('second', crawled_at, received_at) AS lag
+      FROM price_feed)
+GROUP BY hour_start
+"""

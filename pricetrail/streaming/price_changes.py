@@ -27,7 +27,7 @@ def maintain_price_changes(lake: Lake, batch: DataFrame) -> None:
     updates = with_crawl_day(timed.select("update_id", "product_id", "crawled_at", "price"))
     log = lake.table(PRICE_LOG, partition_by="crawl_day")
     since = min(log.partitions_of(updates), default=None)
-    log.append(updates.distinct())
+    log.append(updates.distinct()).consolidate()
 
     days = {day for day in log.partitions if since and day >= since}
     recent = log.read(days)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.sources import files, layers
 from pricetrail.sources.exports import restore_bronze
 from pricetrail.sources.lake import Lake
-from pricetrail.streaming import batches, feed, price_changes
+from pricetrail.streaming import arrivals, batches, feed, price_changes
 from pricetrail.streaming.silver import start_silver_stream
 
 
@@ -40,11 +40,22 @@ def stream_feed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
     return feed.read_windows(_caught_up(spark, tables_dir, feed.monitor_feed))
 
 
+def stream_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How long after their crawl the feed's updates arrived, per hour of arrival."""
+    lake = Lake.scratch(spark)
+    arrivals.start_lag_stream(lake, _feed_stream(spark, tables_dir)).awaitTermination()
+    return arrivals.read_hourly_lag(lake)
+
+
+def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    # A file stream takes a single file only through a glob; this one fits a folder as well.
+    return batches.read_feed(spark, files.as_literal(tables_dir) + "/{price_feed.parquet}")
+
+
 def _caught_up(
     spark: SparkSession, tables_dir: str, take_in: Callable[[Lake, DataFrame], None]
 ) -> Lake:
     lake = Lake.scratch(spark)
-    # A file stream takes a single file only through a glob; this one fits a folder as well.
-    stream = batches.read_feed(spark, files.as_literal(tables_dir) + "/{price_feed.parquet}")
+    stream = _feed_stream(spark, tables_dir)
     feed.start_feed_stream(lake, "feed", stream, take_in).awaitTermination()
     return lake

@@ -36,20 +36,25 @@ def date_dimension(spark: SparkSession) -> DataFrame:
     )
 
 
+def naming_listings(staged: DataFrame, entity: str) -> DataFrame:
+    """For each id of a brand, seller or category, the listing that names it: its latest.
+
+    An untimed listing counts as the latest of all, and the lowest name settles ties.
+    """
+    order = [F.desc_nulls_first("crawled_at"), F.asc_nulls_last(f"{entity}_name")]
+    return first_per_key(staged.where(f"{entity}_id IS NOT NULL"), f"{entity}_id", order)
+
+
 def lookup_dimension(staged: DataFrame, entity: str) -> DataFrame:
     """One row per id of a brand, seller or category, with its hashed key and its latest name.
 
-    An untimed listing counts as the latest, and the lowest name settles ties. Repeated sightings
-    are merged by a hash aggregate first, so a seller that holds much of the shop is no hot spot.
+    Repeated sightings of a name are merged by a hash aggregate first, so the listings are never
+    sorted and a seller that holds much of the shop is no hot spot.
     """
     key, id_column, name = f"{entity}_key", f"{entity}_id", f"{entity}_name"
-    names = (
-        staged.where(F.col(id_column).isNotNull())
-        .groupBy(id_column, name)
-        .agg(F.bool_or(F.isnull("crawled_at")).alias("untimed"), F.max("crawled_at").alias("last"))
-    )
-    last_seen = F.when(~F.col("untimed"), F.col("last"))
-    latest = first_per_key(names, id_column, [last_seen.desc_nulls_first(), F.asc_nulls_last(name)])
+    last_seen = F.when(F.count("crawled_at") == F.count("*"), F.max("crawled_at"))
+    names = staged.groupBy(id_column, name).agg(last_seen.alias("crawled_at"))
+    latest = naming_listings(names, entity)
     return latest.select(surrogate_key(id_column).alias(key), id_column, name)
 
 

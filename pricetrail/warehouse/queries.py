@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.sources.exports import read_listings, read_table, restore_silver
 from pricetrail.sources.lake import Lake
 from pricetrail.warehouse import dimensions, facts, raw, staging
-from pricetrail.warehouse.star import store_model
+from pricetrail.warehouse.star import store_dimension, store_fact
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -46,25 +46,25 @@ def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     staged = staging.staged_listings(read_listings(spark, tables_dir))
     lookups = {entity: dimensions.lookup_dimension(staged, entity) for entity in dimensions.LOOKUPS}
     model = dimensions.product_dimension(read_table(spark, tables_dir, "product_history"), lookups)
-    return store_model(Lake.scratch(spark), "dim_product", model)
+    return store_dimension(Lake.scratch(spark), "dim_product", model)
 
 
 def fact_price_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every observed price, tied to the product version of its day."""
     model = facts.daily_price_fact(*_readings_and_history(spark, tables_dir))
-    return store_model(Lake.scratch(spark), "fact_price_daily", model)
+    return store_fact(Lake.scratch(spark), "fact_price_daily", model)
 
 
 def fact_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every real price change between a product's consecutive readings."""
     model = facts.price_change_fact(*_readings_and_history(spark, tables_dir))
-    return store_model(Lake.scratch(spark), "fact_price_change", model).drop("hour")
+    return store_fact(Lake.scratch(spark), "fact_price_change", model).drop("hour")
 
 
 def _stored_lookup(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     staged = staging.staged_listings(read_listings(spark, tables_dir))
     model = dimensions.lookup_dimension(staged, entity)
-    return store_model(Lake.scratch(spark), f"dim_{entity}", model)
+    return store_dimension(Lake.scratch(spark), f"dim_{entity}", model)
 
 
 def _readings_and_history(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:

@@ -15,15 +15,16 @@ log = logging.getLogger(__name__)
 RAW_LISTINGS = "raw_listings"
 
 
-def load_raw_listings(lake: Lake) -> Table:
-    """Replace the raw table by all of Silver, without a shuffle.
+def load_raw_listings(lake: Lake, listings: DataFrame | None = None) -> Table:
+    """Replace the raw table by the lake's Silver, or by `listings` kept elsewhere. No shuffle.
 
     Rows are counted as they are scanned and again in the written files. The old table stays if
     Silver is empty or the two counts differ.
     """
-    listings = read_silver(lake.spark, lake.silver)
+    if listings is None:
+        listings = read_silver(lake.spark, lake.silver)
     if listings.isEmpty():
-        raise NoDataError(f"there are no listings in {lake.silver}")
+        raise NoDataError("Silver has no listings to load")
     scan = Observation()
 
     def reconcile(written: DataFrame) -> None:

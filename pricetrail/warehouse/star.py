@@ -1,36 +1,25 @@
 """The star schema as a whole: as lazy models, and built into a lake's tables."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pricetrail.concurrency import run_together
 from pricetrail.sources.lake import Lake
 from pricetrail.warehouse import dimensions, facts, staging
 
-# Facts are partitioned by day, so that a dashboard reads only the days that it shows.
-PARTITIONING = {"fact_price_daily": "date_key", "fact_price_change": "date_key"}
+DIMENSIONS = ("dim_date", "dim_brand", "dim_seller", "dim_category", "dim_product")
+FACTS = ("fact_price_daily", "fact_price_change")
 
-TABLES = (
-    "dim_date",
-    "dim_brand",
-    "dim_seller",
-    "dim_category",
-    "dim_product",
-    "fact_price_daily",
-    "fact_price_change",
-)
 
-
-def star_models(raw: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
-    """The staging views, dimensions and facts by name. Nothing is written."""
-    views = staging.publish_views(raw)
-    staged = views["stg_listings"]
+def star_models(staged: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
+    """The dimensions and facts by name. Nothing is written."""
     readings = staging.readings_by_product(staged)
     lookups = {entity: dimensions.lookup_dimension(staged, entity) for entity in dimensions.LOOKUPS}
     return {
-        **views,
-        "dim_date": dimensions.date_dimension(raw.sparkSession),
+        "dim_date": dimensions.date_dimension(staged.sparkSession),
         **{f"dim_{entity}": lookup for entity, lookup in lookups.items()},
         "dim_product": dimensions.product_dimension(history, lookups),
         "fact_price_daily": facts.daily_price_fact(readings, history),
@@ -38,26 +27,44 @@ def star_models(raw: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
     }
 
 
-def store_model(lake: Lake, name: str, model: DataFrame) -> DataFrame:
-    """Replace a warehouse table by the model's rows, and read it back."""
-    if partition_by := PARTITIONING.get(name):
-        # Otherwise every task would leave a small file in every day. Large days are split.
-        model = model.hint("rebalance", partition_by)
-    return lake.table(name, partition_by).overwrite(model).read()
+def store_dimension(lake: Lake, name: str, model: DataFrame) -> DataFrame:
+    """Replace a dimension table by the model's rows, and read them back."""
+    return lake.table(name).overwrite(model).read()
+
+
+def store_fact(lake: Lake, name: str, model: DataFrame, since: date | None = None) -> DataFrame:
+    """Replace a fact table, or its days from `since` on, by the model's rows; read those back.
+
+    Facts are partitioned by day, so that a dashboard reads only the days that it shows.
+    """
+    first_key = int(f"{since:%Y%m%d}") if since else 0
+    table = lake.table(name, partition_by="date_key")
+
+    def days() -> set[str]:
+        return {day for day in table.partitions if int(day) >= first_key}
+
+    # Without the rebalance, every task would leave a small file in every day. It splits large days.
+    by_day = model.where(F.col("date_key") >= first_key).hint("rebalance", "date_key")
+    return table.replace(days(), by_day).read(days())
 
 
-def build_star(lake: Lake, raw: DataFrame, history: DataFrame) -> None:
-    """Publish the staging views and replace all dimension and fact tables."""
-    models = star_models(raw, history)
+def build_star(
+    lake: Lake, staged: DataFrame, history: DataFrame, since: date | None = None
+) -> dict[str, DataFrame]:
+    """Replace all dimensions, and the facts or their days from `since` on; return what was stored."""
+    models = star_models(staged, history)
+    stored = {}
 
-    def store(name: str) -> DataFrame:
-        return store_model(lake, name, models[name])
+    def dimension(name: str) -> None:
+        stored[name] = store_dimension(lake, name, models[name])
 
-    def lookups_then_products() -> None:
-        jobs = [partial(store, f"dim_{entity}") for entity in dimensions.LOOKUPS]
-        lookups = dict(zip(dimensions.LOOKUPS, run_together(lake.spark, jobs), strict=True))
-        store_model(lake, "dim_product", dimensions.product_dimension(history, lookups))
+    def fact(name: str) -> None:
+        stored[name] = store_fact(lake, name, models[name], since)
 
-    run_together(lake.spark, [lookups_then_products, partial(store, "dim_date")])
+    run_together(lake.spark, [partial(dimension, n) for n in DIMENSIONS if n != "dim_product"])
+    lookups = {entity: stored[f"dim_{entity}"] for entity in dimensions.LOOKUPS}
+    products = dimensions.product_dimension(history, lookups)
+    stored["dim_product"] = store_dimension(lake, "dim_product", products)
     # Facts come last, so that no reader meets a key that its dimension lacks.
-    run_together(lake.spark, [partial(store, name) for name in PARTITIONING])
+    run_together(lake.spark, [partial(fact, name) for name in FACTS])
+    return stored
