@@ -188,4 +188,4 @@ def _continue_by_time(
     oldest = stored.groupBy(*spec.key_columns).agg(F.min("valid_from").alias("valid_from"))
     stale = F.expr("fresh.valid_from <= stored.valid_from")
     needed = fresh.alias("fresh").join(oldest.alias("stored"), spec.same_key() & stale, "left_anti")
-    return paired.select("stored.*", "fresh._end"), needed
+    return paired.selectExpr("stored.*", "fresh.valid_from AS _end"), needed
