@@ -44,7 +44,7 @@ def page_outcomes(responses: DataFrame) -> DataFrame:
     unexplained = F.when(answered & F.isnull("body"), F.col("payload"))
     parsed = with_json_object(parsed, "other", unexplained, record())
     is_json = F.col("body").isNotNull() | F.col("other").isNotNull()
-    listings = F.array_size("body.data")
+    listings = F.when(answered, F.array_size("body.data"))
     failure = F.when(~answered, "http_error").when(~is_json, "not_json").otherwise("empty")
     graded = parsed.select(
         *CRAWL, "page", "response_id", listings.alias("listings"), failure.alias("failure")
