@@ -16,6 +16,7 @@ from pricetrail.functions import dates
 from pricetrail.functions.numbers import divide_toward_zero
 from pricetrail.operators.joins import join_groups
 from pricetrail.operators.medians import exact_median
+from pricetrail.operators.partitioning import partition_by
 from pricetrail.operators.picks import first_per_key, top_per_key
 from pricetrail.operators.spines import period_number, period_spine
 from pricetrail.sources.scratch import materialize
@@ -89,9 +90,8 @@ def steepest_drops(day_prices: DataFrame, count: int = 10) -> DataFrame:
     )
     steepest_first = [F.desc("drop_basis_points"), cut.desc(), "product_id"]
     ranked = top_per_key(drops, ["dt", "category"], steepest_first, count, "drop_rank")
-    return ranked.select(
-        "dt", "category", "drop_rank", "product_id", "name", "old_price", "price", "drop_basis_points"
-    )
+    drop = ["product_id", "name", "old_price", "price", "drop_basis_points"]
+    return ranked.select("dt", "category", "drop_rank", *drop)
 
 
 def category_day_prices(listings: DataFrame) -> DataFrame:
@@ -102,8 +102,8 @@ def category_day_prices(listings: DataFrame) -> DataFrame:
     """
     priced = listings.where(f"product_id IS NOT NULL AND price > 0 AND dt >= '{CALENDAR_START}'")
     return (
-        priced.selectExpr("category", "product_id", "date(dt) AS dt", "int(hour) AS hour", "price")
-        .repartition("category", "product_id")
+        partition_by(priced, ["category", "product_id"])
+        .selectExpr("category", "product_id", "date(dt) AS dt", "int(hour) AS hour", "price")
         .groupBy("category", "product_id", "dt")
         .agg(F.log(F.max_by("price", "hour")).alias("log_price"))
     )
@@ -146,8 +146,9 @@ def seller_scorecards(readings: DataFrame) -> DataFrame:
         "available": "inventory_status = 'available'",
         "authentic": "is_authentic",
     }
+    run_number = F.unix_date("dt") * 24 + F.col("hour")
     offers = materialize(
-        readings.withColumns({"month": dates.month_label("dt"), "time": dates.at_hour("dt", "hour")})
+        readings.withColumns({"month": dates.month_label("dt"), "time": run_number})
         .groupBy(*key, "product_id", F.expr("IF(price > 0, price, NULL)").alias("price"))
         .agg(
             F.count("*").alias("readings"),
@@ -212,11 +213,9 @@ def listings_per_period(
             for grain in grains
         ),
     )
-    runs = listings.groupBy("dt", "hour").count().withColumn("time", dates.at_hour("dt", "hour"))
+    runs, time = listings.groupBy("dt", "hour").count(), dates.at_hour("dt", "hour")
     periods = [
-        F.struct(
-            F.lit(grain).alias("grain"), period_number(grain, start, runs["time"]).alias("period_no")
-        )
+        F.struct(F.lit(grain).alias("grain"), period_number(grain, start, time).alias("period_no"))
         for grain in grains
     ]
     counts = (

@@ -92,7 +92,7 @@ def promotions(day_prices: DataFrame, min_discount_rate: int = 20) -> DataFrame:
         "price_before": F.min_by("before", "dt"),
         "price_after": F.max_by("after", "dt"),
     }
-    episodes = spells(marked, "product_id", "dt", "promoted", measures).where("promoted")
+    episodes = spells(marked, "product_id", "dt", "dt", "promoted", measures).where("promoted")
     return episodes.selectExpr(
         "product_id",
         "first_time AS start_dt",
@@ -128,11 +128,9 @@ def stockouts(readings: DataFrame) -> DataFrame:
     Readings that show neither a price nor a credible stock-out are passed over.
     """
     telling = readings.where("price > 0 OR (price = 0 AND inventory_status != 'available')")
-    states = telling.select(
-        "product_id", dates.at_hour("dt", "hour").alias("time"), (F.col("price") == 0).alias("out")
-    )
+    states = telling.withColumn("out", F.col("price") == 0)
     return (
-        spells(states, "product_id", "time", "out")
+        spells(states, "product_id", ["dt", "hour"], dates.at_hour("dt", "hour"), "out")
         .where("out")
         .select(
             "product_id",

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions import arrays, dates
 from pricetrail.functions.casts import safe_cast
+from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.sequences import join_as_of
-from pricetrail.operators.skew import crowded_keys
 from pricetrail.warehouse.staging import READING_KEY, product_readings
 
 

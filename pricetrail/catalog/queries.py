@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.catalog import details, ranges
+from pricetrail.operators.partitioning import fill_cores
 from pricetrail.sources.exports import read_listings, read_table
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.seeds import load_csv_lines
@@ -32,7 +33,7 @@ def detail_fetch_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def specification_safe_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Specifications flattened, with their text as typed values wherever it converts."""
-    return details.typed_specifications(_details(spark, tables_dir))
+    return details.typed_specifications(fill_cores(_details(spark, tables_dir), "fetch_id"))
 
 
 def detail_array_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -73,7 +74,7 @@ def relisted_product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def seller_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The hand-kept seller files as a typed table; lines that do not fit are set aside."""
-    lines = read_table(spark, tables_dir, "seller_csv_lines")
+    lines = fill_cores(read_table(spark, tables_dir, "seller_csv_lines"), "line_id")
     lake = Lake.scratch(spark)
     header = ",".join(SELLER_TYPES)
     report = load_csv_lines(lake, "sellers", lines, header, {"postal_code": "string"})

@@ -8,6 +8,7 @@ from pricetrail.functions.keys import text_hash
 from pricetrail.functions.numbers import total
 from pricetrail.operators.components import smallest_connected
 from pricetrail.operators.lists import list_distinct, list_top
+from pricetrail.operators.partitioning import partition_by
 from pricetrail.sources.scratch import materialize
 
 BEST_SELLERS_SHOWN = 5
@@ -31,7 +32,7 @@ def text_fields(history: DataFrame) -> DataFrame:
 
 
 def seller_ranges(listings: DataFrame) -> DataFrame:
-    """Per seller: its number of products, its categories, its best sellers and one of its brands."""
+    """Per seller: its number of products, categories, best sellers and one of its brands."""
     offers = listings.dropna(subset=["seller_id", "product_id"])
     products = offers.groupBy("seller_id", "product_id").agg(F.max("quantity_sold").alias("sold"))
     by_sales = [F.desc_nulls_last("sold"), "product_id"]
@@ -57,16 +58,13 @@ def turnover(listings: DataFrame) -> DataFrame:
     Sets of products are never compared. Each sighting notes when the product was last seen in the
     category, and the counts per such day say the rest. Both windows hold one row per day.
     """
-    sightings = (
-        listings.where("product_id IS NOT NULL")
-        .select("category", "product_id", F.col("dt").cast("date"))
-        .repartition("category", "product_id")
-        .distinct()
-    )
+    known = listings.where("product_id IS NOT NULL").withColumn("dt", F.col("dt").cast("date"))
     last_seen = F.lag("dt").over(Window.partitionBy("category", "product_id").orderBy("dt"))
-    cohorts = sightings.withColumn("last_seen", last_seen).groupBy("category", "dt", "last_seen")
+    sightings = partition_by(known, ["category", "product_id"]).withColumn("last_seen", last_seen)
     days = (
-        cohorts.count()
+        sightings.where("last_seen IS DISTINCT FROM dt")
+        .groupBy("category", "dt", "last_seen")
+        .count()
         .groupBy("category", "dt")
         .agg(
             F.sum("count").alias("size"),
@@ -97,8 +95,8 @@ def relisting_groups(listings: DataFrame) -> DataFrame:
     Products with one sku or picture are linked to the smallest of them only, so a placeholder that
     millions share makes as many links as products, not as many as pairs.
     """
-    sightings = listings.where("product_id IS NOT NULL").select("product_id", "sku", "thumbnail_url")
-    looks = materialize(sightings.distinct())
+    sightings = listings.where("product_id IS NOT NULL")
+    looks = materialize(sightings.select("product_id", "sku", "thumbnail_url").distinct())
     marks = looks.selectExpr("product_id", "stack(2, 0, sku, 1, thumbnail_url) AS (kind, mark)")
     marks = marks.where("mark != ''")
     shared = (

@@ -176,7 +176,8 @@ def _require_passed(failures: list[str]) -> None:
 
 
 def _utc_time(text: str) -> datetime:
-    time = datetime.now(UTC).replace(microsecond=0) if text == "now" else datetime.fromisoformat(text)
+    now = datetime.now(UTC).replace(microsecond=0)
+    time = now if text == "now" else datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
 
@@ -235,7 +236,7 @@ _LAKE_JOBS: dict[str, tuple[Job, dict[str, dict]]] = {
         {
             "table": {},
             "csv": {"help": "a file, a folder or a glob"},
-            "--type": {"nargs": 2, "action": "append", "default": [], "metavar": ("COLUMN", "TYPE")},
+            "--type": {"nargs": 2, "action": "append", "default": [], "help": "column and type"},
             "--full-refresh": {"action": "store_true"},
         },
     ),

@@ -98,5 +98,5 @@ def _day_effects(system: pd.DataFrame) -> pd.DataFrame:
 
     laplacian = np.diag(overlap.sum(axis=1)) - overlap
     effect = np.where(connected, 0.0, np.nan)
-    effect[free] = np.linalg.solve(laplacian[np.ix_(free, free)], days["deviation"].to_numpy()[free])
+    effect[free] = np.linalg.solve(laplacian[np.ix_(free, free)], days["deviation"].iloc[free])
     return days[["category", "day", "products"]].assign(effect=effect)

@@ -73,13 +73,14 @@ def _examples(day_prices: DataFrame) -> DataFrame:
             "last": F.last(F.when(changed, F.struct("dt", "move")), ignorenulls=True).over(earlier),
         }
     )
+    habit = _level(F.col("usual_rate"), 0.015, 0.03, 0.05, 0.07, 0.1, 0.14, 0.2, 0.27, 0.35)
     age = _level(F.datediff("old_day", "last.dt"), 1, 3, 7, 14)
     glitch = (F.abs("last.move") > 1.5) & (age == 0)
     return known.select(
         "product_id",
         "dt",
         "changed",
-        _level(F.col("usual_rate"), 0.015, 0.03, 0.05, 0.07, 0.1, 0.14, 0.2, 0.27, 0.35).alias("habit"),
+        habit.alias("habit"),
         F.when(turns, 1 + _level(F.col("turn_rate"), 0.2, 0.29, 0.31, 0.6))
         .otherwise(0)
         .alias("sale_turn"),

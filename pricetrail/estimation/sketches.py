@@ -1,4 +1,4 @@
-"""Distinct counts and quantiles from mergeable sketches: one scan, and only sketches are shuffled."""
+"""Distinct counts and quantiles from mergeable sketches, which are all that is shuffled."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +33,8 @@ def distinct_counts(listings: DataFrame) -> DataFrame:
         total("listings").alias("listings"),
         *(F.hll_sketch_estimate(F.hll_union_agg(n)).alias(n) for n in ("products", "sellers")),
     ]
-    levels = sketches.groupingSets([("category", "month"), ("category",), ("month",)], "category", "month")
+    finest = ("category", "month")
+    levels = sketches.groupingSets([finest, ("category",), ("month",)], *finest)
     return levels.agg(*merged).unionByName(sketches.agg(*merged), allowMissingColumns=True)
 
 

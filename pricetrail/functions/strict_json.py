@@ -21,7 +21,7 @@ from pyspark.sql.types import (
     VariantType,
 )
 
-from pricetrail.functions.columns import ColumnOrName, any_of, as_column, computed_once
+from pricetrail.functions.columns import ColumnOrName, as_column, computed_once
 
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
@@ -68,6 +68,7 @@ def with_json_object(
     double. Undeclared fields are dropped, and fields declared as variants take anything. With
     `raw_strings`, so do those declared as strings, which then hold the value's JSON text.
     """
+    text = as_column(text)
     envelope_schema = (
         StructType()
         .add("values", ArrayType(schema))
@@ -77,23 +78,24 @@ def with_json_object(
     enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     envelope = F.col(name)
     fits = envelope["malformed"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
-    if not raw_strings:
-        fits &= ~_mistypes_a_string(as_column(text), schema)
-    return rows.withColumn(
-        name, computed_once(F.from_json(enveloped, envelope_schema, _STANDARD_JSON))
-    ).withColumn(name, computed_once(F.when(fits, F.get(envelope["values"], 0))))
+    if any(_string_fields(schema)) and not raw_strings:
+        rows = rows.withColumn("_suspect", computed_once(_parsed_if_suspect(text, schema)))
+        fits &= F.expr(f"_suspect IS NULL OR NOT ({_has_false_string('_suspect', schema)})")
+    parsed = F.from_json(enveloped, envelope_schema, _STANDARD_JSON)
+    return (
+        rows.withColumn(name, computed_once(parsed))
+        .withColumn(name, computed_once(F.when(fits, F.get(envelope["values"], 0))))
+        .drop("_suspect")
+    )
 
 
-def _mistypes_a_string(text: Column, schema: DataType) -> Column:
-    """Whether the text gives another JSON type to something that is declared as a string."""
+def _parsed_if_suspect(text: Column, schema: DataType) -> Column:
+    """The text with variants in place of its strings, if one of those may be of another type."""
     names = "|".join(map(re.escape, sorted(set(_string_fields(schema)))))
-    if not names:
-        return F.lit(False)
     suspect = text.rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | (
         text.contains("\\") & text.rlike(_ESCAPED_NAME)
     )
-    typed = F.array(F.from_json(text, _strings_as_variants(schema)))
-    return suspect & F.exists(typed, lambda value: _has_false_string(value, schema))
+    return F.when(suspect, F.from_json(text, _strings_as_variants(schema)))
 
 
 def _string_fields(data_type: DataType, name: str = "") -> Iterator[str]:
@@ -116,17 +118,14 @@ def _strings_as_variants(data_type: DataType) -> DataType:
     return VariantType() if isinstance(data_type, StringType) else data_type
 
 
-def _has_false_string(value: Column, declared: DataType) -> Column:
-    """Whether a variant in the place of a declared string holds another type. Never null."""
+def _has_false_string(value: str, declared: DataType) -> str:
+    """SQL, never null: whether a variant in the place of a declared string holds another type."""
     if isinstance(declared, StructType):
-        return any_of(
-            _has_false_string(value[field.name], field.dataType)
-            for field in declared
-            if isinstance(field.dataType, (StructType, ArrayType, StringType))
-        )
+        fields = (_has_false_string(f"{value}.`{f.name}`", f.dataType) for f in declared)
+        return " OR ".join(["false", *fields])
     if isinstance(declared, ArrayType):
-        found = F.exists(value, lambda element: _has_false_string(element, declared.elementType))
-        return found.eqNullSafe(True)
+        in_element = _has_false_string("element", declared.elementType)
+        return f"exists({value}, element -> {in_element}) IS TRUE"
     if isinstance(declared, StringType):
-        return F.schema_of_variant(value).isin("STRING", "VOID").eqNullSafe(False)
-    return F.lit(False)
+        return f"(schema_of_variant({value}) IN ('STRING', 'VOID')) IS FALSE"
+    return "false"

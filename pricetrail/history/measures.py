@@ -33,12 +33,11 @@ def prices_by_delivery_day(feed: DataFrame) -> DataFrame:
 
 def rating_intervals(listings: DataFrame) -> DataFrame:
     """Each product's rating and review count as adjoining intervals of unchanged values."""
-    readings = product_readings(listings).withColumn("time", at_hour("dt", "hour"))
-    return spells(readings, "product_id", "time", ["rating_average", "review_count"]).selectExpr(
+    run, rating = ["dt", "hour"], ["rating_average", "review_count"]
+    return spells(product_readings(listings), "product_id", run, at_hour(*run), rating).selectExpr(
         "product_id",
         "first_time AS valid_from",
         "next_time AS valid_to",
-        "rating_average",
-        "review_count",
+        *rating,
         "length AS readings",
     )

@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import at_hour
 from pricetrail.operators.catch_up import RUN_AT
+from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.picks import first_per_key, first_per_period
 from pricetrail.operators.sequences import with_previous
-from pricetrail.operators.skew import crowded_keys
 from pricetrail.operators.snapshots import SnapshotSpec
 from pricetrail.operators.stored_history import StoredHistory
 from pricetrail.sources.lake import Lake

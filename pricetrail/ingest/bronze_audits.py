@@ -52,16 +52,22 @@ def audit_parsing(lines: DataFrame, corrupt_lines: Table) -> DataFrame:
 def field_census(lines: DataFrame) -> DataFrame:
     """Per day, the top-level fields and JSON types that occur, which exposes upstream changes."""
     objects = with_json_object(lines, "fields", "line", MapType(STRING, VariantType()))
-    typed_fields = F.transform(
-        F.map_entries("fields"),
-        lambda field: F.struct(
-            field["key"].alias("field_name"), json_type(field["value"]).alias("json_type")
-        ),
+    # A name may repeat within a line. As texts, the repeats are found by hashing, not pair by pair.
+    typed_names = F.zip_with(
+        F.map_keys("fields"),
+        F.map_values("fields"),
+        lambda name, value: F.concat_ws(" ", json_type(value), name),
     )
     return (
-        objects.select("dt", F.inline(F.array_distinct(typed_fields)))
-        .groupBy("dt", "field_name", "json_type")
-        .agg(F.count("*").alias("line_count"))
+        objects.select("dt", F.explode(F.array_distinct(typed_names)).alias("typed_name"))
+        .groupBy("dt", "typed_name")
+        .count()
+        .selectExpr(
+            "dt",
+            "substr(typed_name, instr(typed_name, ' ') + 1) AS field_name",
+            "substring_index(typed_name, ' ', 1) AS json_type",
+            "count AS line_count",
+        )
         .withColumn("declared", F.col("field_name").isin(LISTING.names))
     )
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import ArrayType
 from pricetrail.functions.casts import numeric_id
 from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import with_json_object
+from pricetrail.operators.partitioning import fill_cores
 from pricetrail.sources.schemas import STRING, record
 from pricetrail.sources.scratch import materialize
 
@@ -33,12 +34,13 @@ def as_crawls(responses: DataFrame) -> DataFrame:
 
 
 def page_outcomes(responses: DataFrame) -> DataFrame:
-    """One small row per requested page of a crawl; no payload is shuffled.
+    """One small row per requested page of a crawl, so that later steps move no payloads.
 
     `response_id` and `listings` describe the page's earliest good response and are null without
     one. `failure` says how its latest response would end a crawl.
     """
     answered = F.col("http_status").eqNullSafe(200)
+    responses = fill_cores(responses, "response_id")
     parsed = with_json_object(responses, "body", "payload", PAYLOAD, raw_strings=True)
     # Only a payload that is no listing page is parsed again, to see if it is any object at all.
     unexplained = F.when(answered & F.isnull("body"), F.col("payload"))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.ingest import bronze_audits, compaction, crawls, gate, landing, relabel, silver
+from pricetrail.operators.partitioning import fill_cores
 from pricetrail.sources import layers
 from pricetrail.sources.exports import (
     read_lines,
@@ -80,14 +81,18 @@ def silver_date_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
 def bronze_parse_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every Bronze line accounted for as corrupt, duplicate or kept; corrupt ones are set aside."""
     corrupt_lines = Lake.scratch(spark).rejects("corrupt_lines")
-    return bronze_audits.audit_parsing(read_lines(spark, tables_dir), corrupt_lines)
+    return bronze_audits.audit_parsing(_lines_to_parse(spark, tables_dir), corrupt_lines)
 
 
 def bronze_field_census(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The fields and JSON types that Bronze really holds, day by day."""
-    return bronze_audits.field_census(read_lines(spark, tables_dir))
+    return bronze_audits.field_census(_lines_to_parse(spark, tables_dir))
 
 
 def bronze_reparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Seller type, flash-deal flag, badges and leaf category, recovered from the raw lines."""
-    return bronze_audits.recover_dropped_fields(read_lines(spark, tables_dir), "line_id")
+    return bronze_audits.recover_dropped_fields(_lines_to_parse(spark, tables_dir), "line_id")
+
+
+def _lines_to_parse(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return fill_cores(read_lines(spark, tables_dir), "line_id")

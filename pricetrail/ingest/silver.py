@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from pricetrail.errors import NoDataError
-from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import with_json_object
 from pricetrail.operators.picks import lowest_per_key
@@ -22,6 +21,25 @@ SHOP_URL = "https://shop.example/"
 # The code of the badge with which the shop vouches for a product.
 AUTHENTIC_BADGE = "authentic_brand"
 
+# The Silver columns that are not simply the listing's field of the same name.
+_DERIVED = {
+    "product_id": "listing.id",
+    "url": "concat(shop_url, listing.url_key, '-p', string(listing.id), '.html')",
+    # The listing service sends a list price of 0 where it means "see the original price".
+    "list_price": "coalesce(nullif(listing.list_price, 0), listing.original_price, 0)",
+    "quantity_sold": "listing.quantity_sold.value",
+    # Only a product's detail page tells these two.
+    "brand_id": "bigint(NULL)",
+    "seller_name": "string(NULL)",
+    "category_id": "listing._category_id",
+    "primary_category_name": "listing.visible_impression_info.amplitude.primary_category_name",
+    "is_authentic": f"array_contains(listing.badges_new.code, '{AUTHENTIC_BADGE}') IS TRUE",
+    "badge_count": "coalesce(array_size(listing.badges_new), 0)",
+    "page": "listing._page",
+    "crawled_at": "listing._crawled_at",
+    **{label: label for label in FOLDER_LABELS},
+}
+
 
 @dataclass(frozen=True)
 class SilverReport:
@@ -39,32 +57,11 @@ class SilverReport:
 
 def typed_listings(lines: DataFrame, shop_url: str = SHOP_URL) -> DataFrame:
     """Every line in Silver's columns. A `corrupt` line has only its labels and defaults."""
-    listing = F.col("listing")
-    badges = or_empty(listing["badges_new"]["code"])
-    derived = {
-        "product_id": listing["id"],
-        "url": F.concat(
-            F.lit(shop_url), listing["url_key"], F.lit("-p"), listing["id"], F.lit(".html")
-        ),
-        # The listing service sends a list price of 0 where it means "see the original price".
-        "list_price": F.expr("coalesce(nullif(listing.list_price, 0), listing.original_price, 0)"),
-        "quantity_sold": listing["quantity_sold"]["value"],
-        # Only a product's detail page tells these two.
-        "brand_id": F.lit(None).cast("bigint"),
-        "seller_name": F.lit(None).cast("string"),
-        "category_id": listing["_category_id"],
-        "primary_category_name": F.col(
-            "listing.visible_impression_info.amplitude.primary_category_name"
-        ),
-        "is_authentic": F.array_contains(badges, AUTHENTIC_BADGE).eqNullSafe(True),
-        "badge_count": F.size(badges),
-        "page": listing["_page"],
-        "crawled_at": listing["_crawled_at"],
-        **{label: F.col(label) for label in FOLDER_LABELS},
-    }
-    columns = [derived[n].alias(n) if n in derived else f"listing.{n}" for n in SILVER.names]
     parsed = with_json_object(lines, "listing", "line", LISTING)
-    return parsed.select(*columns, listing.isNull().alias("corrupt"))
+    columns = [f"{_DERIVED.get(name, f'listing.{name}')} AS {name}" for name in SILVER.names]
+    return parsed.withColumn("shop_url", F.lit(shop_url)).selectExpr(
+        *columns, "listing IS NULL AS corrupt"
+    )
 
 
 def store_as_silver(lines: DataFrame, layer: str, shop_url: str = SHOP_URL) -> SilverReport:

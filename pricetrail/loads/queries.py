@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.dates import moment
 from pricetrail.loads.prices import PRICE_COLUMNS, latest_per_reading, refresh_updates
-from pricetrail.operators.incremental import LoadSpec, backfill_days, load, run_model
+from pricetrail.operators.incremental import LoadSpec, backfill_days, load
 from pricetrail.operators.schema_drift import SchemaDrift
 from pricetrail.sources.exports import read_table
 from pricetrail.sources.lake import Lake

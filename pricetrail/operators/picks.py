@@ -1,8 +1,8 @@
 """Choosing the leading rows of each group.
 
-Both forms reduce every input partition before the shuffle: Spark plans a rank filter as a partial
-`WindowGroupLimit`, and an aggregate as a partial aggregate. However many rows a key has, at most
-`count` of them leave each task.
+A pick per key reduces every input partition before the shuffle: Spark plans a rank filter as a
+partial `WindowGroupLimit`, and an aggregate as a partial aggregate. However many rows a key has,
+only its leaders leave each task.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import DuplicateKeyError
 from pricetrail.functions.columns import ColumnOrName, Names, all_of, as_names
-from pricetrail.operators.skew import crowded_keys
+from pricetrail.operators.partitioning import crowded_keys, partition_by
 
 
 def top_per_key(
@@ -37,10 +37,14 @@ def first_per_period(
     that follow need no shuffle of their own. A crowded entity is thinned to one row per period
     beforehand, across all tasks, so that the calendar bounds what any one task receives of it.
     """
-    key = [entity, *as_names(period)]
+    period = as_names(period)
     if (crowded := crowded_keys(rows, entity)) is not None:
-        rows = rows.where(~crowded).unionByName(first_per_key(rows.where(crowded), key, order))
-    return first_per_key(rows.repartition(entity), key, order)
+        thinned = first_per_key(rows.where(crowded), [entity, *period], order)
+        rows = rows.where(~crowded).unionByName(thinned)
+    in_order = Window.partitionBy(entity).orderBy(*period, *order)
+    repeats = all_of(F.lag(name).over(in_order) == F.col(name) for name in period)
+    marked = partition_by(rows, entity).withColumn("_repeats", repeats)
+    return marked.where("_repeats IS NOT TRUE").drop("_repeats")
 
 
 def lowest_per_key(rows: DataFrame, key: Names, leading: Names, copies: str) -> DataFrame:

@@ -138,10 +138,9 @@ def _revise(
     """The open versions, closed where due, and the new ones; `change_type` null if untouched."""
     stored = with_delete_flag(history, spec).where(spec.is_open()).alias("stored")
     fresh = first_versions(in_stored_types(source, history), spec, as_of).alias("fresh")
-    superseded = spec.supersedes(history.columns, source.columns)
 
     present = F.col("fresh.scd_id").isNotNull()
-    updated = present & superseded
+    updated = present & spec.supersedes(history.columns, source.columns)
     deleted = ~present & ~spec.is_tombstone() & F.lit(spec.closes_absent)
     end = F.when(updated, F.col("fresh.valid_from")).when(deleted, moment(as_of))
     reviewed = stored.join(fresh, spec.same_key(), "left").select(
@@ -155,12 +154,11 @@ def _revise(
     # A null key matches no version, so only its id shows that this time has added it already.
     null_key = any_of(F.col(name).isNull() for name in spec.key_columns)
     unkeyed_ids = history.where(null_key).select("scd_id")
+    closings = reviewed.groupBy(*spec.key_columns).agg(F.count("change_type").alias("_closings"))
     added = (
-        fresh.join(stored, spec.same_key(), "left")
-        .where(F.col("stored.scd_id").isNull() | superseded)
-        .select("fresh.*", F.lit("insert").alias("change_type"))
-        .dropDuplicates(["scd_id"])
+        fresh.join(closings.where("_closings = 0"), spec.key_columns, "left_anti")
         .join(unkeyed_ids, "scd_id", "left_anti")
+        .withColumn("change_type", F.lit("insert"))
     )
     ended = with_endings(reviewed, spec, change_type=F.lit("insert"))
     return ended.unionByName(added, allowMissingColumns=True)

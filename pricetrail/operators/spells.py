@@ -5,25 +5,26 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.functions.columns import Names, as_names
+from pricetrail.functions.columns import ColumnOrName, Names, as_names
 
 
 def spells(
     rows: DataFrame,
     key: Names,
-    time: str,
+    order: Names,
+    time: ColumnOrName,
     state: Names,
     measures: Mapping[str, Column] | None = None,
 ) -> DataFrame:
     """One row per maximal run of a key's rows with equal `state`, null equalling only null.
 
     A spell has its key and state, `first_time`, `last_time`, the number of its rows as `length`,
-    the aggregates in `measures`, and `next_time`, when the key's next spell begins. The input
-    holds one row per key and crawl time, so the calendar bounds each key. One shuffle serves all
-    steps.
+    the aggregates in `measures`, and `next_time`, when the key's next spell begins. `time` rises
+    along `order`. The input holds one row per key and crawl time, so the calendar bounds each key,
+    and if it is partitioned by key already, no step shuffles it.
     """
     key, state = as_names(key), as_names(state)
-    in_order = Window.partitionBy(*key).orderBy(time)
+    in_order = Window.partitionBy(*key).orderBy(*as_names(order))
     current = F.struct(*state)
     begins = ~current.eqNullSafe(F.lag(current).over(in_order))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)

@@ -59,7 +59,7 @@ def run_day(
         "tests": partial(warehouse_steps.check_models, lake),
     }
     extend = {"extend": partial(extend_warehouse, lake, day, snapshot_time), "compact": compact}
-    steps = {"silver": partial(build_silver, lake, str(day)), **(extend if incremental else rebuild)}
+    steps = {"silver": partial(build_silver, lake, str(day))} | (extend if incremental else rebuild)
     run_steps(lake, f"daily-{day}-{hour}-{snapshot_time:%Y%m%dT%H%M%S}", steps, retry)
     return RunStatus(failed_tests(lake.table(warehouse_steps.TEST_RESULTS).read()))
 

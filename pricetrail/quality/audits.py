@@ -11,12 +11,11 @@ from pricetrail.warehouse.dimensions import CALENDAR_START, in_calendar
 
 def history_integrity(history: DataFrame) -> DataFrame:
     """Per product: its versions, their gaps and overlaps, and whether they form one sound chain."""
-    follows = "previous IS NOT NULL"
     counts = {
         "open_versions": "valid_to IS NULL",
         "same_day_versions": "date(valid_from) = date(valid_to)",
         "gap_count": "previous.valid_to < valid_from",
-        "overlap_count": f"{follows} AND (previous.valid_to IS NULL OR previous.valid_to > valid_from)",
+        "overlap_count": "previous IS NOT NULL AND (previous.valid_to > valid_from) IS NOT FALSE",
     }
     products = (
         with_previous_version(history, ["valid_to"])

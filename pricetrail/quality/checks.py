@@ -58,7 +58,7 @@ class Check:
     """A data test with its scope and its grading.
 
     `where` filters the rows before the test, and `limit` bounds the failing rows that count and are
-    stored. `measure` is a SQL aggregate over those; `warn_if` and `error_if` are comparisons with it.
+    stored. `measure` is a SQL aggregate over those; `warn_if` and `error_if` compare with it.
     """
 
     name: str

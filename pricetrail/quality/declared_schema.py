@@ -31,12 +31,10 @@ def compare_with_declaration(rows: DataFrame, declaration: Declaration) -> Schem
 def schema_verdicts(rows: DataFrame, declaration: Declaration) -> DataFrame:
     """Per column of either side: 'ok', 'missing', 'undeclared' or 'wrong_type'."""
     drift = compare_with_declaration(rows, declaration)
+    holds = not drift.changed
     return literal_rows(
         rows.sparkSession,
-        [
-            (pair.name, pair.target_type, pair.source_type, _VERDICTS[pair.status], not drift.changed)
-            for pair in drift.columns
-        ],
+        [(c.name, c.target_type, c.source_type, _VERDICTS[c.status], holds) for c in drift.columns],
         "column_name string, declared_type string, actual_type string, verdict string, "
         "contract_holds boolean",
     )

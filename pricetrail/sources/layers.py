@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators.skew import spread_by
+from pricetrail.operators.partitioning import spread_by
 from pricetrail.sources import files
 from pricetrail.sources.folders import replacing_folders, scan_folders, writing_tasks
 from pricetrail.sources.schemas import FOLDER_LABELS, SILVER, STRING, record

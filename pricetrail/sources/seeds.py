@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import JobError, NoDataError, SchemaError
 from pricetrail.functions.casts import safe_cast
+from pricetrail.functions.columns import computed_once
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.schemas import STRING, record
 
@@ -94,19 +95,18 @@ def load_csv_lines(
 
 
 def _is_view(spark: SparkSession, name: str) -> bool:
-    catalog = spark.catalog
-    quoted = f"`{name}`"
-    return catalog.tableExists(quoted) and catalog.getTable(quoted).tableType in ("VIEW", "TEMPORARY")
+    if not spark.catalog.tableExists(f"`{name}`"):
+        return False
+    return spark.catalog.getTable(f"`{name}`").tableType in ("VIEW", "TEMPORARY")
 
 
 def _split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add `fields`, a struct of texts, and whether the line is `misshapen`."""
     schema = record(**dict.fromkeys(columns, STRING), _misshapen=STRING)
     options = {"escape": '"', "columnNameOfCorruptRecord": "_misshapen"}
-    # A generator keeps the optimizer from copying the parse into every filter on its result.
-    parsed_once = F.explode(F.array(F.from_csv("line", schema.toDDL(), options)))
+    parsed = computed_once(F.from_csv("line", schema.toDDL(), options))
     misshapen = F.col("fields._misshapen").isNotNull() | (F.trim("line") == "")
-    return lines.withColumn("fields", parsed_once).withColumn("misshapen", misshapen)
+    return lines.withColumn("fields", parsed).withColumn("misshapen", misshapen)
 
 
 def _infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:

@@ -12,8 +12,8 @@ deliveries and replayed batches make no turns.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.sequences import with_previous
-from pricetrail.operators.skew import crowded_keys
 from pricetrail.sources.lake import Lake
 from pricetrail.streaming.feed import UPDATE_ORDER, newest_per_product, with_crawl_day
 

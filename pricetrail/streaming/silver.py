@@ -23,8 +23,8 @@ def start_silver_stream(
     """Rebuild the Silver folder of each Bronze folder that gets a new file.
 
     The stream carries file names only, at most `files_per_batch` at a time. Their folders are then
-    read whole, so the result is that of the batch job even if a folder's files arrive apart, a crawl
-    is landed again, or a batch is replayed. `on_batch` gets each batch's counts.
+    read whole, so the result is that of the batch job even if a folder's files arrive apart, a
+    crawl is landed again, or a batch is replayed. `on_batch` gets each batch's counts.
     """
     arrivals = (
         lake.spark.readStream.format("binaryFile")

@@ -58,6 +58,12 @@ def lookup_dimension(staged: DataFrame, entity: str) -> DataFrame:
     return latest.select(surrogate_key(id_column).alias(key), id_column, name)
 
 
+def lookup_keys(staged: DataFrame, entity: str) -> DataFrame:
+    """The keys and ids of `lookup_dimension`, for which a single column need be read."""
+    ids = staged.select(f"{entity}_id").dropna().distinct()
+    return ids.withColumn(f"{entity}_key", surrogate_key(f"{entity}_id"))
+
+
 def product_dimension(history: DataFrame, lookups: dict[str, DataFrame]) -> DataFrame:
     """One row per product version, linked to the `lookups`, given by entity, that know its ids.
 

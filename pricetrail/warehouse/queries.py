@@ -44,7 +44,7 @@ def dim_category(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dim_product(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The versioned product dimension, linked to brand, seller and category."""
     staged = staging.staged_listings(read_listings(spark, tables_dir))
-    lookups = {entity: dimensions.lookup_dimension(staged, entity) for entity in dimensions.LOOKUPS}
+    lookups = {entity: dimensions.lookup_keys(staged, entity) for entity in dimensions.LOOKUPS}
     model = dimensions.product_dimension(read_table(spark, tables_dir, "product_history"), lookups)
     return store_dimension(Lake.scratch(spark), "dim_product", model)
 

@@ -18,10 +18,11 @@ def star_models(staged: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
     """The dimensions and facts by name. Nothing is written."""
     readings = staging.readings_by_product(staged)
     lookups = {entity: dimensions.lookup_dimension(staged, entity) for entity in dimensions.LOOKUPS}
+    keys = {entity: dimensions.lookup_keys(staged, entity) for entity in dimensions.LOOKUPS}
     return {
         "dim_date": dimensions.date_dimension(staged.sparkSession),
         **{f"dim_{entity}": lookup for entity, lookup in lookups.items()},
-        "dim_product": dimensions.product_dimension(history, lookups),
+        "dim_product": dimensions.product_dimension(history, keys),
         "fact_price_daily": facts.daily_price_fact(readings, history),
         "fact_price_change": facts.price_change_fact(readings, history),
     }
@@ -51,7 +52,7 @@ def store_fact(lake: Lake, name: str, model: DataFrame, since: date | None = Non
 def build_star(
     lake: Lake, staged: DataFrame, history: DataFrame, since: date | None = None
 ) -> dict[str, DataFrame]:
-    """Replace all dimensions, and the facts or their days from `since` on; return what was stored."""
+    """Replace all dimensions, and the facts or their days from `since` on; read those back."""
     models = star_models(staged, history)
     stored = {}
 

@@ -264,7 +264,8 @@ class AwkwardShop(random.Random):
         }
 
     def bronze_lines(self):
-        runs = ["2026-01-11/hour=00", "2026-01-11/hour=12", "2026-01-12/hour=12", "2026-01-12/hour=06"]
+        runs = ["2026-01-11/hour=00", "2026-01-11/hour=12"]
+        runs += ["2026-01-12/hour=12", "2026-01-12/hour=06"]
         for line_id in range(400):
             run, category = self.choice(runs), self.pick(*CATEGORIES, "12345")
             stamps = {
@@ -292,7 +293,9 @@ class AwkwardShop(random.Random):
                 "category_token": self.choice(tokens),
                 "page": self.pick(0, 1, 1, 2, 2, 3, 5, 2**31 - 1),
                 "http_status": self.pick(None, 503, *[200] * 8),
-                "payload": self.pick(None, empty, self.choice(BROKEN_JSON), good + "x", *[good] * 8),
+                "payload": self.pick(
+                    None, empty, self.choice(BROKEN_JSON), good + "x", *[good] * 8
+                ),
             }
 
     def seller_csv_lines(self):

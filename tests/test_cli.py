@@ -44,8 +44,9 @@ def test_deliveries_seeds_and_streams(lake, awkward_tables, tmp_path):
     assert main([*delivery, "--partition-by=dt"]) == 0
     assert len(lake.table("prices").partitions) == 6
 
-    (tmp_path / "codes.csv").write_text("code\n007\n")
-    assert main(["seed", lake.root, "codes", f"{tmp_path}/codes.csv", "--type", "code", "string"]) == 0
+    codes = tmp_path / "codes.csv"
+    codes.write_text("code\n007\n")
+    assert main(["seed", lake.root, "codes", str(codes), "--type", "code", "string"]) == 0
     assert values(lake.table("codes").read(), "code") == ["007"]
 
     assert main(["stream-feed", lake.root, f"{awkward_tables}/price_feed*", "current-prices"]) == 0

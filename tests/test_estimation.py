@@ -42,10 +42,12 @@ def test_distinct_counts_are_close_at_every_level(spark, tables):
 
 
 def test_sketches_hold_up_for_a_large_group(spark):
+    group = ("'pots' AS category", "'2026-01-05' AS dt")
     listings = spark.range(1, 300_001).selectExpr(
-        "id AS product_id", "id % 1000 AS seller_id", "id AS price", "'pots' category", "'2026-01-05' dt"
+        *group, "id AS product_id", "id % 1000 AS seller_id", "id AS price"
     )
-    assert distinct_counts(listings).first()[2:] == pytest.approx((300_000, 300_000, 1000), rel=0.03)
+    counts = distinct_counts(listings).first()[2:]
+    assert counts == pytest.approx((300_000, 300_000, 1000), rel=0.03)
     quantiles = weekly_price_quantiles(listings).first()[3:]
     assert quantiles == pytest.approx((30_000, 150_000, 270_000, 297_000), abs=600)
 
@@ -66,7 +68,8 @@ def test_quantiles_are_prices_of_nearly_the_right_rank(spark, tables):
 
 
 def test_the_adjusted_index_is_the_least_squares_solution(spark, tables):
-    index = {row[:2]: row[2:] for row in queries.product_adjusted_price_index(spark, tables).collect()}
+    result = queries.product_adjusted_price_index(spark, tables)
+    index = {row[:2]: row[2:] for row in result.collect()}
     observations = run_sql(CATEGORY_DAY_PRICES, tables).to_pandas()
     assert set(index) == set(zip(observations.category, observations.dt))
     for category, seen in observations.groupby("category"):
@@ -87,7 +90,8 @@ def test_the_adjusted_index_is_the_least_squares_solution(spark, tables):
 def test_the_adjusted_index_follows_chains_and_leaves_unconnected_days_null(spark):
     seen = [(1, 1, 10), (1, 4, 20), (2, 4, 300), (2, 2, 900), (3, 3, 50)]
     rows = [{"product_id": k, "dt": f"2026-01-0{day}", "price": price} for k, day, price in seen]
-    levels = adjusted_index(silver_rows(spark, *rows)).select(F.day("dt"), F.round("price_index", 6))
+    index = adjusted_index(silver_rows(spark, *rows))
+    levels = index.select(F.day("dt"), F.round("price_index", 6))
     assert bag(levels) == bag([(1, 100.0), (2, 600.0), (3, None), (4, 200.0)])
 
 

@@ -27,8 +27,9 @@ def evaluated(spark, *expressions) -> tuple:
     return tuple(spark.range(1).select(*expressions).first())
 
 
-def test_surrogate_keys_have_their_published_values(spark):
-    expected = {1: 4266524885998034046, 2: 4026655064267673757, 1846: 839340268695888409, None: None}
+def test_surrogate_keys_have_their_known_values(spark):
+    expected = {1: 4266524885998034046, 2: 4026655064267673757, 1846: 839340268695888409}
+    expected[None] = None
     assert applied(spark, keys.surrogate_key, expected, "bigint") == expected
 
 

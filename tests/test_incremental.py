@@ -3,7 +3,6 @@
 from datetime import date
 
 import pytest
-from pyspark.sql import functions as F
 
 from pricetrail.errors import DuplicateKeyError, SchemaError
 from pricetrail.operators.incremental import LoadSpec, backfill_days, load, run_model
@@ -170,6 +169,6 @@ def test_a_value_too_wide_for_the_stored_type_fails_the_load(spark, lake, table)
 
 
 def test_delivered_columns_match_by_name_in_any_order_and_case(spark, table):
-    batch = prices(spark, (2, MONDAY, 20, "new")).select("note", "price", "dt", F.col("k").alias("K"))
+    batch = literal_rows(spark, [("new", 20, MONDAY, 2)], "note string, price int, dt date, K int")
     assert not load(table, batch).changed
     assert bag(table.read()) == bag([*STORED, (2, MONDAY, 20, "new")])

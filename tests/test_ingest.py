@@ -126,8 +126,10 @@ def test_silver_keeps_one_row_per_product_and_folder(spark, lake):
     put_bronze(lake, [listing()], day="2026-01-13")
     report = build_silver(lake, DAY)
     assert (report, report.duplicates_removed) == (SilverReport(9, 2, 3), 4)
-    stored = layers.read_silver(spark, lake.silver).select("product_id", "price", "hour", "category")
-    assert bag(stored) == bag([(1, 7, "06", "pots"), (None, 100, "06", "pots"), (1, 100, "12", "007")])
+    stored = layers.read_silver(spark, lake.silver)
+    assert bag(stored.select("product_id", "price", "hour", "category")) == bag(
+        [(1, 7, "06", "pots"), (None, 100, "06", "pots"), (1, 100, "12", "007")]
+    )
     assert f"dt={DAY}/hour=06/category=pots" in data_folders(lake.silver)
 
 

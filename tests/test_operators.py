@@ -15,8 +15,13 @@ from pricetrail.operators.components import smallest_connected
 from pricetrail.operators.joins import join_valid_version
 from pricetrail.operators.lists import list_top
 from pricetrail.operators.medians import exact_median
+from pricetrail.operators.partitioning import (
+    ROWS_PER_KEY_SETTING,
+    crowded_keys,
+    fill_cores,
+    spread_by,
+)
 from pricetrail.operators.sequences import join_as_of, with_previous
-from pricetrail.operators.skew import ROWS_PER_KEY_SETTING, crowded_keys, spread_by
 from pricetrail.operators.spells import spells
 from pricetrail.sources.literals import literal_rows
 from tests.support import bag, session_settings, values
@@ -106,6 +111,13 @@ def test_spread_by_splits_only_the_crowded_key(skewed):
     assert bag(tasks.where("tasks > 1")) == bag([(0, 10)])
 
 
+def test_only_an_input_too_small_to_fill_the_cores_is_dealt_out(spark):
+    small, large = spark.range(500_000, numPartitions=1), spark.range(10**12)
+    tasks = fill_cores(small, "id").select(F.spark_partition_id()).distinct().count()
+    assert tasks >= min(8, spark.sparkContext.defaultParallelism)
+    assert fill_cores(large, "id") is large
+
+
 def test_first_per_period_gives_the_same_rows_for_a_crowded_entity(skewed):
     rows = skewed.withColumn("day", F.col("id") % 7)
     firsts = picks.first_per_period(rows, "k", "day", [F.desc("id")])
@@ -128,8 +140,9 @@ def test_only_complete_keys_must_be_unique(spark):
 
 def test_spells_treat_null_as_a_state(spark):
     rows = [(1, time, state) for time, state in enumerate(["a", "a", None, None, "a"])]
-    found = spells(literal_rows(spark, rows, "k int, t int, s string"), "k", "t", "s")
-    assert bag(found.drop("k")) == bag([("a", 0, 1, 2, 2), (None, 2, 3, 2, 4), ("a", 4, 4, 1, None)])
+    found = spells(literal_rows(spark, rows, "k int, t int, s string"), "k", "t", "t", "s")
+    expected = [("a", 0, 1, 2, 2), (None, 2, 3, 2, 4), ("a", 4, 4, 1, None)]
+    assert bag(found.drop("k")) == bag(expected)
 
 
 def test_a_day_has_one_version_even_if_two_opened_on_the_first_day(spark):
@@ -143,7 +156,8 @@ def test_a_day_has_one_version_even_if_two_opened_on_the_first_day(spark):
         "k int, scd_id string, valid_from timestamp_ntz, valid_to timestamp_ntz",
     )
     rows = [(key, date(2026, 1, number)) for key in (1, 2, None) for number in range(2, 9)]
-    joined = join_valid_version(literal_rows(spark, rows, "k int, d date"), history, "k", "d", "scd_id")
+    days = literal_rows(spark, rows, "k int, d date")
+    joined = join_valid_version(days, history, "k", "d", "scd_id")
     expected = [(2, "a"), (3, "b"), (4, "b"), (7, "c"), (8, "c")]
     assert bag(joined.select(F.day("d"), "scd_id")) == bag(expected)
 

@@ -74,7 +74,8 @@ def test_the_change_fact_reads_six_columns_and_shuffles_them_once(
 ):
     readings = staging.readings_by_product(staging.staged_listings(listings))
     history = read_table(spark, sample_tables, "product_history")
-    down_to_listings, _, scan = plan_of(facts.price_change_fact(readings, history)).partition("FileScan")
+    plan = plan_of(facts.price_change_fact(readings, history))
+    down_to_listings, _, scan = plan.partition("FileScan")
     assert down_to_listings.count("Exchange") == 1
     read = re.findall(r"(\w+):", re.search("ReadSchema: struct<(.*)>", scan)[1])
     assert read == ["product_id", "price", "crawled_at", "dt", "hour", "category"]

@@ -8,7 +8,7 @@ import pyarrow as pa
 import pytest
 
 from pricetrail.errors import NoDataError
-from pricetrail.operators.skew import ROWS_PER_KEY_SETTING
+from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING
 from pricetrail.reports import all_queries
 from tests.support import assert_same_table, run_sql, session_settings
 

@@ -35,7 +35,8 @@ def spans(versions, *more):
 
 
 def test_changes_to_and_from_null_open_versions_and_absence_does_not(spark):
-    history = first_versions(source(spark, (1, None), (2, "b"), (3, None), (4, "d")), BY_NAME, day(1))
+    before = source(spark, (1, None), (2, "b"), (3, None), (4, "d"))
+    history = first_versions(before, BY_NAME, day(1))
     after = snapshot(history, source(spark, (1, "a"), (2, None), (3, None)), BY_NAME, day(2))
     closed = [(1, None, 1, 2), (2, "b", 1, 2)]
     still_open = [(1, "a", 2, None), (2, None, 2, None), (3, None, 1, None), (4, "d", 1, None)]
@@ -117,7 +118,8 @@ def test_a_restart_neither_loses_nor_doubles_versions(spark, lake, monkeypatch):
     assert spans(stored(lake).read()) == bag([(1, "a", 1, None)])
     for _ in range(2):
         stored(lake).take_snapshot(changed, day(2))
-    assert spans(stored(lake).read()) == bag([(1, "a", 1, 2), (1, "b", 2, None), (None, "c", 2, None)])
+    expected = [(1, "a", 1, 2), (1, "b", 2, None), (None, "c", 2, None)]
+    assert spans(stored(lake).read()) == bag(expected)
     with pytest.raises(JobError, match="already at"):
         stored(lake).take_snapshot(changed, day(1))
 

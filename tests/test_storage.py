@@ -102,8 +102,8 @@ def test_a_seed_infers_types_and_sets_unfit_lines_aside(lake, csv_folder):
     assert bag(lake.table("sellers").read()) == bag(
         [(1, 'Tea, "Ltd"', "007", True), (2, None, "010", False), (3, "Pots ", "1", True)]
     )
-    assert report.rejected == 2
-    assert values(lake.rejects("sellers").read(), "reason") == ["id is not a bigint", "not 4 fields"]
+    reasons = values(lake.rejects("sellers").read(), "reason")
+    assert (report.rejected, reasons) == (2, ["id is not a bigint", "not 4 fields"])
 
 
 def test_a_seed_keeps_its_types_until_a_full_refresh(lake, csv_folder):

@@ -7,7 +7,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from pricetrail.operators.skew import ROWS_PER_KEY_SETTING
+from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING
 from pricetrail.sources import layers
 from pricetrail.sources.literals import literal_rows
 from pricetrail.streaming import arrivals, batches, duckdb_sql, feed, price_changes, queries
@@ -119,6 +119,13 @@ def test_delivery_lag_drops_repeats_on_both_sides_of_the_watermark(
     assert_same_table(arrivals.read_hourly_lag(lake).toArrow(), expected)
 
 
+def test_an_empty_bronze_file_does_not_hold_the_stream_up(lake):
+    reports = []
+    put_bronze(lake, [])
+    assert start_silver_stream(lake, on_batch=reports.append).awaitTermination(60)
+    assert [report.bronze_rows for report in reports] == [0]
+
+
 def test_silver_follows_bronze_files_that_arrive_apart_or_late(spark, lake):
     reports = []
     put_bronze(lake, [listing(1, price=1, _page=2), "made-up corrupt line"])

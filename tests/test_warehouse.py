@@ -55,7 +55,8 @@ def test_an_untimed_listing_names_a_seller_and_the_lowest_name_settles_ties(spar
     sightings = [(1, "A", late), (1, "Z", None), (1, "Z", early), (None, "X", late)]
     sightings += [(2, None, late), (2, "C", late), (2, "B", late), (2, "A", early)]
     rows = [dict(zip(("seller_id", "seller_name", "crawled_at"), row)) for row in sightings]
-    sellers = dimensions.lookup_dimension(staging.staged_listings(silver_rows(spark, *rows)), "seller")
+    staged = staging.staged_listings(silver_rows(spark, *rows))
+    sellers = dimensions.lookup_dimension(staged, "seller")
     assert bag(sellers.drop("seller_key")) == bag([(1, "Z"), (2, "B")])
 
 
