@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions import arrays, dates
 from pricetrail.functions.casts import safe_cast
+from pricetrail.operators.joins import join_in_tiles
 from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.sequences import join_as_of
 from pricetrail.warehouse.staging import READING_KEY, product_readings
@@ -101,4 +102,5 @@ def version_ages(history: DataFrame, details: DataFrame) -> DataFrame:
         dates.boundaries_between(unit, "valid_from", "fetched_at").alias(f"{unit}s")
         for unit in dates.UNITS
     ]
-    return history.join(details, "product_id").select("scd_id", "fetch_id", *ages)
+    row_ids = ("scd_id", "fetch_id")
+    return join_in_tiles(history, details, "product_id", row_ids).select(*row_ids, *ages)

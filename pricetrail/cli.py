@@ -12,6 +12,7 @@ from pricetrail.errors import JobError
 from pricetrail.ingest import compaction, gate, landing, relabel, silver
 from pricetrail.operators import incremental
 from pricetrail.plans import runs, warehouse_steps
+from pricetrail.quality import checks, freshness, listing_checks
 from pricetrail.quality.suite import failed_tests
 from pricetrail.reports import all_queries
 from pricetrail.session import build_session
@@ -98,6 +99,27 @@ def _test(spark: SparkSession, options: Options) -> None:
     _require_passed(failed_tests(warehouse_steps.check_models(Lake(spark, options.lake))))
 
 
+def _check_listings(spark: SparkSession, options: Options) -> None:
+    """Grade a day of Silver by the listing checks, storing what fails. Warnings pass."""
+    lake = Lake(spark, options.lake)
+    listings = layers.read_silver(spark, lake.silver, str(options.day))
+    _show_grades(checks.grade_all(listings, listing_checks.GRADED_CHECKS, lake))
+
+
+def _freshness(spark: SparkSession, options: Options) -> None:
+    """Grade a stored table by the age of its latest load. A warning passes."""
+    rows = Lake(spark, options.lake).table(options.table).read()
+    ages = (timedelta(days=options.warn_days), timedelta(days=options.error_days))
+    source = freshness.Source(options.table, rows, options.column, options.where, *ages)
+    _show_grades(freshness.grade_freshness([source], options.at))
+
+
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Query the lake's tables and staging views by name."""
+    warehouse_steps.publish_lake(Lake(spark, options.lake))
+    _store_or_show(spark.sql(options.statement), options.output)
+
+
 def _daily(spark: SparkSession, options: Options) -> None:
     """Take a day's Bronze through the gate and Silver into the tested star schema."""
     lake, categories = Lake(spark, options.lake), _categories(spark, options)
@@ -154,14 +176,23 @@ def _stream_lag(spark: SparkSession, options: Options) -> None:
 
 
 def _report(spark: SparkSession, options: Options) -> None:
-    """Run a query over exported tables; store its result, or show the first rows."""
-    result = all_queries()[options.query](spark, options.tables)
-    if options.output:
-        result.write.parquet(options.output)
+    """Run one of the library's queries over exported tables."""
+    _store_or_show(all_queries()[options.query](spark, options.tables), options.output)
+
+
+def _store_or_show(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()
 
 
+def _show_grades(grades: DataFrame) -> None:
+    grades.show(truncate=False)
+    if checks.has_errors(grades):
+        raise JobError("a check ended in an error")
+
+
 def _categories(spark: SparkSession, options: Options) -> DataFrame:
     return spark.read.schema(schemas.CRAWL_CATEGORIES).parquet(options.categories)
 
@@ -201,6 +232,7 @@ _AT = {
         "help": "snapshot time in UTC; give the same one again to finish a stopped run",
     }
 }
+_OUTPUT = {"--output": {"help": "new folder for the result; without it the first rows are shown"}}
 _EVERY = {"--every": {"help": "run on at this interval, such as '1 minute', once caught up"}}
 _FEED = {"feed": {"help": "folder in which the feed's files arrive"}, **_EVERY}
 
@@ -226,6 +258,19 @@ _LAKE_JOBS: dict[str, tuple[Job, dict[str, dict]]] = {
     "snapshot": (_snapshot, _AT),
     "models": (_models, {}),
     "test": (_test, {}),
+    "check-listings": (_check_listings, _DAY),
+    "freshness": (
+        _freshness,
+        {
+            "table": {},
+            "column": {"help": "the load time, in UTC"},
+            "--where": {"help": "SQL that limits the rows which count"},
+            "--warn-days": {"type": float, "default": freshness.Source.warn_after.days},
+            "--error-days": {"type": float, "default": freshness.Source.error_after.days},
+            "--at": {"type": _utc_time, "default": "now", "help": "check time in UTC"},
+        },
+    ),
+    "sql": (_sql, {"statement": {}, **_OUTPUT}),
     "daily": (
         _daily,
         {**_GATE, **_AT, "--incremental": {"action": "store_true", "help": "read new days only"}},
@@ -279,7 +324,7 @@ def _parser() -> argparse.ArgumentParser:
     report_arguments = {
         "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "%(choices)s"},
         "tables": {"help": "folder of the exported tables"},
-        "--output": {"help": "new folder for the result as Parquet"},
+        **_OUTPUT,
     }
     add_job("report", _report, report_arguments)
     return parser

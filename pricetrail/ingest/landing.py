@@ -15,8 +15,8 @@ from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import value_if
 from pricetrail.ingest import crawls
+from pricetrail.operators.partitioning import unmerged_tasks
 from pricetrail.sources import layers
-from pricetrail.sources.folders import writing_tasks
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import literal_rows
 from pricetrail.sources.schemas import BIGINT, FOLDER_LABELS, INT, STRING, record
@@ -72,7 +72,7 @@ def land_pages(
         raise NoDataError("no crawl yielded any listings")
     payloads = chosen.join(responses.select("response_id", "payload"), "response_id")
     file_of_page = F.floor(F.col("page") / PAGES_PER_FILE)
-    by_file = payloads.repartition(writing_tasks(lake.spark), *FOLDER_LABELS, file_of_page)
+    by_file = payloads.repartition(unmerged_tasks(lake.spark), *FOLDER_LABELS, file_of_page)
     layers.write_bronze(_stamped_lines(by_file), lake.bronze)
     log.info("landed %d listings", listings)
     return LandingReport(listings, unknown)

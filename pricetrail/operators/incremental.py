@@ -17,7 +17,7 @@ from pricetrail.functions.dates import parse_day_range
 from pricetrail.operators import upserts
 from pricetrail.operators.picks import require_unique
 from pricetrail.operators.schema_drift import SchemaDrift, conform, schema_after
-from pricetrail.sources.scratch import materialize
+from pricetrail.sources.scratch import briefly_materialized
 from pricetrail.sources.table import Partition, Table
 
 log = logging.getLogger(__name__)
@@ -76,11 +76,13 @@ def load(
     """
     if _was_loaded(table, load_id):
         return SchemaDrift()
-    if spec.action in ("merge", "delete+insert"):
-        batch = materialize(batch)
-    if spec.action == "merge":
-        require_unique(batch, spec.key)
-    return _apply(table, batch, spec, load_id)
+    if spec.action in ("append", "insert_overwrite"):
+        return _apply(table, batch, spec, load_id)
+    # The keyed strategies read their batch several times, and must find the same rows each time.
+    with briefly_materialized(batch) as fixed:
+        if spec.action == "merge":
+            require_unique(fixed, spec.key)
+        return _apply(table, fixed, spec, load_id)
 
 
 def backfill_days(
@@ -105,13 +107,11 @@ def backfill_days(
     if not pending:
         return []
 
-    day_of_row = F.col(day_column).cast("date")
-    staged = materialize(
-        batch.withColumn("_day", day_of_row).where(F.col("_day").isin(pending)), "_day"
-    )
-    require_unique(staged, [*as_names(spec.key), "_day"])
-    for day in pending:
-        _apply(table, staged.where(F.col("_day") == day).drop("_day"), spec, ids[day])
+    dated = batch.withColumn("_day", F.col(day_column).cast("date"))
+    with briefly_materialized(dated.where(F.col("_day").isin(pending)), "_day") as by_day:
+        require_unique(by_day, [*as_names(spec.key), "_day"])
+        for day in pending:
+            _apply(table, by_day.where(F.col("_day") == day).drop("_day"), spec, ids[day])
     return pending
 
 
@@ -169,9 +169,9 @@ def _touched_partitions(table: Table, batch: DataFrame, spec: LoadSpec) -> set[P
         return set()
     touched = table.partitions
     if spec.action != "insert_overwrite" and table.partition_by in as_names(spec.key):
-        touched &= table.partitions_of(batch)
+        touched = table.partitions_hit_by(batch)
     if spec.condition:
-        touched &= table.partitions_of(table.read(touched).where(spec.condition))
+        touched = table.partitions_hit_by(table.read(touched).where(spec.condition))
     return touched
 
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import Names, all_of, as_names
+from pricetrail.operators.partitioning import unmerged_tasks
 
 
 def join_groups(left: DataFrame, right: DataFrame, key: Names, how: str = "inner") -> DataFrame:
@@ -13,6 +14,35 @@ def join_groups(left: DataFrame, right: DataFrame, key: Names, how: str = "inner
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, key: str, row_ids: tuple[str, str], tile_rows: int = 1_000
+) -> DataFrame:
+    """An inner join for which both sides may hold many rows of one key.
+
+    Adaptive execution judges skew by the bytes that enter a join, not by the pairs that leave it.
+    Here a large key's rows on each side are hashed, by that side's entry in `row_ids`, into parts
+    of about `tile_rows`, and each combination of two parts is joined on its own.
+    """
+    sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
+    parts = [F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in (0, 1)]
+    large = sides.groupBy(key).agg(F.array(*parts).alias("_parts"))
+    large = large.where("_parts[0] * _parts[1] > 1")
+    tile = [key, "_part_0", "_part_1"]
+
+    def tiled(rows: DataFrame, side: int) -> DataFrame:
+        own, other = (F.coalesce(F.col("_parts")[at], F.lit(1)) for at in (side, 1 - side))
+        return (
+            rows.where(F.col(key).isNotNull())
+            .join(large, key, "left")
+            .withColumn(f"_part_{side}", F.pmod(F.xxhash64(row_ids[side]), own))
+            .withColumn(f"_part_{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
+            .repartition(unmerged_tasks(rows.sparkSession), *tile)
+            .drop("_parts")
+        )
+
+    return tiled(left, 0).join(tiled(right, 1), tile).drop(*tile[1:])
+
+
 def join_valid_version(
     rows: DataFrame, history: DataFrame, key: Names, day: str, carry: Names, how: str = "inner"
 ) -> DataFrame:

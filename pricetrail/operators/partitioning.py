@@ -4,7 +4,7 @@ Operators send crowded keys along a route that splits them, and spare all other
 routes give the same rows, so only plans depend on what is estimated here, never results.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import Names, as_names
@@ -65,6 +65,15 @@ def fill_cores(rows: DataFrame, row_id: str) -> DataFrame:
     return rows.repartition(tasks, row_id) if tasks else rows
 
 
+def unmerged_tasks(spark: SparkSession) -> int:
+    """A fixed number of tasks, at least one per core, for work that its input's bytes understate.
+
+    Writing many folders is such work. Adaptive execution would merge its small tasks into one.
+    """
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return max(spark.sparkContext.defaultParallelism, configured)
+
+
 def _tasks_if_small(rows: DataFrame) -> int | None:
     size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
     tasks = min(cores, size // _LEAST_BYTES_PER_TASK)

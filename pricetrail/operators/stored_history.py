@@ -11,7 +11,7 @@ from pricetrail.functions.dates import moment
 from pricetrail.operators import snapshots
 from pricetrail.operators.catch_up import RUN_AT, catch_up
 from pricetrail.operators.picks import require_unique
-from pricetrail.sources.scratch import materialize
+from pricetrail.sources.scratch import briefly_materialized
 from pricetrail.sources.table import Table
 
 _STATE = "version_state"
@@ -50,13 +50,13 @@ class StoredHistory:
             return self
         if self.last_snapshot and as_of < self.last_snapshot:
             raise JobError(f"{self.table.name} is already at {self.last_snapshot}, past {as_of}")
-        source = materialize(source)
-        require_unique(source, self.spec.key)
-        if self.table.exists:
-            versions = snapshots.snapshot(self._open_versions(), source, self.spec, as_of)
-        else:
-            versions = snapshots.first_versions(source, self.spec, as_of)
-        return self._store(versions, as_of)
+        with briefly_materialized(source) as fixed:
+            require_unique(fixed, self.spec.key)
+            if self.table.exists:
+                versions = snapshots.snapshot(self._open_versions(), fixed, self.spec, as_of)
+            else:
+                versions = snapshots.first_versions(fixed, self.spec, as_of)
+            return self._store(versions, as_of)
 
     def catch_up(
         self, observations: DataFrame, runs: Sequence[datetime] | None = None

@@ -18,6 +18,7 @@ from pricetrail.plans.warehouse_steps import DIGEST, store_test_results
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.layers import read_silver_since
 from pricetrail.warehouse import dimensions, staging, star
+from pricetrail.warehouse.raw import RAW_LISTINGS
 
 
 def extend_warehouse(
@@ -26,13 +27,16 @@ def extend_warehouse(
     """Snapshot, model and test the lake's Silver, or `listings`, of which `day` is new or changed.
 
     Only the days that the digest does not cover are read, and only their facts replaced. If there
-    is no digest, or `day` lies within it, the warehouse is built from all days.
+    is no digest, or `day` lies within it, the warehouse is built from all days. No raw copy of
+    Silver is kept, and one left by a full run is emptied so that nothing reads it as current.
     """
+    lake.table(RAW_LISTINGS).truncate()
     # A snapshot moves the readings of its own date to new versions, so that date is unsettled too.
     unsettled = min(day, snapshot_time.date())
     past = lake.table(DIGEST)
     since = date.fromisoformat(past.notes.get("before", str(date.max)))
     if since > unsettled:
+        past.truncate()
         since = date.min
 
     if listings is None:

@@ -48,7 +48,7 @@ def run_day(
 
     The crawl of `hour` must pass the gate first; if not, `GateError` is raised and nothing written.
     By default the warehouse is rebuilt from all of Silver. An `incremental` run gives the same
-    history, dimensions and facts at the cost of the new days only, and leaves the raw table alone.
+    history, dimensions and facts at the cost of the new days only; see `extend_warehouse`.
     """
     retry.run("gate", partial(require_complete_run, lake, str(day), hour, categories, limits))
     load, compact = partial(load_raw_listings, lake), partial(compact_month, lake, f"{day:%Y-%m}")

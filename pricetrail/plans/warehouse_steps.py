@@ -1,34 +1,35 @@
 """The warehouse steps that runs are made of. Each reads the lake's stored tables."""
 
 from collections.abc import Mapping
+from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
+from pricetrail.errors import NoDataError
 from pricetrail.history.products import PRODUCT_HISTORY, known_products, stored_products
 from pricetrail.quality.suite import run_suite
-from pricetrail.sources import schemas
+from pricetrail.sources import files, schemas
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import no_rows
 from pricetrail.warehouse import staging, star
-from pricetrail.warehouse.raw import RAW_LISTINGS
+from pricetrail.warehouse.raw import RAW_LISTINGS, raw_listings
 
 TEST_RESULTS = "test_results"
 DIGEST = "listings_digest"
 
 
 def snapshot_products(lake: Lake, as_of: datetime) -> None:
-    """Bring the product history up to date with the raw table."""
-    staged = staging.staged_listings(lake.table(RAW_LISTINGS).read())
+    """Bring the product history up to date with the raw listings."""
+    staged = staging.staged_listings(raw_listings(lake))
     stored_products(lake).take_snapshot(known_products(staged), as_of)
 
 
 def build_models(lake: Lake) -> None:
-    """Rebuild staging, dimensions and facts from the raw table and the history as it stands."""
+    """Rebuild staging, dimensions and facts from the raw listings and the history as it stands."""
     # Any old day may have changed, so a later extension must not trust its digest of them.
-    if (digest := lake.table(DIGEST)).notes:
-        digest.truncate()
-    views = staging.publish_views(lake.table(RAW_LISTINGS).read())
+    lake.table(DIGEST).truncate()
+    views = staging.publish_views(raw_listings(lake))
     star.build_star(lake, views["stg_listings"], _history(lake))
 
 
@@ -43,8 +44,8 @@ def store_test_results(lake: Lake, models: Mapping[str, DataFrame]) -> DataFrame
 
 
 def stored_relations(lake: Lake) -> dict[str, DataFrame]:
-    """The raw table, the staging views, the star schema and the history, by name."""
-    raw = lake.table(RAW_LISTINGS).read()
+    """The raw listings, the staging views, the star schema and the history, by name."""
+    raw = raw_listings(lake)
     return {
         RAW_LISTINGS: raw,
         **staging.publish_views(raw),
@@ -53,6 +54,16 @@ def stored_relations(lake: Lake) -> dict[str, DataFrame]:
     }
 
 
+def publish_lake(lake: Lake) -> None:
+    """Make every table of the lake, and staging if there are listings, available to SQL by name."""
+    for name in files.names_in(lake.spark, lake.warehouse):
+        if (table := lake.table(name)).exists:
+            rows = _history(lake) if name == PRODUCT_HISTORY else table.read()
+            rows.createOrReplaceTempView(f"`{name}`")
+    with suppress(NoDataError):
+        staging.publish_views(raw_listings(lake))
+
+
 def _history(lake: Lake) -> DataFrame:
     history = stored_products(lake)
     return history.read() if history.table.exists else no_rows(lake.spark, schemas.PRODUCT_HISTORY)

@@ -40,15 +40,6 @@ def replacing_folders(rows: DataFrame, labels: Sequence[str]) -> DataFrameWriter
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def writing_tasks(spark: SparkSession) -> int:
-    """How many tasks share the writing of many folders: at least one per core.
-
-    Such a write costs time per file rather than per byte, so small tasks must not be merged.
-    """
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return max(spark.sparkContext.defaultParallelism, configured)
-
-
 @contextmanager
 def _listing_in_bulk(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, list with one task per core instead of one per folder."""

@@ -35,6 +35,11 @@ class Lake:
         """Silver again, in few large files per category and month."""
         return f"{self.root}/silver_compacted"
 
+    @property
+    def warehouse(self) -> str:
+        """One folder per stored table."""
+        return f"{self.root}/warehouse"
+
     @property
     def runs(self) -> str:
         """Which run holds the lake, and how far each run has come."""
@@ -46,7 +51,7 @@ class Lake:
 
     def table_path(self, name: str) -> str:
         """The folder of a warehouse table."""
-        return f"{self.root}/warehouse/{name}"
+        return f"{self.warehouse}/{name}"
 
     def table(self, name: str, partition_by: str | None = None) -> Table:
         """The current version of a warehouse table, which need not exist yet."""

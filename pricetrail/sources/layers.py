@@ -6,9 +6,9 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.operators.partitioning import spread_by
+from pricetrail.operators.partitioning import spread_by, unmerged_tasks
 from pricetrail.sources import files
-from pricetrail.sources.folders import replacing_folders, scan_folders, writing_tasks
+from pricetrail.sources.folders import replacing_folders, scan_folders
 from pricetrail.sources.schemas import FOLDER_LABELS, SILVER, STRING, record
 
 BRONZE = record(line=STRING, dt=STRING, hour=STRING, category=STRING)
@@ -63,7 +63,7 @@ def across_cores(rows: DataFrame, within_folder: str) -> DataFrame:
 
     A crowded folder is shared between tasks by column `within_folder`.
     """
-    return spread_by(rows, FOLDER_LABELS, within_folder, writing_tasks(rows.sparkSession))
+    return spread_by(rows, FOLDER_LABELS, within_folder, unmerged_tasks(rows.sparkSession))
 
 
 def write_bronze(lines: DataFrame, layer: str) -> None:

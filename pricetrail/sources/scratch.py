@@ -1,6 +1,8 @@
 """Working space on the cluster's shared storage, named by `spark.checkpoint.dir`."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,15 +31,31 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, into scratch Parquet, and read them back.
 
     This cuts the lineage, survives the loss of executors, and gives the optimizer the rows' real
-    size, so a later join broadcasts them only if they are small. With `partition_by`, a filter on
-    that column reads only its own files.
+    size, so a later join broadcasts them only if they are small.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    return _through_folder(rows, scratch_folder(rows.sparkSession, "rows"))
+
+
+@contextmanager
+def briefly_materialized(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Like `materialize`, but the folder made here is removed again when the block ends.
+
+    With `partition_by`, a filter on that column reads only its own files.
+    """
+    folder = scratch_folder(rows.sparkSession, "rows")
+    try:
+        yield _through_folder(rows, folder, partition_by)
+    finally:
+        file_system, path = files.resolve(rows.sparkSession, folder)
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
+
+
+def _through_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
     rows.write.mode("append").parquet(folder, partitionBy=partition_by)
-    stored = spark.read.schema(rows.schema).parquet(folder)
+    stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored

@@ -9,6 +9,7 @@ was, and a job may read the table that it is replacing. No stored file is change
 """
 
 import json
+from bisect import bisect_left
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
@@ -47,8 +48,8 @@ class Table:
         self.schema = StructType()
         self.notes: dict = {}
         self._folders: list[str] = []
-        if manifests := files.names_in(spark, f"{self.path}/manifests", "*.json"):
-            self._adopt(files.read_text(spark, f"{self.path}/manifests/{manifests[-1]}"))
+        if latest := self._latest_version():
+            self._adopt(files.read_text(spark, self._manifest_path(latest)))
 
     @property
     def name(self) -> str:
@@ -72,6 +73,10 @@ class Table:
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
         return {value for (value,) in values.collect()}
 
+    def partitions_hit_by(self, rows: DataFrame) -> set[Partition]:
+        """The stored partitions that some of the rows belong to."""
+        return self.partitions & self.partitions_of(rows) if self._folders else set()
+
     def read(self, partitions: Iterable[Partition] | None = None) -> DataFrame:
         """The table's rows, or those of some partitions."""
         if not self.exists:
@@ -117,8 +122,8 @@ class Table:
         return self.replace(scattered, self.read(scattered)) if scattered else self
 
     def truncate(self) -> "Table":
-        """Leave the table with its schema and no rows."""
-        return self._publish([], self.read().schema, {})
+        """Leave the table, if there is one, with its schema but without rows and notes."""
+        return self._publish([], self.schema, {}) if self._folders or self.notes else self
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and unfinished writes, for a retention policy to expire."""
@@ -130,6 +135,20 @@ class Table:
             if folder not in live
         ]
 
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.path}/manifests/{version:010}.json"
+
+    def _latest_version(self) -> int:
+        """Found by doubling and halving, since a stream leaves too many manifests to list."""
+
+        def is_missing(version: int) -> bool:
+            return not files.exists(self.spark, self._manifest_path(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_missing) - 1
+
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
@@ -161,7 +180,7 @@ class Table:
                 "notes": dict(notes),
             }
         )
-        if not files.create_text(self.spark, f"{self.path}/manifests/{version:010}.json", manifest):
+        if not files.create_text(self.spark, self._manifest_path(version), manifest):
             raise ConcurrentWriteError(f"another job published version {version} of {self.name}")
         self._adopt(manifest)
         return self

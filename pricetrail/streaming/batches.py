@@ -21,10 +21,15 @@ FILES_PER_BATCH = 1_000
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
 
-def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-    """The price feed as a stream of the Parquet files that arrive in a folder, or match a glob."""
-    reader = spark.readStream.schema(PRICE_FEED).option("maxFilesPerTrigger", files_per_batch)
-    return reader.options(**NEVER_TOO_OLD).parquet(path)
+def read_feed(
+    spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """The price feed as a stream of the Parquet files that arrive in a folder, or match a glob.
+
+    Without `files_per_batch`, a batch takes all files that are waiting.
+    """
+    batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
+    return spark.readStream.schema(PRICE_FEED).options(**NEVER_TOO_OLD, **batching).parquet(path)
 
 
 def start(
@@ -32,8 +37,8 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch to `handle`: at an interval such as '1 minute', or until all is caught up.
 
-    Batches are not cached; each use of a batch of files reads only the columns that it needs. The
-    batch of an aggregated stream holds the groups that changed.
+    Batches are not cached, since reading their files again is as cheap. The batch of an aggregated
+    stream holds the groups that changed.
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _id: handle(batch))
     timing = {"processingTime": every} if every else {"availableNow": True}

@@ -61,7 +61,7 @@ def upsert_current_prices(lake: Lake, batch: DataFrame, buckets: int = PRODUCT_B
         .select("product_id", "update_id", "price", "list_price", "inventory_status", "crawled_at")
         .withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)))
     )
-    touched = table.partitions_of(updates)
+    touched = table.partitions_hit_by(updates)
     newest = newest_per_product(with_stored(updates, table, touched))
     table.replace(touched, newest, {"buckets": buckets})
 
@@ -77,7 +77,7 @@ def append_first_readings(lake: Lake, batch: DataFrame) -> None:
         *READING_KEY, "update_id", "price", "list_price", "crawled_at"
     )
     table = lake.table(READINGS, partition_by="dt")
-    append_unseen(table, readings, READING_KEY, table.partitions_of(batch))
+    append_unseen(table, readings, READING_KEY, table.partitions_hit_by(batch))
 
 
 def read_first_readings(lake: Lake) -> DataFrame:

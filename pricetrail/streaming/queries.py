@@ -43,19 +43,21 @@ def stream_feed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after their crawl the feed's updates arrived, per hour of arrival."""
     lake = Lake.scratch(spark)
-    arrivals.start_lag_stream(lake, _feed_stream(spark, tables_dir)).awaitTermination()
+    # An export's files are not in order of arrival, so no watermark may pass between them.
+    stream = batches.read_feed(spark, _exported_feed(tables_dir), files_per_batch=None)
+    arrivals.start_lag_stream(lake, stream).awaitTermination()
     return arrivals.read_hourly_lag(lake)
 
 
-def _feed_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _exported_feed(tables_dir: str) -> str:
     # A file stream takes a single file only through a glob; this one fits a folder as well.
-    return batches.read_feed(spark, files.as_literal(tables_dir) + "/{price_feed.parquet}")
+    return files.as_literal(tables_dir) + "/{price_feed.parquet}"
 
 
 def _caught_up(
     spark: SparkSession, tables_dir: str, take_in: Callable[[Lake, DataFrame], None]
 ) -> Lake:
     lake = Lake.scratch(spark)
-    stream = _feed_stream(spark, tables_dir)
+    stream = batches.read_feed(spark, _exported_feed(tables_dir))
     feed.start_feed_stream(lake, "feed", stream, take_in).awaitTermination()
     return lake

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import NoDataError, ReconciliationError
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.layers import read_silver
+from pricetrail.sources.layers import day_folders, read_silver
 from pricetrail.sources.table import Table
 
 log = logging.getLogger(__name__)
@@ -37,6 +37,16 @@ def load_raw_listings(lake: Lake, listings: DataFrame | None = None) -> Table:
     return lake.table(RAW_LISTINGS).overwrite(counted, verify=reconcile)
 
 
+def raw_listings(lake: Lake) -> DataFrame:
+    """The raw table, or Silver itself in a lake that does without that copy."""
+    table = lake.table(RAW_LISTINGS)
+    if table.partitions:
+        return table.read()
+    if not day_folders(lake.spark, lake.silver):
+        raise NoDataError(f"{lake.root} has neither raw listings nor Silver")
+    return read_silver(lake.spark, lake.silver)
+
+
 def reconcile_by_day(source: DataFrame, loaded: DataFrame) -> DataFrame:
     """Per day, the source's row count beside control totals measured on the loaded table."""
     scanned = source.groupBy("dt").agg(F.count("*").alias("scanned_rows"))

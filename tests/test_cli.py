@@ -8,7 +8,7 @@ import pytest
 from pricetrail.cli import main
 from pricetrail.streaming import feed
 from tests.awkward_tables import write_tables
-from tests.support import data_folders, values
+from tests.support import data_folders, tuples, values
 
 
 def test_the_jobs_of_a_day_one_by_one(lake, tmp_path):
@@ -34,15 +34,24 @@ def test_the_jobs_of_a_day_one_by_one(lake, tmp_path):
     assert status("silver", "2026-01-12") == 0
     assert status("compact", "2026-01") == 0
     assert status("load") == status("snapshot") == status("models") == status("test") == 0
-    assert values(lake.table("fact_price_daily").read(), "price") == [10, 20]
+    assert status("check-listings", "2026-01-12") == 0
+    assert lake.rejects("seller_present").read().count() == 2
     assert data_folders(lake.compacted) == ["category=pots/month=2026-01"]
 
+    prices = """
+        SELECT product_id, price, dow
+        FROM fact_price_daily JOIN dim_product USING (product_key) JOIN dim_date USING (date_key)"""
+    assert status("sql", prices, f"--output={tmp_path}/prices") == 0
+    assert sorted(tuples(pq.read_table(tmp_path / "prices"))) == [(1, 10, 1), (2, 20, 1)]
+
 
 def test_deliveries_seeds_and_streams(lake, awkward_tables, tmp_path):
     delivery = ["deliver", lake.root, "prices", f"{awkward_tables}/price_feed.parquet"]
     assert main([*delivery, "--strategy=merge", "--key", "product_id", "dt"]) == 1
     assert main([*delivery, "--partition-by=dt"]) == 0
     assert len(lake.table("prices").partitions) == 6
+    assert main(["freshness", lake.root, "prices", "received_at", "--at=2026-02-01"]) == 0
+    assert main(["freshness", lake.root, "prices", "received_at", "--at=2026-03-01"]) == 1
 
     codes = tmp_path / "codes.csv"
     codes.write_text("code\n007\n")

@@ -12,7 +12,7 @@ from pricetrail.errors import DuplicateKeyError
 from pricetrail.operators import picks, spines
 from pricetrail.operators.comparison import surplus_rows
 from pricetrail.operators.components import smallest_connected
-from pricetrail.operators.joins import join_valid_version
+from pricetrail.operators.joins import join_in_tiles, join_valid_version
 from pricetrail.operators.lists import list_top
 from pricetrail.operators.medians import exact_median
 from pricetrail.operators.partitioning import (
@@ -162,6 +162,15 @@ def test_a_day_has_one_version_even_if_two_opened_on_the_first_day(spark):
     assert bag(joined.select(F.day("d"), "scd_id")) == bag(expected)
 
 
+def test_a_tiled_join_has_every_pair_once_and_shares_a_large_key_out(spark):
+    left = literal_rows(spark, [(row[0], row[2]) for row in timed_rows(8, 150)], "k int, a int")
+    right = spark.range(200).selectExpr("IF(id < 190, 1, id - 191) AS k", "id AS b")
+    pairs = join_in_tiles(left, right, "k", ("a", "b"), tile_rows=10)
+    assert bag(pairs) == bag(left.join(right, "k"))
+    per_task = values(pairs.groupBy(F.spark_partition_id()).count(), "count")
+    assert max(per_task) < sum(per_task) / 4
+
+
 def test_list_top_keeps_the_order_of_the_ranking(spark):
     rows = literal_rows(spark, [(1, value) for value in (9, 100, 20, 3)], "k int, v int")
     assert bag(list_top(rows, "k", "v", [F.desc("v")], 3, "|", "top")) == bag([(1, "100|20|9")])

@@ -8,7 +8,7 @@ import pytest
 from pricetrail.errors import ConcurrentWriteError, JobError, NoDataError, SchemaError
 from pricetrail.sources import seeds
 from pricetrail.sources.literals import literal_rows
-from pricetrail.sources.scratch import materialize, scratch_folder
+from pricetrail.sources.scratch import briefly_materialized, materialize, scratch_folder
 from tests.support import bag, data_files, failing_midway, values
 
 
@@ -51,6 +51,13 @@ def test_a_stale_writer_cannot_undo_a_newer_version(spark, lake):
     assert values(lake.table("t").read(), "id") == [0]
 
 
+def test_a_new_handle_finds_the_latest_of_many_versions(spark, lake):
+    table = lake.table("t").overwrite(spark.range(1))
+    for version in range(2, 20):
+        table.truncate()
+        assert lake.table("t").version == version
+
+
 def test_appended_rows_must_keep_the_stored_columns(spark, lake):
     table = lake.table("t").overwrite(notes(spark, ("a", 1)))
     with pytest.raises(SchemaError, match="lack stored columns"):
@@ -80,6 +87,13 @@ def test_lineage_is_cut_in_the_folder_that_the_session_names(spark):
     assert values(stored, "id") == [0, 1, 2]
 
 
+def test_briefly_materialized_rows_leave_nothing_behind(spark):
+    with briefly_materialized(spark.range(3)) as stored:
+        folder = Path(stored.inputFiles()[0].removeprefix("file:")).parent
+        assert folder.exists() and stored.count() == 3
+    assert not folder.exists() and folder.parent.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(JobError, match="spark.checkpoint.dir"):
