@@ -54,7 +54,7 @@ def test_a_stale_writer_cannot_undo_a_newer_version(spark, lake):
 def test_a_new_handle_finds_the_latest_of_many_versions(spark, lake):
     table = lake.table("t").overwrite(spark.range(1))
     for version in range(2, 20):
-        table.truncate()
+        table.append(spark.range(1, numPartitions=1))
         assert lake.table("t").version == version
 
 
