@@ -6,6 +6,7 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, date, datetime, timedelta
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.errors import JobError
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("pricetrail").setLevel(logging.INFO)
     try:
         options.job(build_session(options.master), options)
-    except (JobError, ValueError) as refusal:
+    except (JobError, ValueError, AnalysisException) as refusal:
         log.error("%s", refusal)
         return 1
     return 0
@@ -312,19 +313,22 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="where to run, unless spark-submit decides")
     commands = parser.add_subparsers(required=True, metavar="job")
 
-    def add_job(name: str, job: Job, arguments: dict[str, dict]) -> None:
+    def add_job(name: str, job: Job, arguments: dict[str, dict], epilog: str = "") -> None:
         summary = inspect.getdoc(job)
-        command = commands.add_parser(name, help=summary, description=summary)
+        command = commands.add_parser(name, help=summary, description=summary, epilog=epilog)
+        command.formatter_class = argparse.RawDescriptionHelpFormatter
         command.set_defaults(job=job)
         for argument, settings in arguments.items():
             command.add_argument(argument, **settings)
 
     for name, (job, arguments) in _LAKE_JOBS.items():
         add_job(name, job, {"lake": {"help": "the data folder"}, **arguments})
+    purposes = {name: query.__doc__.splitlines()[0] for name, query in all_queries().items()}
     report_arguments = {
-        "query": {"choices": sorted(all_queries()), "metavar": "query", "help": "%(choices)s"},
+        "query": {"choices": purposes, "metavar": "query", "help": "one of those listed below"},
         "tables": {"help": "folder of the exported tables"},
         **_OUTPUT,
     }
-    add_job("report", _report, report_arguments)
+    listing = "\n".join(f"{name}\n    {purpose}" for name, purpose in purposes.items())
+    add_job("report", _report, report_arguments, listing)
     return parser

@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 COMPACTED = extended(SILVER, month=STRING)
 COMPACTED_LABELS = ["category", "month"]
 
-# About 250 MB of Parquet.
-ROWS_PER_FILE = 2_000_000
+# At most about 128 MB of Parquet.
+ROWS_PER_FILE = 1_000_000
 
 
 def compaction_plan(listings: DataFrame, file_id: Column) -> DataFrame:
@@ -40,7 +40,7 @@ def compact_month(
     """Compact one month (YYYY-MM), or all, and return the plan. A dry run only plans.
 
     Silver itself is left as it is, and `dt` and `hour` become columns of the new files. A category
-    gets one file per `rows_per_file` rows, each written by a task of its own.
+    gets one file per `rows_per_file` rows, so a large one is written by many tasks.
     """
     listings = layers.read_silver(lake.spark, lake.silver, f"{month}-*")
     if listings.isEmpty():
@@ -54,7 +54,8 @@ def compact_month(
     new_files = F.ceil(F.col("row_count") / rows_per_file)
     shares = plan.select(*COMPACTED_LABELS, new_files.alias("files"))
     share = F.pmod(F.xxhash64("product_id", "dt", "hour"), F.col("files"))
-    tasks = max(lake.spark.sparkContext.defaultParallelism, 2 * rows // rows_per_file)
+    # Spare tasks make it rare that hashing gives two large files to one of them.
+    tasks = 4 * max(lake.spark.sparkContext.defaultParallelism, rows // rows_per_file)
     merged = (
         listings.withColumn("month", month_label("dt"))
         .join(shares, COMPACTED_LABELS)

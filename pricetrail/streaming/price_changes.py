@@ -15,10 +15,16 @@ from pyspark.sql import functions as F
 from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.sequences import with_previous
 from pricetrail.sources.lake import Lake
+from pricetrail.sources.table import Table
+from pricetrail.streaming.batches import with_stored
 from pricetrail.streaming.feed import UPDATE_ORDER, newest_per_product, with_crawl_day
 
 PRICE_LOG = "feed_price_log"
 PRICE_TURNS = "feed_price_turns"
+SETTLED_TURNS = "feed_settled_turns"
+
+# How many days of turns are read one by one, since late updates may still fall into them.
+UNSETTLED_DAYS = 7
 
 
 def maintain_price_changes(lake: Lake, batch: DataFrame) -> None:
@@ -43,7 +49,7 @@ def maintain_price_changes(lake: Lake, batch: DataFrame) -> None:
         turns.overwrite(turns_in(recent))
     elif days:
         products = updates.select("product_id").distinct()
-        openings = newest_per_product(turns.read(turns.partitions - days)).drop("old_price")
+        openings = _last_turns_before(since, turns, lake.table(SETTLED_TURNS)).drop("old_price")
         affected = recent.unionByName(openings).join(products, "product_id", "left_semi")
         revised = turns_in(affected).where(F.col("crawl_day") >= since)
         others = turns.read(days).join(products, "product_id", "left_anti")
@@ -60,3 +66,23 @@ def read_price_changes(lake: Lake) -> DataFrame:
         "old_price AS price_cu",
         "price AS price_moi",
     )
+
+
+def _last_turns_before(day: str, turns: Table, settled: Table) -> DataFrame:
+    """Each product's last turn before a day.
+
+    Old turns are reduced to one per product in `settled`, so a batch's cost does not grow with the
+    length of the history. An update that is older than those makes the reduction start anew.
+    """
+    if settled.notes.get("before", "") > day:
+        settled.truncate()
+    first_unsettled = settled.notes.get("before", "")
+    days = sorted(other for other in turns.partitions if first_unsettled <= other < day)
+
+    def last_turns(of_days: list[str]) -> DataFrame:
+        return newest_per_product(with_stored(turns.read(of_days), settled, settled.partitions))
+
+    older, recent = days[:-UNSETTLED_DAYS], days[-UNSETTLED_DAYS:]
+    if older:
+        settled.overwrite(last_turns(older), {"before": recent[0]})
+    return last_turns(recent)

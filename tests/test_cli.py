@@ -29,6 +29,7 @@ def test_the_jobs_of_a_day_one_by_one(lake, tmp_path):
 
     assert status("land", f"{tables}/listing_pages.parquet", categories) == 0
     assert status("daily", "2026-01-12", "12", categories) == 1
+    assert status("sql", "SELECT * FROM fact_price_daily") == 1
     assert status("gate", "2026-01-12", "12", categories, "--min-rows=2") == 0
     assert status("silver", "2026-01-11") == 1
     assert status("silver", "2026-01-12") == 0

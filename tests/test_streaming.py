@@ -15,6 +15,8 @@ from pricetrail.streaming.silver import start_silver_stream
 from tests.shop import listing, put_bronze
 from tests.support import assert_same_table, bag, run_sql, session_settings, tuples, values
 
+UPDATES = "update_id bigint, product_id bigint, crawled_at timestamp_ntz, price bigint"
+
 
 @pytest.fixture
 def updates(awkward_tables):
@@ -84,19 +86,40 @@ def test_price_changes_with_a_crowded_product(spark, lake, stream_roughly, awkwa
     assert_same_table(price_changes.read_price_changes(lake).toArrow(), expected)
 
 
-def test_late_updates_add_alter_and_withdraw_changes(spark, lake):
-    def changes_after(*days_and_prices):
-        rows = [(day, 1, f"2026-01-0{day}T00:00:00", price) for day, price in days_and_prices]
-        schema = "update_id bigint, product_id bigint, crawled_at timestamp_ntz, price bigint"
-        price_changes.maintain_price_changes(lake, literal_rows(spark, rows, schema))
+@pytest.fixture
+def changes_after(spark, lake):
+    """Takes in a batch of product 1's updates, and lists the changes as day, old and new price."""
+
+    def take_in(*days_and_prices):
+        rows = [(day, 1, f"2026-01-{day:02}T00:00:00", price) for day, price in days_and_prices]
+        price_changes.maintain_price_changes(lake, literal_rows(spark, rows, UPDATES))
         changes = price_changes.read_price_changes(lake)
         return sorted(changes.select("update_id", "price_cu", "price_moi").collect())
 
+    return take_in
+
+
+def test_late_updates_add_alter_and_withdraw_changes(changes_after):
     assert changes_after((1, 10), (2, 10), (6, 20)) == [(6, 10, 20)]
     assert changes_after((4, 15)) == [(4, 10, 15), (6, 15, 20)]
     assert changes_after((5, None), (7, 21)) == [(4, 10, 15), (7, 20, 21)]
 
 
+def test_settled_days_still_give_old_prices_and_take_very_late_updates(spark, lake, changes_after):
+    def quiet_product_changes(day: int, price: int):
+        rows = [(100 + day, 2, f"2026-01-{day:02}T00:00:00", price)]
+        price_changes.maintain_price_changes(lake, literal_rows(spark, rows, UPDATES))
+        changes = price_changes.read_price_changes(lake).where("product_id = 2")
+        return sorted(changes.select("price_cu", "price_moi").collect())
+
+    changes_after(*((day, day) for day in range(1, 13)))
+    quiet_product_changes(1, 50)
+    assert quiet_product_changes(20, 70) == [(50, 70)]
+    assert lake.table(price_changes.SETTLED_TURNS).notes == {"before": "2026-01-06"}
+    assert quiet_product_changes(3, 55) == [(50, 55), (55, 70)]
+    assert quiet_product_changes(19, 60) == [(50, 55), (55, 60), (60, 70)]
+
+
 def test_feed_monitor(lake, stream_roughly, awkward_tables):
     stream_roughly(feed.monitor_feed)
     expected = run_sql(duckdb_sql.STREAM_FEED_MONITOR, awkward_tables)
