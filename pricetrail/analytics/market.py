@@ -1,7 +1,7 @@
 """Prices across categories, sellers and brands.
 
-Any of these groups may hold a large part of the shop. Its rows are only ever combined by partial
-aggregates, partial top-k and banded medians, never gathered in one task.
+Any of these groups may hold a large part of the shop. The rows of such a group are only combined by
+partial aggregates, partial top-k and banded medians, never gathered in one task.
 """
 
 from collections.abc import Sequence

@@ -24,6 +24,7 @@ from pricetrail.operators.partitioning import (
 from pricetrail.operators.sequences import join_as_of, with_previous
 from pricetrail.operators.spells import spells
 from pricetrail.sources.literals import literal_rows
+from pricetrail.sources.scratch import materialize
 from tests.support import bag, session_settings, values
 
 START = datetime(2026, 1, 1)
@@ -75,7 +76,8 @@ def test_join_as_of_takes_the_latest_partner_not_after_the_row(spark, crowded):
     assert bag(joined.select("n", "offer", "w")) == bag((n, *partner(k, t)) for k, t, n, _ in asks)
 
 
-def test_exact_median_of_weighted_values(spark):
+@pytest.mark.parametrize("rows_per_key", ["2", "1000"], ids=["crowded", "ordinary"])
+def test_exact_median_of_weighted_values(spark, rows_per_key):
     chance = random.Random(4)
     pool = [None, -(10**9), -3, 0, 1, 2, *range(1000, 1010), 10**12]
     rows = [
@@ -86,8 +88,9 @@ def test_exact_median_of_weighted_values(spark):
     for key, value, weight in rows:
         if value is not None:
             groups[key] += [value] * weight
-    frame = literal_rows(spark, rows, "k int, v bigint, w int")
-    medians = dict(exact_median(frame, "k", "v", "median", weight="w").collect())
+    frame = materialize(literal_rows(spark, rows, "k int, v bigint, w int"))
+    with session_settings(spark, {ROWS_PER_KEY_SETTING: rows_per_key}):
+        medians = dict(exact_median(frame, "k", "v", "median", weight="w").collect())
     assert medians == {key: statistics.median(group) for key, group in groups.items()}
 
 
