@@ -55,18 +55,23 @@ def join_valid_version(
     a key that changes all day long brings no more of them than the calendar has days.
     """
     key = as_names(key)
-    opening = F.struct("valid_from", "scd_id")
-    firsts = history.groupBy(*key).agg(F.min(opening).alias("_first"))
-    spans = history.join(firsts, key).select(
-        *(F.col(name).alias(f"_of_{name}") for name in key),
-        F.when(opening != F.col("_first"), F.col("valid_from").cast("date")).alias("_since"),
-        F.col("valid_to").cast("date").alias("_until"),
-        *as_names(carry),
+    since, until = F.col("valid_from").cast("date"), F.col("valid_to").cast("date")
+    own_days = history.select(*key, since.alias("_since"), until.alias("_until"), *as_names(carry))
+    lead_in = F.struct(F.least(since, until).alias("_until"), *as_names(carry))
+    earlier_days = (
+        history.groupBy(*key)
+        .agg(F.min_by(lead_in, F.struct("valid_from", "scd_id")).alias("_first"))
+        .select(*key, "_first.*")
+    )
+    aliases = {name: f"_of_{name}" for name in key}
+    spans = (
+        own_days.where("_until IS NULL OR _since < _until")
+        .unionByName(earlier_days, allowMissingColumns=True)
+        .withColumnsRenamed(aliases)
     )
-    spans = spans.where("(_since < _until) IS NOT FALSE")
     covered = (
-        all_of(F.col(name) == F.col(f"_of_{name}") for name in key)
+        all_of(F.col(name) == F.col(alias) for name, alias in aliases.items())
         & (F.col("_since").isNull() | (F.col(day) >= F.col("_since")))
         & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
     )
-    return rows.join(spans, covered, how).drop("_since", "_until", *(f"_of_{n}" for n in key))
+    return rows.join(spans, covered, how).drop("_since", "_until", *aliases.values())

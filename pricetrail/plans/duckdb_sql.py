@@ -5,22 +5,35 @@ from pricetrail.ingest.duckdb_sql import BRONZE_GATE, BRONZE_TO_SILVER, silver_a
 from pricetrail.warehouse import duckdb_sql as warehouse
 
 
-def _after_run(sql: str) -> str:
-    return sql.replace("silver_listings", "new_silver").replace("product_history", "new_history")
+def _over(sql: str, listings: str, history: str) -> str:
+    return sql.replace("silver_listings", listings).replace("product_history", history)
 
 
-DAILY_RUN = f"""
-WITH new_silver AS ({silver_after(f"FROM ({BRONZE_TO_SILVER}) WHERE dt = '2026-01-12'")}),
-new_history AS ({PRODUCT_SNAPSHOT.replace("silver_listings", "new_silver")})
+_PRICE_REPORT = f"""
 SELECT date_key, hour, product_key, price, list_price, p.product_id, seller_key, category_key,
        is_current, IF(price <> old_price, old_price, NULL) AS price_cu
-FROM ({_after_run(warehouse.FACT_ROWS)})
-JOIN ({_after_run(warehouse.DIM_PRODUCT)}) AS p USING (product_key)
+FROM ({warehouse.FACT_ROWS})
+JOIN ({warehouse.DIM_PRODUCT}) AS p USING (product_key)
+"""
+
+DAILY_RUN = f"""
+WITH new_silver AS ({silver_after(f"FROM ({BRONZE_TO_SILVER}) WHERE dt = '2026-01-12'")}),
+new_history AS ({_over(PRODUCT_SNAPSHOT, "new_silver", "product_history")})
+{_over(_PRICE_REPORT, "new_silver", "new_history")}
 WHERE EXISTS (
     FROM ({BRONZE_GATE}) AS g
     WHERE g.dt = '2026-01-12' AND g.hour = '12' AND total_rows >= 20 AND few_empty)
 """
 
+_EARLIER_SNAPSHOT = PRODUCT_SNAPSHOT.replace("2026-01-12 05:07:00", "2026-01-11 00:00:00")
+
+WAREHOUSE_EXTENSION = f"""
+WITH old_silver AS (FROM silver_listings WHERE dt < '2026-01-11'),
+old_history AS ({_over(_EARLIER_SNAPSHOT, "old_silver", "product_history")}),
+new_history AS ({_over(PRODUCT_SNAPSHOT, "silver_listings", "old_history")})
+{_over(_PRICE_REPORT, "silver_listings", "new_history")}
+"""
+
 WAREHOUSE_REFRESH = " UNION ALL ".join(
     f"SELECT '{name}' AS relation_name, count(*) AS row_count FROM ({sql})"
     for name, sql in {

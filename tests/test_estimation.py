@@ -12,7 +12,7 @@ from pricetrail.analytics.duckdb_sql import CATEGORY_DAY_PRICES, DAY_STEPS
 from pricetrail.estimation import queries
 from pricetrail.estimation.adjusted_index import adjusted_index
 from pricetrail.estimation.change_prediction import change_probabilities
-from pricetrail.estimation.forecast import forecast_prices
+from pricetrail.estimation.forecast import backtest, forecast_prices
 from pricetrail.estimation.pricing_styles import pricing_styles
 from pricetrail.estimation.sketches import distinct_counts, weekly_price_quantiles
 from pricetrail.sources.exports import read_listings
@@ -169,6 +169,15 @@ def test_a_forecast_ignores_a_glitch_and_repeats_the_products_own_sale(spark):
     assert weeks == {1: [100, 100, 80, 80, 80, 100, 100], 2: [50] * 7, 3: [7] * 7}
 
 
+def test_a_backtest_scores_only_known_products_on_the_held_out_days(spark):
+    origin, held_out = date(2026, 3, 20), date(2026, 3, 22)
+    rows = [(1, origin, 100, 0), (1, held_out, 400, 0), (1, date(2026, 3, 28), 1, 0)]
+    rows += [(2, date(2026, 3, 10), 30, None), (2, held_out, 30, None), (3, held_out, 9, 0)]
+    (day,) = backtest(literal_rows(spark, rows, DAY_PRICES), origin).collect()
+    assert (day.dt, day.days_ahead, day.products) == (held_out, 2, 2)
+    assert day.forecast_error == day.last_price_error == pytest.approx(np.log(4) / 2)
+
+
 def test_every_priced_product_gets_a_week_of_forecasts(spark, awkward_tables):
     forecasts = queries.price_forecast(spark, awkward_tables).where("forecast_price > 0")
     products = run_sql(f"SELECT DISTINCT product_id, 7 FROM ({DAY_STEPS})", awkward_tables)

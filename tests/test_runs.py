@@ -17,7 +17,7 @@ from pricetrail.plans.runs import refresh_warehouse, run_day
 from pricetrail.plans.steps import RetryPolicy, exclusive_run, run_steps
 from pricetrail.sources.exports import read_listings, read_table
 from pricetrail.warehouse import staging, star
-from tests.shop import categories, listing, put_bronze
+from tests.shop import categories, listing, put_bronze, silver_rows
 from tests.support import Stop, bag, data_folders, values
 
 NO_WAITING = RetryPolicy(first_wait_seconds=0)
@@ -89,6 +89,17 @@ def test_extensions_leave_the_tables_of_a_full_rebuild(spark, lake, awkward_tabl
         assert bag(lake.table(name).read()) == bag(rebuilt), name
 
 
+def test_an_extension_for_a_settled_day_starts_over(spark, lake):
+    def extend(day: int, at_day: int, *prices: int) -> None:
+        rows = [{"dt": f"2026-01-0{n}", "price": price} for n, price in enumerate(prices, start=1)]
+        at = datetime(2026, 1, at_day)
+        extend_warehouse(lake, date(2026, 1, day), at, silver_rows(spark, *rows))
+
+    extend(3, 3, 10, 10, 30)
+    extend(1, 4, 20, 10, 30)
+    assert price_changes(lake) == bag([(20260102, 20, 10), (20260103, 10, 30)])
+
+
 def test_a_refresh_stops_at_its_first_failed_step(lake):
     with pytest.raises(NoDataError):
         refresh_warehouse(lake, datetime(2026, 1, 12), NO_WAITING)
