@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from pricetrail.functions import text
 from pricetrail.functions.keys import text_hash
 from pricetrail.functions.numbers import total
-from pricetrail.operators.components import smallest_connected
+from pricetrail.operators.components import sized_components
+from pricetrail.operators.joins import join_lookup
 from pricetrail.operators.lists import list_distinct, list_top
-from pricetrail.operators.partitioning import partition_by
+from pricetrail.operators.partitioning import crowded_keys, partition_by
 from pricetrail.sources.scratch import materialize
 
 BEST_SELLERS_SHOWN = 5
@@ -98,19 +99,15 @@ def relisting_groups(listings: DataFrame) -> DataFrame:
     sightings = listings.where("product_id IS NOT NULL")
     looks = materialize(sightings.select("product_id", "sku", "thumbnail_url").distinct())
     marks = looks.selectExpr("product_id", "stack(2, 0, sku, 1, thumbnail_url) AS (kind, mark)")
-    marks = marks.where("mark != ''")
+    marks, mark = marks.where("mark != ''"), ["kind", "mark"]
     shared = (
-        marks.groupBy("kind", "mark")
+        marks.groupBy(*mark)
         .agg(F.min("product_id").alias("anchor"), F.max("product_id").alias("highest"))
         .where("anchor != highest")
     )
-    roots = smallest_connected(marks.join(shared, ["kind", "mark"]).select("product_id", "anchor"))
-    sizes = roots.groupBy(F.col("root").alias("group_id")).agg((F.count("*") + 1).alias("size"))
-    return (
-        looks.select("product_id")
-        .distinct()
-        .join(roots.withColumnRenamed("node", "product_id"), "product_id", "left")
-        .withColumn("group_id", F.coalesce("root", "product_id"))
-        .join(sizes, "group_id", "left")
-        .select("product_id", "group_id", F.coalesce("size", F.lit(1)).alias("group_size"))
+    linked = join_lookup(marks, shared, mark, crowded_keys(marks, mark))
+    members = sized_components(linked.select("product_id", "anchor"))
+    products = looks.select("product_id").distinct()
+    return products.join(members, F.col("product_id") == F.col("node"), "left").selectExpr(
+        "product_id", "coalesce(root, product_id) AS group_id", "coalesce(size, 1) AS group_size"
     )

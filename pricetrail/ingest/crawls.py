@@ -11,7 +11,8 @@ from pyspark.sql.types import ArrayType
 from pricetrail.functions.casts import numeric_id
 from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import with_json_object
-from pricetrail.operators.partitioning import fill_cores
+from pricetrail.operators.joins import join_lookup
+from pricetrail.operators.partitioning import crowded_keys, fill_cores
 from pricetrail.sources.schemas import STRING, record
 from pricetrail.sources.scratch import materialize
 
@@ -87,16 +88,17 @@ def crawl_stops(pages: DataFrame) -> DataFrame:
     )
 
 
-def counted_pages(pages: DataFrame) -> DataFrame:
-    """Add `counted`, whether the page comes before its crawl's stop, and the stop itself."""
-    stopped = pages.join(crawl_stops(pages), list(CRAWL))
+def counted_pages(pages: DataFrame, stops: DataFrame) -> DataFrame:
+    """The pages of the crawls in `stops`, with its columns; those before a stop are `counted`."""
+    stopped = join_lookup(pages, stops, CRAWL, crowded_keys(pages, CRAWL))
     return stopped.withColumn("counted", F.expr("page >= 1 AND page < stop_page"))
 
 
 def audit_crawls(responses: DataFrame, categories: DataFrame) -> DataFrame:
     """Per crawl: its responses, the listings on its counted pages, and where and why it stopped."""
+    pages = page_outcomes(as_crawls(responses))
     crawls = (
-        counted_pages(page_outcomes(as_crawls(responses)))
+        counted_pages(pages, crawl_stops(pages))
         .groupBy(*CRAWL, "stop_page", "stop_reason")
         .agg(
             F.sum("responses").alias("responses"),

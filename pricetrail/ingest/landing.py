@@ -16,6 +16,7 @@ from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import value_if
 from pricetrail.ingest import crawls
 from pricetrail.operators.partitioning import unmerged_tasks
+from pricetrail.operators.picks import first_per_key
 from pricetrail.sources import layers
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import literal_rows
@@ -106,15 +107,13 @@ def _pages_to_land(pages: DataFrame, categories: DataFrame, hour: str | None) ->
     labels = {
         "dt": local_time.cast("date").cast("string"),
         "hour": F.lit(hour) if hour else F.format_string("%02d", F.hour(local_time)),
-        "recency": F.struct(local_time.alias("time"), "crawled_at"),
     }
-    counted = crawls.with_category_id(crawls.counted_pages(pages).where("counted"), categories)
-    labelled = counted.where("category_id IS NOT NULL").withColumns(labels)
-    yielding = pages.where("page = 1 AND response_id IS NOT NULL").withColumns(labels)
-    latest = yielding.groupBy(*FOLDER_LABELS).agg(F.max("recency").alias("recency"))
-    return labelled.join(latest, [*FOLDER_LABELS, "recency"], "left_semi").select(
-        *FOLDER_LABELS, "response_id", "listings", "category_id", "page", "crawled_at"
-    )
+    stops = crawls.with_category_id(crawls.crawl_stops(pages), categories)
+    yielding = stops.where("stop_page > 1 AND category_id IS NOT NULL").withColumns(labels)
+    latest = first_per_key(yielding, FOLDER_LABELS, [local_time.desc(), F.desc("crawled_at")])
+    counted = crawls.counted_pages(pages, latest).where("counted")
+    stamps = ["category_id", "page", "crawled_at"]
+    return counted.select(*FOLDER_LABELS, *stamps, "response_id", "listings")
 
 
 def _stamped_lines(pages: DataFrame) -> DataFrame:

@@ -2,12 +2,14 @@
 
 The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
 needs about log(n) passes even for one long chain and never adds edges. A node's neighbors are
-reduced to their minimum by an aggregate and met again in a join, so no task gathers them.
+reduced to their minimum by an aggregate and met again in a salted join, so no task gathers them.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import join_lookup
+from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.sources.scratch import materialize
 
 
@@ -20,25 +22,35 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
     links = materialize(downward.where("high > low").distinct())
     while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        handed = _large_star(links, crowded_keys(links, "low"))
+        # That step changes no link's high end, so the stored links tell which of those are crowded.
+        links = materialize(_small_star(handed, crowded_keys(links, "high")))
     return links.toDF("node", "root")
 
 
+def sized_components(edges: DataFrame) -> DataFrame:
+    """Each `node` that is linked to another, roots included, with its `root` and their `size`."""
+    others = smallest_connected(edges)
+    sizes = others.groupBy("root").agg((F.count("*") + 1).alias("size"))
+    members = join_lookup(others, sizes, "root", crowded_keys(others, "root"))
+    return members.unionByName(sizes.withColumn("node", F.col("root")))
+
+
 def _lowest_neighbors(links: DataFrame) -> DataFrame:
     return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, crowded: Column | None) -> DataFrame:
     """Hand each node's larger neighbors over to its lowest neighbor."""
     onward = _lowest_neighbors(links).withColumnRenamed("high", "low")
-    handed = links.join(onward, "low", "left")
+    handed = join_lookup(links, onward, "low", crowded, "left")
     return handed.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, crowded: Column | None) -> DataFrame:
     """Tie each node and its other smaller neighbors to its lowest neighbor."""
     tied = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    with_lowest = links.join(_lowest_neighbors(links), "high")
+    with_lowest = join_lookup(links, _lowest_neighbors(links), "high", crowded)
     return with_lowest.select(tied.alias("high"), F.col("lowest").alias("low")).distinct()
 
 

@@ -1,10 +1,10 @@
 """Equi-joins with rules of their own."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import Names, all_of, as_names
-from pricetrail.operators.partitioning import unmerged_tasks
+from pricetrail.operators.partitioning import crowded_keys, unmerged_tasks
 
 
 def join_groups(left: DataFrame, right: DataFrame, key: Names, how: str = "inner") -> DataFrame:
@@ -14,6 +14,24 @@ def join_groups(left: DataFrame, right: DataFrame, key: Names, how: str = "inner
     return left.join(right.withColumnsRenamed(aliases), same_group, how).drop(*aliases.values())
 
 
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame, key: Names, crowded: Column | None, how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join with a lookup that has each key at most once.
+
+    Adaptive execution cannot split a skewed join whose other side comes from an aggregate, as most
+    lookups do. So the rows of `crowded` keys (see `crowded_keys`) are salted with the number of the
+    task that reads them, which spreads exact copies too, and their lookup rows are repeated.
+    """
+    key = as_names(key)
+    if crowded is None:
+        return rows.join(lookup, key, how)
+    salts = F.when(crowded, unmerged_tasks(rows.sparkSession)).otherwise(1)
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+
+
 def join_in_tiles(
     left: DataFrame, right: DataFrame, key: str, row_ids: tuple[str, str], tile_rows: int = 1_000
 ) -> DataFrame:
@@ -25,15 +43,14 @@ def join_in_tiles(
     """
     sides = left.select(key, F.lit(0).alias("_side")).union(right.select(key, F.lit(1)))
     parts = [F.ceil(F.count_if(F.col("_side") == side) / tile_rows) for side in (0, 1)]
-    large = sides.groupBy(key).agg(F.array(*parts).alias("_parts"))
-    large = large.where("_parts[0] * _parts[1] > 1")
+    large = sides.groupBy(key).agg(F.array(*parts).alias("_parts")).where("array_max(_parts) > 1")
     tile = [key, "_part_0", "_part_1"]
 
     def tiled(rows: DataFrame, side: int) -> DataFrame:
-        own, other = (F.coalesce(F.col("_parts")[at], F.lit(1)) for at in (side, 1 - side))
+        own, other = (F.greatest(F.col("_parts")[at], F.lit(1)) for at in (side, 1 - side))
+        keyed = rows.where(F.col(key).isNotNull())
         return (
-            rows.where(F.col(key).isNotNull())
-            .join(large, key, "left")
+            join_lookup(keyed, large, key, crowded_keys(keyed, key), "left")
             .withColumn(f"_part_{side}", F.pmod(F.xxhash64(row_ids[side]), own))
             .withColumn(f"_part_{1 - side}", F.explode(F.sequence(F.lit(0), other - 1)))
             .repartition(unmerged_tasks(rows.sparkSession), *tile)

@@ -3,8 +3,8 @@
 A window puts all rows of a key into one task. That is fine where the calendar bounds them, as with
 one reading per crawl run, but not for a feed in which one product may hold a third of the rows.
 Here the keys marked as `crowded` (see `crowded_keys`) are cut into time slices that are processed
-side by side. Each slice is handed the last value before it, which a second, small window over one
-row per slice finds. Ordinary keys pay for a single window only.
+side by side. Each slice is handed the last value before it, which small windows over one row per
+slice, and one per hour, find. Ordinary keys pay for a single window only.
 """
 
 from collections.abc import Sequence
@@ -27,9 +27,8 @@ def with_previous(
     """Add struct `previous`: the `columns` of the key's preceding row, null for its first row.
 
     `order` starts with a time and leaves no ties but between copies. `slice_by` must never fall
-    along that order; by default it is the minute of that time. Null keys form one group.
+    along that order; by default it is the second of that time. Null keys form one group.
     """
-    slice_by = dates.truncate("minute", order[0]) if slice_by is None else slice_by
     valued = rows.withColumn("_value", F.struct(*as_names(columns)))
     linked = _last_value_before(valued, as_names(key), order, crowded, slice_by)
     return linked.withColumnRenamed("_value", "previous")
@@ -61,36 +60,41 @@ def join_as_of(
     )
     asks = left.withColumns({"_time": F.col(left_time), "_asks": F.lit(True)})
     both = asks.unionByName(offers, allowMissingColumns=True)
-    minute = dates.truncate("minute", "_time")
-    answered = _last_value_before(both, key, ["_time", "_asks", "_tie"], crowded, minute)
+    answered = _last_value_before(both, key, ["_time", "_asks", "_tie"], crowded)
     return answered.where("_asks").select(*left.columns, "_value.*")
 
 
 def _last_value_before(
-    rows: DataFrame, key: list[str], order: Sequence[str], crowded: Column | None, slice_by: Column
+    rows: DataFrame,
+    key: list[str],
+    order: Sequence[str],
+    crowded: Column | None,
+    slice_by: Column | None = None,
 ) -> DataFrame:
     """Replace `_value` by the last non-null `_value` among the key's earlier rows."""
+    if crowded is None:
+        return _look_back(rows, key, order)
+    slices = {
+        "_hour": dates.truncate("hour", order[0]),
+        "_slice": dates.truncate("second", order[0]) if slice_by is None else slice_by,
+    }
+    sliced = rows.withColumns({name: F.when(crowded, value) for name, value in slices.items()})
+    return _look_back_in_slices(sliced, key, order, crowded, list(slices)).drop(*slices)
 
-    def look_back(group: Sequence[str], along: Sequence[str]) -> Column:
-        in_order = Window.partitionBy(*group).orderBy(*along)
-        earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-        return F.last("_value", ignorenulls=True).over(earlier)
 
-    if crowded is None:
-        return rows.withColumn("_value", look_back(key, order))
-
-    own_slice = F.when(crowded, F.struct(slice_by.alias("position")))
-    sliced = rows.withColumns({"_slice": own_slice, "_real": F.lit(True)})
-    position = F.when(F.col("_value").isNotNull(), F.struct(*order))
-    handed_over = (
-        sliced.where(crowded)
-        .groupBy(*key, "_slice")
-        .agg(F.max_by("_value", position).alias("_value"))
-        .withColumns({"_value": look_back(key, ["_slice"]), "_real": F.lit(False)})
-    )
-    return (
-        sliced.unionByName(handed_over, allowMissingColumns=True)
-        .withColumn("_value", look_back([*key, "_slice"], ["_real", *order]))
-        .where("_real")
-        .drop("_slice", "_real")
-    )
+def _look_back_in_slices(
+    rows: DataFrame, key: list[str], order: Sequence[str], crowded: Column, slices: list[str]
+) -> DataFrame:
+    """`slices` names ever finer cuts. What each finest slice is handed is found in the same way."""
+    if not slices:
+        return _look_back(rows, key, order)
+    last_value = F.max_by("_value", F.when(F.col("_value").isNotNull(), F.struct(*order)))
+    lasts = rows.where(crowded).groupBy(*key, *slices).agg(last_value.alias("_value"))
+    handed_over = _look_back_in_slices(lasts, key, slices[-1:], crowded, slices[:-1])
+    both = rows.withColumn("_real", F.lit(True)).unionByName(handed_over, allowMissingColumns=True)
+    return _look_back(both, [*key, *slices], ["_real", *order]).where("_real").drop("_real")
+
+
+def _look_back(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    earlier = Window.partitionBy(*group).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumn("_value", F.last("_value", ignorenulls=True).over(earlier))

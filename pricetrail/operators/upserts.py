@@ -11,6 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import Names, all_of, as_names
+from pricetrail.operators.joins import join_lookup
+from pricetrail.operators.partitioning import crowded_keys
 
 
 def meets(condition: str | None) -> Column:
@@ -22,9 +24,11 @@ def delete_insert(
     target: DataFrame, batch: DataFrame, key: Names, condition: str | None = None
 ) -> DataFrame:
     """Drop every target row whose key the batch brings, then add all batch rows."""
-    key = as_names(key)
-    arriving = _prefixed(batch.select(*key).distinct())
-    return target.join(arriving, _matches(key, condition), "left_anti").unionByName(batch)
+    match = [*as_names(key), "_exposed"]
+    arriving = batch.withColumn("_exposed", F.lit(True)).select(*match).distinct()
+    marked = target.withColumn("_exposed", meets(condition))
+    kept = join_lookup(marked, arriving, match, crowded_keys(target, key), "left_anti")
+    return kept.select(*target.columns).unionByName(batch)
 
 
 def merge(
@@ -47,7 +51,9 @@ def merge(
         for name in updated
         if name not in key
     }
-    revised = target.join(_prefixed(batch), _matches(key, condition), "left")
+    arriving = batch.toDF(*(f"_new_{name}" for name in batch.columns))
+    same_key = all_of(F.col(name) == F.col(f"_new_{name}") for name in key)
+    revised = target.join(arriving, same_key & meets(condition), "left")
     stored_keys = target.where(meets(condition)).select(*key).distinct()
     unmatched = batch.join(stored_keys, key, "left_anti")
     return revised.withColumns(new_values).select(*target.columns).unionByName(unmatched)
@@ -58,11 +64,3 @@ def insert_overwrite(
 ) -> DataFrame:
     """Replace the target rows that meet the condition, or all, by the batch rows that do."""
     return target.where(~meets(condition)).unionByName(batch.where(meets(condition)))
-
-
-def _prefixed(batch: DataFrame) -> DataFrame:
-    return batch.toDF(*(f"_new_{name}" for name in batch.columns))
-
-
-def _matches(key: Sequence[str], condition: str | None) -> Column:
-    return all_of(F.col(name) == F.col(f"_new_{name}") for name in key) & meets(condition)

@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.concurrency import run_together
 from pricetrail.functions.columns import Names
+from pricetrail.operators.joins import join_lookup
+from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.picks import repeated_keys
 from pricetrail.sources.lake import Lake
 
@@ -39,7 +41,12 @@ def accepted_values(column: str, values: Sequence) -> DataTest:
 def relationship(column: str, parent: DataFrame, parent_column: str) -> DataTest:
     """Fails the rows whose non-null value is missing from the parent's column."""
     parents = parent.select(F.col(parent_column).alias(column)).distinct()
-    return lambda rows: rows.where(F.col(column).isNotNull()).join(parents, column, "left_anti")
+
+    def failing(rows: DataFrame) -> DataFrame:
+        children = rows.where(F.col(column).isNotNull())
+        return join_lookup(children, parents, column, crowded_keys(children, column), "left_anti")
+
+    return failing
 
 
 def determines(column: str, dependent: str) -> DataTest:

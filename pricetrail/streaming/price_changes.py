@@ -12,6 +12,7 @@ deliveries and replayed batches make no turns.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pricetrail.operators.joins import join_lookup
 from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.sequences import with_previous
 from pricetrail.sources.lake import Lake
@@ -50,9 +51,10 @@ def maintain_price_changes(lake: Lake, batch: DataFrame) -> None:
     elif days:
         products = updates.select("product_id").distinct()
         openings = _last_turns_before(since, turns, lake.table(SETTLED_TURNS)).drop("old_price")
-        affected = recent.unionByName(openings).join(products, "product_id", "left_semi")
+        sequence = recent.unionByName(openings)
+        affected = join_lookup(sequence, products, "product_id", crowded, "left_semi")
         revised = turns_in(affected).where(F.col("crawl_day") >= since)
-        others = turns.read(days).join(products, "product_id", "left_anti")
+        others = join_lookup(turns.read(days), products, "product_id", crowded, "left_anti")
         turns.replace(days, revised.unionByName(others))
 
 

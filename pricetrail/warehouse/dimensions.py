@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions import dates
 from pricetrail.functions.keys import surrogate_key
+from pricetrail.operators.joins import join_lookup
+from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.picks import first_per_key
 from pricetrail.operators.spines import period_spine
 
@@ -71,8 +73,9 @@ def product_dimension(history: DataFrame, lookups: dict[str, DataFrame]) -> Data
     """
     linked = history
     for entity in LOOKUPS:
-        keys = lookups[entity].select(f"{entity}_id", f"{entity}_key")
-        linked = linked.join(keys, f"{entity}_id", "left")
+        id_column = f"{entity}_id"
+        keys = lookups[entity].select(id_column, f"{entity}_key")
+        linked = join_lookup(linked, keys, id_column, crowded_keys(history, id_column), "left")
     return linked.select(
         surrogate_key("scd_id").alias("product_key"),
         "product_id",

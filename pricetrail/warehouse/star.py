@@ -1,5 +1,6 @@
 """The star schema as a whole: as lazy models, and built into a lake's tables."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
@@ -10,22 +11,17 @@ from pricetrail.concurrency import run_together
 from pricetrail.sources.lake import Lake
 from pricetrail.warehouse import dimensions, facts, staging
 
+Models = dict[str, DataFrame]
+
 DIMENSIONS = ("dim_date", "dim_brand", "dim_seller", "dim_category", "dim_product")
 FACTS = ("fact_price_daily", "fact_price_change")
 
 
-def star_models(staged: DataFrame, history: DataFrame) -> dict[str, DataFrame]:
+def star_models(staged: DataFrame, history: DataFrame) -> Models:
     """The dimensions and facts by name. Nothing is written."""
-    readings = staging.readings_by_product(staged)
-    lookups = {entity: dimensions.lookup_dimension(staged, entity) for entity in dimensions.LOOKUPS}
     keys = {entity: dimensions.lookup_keys(staged, entity) for entity in dimensions.LOOKUPS}
-    return {
-        "dim_date": dimensions.date_dimension(staged.sparkSession),
-        **{f"dim_{entity}": lookup for entity, lookup in lookups.items()},
-        "dim_product": dimensions.product_dimension(history, keys),
-        "fact_price_daily": facts.daily_price_fact(readings, history),
-        "fact_price_change": facts.price_change_fact(readings, history),
-    }
+    products = dimensions.product_dimension(history, keys)
+    return {**_plain_dimensions(staged), "dim_product": products, **_facts(staged, history)}
 
 
 def store_dimension(lake: Lake, name: str, model: DataFrame) -> DataFrame:
@@ -51,21 +47,29 @@ def store_fact(lake: Lake, name: str, model: DataFrame, since: date | None = Non
 
 def build_star(
     lake: Lake, staged: DataFrame, history: DataFrame, since: date | None = None
-) -> dict[str, DataFrame]:
+) -> Models:
     """Replace all dimensions, and the facts or their days from `since` on; read those back."""
-    models = star_models(staged, history)
-    stored = {}
 
-    def dimension(name: str) -> None:
-        stored[name] = store_dimension(lake, name, models[name])
+    def store_all(store: Callable[..., DataFrame], models: Models) -> Models:
+        jobs = [partial(store, lake, name, model) for name, model in models.items()]
+        return dict(zip(models, run_together(lake.spark, jobs), strict=True))
 
-    def fact(name: str) -> None:
-        stored[name] = store_fact(lake, name, models[name], since)
-
-    run_together(lake.spark, [partial(dimension, n) for n in DIMENSIONS if n != "dim_product"])
+    stored = store_all(store_dimension, _plain_dimensions(staged))
     lookups = {entity: stored[f"dim_{entity}"] for entity in dimensions.LOOKUPS}
     products = dimensions.product_dimension(history, lookups)
     stored["dim_product"] = store_dimension(lake, "dim_product", products)
     # Facts come last, so that no reader meets a key that its dimension lacks.
-    run_together(lake.spark, [partial(fact, name) for name in FACTS])
-    return stored
+    return stored | store_all(partial(store_fact, since=since), _facts(staged, history))
+
+
+def _plain_dimensions(staged: DataFrame) -> Models:
+    lookups = {f"dim_{n}": dimensions.lookup_dimension(staged, n) for n in dimensions.LOOKUPS}
+    return {"dim_date": dimensions.date_dimension(staged.sparkSession), **lookups}
+
+
+def _facts(staged: DataFrame, history: DataFrame) -> Models:
+    readings = staging.readings_by_product(staged)
+    return {
+        "fact_price_daily": facts.daily_price_fact(readings, history),
+        "fact_price_change": facts.price_change_fact(readings, history),
+    }

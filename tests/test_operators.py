@@ -12,7 +12,7 @@ from pricetrail.errors import DuplicateKeyError
 from pricetrail.operators import picks, spines
 from pricetrail.operators.comparison import surplus_rows
 from pricetrail.operators.components import smallest_connected
-from pricetrail.operators.joins import join_in_tiles, join_valid_version
+from pricetrail.operators.joins import join_in_tiles, join_lookup, join_valid_version
 from pricetrail.operators.lists import list_top
 from pricetrail.operators.medians import exact_median
 from pricetrail.operators.partitioning import (
@@ -45,7 +45,7 @@ def skewed(spark):
 
 def timed_rows(seed: int, count: int) -> list[tuple]:
     chance = random.Random(seed)
-    times = [None, *(START + timedelta(seconds=25 * step) for step in range(20))]
+    times = [None, *(START + timedelta(minutes=25 * step) for step in range(20))]
     return [
         (chance.choice(KEYS), chance.choice(times), number, chance.choice([None, 1, 2]))
         for number in range(count)
@@ -94,10 +94,12 @@ def test_exact_median_of_weighted_values(spark, rows_per_key):
     assert medians == {key: statistics.median(group) for key, group in groups.items()}
 
 
-def test_components_of_a_long_chain_a_star_and_a_loop(spark):
+@pytest.mark.parametrize("rows_per_key", ["5", "1000"], ids=["crowded", "ordinary"])
+def test_components_of_a_long_chain_a_star_and_a_loop(spark, rows_per_key):
     chain = random.Random(5).sample(range(100, 164), 64)
     edges = [*zip(chain, chain[1:]), *((30, leaf) for leaf in range(10, 50)), (7, 7), (1, None)]
-    roots = smallest_connected(literal_rows(spark, edges * 2, "a int, b int"))
+    with session_settings(spark, {ROWS_PER_KEY_SETTING: rows_per_key}):
+        roots = smallest_connected(literal_rows(spark, edges * 2, "a int, b int"))
     expected = [(node, 100) for node in range(101, 164)] + [(node, 10) for node in range(11, 50)]
     assert bag(roots) == bag(expected)
 
@@ -114,6 +116,18 @@ def test_spread_by_splits_only_the_crowded_key(skewed):
     assert bag(tasks.where("tasks > 1")) == bag([(0, 10)])
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_lookup_join_shares_a_crowded_key_out_and_changes_no_row(spark, skewed, how):
+    rows = skewed.repartition(8, "id").select("k")
+    lookup = rows.where(f"k % 2 = {int(how == 'left_anti')}").groupBy("k").count()
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        joined = join_lookup(rows, lookup, "k", crowded_keys(rows, "k"), how)
+        placed = joined.withColumn("task", F.spark_partition_id()).collect()
+    assert bag(row[:-1] for row in placed) == bag(rows.join(lookup, "k", how))
+    assert len({row.task for row in placed if row.k == 0}) > 3
+
+
 def test_only_an_input_too_small_to_fill_the_cores_is_dealt_out(spark):
     small, large = spark.range(500_000, numPartitions=1), spark.range(10**12)
     tasks = fill_cores(small, "id").select(F.spark_partition_id()).distinct().count()
