@@ -66,7 +66,7 @@ def snapshot_change_set(
     """What a snapshot of the newest crawl day would insert, update and delete. Stores nothing."""
     listings = read_listings(spark, tables_dir)
     newest = listings.where(F.col("dt") == listings.agg(F.max("dt")).first()[0])
-    source = products.daily_products(staged_listings(newest)).drop(RUN_AT)
+    source = materialize(products.daily_products(staged_listings(newest)).drop(RUN_AT))
     spec = replace(PRODUCT_SNAPSHOT, hard_deletes="invalidate")
     changes = change_set(read_table(spark, tables_dir, "product_history"), source, spec, as_of)
     return changes.select("change_type", "scd_id", "product_id", "name", "valid_to")

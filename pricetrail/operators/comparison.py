@@ -1,4 +1,4 @@
-"""Comparing two tables as bags or as sets of rows. Null equals null throughout."""
+"""Comparing two tables as bags of rows, in which null equals null."""
 
 from collections.abc import Sequence
 

@@ -3,6 +3,9 @@
 A history has the source's columns plus `scd_id`, `updated_at`, `valid_from` and `valid_to`. Only
 its open versions take part in a snapshot. The snapshot time is always an argument, never the
 clock, so that runs can be repeated.
+
+A source should be stored rather than computed: it is read twice, and only against a plain scan does
+adaptive execution split a join partition that is swollen by versions with a null key.
 """
 
 import warnings

@@ -5,8 +5,10 @@ state. A repeated delivery carries its first arrival time: it is dropped as a du
 original is remembered, and as late once that is forgotten.
 """
 
+from collections.abc import Iterator
 from functools import partial
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -30,7 +32,8 @@ def hourly_lag(feed: DataFrame, allowed_disorder: str = ALLOWED_DISORDER) -> Dat
         dates.boundaries_between("second", "crawled_at", "received_at").alias("lag"),
     )
     hours = (
-        arrivals.withWatermark("arrived", allowed_disorder)
+        _with_fewer_copies(arrivals)
+        .withWatermark("arrived", allowed_disorder)
         .dropDuplicatesWithinWatermark(["update_id"])
         .groupBy(F.window("arrived", "1 hour"))
         .agg(
@@ -53,5 +56,16 @@ def read_hourly_lag(lake: Lake) -> DataFrame:
     return first_per_key(lake.table(ARRIVAL_HOURS).read(), "hour_start", [F.desc("updates")])
 
 
+def _with_fewer_copies(rows: DataFrame) -> DataFrame:
+    """Drop the copies within each Arrow batch, since a stream's deduplication shuffles them all."""
+
+    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            groups = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
+            yield from groups.aggregate([]).to_batches()
+
+    return rows.mapInArrow(thin, rows.schema)
+
+
 def _log_hours(lake: Lake, changed: DataFrame) -> None:
     lake.table(ARRIVAL_HOURS).append(changed.hint("rebalance")).consolidate()

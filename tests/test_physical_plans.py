@@ -6,6 +6,7 @@ import pytest
 
 from pricetrail.analytics import product_prices
 from pricetrail.ingest.silver import typed_listings
+from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING
 from pricetrail.reports import all_queries
 from pricetrail.sources.exports import read_lines, read_listings, read_table
 from pricetrail.warehouse import facts, staging
@@ -81,6 +82,13 @@ def test_the_change_fact_reads_six_columns_and_shuffles_them_once(
     assert read == ["product_id", "price", "crawled_at", "dt", "hour", "category"]
 
 
+def test_a_salted_join_still_reads_only_the_columns_it_needs(spark, awkward_tables, plan_of):
+    with session_settings(spark, {ROWS_PER_KEY_SETTING: "8"}):
+        plan = plan_of(all_queries()["version_age_boundaries"](spark, awkward_tables))
+    assert "_salt" in plan
+    assert "ReadSchema: struct<fetch_id:bigint,product_id:bigint,fetched_at:timestamp_ntz>" in plan
+
+
 def test_the_price_filter_reaches_the_scan(listings, plan_of):
     plan = plan_of(product_prices.price_profiles(staging.day_prices(listings)))
     assert re.search(r"PushedFilters: \[.*GreaterThan\(price,0\)", plan)
