@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.operators.joins import join_lookup
 from pricetrail.operators.partitioning import crowded_keys
-from pricetrail.sources.scratch import materialize
+from pricetrail.sources.scratch import Passes
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -20,11 +20,12 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("high"), F.least(*ends).alias("low"))
-    links = materialize(downward.where("high > low").distinct())
+    passes = Passes()
+    links = passes.store(downward.where("high > low").distinct())
     while not _are_stars(links):
         handed = _large_star(links, crowded_keys(links, "low"))
         # That step changes no link's high end, so the stored links tell which of those are crowded.
-        links = materialize(_small_star(handed, crowded_keys(links, "high")))
+        links = passes.store(_small_star(handed, crowded_keys(links, "high")))
     return links.toDF("node", "root")
 
 

@@ -15,30 +15,27 @@ DEFAULT_ROWS_PER_KEY = 100_000
 # A key at the limit is expected this often in the probe, which tells its size to about a tenth.
 _PROBE_HITS = 100
 
-# Any key beyond the largest thousand holds under a thousandth of the rows.
-_MOST_CROWDED_KEYS = 1_000
-
-# Sizes of compressed files: what a row takes, roughly; the least that is worth a task; and how much
-# each core must get before Spark's own splitting and coalescing keep all cores busy.
-_BYTES_PER_ROW = 40
-_LEAST_BYTES_PER_TASK = 128 << 10
-_AMPLE_BYTES_PER_CORE = 8 << 20
+# A key that adds less than this share to an average task's rows is not worth splitting.
+_HARMLESS_SHARE = 0.05
 
 
 def crowded_keys(rows: DataFrame, key: Names) -> Column | None:
     """A condition, never null, that marks the rows of crowded keys; `None` if there are none.
 
-    The probe reads the key columns only, and is skipped for an input that would fit one task whole.
+    A key is crowded if it has more rows than the limit per key and would noticeably lengthen its
+    task. So there are at most twenty per task, whatever the input's size. The probe reads the key
+    columns only.
     """
-    limit = int(rows.sparkSession.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
-    if _estimated_bytes(rows) <= limit * _BYTES_PER_ROW:
-        return None
+    spark = rows.sparkSession
+    limit = int(spark.conf.get(ROWS_PER_KEY_SETTING, str(DEFAULT_ROWS_PER_KEY)))
     key_hash = F.xxhash64(*as_names(key))
     fraction = min(1.0, _PROBE_HITS / limit)
-    hits = rows.sample(fraction, 0).groupBy(key_hash.alias("key_hash")).count()
-    largest = hits.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    crowded = [row.key_hash for row in largest.take(_MOST_CROWDED_KEYS)]
-    return key_hash.isin(crowded) if crowded else None
+    hits = rows.select(key_hash.alias("key_hash")).sample(fraction, 0).groupBy("key_hash").count()
+    total, largest = hits.agg(F.sum("count"), F.max("count")).first()
+    most = max(limit * fraction, (total or 0) * _HARMLESS_SHARE / unmerged_tasks(spark))
+    if (largest or 0) <= most:
+        return None
+    return key_hash.isin([row.key_hash for row in hits.where(F.col("count") > most).collect()])
 
 
 def spread_by(rows: DataFrame, key: Names, within_key: str, tasks: int) -> DataFrame:
@@ -50,36 +47,20 @@ def spread_by(rows: DataFrame, key: Names, within_key: str, tasks: int) -> DataF
 
 
 def partition_by(rows: DataFrame, key: Names) -> DataFrame:
-    """Bring each key's rows together, once for all the windows, groups and joins that follow.
-
-    Adaptive execution sizes the shuffle, unless the input is so small that it would leave the
-    sorting to a single core.
-    """
-    tasks = _tasks_if_small(rows)
-    return rows.repartition(tasks, *as_names(key)) if tasks else rows.repartition(*as_names(key))
+    """Bring each key's rows together, once for all the windows, groups and joins that follow."""
+    return rows.repartition(unmerged_tasks(rows.sparkSession), *as_names(key))
 
 
-def fill_cores(rows: DataFrame, row_id: str) -> DataFrame:
-    """Deal a small input out ahead of costly work on each row. A large one is not shuffled."""
-    tasks = _tasks_if_small(rows)
-    return rows.repartition(tasks, row_id) if tasks else rows
+def fill_cores(scanned: DataFrame, row_id: str) -> DataFrame:
+    """Deal a scan out ahead of costly work on each row, if it has fewer splits than cores."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores, row_id) if scanned.rdd.getNumPartitions() < cores else scanned
 
 
 def unmerged_tasks(spark: SparkSession) -> int:
-    """A fixed number of tasks, at least one per core, for work that its input's bytes understate.
+    """The session's shuffle width, at least one task per core, as a fixed number.
 
-    Writing many folders is such work. Adaptive execution would merge its small tasks into one.
+    It is for work that its input's bytes understate, which adaptive execution would merge.
     """
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     return max(spark.sparkContext.defaultParallelism, configured)
-
-
-def _tasks_if_small(rows: DataFrame) -> int | None:
-    size, cores = _estimated_bytes(rows), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = min(cores, size // _LEAST_BYTES_PER_TASK)
-    return tasks if tasks > 1 and size < cores * _AMPLE_BYTES_PER_CORE else None
-
-
-def _estimated_bytes(rows: DataFrame) -> int:
-    """The size that `explain("cost")` shows; no job is run."""
-    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

@@ -38,12 +38,17 @@ def read_text(spark: SparkSession, location: str) -> str:
 
 
 def create_text(spark: SparkSession, location: str, text: str) -> bool:
+    """`create_bytes` for a UTF-8 file."""
+    return create_bytes(spark, location, text.encode())
+
+
+def create_bytes(spark: SparkSession, location: str, content: bytes) -> bool:
     """Create a file that appears whole or not at all. False if the name is already taken."""
     file_system, path = resolve(spark, location)
     _, draft = resolve(spark, f"{location.rpartition('/')[0]}/.draft-{uuid4().hex}")
     stream = file_system.create(draft, False)
     try:
-        stream.write(bytearray(text.encode()))
+        stream.write(bytearray(content))
     finally:
         stream.close()
     if not file_system.exists(path) and file_system.rename(draft, path):

@@ -50,12 +50,31 @@ def briefly_materialized(rows: DataFrame, partition_by: str | None = None) -> It
     try:
         yield _through_folder(rows, folder, partition_by)
     finally:
-        file_system, path = files.resolve(rows.sparkSession, folder)
-        file_system.delete(path, True)
-        file_system.cancelDeleteOnExit(path)
+        _release(rows.sparkSession, folder)
+
+
+class Passes:
+    """The results of a loop's passes, of which only the latest takes up space."""
+
+    def __init__(self) -> None:
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like `materialize`; afterwards the previous pass's rows can no longer be read."""
+        previous, self._folder = self._folder, scratch_folder(rows.sparkSession, "pass")
+        stored = _through_folder(rows, self._folder)
+        if previous:
+            _release(rows.sparkSession, previous)
+        return stored
+
+
+def _release(spark: SparkSession, own_folder: str) -> None:
+    file_system, path = files.resolve(spark, own_folder)
+    file_system.delete(path, True)
+    file_system.cancelDeleteOnExit(path)
 
 
 def _through_folder(rows: DataFrame, folder: str, partition_by: str | None = None) -> DataFrame:
-    rows.write.mode("append").parquet(folder, partitionBy=partition_by)
+    rows.write.parquet(folder, "append", partitionBy=partition_by, compression="zstd")
     stored = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     return stored.select(*rows.columns) if partition_by else stored
