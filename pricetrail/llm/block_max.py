@@ -25,9 +25,10 @@ class BlockMaxIndex:
         block_size: int = 64,
     ):
         owners = owners_of(lengths)
-        # Examples with the same heaviest term lie together, which keeps the bounds tight.
+        # Examples with the same most telling term lie together, which keeps the bounds tight.
         leading_term = np.full(len(lengths), n_terms)
-        by_weight = np.lexsort((-weights, owners))
+        rarity = np.log(np.count_nonzero(lengths) / np.bincount(terms)[terms])
+        by_weight = np.lexsort((-weights * rarity, owners))
         leading_term[lengths > 0] = terms[by_weight[offsets_of(lengths)[:-1][lengths > 0]]]
         self._examples = np.argsort(leading_term, kind="stable")
         places = np.argsort(self._examples)[owners]
@@ -55,7 +56,9 @@ class BlockMaxIndex:
         while len(unopened):
             blocks, unopened, step = unopened[:step], unopened[step:], step * 4
             examples, products = self._score(terms, weights, blocks)
-            found, cosines = np.append(found, examples), np.append(cosines, products)
+            rivals = products >= (cosines[-1] if len(found) == count else 0)
+            found = np.append(found, examples[rivals])
+            cosines = np.append(cosines, products[rivals])
             best = np.lexsort((found, -cosines))[:count]
             found, cosines = found[best], cosines[best]
             if len(found) == count:

@@ -6,7 +6,9 @@ import pyarrow.compute as pc
 
 from pricetrail.llm.arrays import as_lists, flat, owners_of, runs
 
-STEM_LENGTHS = (4, 5, 6, 7)
+# Every word begins with the stem of length 0, so that term counts all of a text's words.
+ANY_WORD = ""
+STEM_LENGTHS = (0, 4, 5, 6, 7)
 
 _BETWEEN_WORDS = r"[^\pL\pM\pN]+"
 

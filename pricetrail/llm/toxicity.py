@@ -3,22 +3,25 @@
 Abuse is a few words in a long text, so over all words the nearest text is merely one on the same
 subject. The vectors therefore span the terms that a likelihood-ratio test ties to the toxic label,
 as in Yang and Pedersen, "A Comparative Study on Feature Selection in Text Categorization" (1997).
-There is no built-in word list. Document frequencies are counted over the whole corpus.
+One more term stands for all words, so that the angle tells a stray match from many. There is no
+built-in word list. Document frequencies are counted over the whole corpus.
 
 The examples are a bounded sample (see `VoteSettings`), thinned of copies and near copies, whose
 every word would otherwise look telling. Their index is broadcast and searched exactly, so the
-corpus is never shuffled. Neighbors vote by nearness, and a sigmoid fitted to each example's vote
-without itself (Platt, 1999) turns votes into probabilities. A score depends on the text alone.
+corpus is never shuffled. Neighbors vote by inverse distance, and a sigmoid fitted to each example's
+vote without itself (Platt, 1999) turns votes into probabilities. A score depends on the text alone.
 
-Odd rows: a null or empty text, like any without a selected term, has no neighbors and gets the
+Odd rows: a text that is null, empty or otherwise without words has no neighbors and gets the
 score of a vote of 0. Labels with a null id or value are ignored, and of repeated labels the toxic
 one counts. Without examples every score is 0. Rows with null or repeated ids are scored like any
 other. Equally near examples are taken in a fixed order. An empty input gives an empty result. Other
 columns are ignored, whatever their names.
 """
 
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.arrays import as_lists, flat, in_slices, offsets_of, owners_of
 from pricetrail.llm.block_max import BlockMaxIndex
 from pricetrail.llm.shingles import shingle_sets
-from pricetrail.llm.terms import count_terms
+from pricetrail.llm.terms import ANY_WORD, count_terms
 from pricetrail.llm.text import decodable
 from pricetrail.llm.workers import Batches, map_batches
 from pricetrail.sources.scratch import materialize
@@ -37,8 +40,8 @@ _VOTES = "vote double, evidence array<struct<doc_id: long, cosine: double, toxic
 _SLICE_BYTES = 8 << 20
 _VOTE_DECIMALS = 3
 
-# A vote is a share of the neighbors' weight plus this much, so that distant ones count for little.
-_DOUBT = 0.5
+# Added to every cosine distance, so that an identical example does not outvote all others.
+_LEAST_DISTANCE = 0.01
 
 
 @dataclass(frozen=True)
@@ -47,13 +50,13 @@ class VoteSettings:
 
     At most `most_examples` labelled rows are drawn, by a hash of their ids, and as many of them
     are indexed as fit `most_postings`. With the defaults the index stays under 100 MB. A term needs
-    a G statistic of `least_evidence`, which chance gives about one term in a million.
+    a G statistic of `least_evidence`, which chance gives about one term in ten thousand.
     """
 
     most_examples: int = 40_000
     most_postings: int = 3_000_000
     most_terms: int = 2_000
-    least_evidence: float = 24.0
+    least_evidence: float = 15.0
     neighbors: int = 15
 
 
@@ -81,7 +84,7 @@ def score_toxicity(
     known = _within_budget(materialize(_vectors(examples, vocabulary)), settings)
 
     idf = _inverse_frequencies(vectors, len(vocabulary))
-    index = BlockMaxIndex(*unit_vectors(known["terms"], known["counts"], idf), len(vocabulary))
+    index = _index(known, idf, settings)
     doc_ids, toxic = known["doc_id"].to_numpy(), known["toxic"].to_numpy()
     voters = spark.sparkContext.broadcast(_Voters(index, idf, doc_ids, toxic, settings.neighbors))
 
@@ -98,9 +101,13 @@ def score_toxicity(
 def unit_vectors(
     terms: pa.Array, counts: pa.Array, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, weights and lengths of the normalized vectors of (1 + log count) * idf."""
+    """Terms, weights and lengths of the normalized vectors of sqrt(count) * idf.
+
+    Term 0, any word, is damped to 1 + log10(count), so that a long text does not drown an insult.
+    """
     (numbers, lengths), (occurrences, _) = flat(terms), flat(counts)
-    weights, owners = (1 + np.log(occurrences)) * idf[numbers], owners_of(lengths)
+    damped = np.where(numbers == 0, 1 + np.log10(occurrences), np.sqrt(occurrences))
+    weights, owners = damped * idf[numbers], owners_of(lengths)
     return numbers, weights / np.sqrt(np.bincount(owners, weights**2))[owners], lengths
 
 
@@ -146,35 +153,41 @@ def _sign(batches: Batches) -> Batches:
 
 
 def _select_terms(examples: DataFrame, settings: VoteSettings) -> pa.StringArray:
+    """Any word, then the terms whose use, or whose repeated use, is most clearly toxic."""
     n_toxic, n_all = examples.agg(F.count_if("toxic"), F.count("*")).first()
-    schema = "term string, toxic long, total long"
+    schema = "term string, uses long, toxic long, total long"
     tallies = map_batches(examples.select("text", "toxic"), _tally_terms, schema)
-    totals = tallies.groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
 
     def log_likelihood(toxic: Column, total: Column) -> Column:
-        parts = (F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (toxic, total - toxic))
-        return sum(parts)
+        return sum(F.when(n > 0, n * F.log(n / total)).otherwise(0) for n in (toxic, total - toxic))
 
-    toxic, total = F.col("toxic"), F.col("total")
+    toxic, total = F.sum("toxic"), F.sum("total")
     split = log_likelihood(toxic, total) + log_likelihood(n_toxic - toxic, n_all - total)
     evidence = 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_all)))
     chosen = (
-        totals.withColumn("evidence", evidence)
-        .where((toxic * n_all > total * n_toxic) & (F.col("evidence") >= settings.least_evidence))
+        tallies.where(F.col("term") != ANY_WORD)
+        .groupBy("term", "uses")
+        .agg(F.when(toxic * n_all > total * n_toxic, evidence).alias("evidence"))
+        .where(F.col("evidence") >= settings.least_evidence)
+        .groupBy("term")
+        .agg(F.max("evidence").alias("evidence"))
         .orderBy(F.desc("evidence"), "term")
-        .limit(settings.most_terms)
     )
-    return pa.array([row.term for row in chosen.collect()], pa.string())
+    return pa.array([ANY_WORD, *(row.term for row in chosen.take(settings.most_terms))])
 
 
 def _tally_terms(batches: Batches) -> Batches:
+    """Per term and least number of `uses` in a text: the toxic examples, and all."""
     for batch in in_slices(batches, "text", _SLICE_BYTES):
-        vocabulary, terms, _ = count_terms(batch["text"])
-        numbers, lengths = flat(terms)
+        vocabulary, terms, counts = count_terms(batch["text"])
+        (numbers, lengths), (occurrences, _) = flat(terms), flat(counts)
         is_toxic = np.repeat(batch["toxic"].to_numpy(False), lengths)
-        toxic = np.bincount(numbers[is_toxic], minlength=len(vocabulary))
-        total = np.bincount(numbers, minlength=len(vocabulary))
-        yield pa.record_batch({"term": vocabulary, "toxic": toxic, "total": total})
+        for uses in (1, 2):
+            reached = occurrences >= uses
+            toxic = np.bincount(numbers[reached & is_toxic], minlength=len(vocabulary))
+            total = np.bincount(numbers[reached], minlength=len(vocabulary))
+            tally = {"term": vocabulary, "uses": np.full(len(total), uses), "toxic": toxic}
+            yield pa.record_batch({**tally, "total": total}).filter(total > 0)
 
 
 def _vectors(rows: DataFrame, vocabulary: pa.StringArray) -> DataFrame:
@@ -199,6 +212,25 @@ def _within_budget(vectors: DataFrame, settings: VoteSettings) -> pa.Table:
     return vectors.toArrow().sort_by("lot")
 
 
+def _index(known: pa.Table, idf: np.ndarray, settings: VoteSettings) -> BlockMaxIndex:
+    """Of many examples with one vector only the first can ever be neighbors; the rest stay out."""
+    terms, weights, lengths = unit_vectors(known["terms"], known["counts"], idf)
+    seen, needed = Counter(), np.zeros(len(lengths), dtype=bool)
+    for number, (_, _, vector) in enumerate(_each_vector(terms, weights, lengths)):
+        needed[number] = seen[vector] <= settings.neighbors
+        seen[vector] += 1
+    kept = np.repeat(needed, lengths)
+    return BlockMaxIndex(terms[kept], weights[kept], lengths * needed, len(idf))
+
+
+def _each_vector(
+    terms: np.ndarray, weights: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray, bytes]]:
+    for start, end in pairwise(offsets_of(lengths).tolist()):
+        own_terms, own_weights = terms[start:end], weights[start:end]
+        yield own_terms, own_weights, own_terms.tobytes() + own_weights.tobytes()
+
+
 def _inverse_frequencies(vectors: DataFrame, n_terms: int) -> np.ndarray:
     counted = vectors.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
     frequencies = np.zeros(n_terms)
@@ -221,9 +253,9 @@ def _vote(batches: Batches, voters: _Voters, carried: str) -> Batches:
         found, cosines = zip(*_neighbors(batch, voters))
         lengths = np.array([len(each) for each in found])
         found, cosines, owners = np.concatenate(found), np.concatenate(cosines), owners_of(lengths)
-        weights, toxic = cosines**2, voters.toxic[found]
+        weights, toxic = 1 / (1 - cosines + _LEAST_DISTANCE), voters.toxic[found]
         in_favor = np.bincount(owners, weights * toxic, len(lengths))
-        votes = in_favor / (np.bincount(owners, weights, len(lengths)) + _DOUBT)
+        votes = in_favor / np.where(lengths > 0, np.bincount(owners, weights, len(lengths)), 1.0)
         evidence = pa.StructArray.from_arrays(
             [voters.doc_ids[found], cosines, toxic], ["doc_id", "cosine", "toxic"]
         )
@@ -233,10 +265,11 @@ def _vote(batches: Batches, voters: _Voters, carried: str) -> Batches:
 
 def _neighbors(batch: pa.RecordBatch, voters: _Voters) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Each row's nearest examples and their cosines, but for the example that it is `itself`."""
-    terms, weights, lengths = unit_vectors(batch["terms"], batch["counts"], voters.idf)
-    bounds = offsets_of(lengths).tolist()
-    for start, end, itself in zip(bounds, bounds[1:], batch["itself"].to_pylist()):
-        own = slice(start, end)
-        found, cosines = voters.index.nearest(terms[own], weights[own], voters.neighbors + 1)
+    vectors = _each_vector(*unit_vectors(batch["terms"], batch["counts"], voters.idf))
+    searched = {}
+    for (terms, weights, vector), itself in zip(vectors, batch["itself"].to_pylist()):
+        if vector not in searched:
+            searched[vector] = voters.index.nearest(terms, weights, voters.neighbors + 1)
+        found, cosines = searched[vector]
         others = np.flatnonzero(found != itself)[: voters.neighbors]
         yield found[others], cosines[others]
