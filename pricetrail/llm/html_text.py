@@ -44,9 +44,10 @@ PREFORMATTED = frozenset("listing pre textarea xmp".split())
 
 INDENT, BULLET, COLUMN_GAP = "    ", "* ", "  "
 
-# A wider cell sticks out of its column instead of padding every row. No text is cut.
+# Beyond these sizes cells are no longer aligned, which bounds the padding. No text is cut.
 MOST_COLUMN_WIDTH = 80
-MOST_COLUMN_SPAN = 100
+MOST_TABLE_WIDTH = 400
+MOST_SPAN = 100
 
 _ON_OWN_LINES = BLOCKS | TABLE_PARTS | {"option"}
 _COLLAPSIBLE = re.compile(r" [ \t\n\f]+|[\t\n\f][ \t\n\f]*")
@@ -205,8 +206,8 @@ class _Flow:
 
     def _cells(self, row: Element, outer: "_Flow") -> Iterator["_Cell"]:
         for cell, flow in self._table_parts(row, CELLS, outer):
-            columns = min(max(_number(cell, "colspan", 1), 1), MOST_COLUMN_SPAN)
-            yield _Cell(flow.of_children(cell), columns, max(_number(cell, "rowspan", 1), 1))
+            spans = (_number(cell, span, 1) for span in ("colspan", "rowspan"))
+            yield _Cell(flow.of_children(cell), *(min(max(span, 1), MOST_SPAN) for span in spans))
 
     def _table_parts(
         self, parent: Element, tags: frozenset[str], outer: "_Flow"
@@ -252,7 +253,8 @@ def _align(rows: list[list[_Cell]]) -> list[str]:
         parts, ends = [[] for _ in range(height)], [0] * height
         for column, cell in row:
             for at, line in enumerate(cell.lines):
-                padding = max(offsets[column] - ends[at], len(COLUMN_GAP) if ends[at] else 0)
+                missing = min(offsets[column], MOST_TABLE_WIDTH) - ends[at]
+                padding = max(missing, len(COLUMN_GAP) if ends[at] else 0)
                 parts[at].append(" " * padding + line)
                 ends[at] += padding + _width(line)
         lines += map("".join, parts)
