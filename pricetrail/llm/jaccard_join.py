@@ -140,7 +140,7 @@ def _postings(sets: DataFrame) -> DataFrame:
 
 
 def _members(linkable: DataFrame, reach: float, sizing: Sizing) -> DataFrame:
-    """Each set's prefix, its `leader`, whether it is `in_core`, and the `cluster` that both name."""
+    """Each set's prefix, its `leader`, whether it is `in_core`, and the `cluster` of both."""
     postings = _postings(linkable)
     best = postings.groupBy("shingle").agg(F.max(F.struct("commonness", "set_id")).alias("best"))
     followed = _look_up(postings.select("shingle", "set_id"), best, "shingle")

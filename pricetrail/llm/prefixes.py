@@ -1,4 +1,4 @@
-"""Each distinct text's shingles, rarest first, with a prefix whose length fits its candidates' cost.
+"""Each distinct text's shingles, rarest first, and a prefix as long as its candidates merit.
 
 The method is that of Wang, Li and Feng, "Can We Beat the Prefix Filtering?" (2012): two sets that
 must overlap in `a` shingles share `m` of them within their first `size - a + m`. A longer prefix

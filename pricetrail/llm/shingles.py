@@ -38,7 +38,7 @@ def shingle_sets(texts: pa.StringArray, width: int) -> tuple[np.ndarray, np.ndar
         shingles ^= shingles >> np.uint64(32)
 
     counts = np.maximum(word_counts - gap, word_counts > 0)
-    each_sorted = (np.sort(shingles[at : at + n]) for at, n in zip(starts.tolist(), counts.tolist()))
+    each_sorted = (np.sort(shingles[at : at + n]) for at, n in zip(starts, counts))
     ordered, owners = np.concatenate([shingles[:0], *each_sorted]), owners_of(counts)
     is_new = np.ones(len(ordered), dtype=bool)
     is_new[1:] = (ordered[1:] != ordered[:-1]) | (owners[1:] != owners[:-1])
