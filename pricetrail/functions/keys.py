@@ -21,3 +21,12 @@ def version_id(*parts: ColumnOrName) -> Column:
     """The hash of the parts' texts joined by '|', a null part counting as empty."""
     texts = [F.coalesce(as_column(part).cast("string"), F.lit("")) for part in parts]
     return F.md5(F.concat_ws("|", *texts))
+
+
+def content_stamp(*columns: ColumnOrName) -> Column:
+    """An aggregate: a text that changes with the values of a group's rows, not with their order."""
+    # JSON tells apart nulls in different columns, and covers types that have no hash.
+    to_the_microsecond = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+    formats = dict.fromkeys(["timestampFormat", "timestampNTZFormat"], to_the_microsecond)
+    row_hash = F.xxhash64(F.to_json(F.struct(*columns), formats))
+    return F.concat_ws(":", F.count("*"), F.sum(row_hash.cast("decimal(28, 0)")))

@@ -18,6 +18,20 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """The location with its scheme and from its root, as a catalog needs it."""
+    file_system, path = resolve(spark, location)
+    return file_system.makeQualified(path).toString()
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a folder another name that is not yet taken, on the same file system."""
+    (file_system, old), (_, new) = resolve(spark, source), resolve(spark, target)
+    file_system.mkdirs(new.getParent())
+    if file_system.exists(new) or not file_system.rename(old, new):
+        raise OSError(f"cannot move {source} to {target}")
+
+
 def names_in(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob; none if the folder is missing."""
     file_system, path = resolve(spark, folder)

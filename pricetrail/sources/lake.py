@@ -45,6 +45,11 @@ class Lake:
         """Which run holds the lake, and how far each run has come."""
         return f"{self.root}/runs"
 
+    @property
+    def migrations(self) -> str:
+        """The Silver folders that migrations have prepared or taken out."""
+        return f"{self.root}/migrations"
+
     def stream_checkpoint(self, name: str) -> str:
         """Where a stream remembers the files that it has processed."""
         return f"{self.root}/streams/{name}"

@@ -142,3 +142,7 @@ PRICE_FEED = record(
     is_flash_deal=BOOLEAN,
     received_at=TIME,
 )
+
+SALE_CALENDAR = record(
+    sale_id=BIGINT, sale_name=STRING, first_day=DATE, last_day=DATE, announced_on=DATE
+)

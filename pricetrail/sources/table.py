@@ -2,7 +2,10 @@
 
 Spark writes every change into a new folder. The change takes effect when a numbered manifest
 appears that lists the table's live folders, so a job that stops earlier leaves the table as it
-was, and a job may read the table that it is replacing. No stored file is changed or removed.
+was, and a job may read the table that it is replacing. No stored file is changed.
+
+A run frees the folders that it wrote itself, `KEPT_VERSIONS` versions after it replaced them. What
+other runs left is never removed here; `unused_folders` lists it for a retention policy.
 
     <table>/data/write_id=<id>[/<partition column>=<value>]/*.parquet
     <table>/manifests/<version>.json
@@ -10,7 +13,7 @@ was, and a job may read the table that it is replacing. No stored file is change
 
 import json
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Mapping
 from urllib.parse import unquote
 from uuid import uuid4
@@ -19,15 +22,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from pricetrail.errors import ConcurrentWriteError, NoDataError, SchemaError
+from pricetrail.errors import ConcurrentWriteError, JobError, NoDataError, SchemaError
 from pricetrail.sources import files
 from pricetrail.sources.folders import scan_folders
 
 Partition = str | None
 Notes = Mapping[str, object]
 
+# How many versions before the current one stay readable, for readers that began on them.
+KEPT_VERSIONS = 2
+
+MOST_PARTITIONS = 50_000
+
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# By table: the folders that this run wrote, each with the last version that may list it.
+_own_folders: dict[str, dict[str, int]] = defaultdict(dict)
+
 
 class Table:
     """A handle on the version of a table that was current when the handle was made.
@@ -61,6 +72,11 @@ class Table:
         """Whether a version has been published."""
         return self.version > 0
 
+    @property
+    def folders(self) -> list[str]:
+        """The live folders, relative to the table's `data`."""
+        return list(self._folders)
+
     @property
     def partitions(self) -> set[Partition]:
         """The partitions that hold rows. A table without a partition column has just `None`."""
@@ -71,7 +87,10 @@ class Table:
         if not self.partition_by:
             return {None}
         values = rows.select(F.col(self.partition_by).cast("string")).distinct()
-        return {value for (value,) in values.collect()}
+        found = values.orderBy(self.partition_by).take(MOST_PARTITIONS + 1)
+        if len(found) > MOST_PARTITIONS:
+            raise JobError(f"{self.partition_by} has too many values to partition {self.name}")
+        return {value for (value,) in found}
 
     def partitions_hit_by(self, rows: DataFrame) -> set[Partition]:
         """The stored partitions that some of the rows belong to."""
@@ -115,11 +134,16 @@ class Table:
             raise SchemaError(f"rows for {self.name} lack stored columns: {sorted(unmatched)}")
         return self._publish(kept + self._write(rows), rows.schema, {**self.notes, **(notes or {})})
 
-    def consolidate(self, most_folders: int = 30) -> "Table":
-        """Rewrite the partitions that appends have scattered over more than `most_folders`."""
+    def consolidate(
+        self, most_folders: int = 30, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> "Table":
+        """Rewrite the partitions that appends have scattered over more than `most_folders`.
+
+        `fold` may reduce their rows to fewer that mean the same to the table's readers.
+        """
         folders = Counter(map(self._partition_of, self._folders))
         scattered = {partition for partition, count in folders.items() if count > most_folders}
-        return self.replace(scattered, self.read(scattered)) if scattered else self
+        return self.replace(scattered, fold(self.read(scattered))) if scattered else self
 
     def truncate(self) -> "Table":
         """Leave the table, if there is one, with its schema but without rows and notes."""
@@ -152,7 +176,9 @@ class Table:
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid4().hex}"
         rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
-        return self._folders_of(write)
+        written = self._folders_of(write)
+        _own_folders[self.path].update(dict.fromkeys(written, self.version + 1))
+        return written
 
     def _folders_of(self, write: str) -> list[str]:
         if not self.partition_by:
@@ -183,8 +209,21 @@ class Table:
         if not files.create_text(self.spark, self._manifest_path(version), manifest):
             raise ConcurrentWriteError(f"another job published version {version} of {self.name}")
         self._adopt(manifest)
+        self._free_own_folders()
         return self
 
+    def _free_own_folders(self) -> None:
+        own = _own_folders[self.path]
+        own.update(dict.fromkeys(own.keys() & self._folders, self.version))
+        expired = {folder for folder, last in own.items() if last + KEPT_VERSIONS < self.version}
+        writes_in_use = {folder.partition("/")[0] for folder in own.keys() - expired}
+        for folder in expired:
+            del own[folder]
+            write = folder.partition("/")[0]
+            unneeded = folder if write in writes_in_use else write
+            file_system, path = files.resolve(self.spark, f"{self.path}/data/{unneeded}")
+            file_system.delete(path, True)
+
     def _adopt(self, manifest: str) -> None:
         content = json.loads(manifest)
         self.version = content["version"]

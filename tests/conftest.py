@@ -34,14 +34,21 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, str(tmp_path / "lake"))
 
 
+def given_tables(size: str) -> str:
+    """A folder of the sample data, which is not part of the repository."""
+    if not (root := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return os.path.join(root, size)
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return given_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def larger_tables() -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return given_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
