@@ -1,11 +1,10 @@
 """Exact medians of groups of any size."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import Names, as_names
 from pricetrail.operators.joins import join_groups
-from pricetrail.operators.partitioning import crowded_keys
 
 # Each band spans about 1/64 of its values' magnitude: under 6,000 bands cover all bigints.
 _BANDS_PER_LOG_UNIT = 64
@@ -16,23 +15,15 @@ def exact_median(
 ) -> DataFrame:
     """Per key, the median of the non-null values: the mean of the middle two for an even count.
 
-    `weight` names a column that says how many rows each row stands for. Spark's `percentile`
-    gathers a group's values in one task, so it is used only if no group is crowded.
+    `weight` names a column that says how many rows each row stands for. Spark's `percentile` would
+    gather a group's values in one task. Here, counts per logarithmic band show which band holds the
+    middle, and only the distinct values of that one are sorted.
     """
     key, copies = as_names(key), F.col(weight) if weight else F.lit(1)
-    known = rows.where(F.col(value).isNotNull())
-    if crowded_keys(known, key) is None:
-        return known.groupBy(*key).agg(F.percentile(value, 0.5, copies).alias(name))
-    return _median_by_bands(known, key, value, name, copies)
-
-
-def _median_by_bands(
-    rows: DataFrame, key: list[str], value: str, name: str, copies: Column
-) -> DataFrame:
-    """Counts per logarithmic band show which band holds the middle; only that one is sorted."""
     magnitude = F.log1p(F.abs(F.col(value).cast("double")))
     counted = (
-        rows.groupBy(*key, value)
+        rows.where(F.col(value).isNotNull())
+        .groupBy(*key, value)
         .agg(F.sum(copies).alias("_count"))
         .withColumn("_band", F.floor(F.signum(value) * magnitude * _BANDS_PER_LOG_UNIT))
     )

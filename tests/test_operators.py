@@ -109,6 +109,19 @@ def test_only_a_crowded_key_is_marked(skewed):
     assert crowded_keys(skewed, "id") is None
 
 
+def test_a_crowded_key_is_found_however_well_its_file_compresses(spark, tmp_path):
+    spark.range(2_000_000, numPartitions=1).selectExpr("7 AS k").write.parquet(f"{tmp_path}/k")
+    assert sum(file.stat().st_size for file in tmp_path.rglob("*.parquet")) < 50_000
+    stored = spark.read.parquet(f"{tmp_path}/k")
+    assert stored.where(~crowded_keys(stored, "k")).isEmpty()
+
+
+def test_more_than_a_thousand_crowded_keys_are_all_marked(spark):
+    rows = spark.range(12_000).selectExpr("id % 1200 AS k")
+    with session_settings(spark, {ROWS_PER_KEY_SETTING: "5", "spark.sql.shuffle.partitions": "99"}):
+        assert rows.where(~crowded_keys(rows, "k")).isEmpty()
+
+
 def test_spread_by_splits_only_the_crowded_key(skewed):
     placed = spread_by(skewed, "k", "id", tasks=10).withColumn("task", F.spark_partition_id())
     assert max(values(placed.groupBy("task").count(), "count")) < 4_500
