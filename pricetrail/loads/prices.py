@@ -1,5 +1,7 @@
 """The price feed as batches for the stored price table."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,15 +26,19 @@ def latest_per_reading(feed: DataFrame) -> DataFrame:
 def refresh_updates(table: Table, feed: DataFrame, full_refresh: bool = False) -> None:
     """Add the updates crawled after everything in the table; build it anew if it has no times yet.
 
-    Such a run is cheap because the mark reaches the feed's scan as a filter. In return, late and
-    untimed updates are missed until a full refresh.
+    Such a run is cheap: the table's latest time is published with its rows, and reaches the feed's
+    scan as a filter. In return, late and untimed updates are missed until a full refresh.
     """
-    mark = None
-    if table.exists and not full_refresh:
-        mark = table.read().agg(F.max("crawled_at")).first()[0]
-
-    def updates(incremental: bool) -> DataFrame:
-        wanted = feed.where(F.col("crawled_at") > moment(mark)) if incremental else feed
-        return wanted.select("update_id", "product_id", "price", "crawled_at").distinct()
-
-    run_model(table, updates, full_refresh=mark is None)
+    mark = None if full_refresh else _latest_crawl(table)
+    wanted = feed.where(F.col("crawled_at") > moment(mark)) if mark else feed
+    updates = wanted.select("update_id", "product_id", "price", "crawled_at")
+    latest = updates.agg(F.max("crawled_at")).first()[0] or mark
+    notes = {"mark": latest and latest.isoformat(), "marked_version": table.version + 1}
+    run_model(table, lambda _incremental: updates.distinct(), full_refresh=not mark, notes=notes)
+
+
+def _latest_crawl(table: Table) -> datetime | None:
+    """The stored rows are read only if another job has written to the table since the last run."""
+    if table.notes.get("marked_version") == table.version:
+        return table.notes["mark"] and datetime.fromisoformat(table.notes["mark"])
+    return table.read().agg(F.max("crawled_at")).first()[0] if table.exists else None

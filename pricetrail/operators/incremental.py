@@ -14,16 +14,20 @@ from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import Names, as_names
 from pricetrail.functions.dates import parse_day_range
+from pricetrail.functions.keys import content_stamp
 from pricetrail.operators import upserts
 from pricetrail.operators.picks import require_unique
 from pricetrail.operators.schema_drift import SchemaDrift, conform, schema_after
 from pricetrail.sources.scratch import briefly_materialized
-from pricetrail.sources.table import Partition, Table
+from pricetrail.sources.table import Notes, Partition, Table
 
 log = logging.getLogger(__name__)
 
 STRATEGIES = ("append", "delete+insert", "merge", "insert_overwrite")
 
+# A table's notes: the ids of all named loads, and the finished days of an unnamed backfill.
+_NAMED_LOADS, _LAST_BACKFILL = "loads", "backfill"
+
 
 @dataclass(frozen=True)
 class LoadSpec:
@@ -67,22 +71,28 @@ class LoadSpec:
 
 
 def load(
-    table: Table, batch: DataFrame, spec: LoadSpec = LoadSpec(), load_id: str | None = None
+    table: Table,
+    batch: DataFrame,
+    spec: LoadSpec = LoadSpec(),
+    load_id: str | None = None,
+    notes: Notes | None = None,
 ) -> SchemaDrift:
     """Apply a batch to a table, creating the table if need be, and report the batch's drift.
 
-    A `load_id` is published together with the rows. A load whose id the table already carries is
-    skipped, which makes even appends safe to retry.
+    A `load_id` and `notes` are published together with the rows. A load whose id the table already
+    carries is skipped, which makes even appends safe to retry.
     """
-    if _was_loaded(table, load_id):
+    loaded = table.notes.get(_NAMED_LOADS, [])
+    if load_id in loaded:
         return SchemaDrift()
+    notes = {**(notes or {}), _NAMED_LOADS: [*loaded, load_id] if load_id else loaded}
     if spec.action in ("append", "insert_overwrite"):
-        return _apply(table, batch, spec, load_id)
+        return _apply(table, batch, spec, notes)
     # The keyed strategies read their batch several times, and must find the same rows each time.
     with briefly_materialized(batch) as fixed:
         if spec.action == "merge":
             require_unique(fixed, spec.key)
-        return _apply(table, fixed, spec, load_id)
+        return _apply(table, fixed, spec, notes)
 
 
 def backfill_days(
@@ -95,23 +105,24 @@ def backfill_days(
 ) -> list[date]:
     """Merge the batch one day at a time over `days`, given as 'start' or 'start,end'.
 
-    Each day is published on its own. Called again with the same `load_id`, by default the range's
-    text, the backfill applies only the days that are unfinished; a new delivery for the same range
-    needs a new id. Returns the days applied.
+    Each day is published on its own, and a restart applies only the unfinished ones. A restart is
+    known by its `load_id`, or else by bringing the same rows with no other load in between; any
+    other delivery for these days is merged in full. Returns the days applied.
     """
     if not spec.key:
         raise ValueError("a backfill merges, so it needs a key")
-    spec = replace(spec, strategy="merge")
-    ids = {day: f"{load_id or days}/{day}" for day in parse_day_range(days)}
-    pending = [day for day, day_id in ids.items() if not _was_loaded(table, day_id)]
-    if not pending:
-        return []
-
+    spec, in_range = replace(spec, strategy="merge"), list(parse_day_range(days))
     dated = batch.withColumn("_day", F.col(day_column).cast("date"))
-    with briefly_materialized(dated.where(F.col("_day").isin(pending)), "_day") as by_day:
+    with briefly_materialized(dated.where(F.col("_day").isin(in_range)), "_day") as by_day:
         require_unique(by_day, [*as_names(spec.key), "_day"])
+        delivery = load_id or by_day.agg(content_stamp("*")).first()[0]
+        record = _NAMED_LOADS if load_id else _LAST_BACKFILL
+        done = table.notes.get(record, [])
+        done = [entry for entry in done if load_id or entry.startswith(f"{delivery}/")]
+        pending = [day for day in in_range if f"{delivery}/{day}" not in done]
         for day in pending:
-            _apply(table, by_day.where(F.col("_day") == day).drop("_day"), spec, ids[day])
+            done.append(f"{delivery}/{day}")
+            _apply(table, by_day.where(F.col("_day") == day).drop("_day"), spec, {record: done})
     return pending
 
 
@@ -120,6 +131,7 @@ def run_model(
     model: Callable[[bool], DataFrame],
     spec: LoadSpec = LoadSpec(),
     full_refresh: bool = False,
+    notes: Notes | None = None,
 ) -> None:
     """Run an incremental model once, telling it whether the run is incremental.
 
@@ -129,17 +141,13 @@ def run_model(
     incremental = table.exists and not full_refresh
     rows = model(incremental)
     if incremental:
-        load(table, rows, spec)
+        load(table, rows, spec, notes=notes)
     else:
-        table.overwrite(rows)
-
-
-def _was_loaded(table: Table, load_id: str | None) -> bool:
-    return load_id in table.notes.get("loads", ())
+        table.overwrite(rows, notes)
 
 
-def _apply(table: Table, batch: DataFrame, spec: LoadSpec, load_id: str | None) -> SchemaDrift:
-    notes = {"loads": [*table.notes.get("loads", ()), load_id]} if load_id else {}
+def _apply(table: Table, batch: DataFrame, spec: LoadSpec, notes: Notes) -> SchemaDrift:
+    notes = {_LAST_BACKFILL: [], **notes}
     if not table.exists:
         wanted = spec.condition if spec.action == "insert_overwrite" else None
         table.overwrite(batch.where(upserts.meets(wanted)), notes)

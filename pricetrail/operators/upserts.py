@@ -2,7 +2,7 @@
 
 Both sides have the same columns. A key with a null part matches nothing. A `condition` speaks of
 the target's columns and limits which of its rows may be touched. Only one-sided joins are used,
-because adaptive execution can split their skewed partitions but not those of a full outer join.
+because a much-repeated key can be split in those but not in a full outer join.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.columns import Names, all_of, as_names
+from pricetrail.functions.columns import Names, as_names
 from pricetrail.operators.joins import join_lookup
 from pricetrail.operators.partitioning import crowded_keys
 
@@ -45,15 +45,19 @@ def merge(
     """
     key = as_names(key)
     updated = target.columns if update_columns is None else update_columns
-    matched = F.col(f"_new_{key[0]}").isNotNull()
     new_values = {
-        name: F.when(matched, F.col(f"_new_{name}")).otherwise(F.col(name))
+        name: F.when(F.col("_matched"), F.col(f"_new_{name}")).otherwise(F.col(name))
         for name in updated
         if name not in key
     }
-    arriving = batch.toDF(*(f"_new_{name}" for name in batch.columns))
-    same_key = all_of(F.col(name) == F.col(f"_new_{name}") for name in key)
-    revised = target.join(arriving, same_key & meets(condition), "left")
+    arriving = batch.select(*key, *(F.col(name).alias(f"_new_{name}") for name in new_values))
+    revised = join_lookup(
+        target.withColumn("_exposed", meets(condition)),
+        arriving.withColumns({"_exposed": F.lit(True), "_matched": F.lit(True)}),
+        [*key, "_exposed"],
+        crowded_keys(target, key),
+        "left",
+    )
     stored_keys = target.where(meets(condition)).select(*key).distinct()
     unmatched = batch.join(stored_keys, key, "left_anti")
     return revised.withColumns(new_values).select(*target.columns).unionByName(unmatched)

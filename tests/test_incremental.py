@@ -1,10 +1,12 @@
 """Incremental loads into a stored table, and schema drift."""
 
 from datetime import date
+from pathlib import Path
 
 import pytest
 
 from pricetrail.errors import DuplicateKeyError, SchemaError
+from pricetrail.loads.prices import refresh_updates
 from pricetrail.operators.incremental import LoadSpec, backfill_days, load, run_model
 from pricetrail.sources.literals import literal_rows
 from pricetrail.sources.table import Table
@@ -110,6 +112,38 @@ def test_a_stopped_backfill_resumes_with_the_unfinished_days(spark, lake, table,
     assert values(lake.table("prices").read().where("note = 'new'"), "dt") == [MONDAY, TUESDAY]
 
 
+def test_every_new_delivery_for_the_same_days_is_merged(spark, lake, table):
+    def deliver(*rows, load_id=None) -> list[int]:
+        batch, spec = prices(spark, *rows), LoadSpec(key=KEY)
+        backfill_days(lake.table("prices"), batch, spec, str(MONDAY), load_id=load_id)
+        return values(lake.table("prices").read({str(MONDAY)}), "price")
+
+    first, corrected = (1, MONDAY, 20, "new"), [(1, MONDAY, 21, "new"), (2, MONDAY, 30, "new")]
+    assert deliver(first) == [20]
+    assert deliver(*corrected) == [21, 30]
+    assert deliver(first) == [20, 30]
+    assert deliver(*corrected, load_id="named") == [21, 30]
+    assert deliver(first) == [20, 30]
+    assert deliver(*corrected, load_id="named") == [20, 30]
+
+
+def test_an_incremental_run_takes_its_mark_without_reading_the_table(spark, lake):
+    def feed(*hours: int):
+        rows = [(hour, 1, 10, f"2026-01-05T0{hour}:00:00") for hour in hours]
+        schema = "update_id int, product_id int, price int, crawled_at timestamp_ntz"
+        return literal_rows(spark, rows, schema)
+
+    refresh_updates(lake.table("updates"), feed(2))
+    (stored,) = Path(lake.table_path("updates")).rglob("part-*")
+    content = stored.read_bytes()
+    stored.write_text("made-up damage, which fails any job that reads this file")
+    refresh_updates(lake.table("updates"), feed(1, 2, 3))
+    stored.write_bytes(content)
+    lake.table("updates").append(feed(5))
+    refresh_updates(lake.table("updates"), feed(4, 6))
+    assert values(lake.table("updates").read(), "update_id") == [2, 3, 5, 6]
+
+
 def test_a_backfill_needs_a_key(spark, lake):
     with pytest.raises(ValueError, match="needs a key"):
         backfill_days(lake.table("prices"), prices(spark), LoadSpec(), str(MONDAY))
