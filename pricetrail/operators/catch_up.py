@@ -18,6 +18,7 @@ from pricetrail.operators.snapshots import (
     as_versions,
     check_source,
     in_stored_types,
+    review,
     with_delete_flag,
     with_endings,
 )
@@ -25,6 +26,7 @@ from pricetrail.sources.literals import literal_rows
 from pricetrail.sources.scratch import materialize
 
 RUN_AT = "run_at"
+OPENED_IN, CLOSED_IN = "opened_in_run", "closed_in_run"
 
 
 def catch_up(
@@ -38,7 +40,23 @@ def catch_up(
     `observations` holds the sources of all runs, each row with the time of its run in `run_at`.
     Rows with a null key are ignored, and a key that repeats within a run fails the job. Where
     absence closes versions, `runs` must list the times of all runs, also those that saw nothing.
+
+    Two more columns name the runs that a version was `OPENED_IN` and `CLOSED_IN`, so that a run can
+    be taken back. For runs before these they may be null.
     """
+    versions = _after_runs(history, observations, spec, runs)
+    if spec.strategy == "timestamp":
+        return versions
+    closed_in = F.when(~spec.is_open(), F.col("valid_to"))
+    return versions.withColumns({OPENED_IN: F.col("valid_from"), CLOSED_IN: closed_in})
+
+
+def _after_runs(
+    history: DataFrame | None,
+    observations: DataFrame,
+    spec: SnapshotSpec,
+    runs: Sequence[datetime] | None,
+) -> DataFrame:
     if spec.updated_at and (spec.strategy == "check" or spec.closes_absent):
         raise ValueError("this mix of source times and run times needs one snapshot per run")
     if spec.closes_absent and runs is None:
@@ -136,9 +154,9 @@ def _advances(observations: DataFrame, spec: SnapshotSpec) -> DataFrame:
     openings = (
         observations.withColumn("_after", latest_before)
         .where(F.coalesce(time > F.col("_after"), time.isNotNull()))
-        .withColumn("_end", F.lead(time).over(by_run))
+        .withColumns({"_end": F.lead(time).over(by_run), CLOSED_IN: F.lead(RUN_AT).over(by_run)})
     )
-    return as_versions(openings, spec, time).drop(RUN_AT)
+    return as_versions(openings, spec, time).withColumnRenamed(RUN_AT, OPENED_IN)
 
 
 def _continue_by_values(
@@ -155,18 +173,14 @@ def _continue_by_values(
         first_run.isNotNull() & ~first_seen.eqNullSafe(first_run) & ~spec.is_tombstone()
     )
     goes_on = ~missed_first_run & ~spec.supersedes(stored.columns, source_columns)
-    firsts = fresh.where("_after IS NULL").alias("fresh")
-    paired = stored.alias("stored").join(firsts, spec.same_key(), "left")
-    ended = paired.select(
-        "stored.*",
-        F.when(goes_on, F.col("fresh._end"))
-        .when(missed_first_run, first_run)
-        .otherwise(first_seen)
-        .alias("_end"),
-        F.when(goes_on, F.col("fresh._gone")).otherwise(missed_first_run).alias("_gone"),
-        F.when(goes_on, F.col("fresh._back")).otherwise(first_seen).alias("_back"),
-        goes_on.alias("_goes_on"),
-    )
+    own_end = F.when(missed_first_run, first_run).otherwise(first_seen)
+    findings = {
+        "_end": F.when(goes_on, F.col("fresh._end")).otherwise(own_end),
+        "_gone": F.when(goes_on, F.col("fresh._gone")).otherwise(missed_first_run),
+        "_back": F.when(goes_on, F.col("fresh._back")).otherwise(first_seen),
+        "_goes_on": goes_on,
+    }
+    ended = review(stored, fresh.where("_after IS NULL"), spec, spec.same_key(), findings)
     settled = ended.groupBy(*spec.key_columns).agg(F.bool_and("_goes_on").alias("_settled"))
     needed = fresh.alias("fresh").join(
         settled.where("_settled").alias("stored"),
@@ -184,8 +198,8 @@ def _continue_by_time(
         "fresh.valid_from > stored.valid_from"
         " AND (fresh._after IS NULL OR fresh._after <= stored.valid_from)"
     )
-    paired = stored.alias("stored").join(fresh.alias("fresh"), spec.same_key() & overtakes, "left")
+    findings = {"_end": F.col("fresh.valid_from"), CLOSED_IN: F.col(f"fresh.{OPENED_IN}")}
     oldest = stored.groupBy(*spec.key_columns).agg(F.min("valid_from").alias("valid_from"))
     stale = F.expr("fresh.valid_from <= stored.valid_from")
     needed = fresh.alias("fresh").join(oldest.alias("stored"), spec.same_key() & stale, "left_anti")
-    return paired.selectExpr("stored.*", "fresh.valid_from AS _end"), needed
+    return review(stored, fresh, spec, spec.same_key() & overtakes, findings), needed

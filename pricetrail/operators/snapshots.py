@@ -4,12 +4,11 @@ A history has the source's columns plus `scd_id`, `updated_at`, `valid_from` and
 its open versions take part in a snapshot. The snapshot time is always an argument, never the
 clock, so that runs can be repeated.
 
-A source should be stored rather than computed: it is read twice, and only against a plain scan does
-adaptive execution split a join partition that is swollen by versions with a null key.
+A source should be stored rather than computed, because it is read twice.
 """
 
 import warnings
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -86,6 +85,10 @@ class SnapshotSpec:
         """Whether a version is open; never null."""
         return F.col("valid_to").isNull() | F.col("valid_to").eqNullSafe(moment(self.open_end))
 
+    def lacks_key(self) -> Column:
+        """Whether a part of a row's key is null, so that it matches nothing."""
+        return any_of(F.col(name).isNull() for name in self.key_columns)
+
     def same_key(self) -> Column:
         """The join condition between relations aliased `stored` and `fresh`."""
         return all_of(F.col(f"stored.{n}") == F.col(f"fresh.{n}") for n in self.key_columns)
@@ -139,24 +142,23 @@ def _revise(
     history: DataFrame, source: DataFrame, spec: SnapshotSpec, as_of: datetime
 ) -> DataFrame:
     """The open versions, closed where due, and the new ones; `change_type` null if untouched."""
-    stored = with_delete_flag(history, spec).where(spec.is_open()).alias("stored")
-    fresh = first_versions(in_stored_types(source, history), spec, as_of).alias("fresh")
+    stored = with_delete_flag(history, spec).where(spec.is_open())
+    fresh = first_versions(in_stored_types(source, history), spec, as_of)
 
     present = F.col("fresh.scd_id").isNotNull()
     updated = present & spec.supersedes(history.columns, source.columns)
     deleted = ~present & ~spec.is_tombstone() & F.lit(spec.closes_absent)
     end = F.when(updated, F.col("fresh.valid_from")).when(deleted, moment(as_of))
-    reviewed = stored.join(fresh, spec.same_key(), "left").select(
-        "stored.*",
-        F.when(updated, "update").when(deleted, "delete").alias("change_type"),
-        end.alias("_end"),
-        deleted.alias("_gone"),
-        moment(None).alias("_back"),
-    )
+    findings = {
+        "change_type": F.when(updated, "update").when(deleted, "delete"),
+        "_end": end,
+        "_gone": deleted,
+        "_back": moment(None),
+    }
+    reviewed = review(stored, fresh, spec, spec.same_key(), findings)
 
     # A null key matches no version, so only its id shows that this time has added it already.
-    null_key = any_of(F.col(name).isNull() for name in spec.key_columns)
-    unkeyed_ids = history.where(null_key).select("scd_id")
+    unkeyed_ids = history.where(spec.lacks_key()).select("scd_id")
     closings = reviewed.groupBy(*spec.key_columns).agg(F.count("change_type").alias("_closings"))
     added = (
         fresh.join(closings.where("_closings = 0"), spec.key_columns, "left_anti")
@@ -167,6 +169,26 @@ def _revise(
     return ended.unionByName(added, allowMissingColumns=True)
 
 
+def review(
+    stored: DataFrame,
+    fresh: DataFrame,
+    spec: SnapshotSpec,
+    matches: Column,
+    findings: Mapping[str, Column],
+) -> DataFrame:
+    """Add `findings` to each `stored` version, beside the `fresh` one that it matches, or nulls.
+
+    Versions without a key go round the join, where they would all meet in one task.
+    """
+
+    def beside(versions: DataFrame, partners: DataFrame) -> DataFrame:
+        paired = versions.alias("stored").join(partners.alias("fresh"), matches, "left")
+        return paired.select("stored.*", *(found.alias(name) for name, found in findings.items()))
+
+    keyed = beside(stored.where(~spec.lacks_key()), fresh)
+    return keyed.unionByName(beside(stored.where(spec.lacks_key()), fresh.limit(0)))
+
+
 def check_source(source: DataFrame, spec: SnapshotSpec) -> None:
     """Refuse columns that bookkeeping would overwrite; warn about a foreign time type."""
     if taken := set(source.columns) & (set(BOOKKEEPING) - {spec.updated_at}):

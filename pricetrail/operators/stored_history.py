@@ -3,24 +3,28 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.errors import JobError
 from pricetrail.functions.dates import moment
 from pricetrail.operators import snapshots
-from pricetrail.operators.catch_up import RUN_AT, catch_up
+from pricetrail.operators.catch_up import CLOSED_IN, OPENED_IN, RUN_AT, catch_up
 from pricetrail.operators.picks import require_unique
 from pricetrail.sources.scratch import briefly_materialized
 from pricetrail.sources.table import Table
 
 _STATE = "version_state"
 
+# What the last run of a catch-up opened and closed is kept apart, so that it can be taken back.
+_OPEN, _JUST_OPENED, _JUST_CLOSED, _CLOSED = "open", "just_opened", "just_closed", "closed"
+_UNSETTLED = {_OPEN, _JUST_OPENED, _JUST_CLOSED}
+
 
 class StoredHistory:
-    """Open and closed versions in two partitions of one table.
+    """Open and closed versions in separate partitions of one table.
 
-    A snapshot rewrites the open partition and only adds to the closed one, so its cost follows the
+    A snapshot rewrites the open versions and only adds to the closed ones, so its cost follows the
     number of keys and not the length of the history. Closings, additions and the snapshot's time
     are published together; a restart therefore finds a snapshot either done or not begun.
     """
@@ -41,7 +45,7 @@ class StoredHistory:
 
     def adopt(self, versions: DataFrame) -> "StoredHistory":
         """Store a history that was kept elsewhere so far, in place of this one."""
-        self.table.overwrite(self._by_state(versions))
+        self.table.overwrite(versions.withColumn(_STATE, self._state()))
         return self
 
     def take_snapshot(self, source: DataFrame, as_of: datetime) -> "StoredHistory":
@@ -53,36 +57,53 @@ class StoredHistory:
         with briefly_materialized(source) as fixed:
             require_unique(fixed, self.spec.key)
             if self.table.exists:
-                versions = snapshots.snapshot(self._open_versions(), fixed, self.spec, as_of)
+                versions = snapshots.snapshot(self._versions(*_UNSETTLED), fixed, self.spec, as_of)
             else:
                 versions = snapshots.first_versions(fixed, self.spec, as_of)
-            return self._store(versions, as_of)
+            notes = {"last_snapshot": as_of.isoformat(), "redoable": False}
+            self.table.replace(_UNSETTLED, versions.withColumn(_STATE, self._state()), notes)
+        return self
 
     def catch_up(
-        self, observations: DataFrame, runs: Sequence[datetime] | None = None
+        self, observations: DataFrame, runs: Sequence[datetime] | None = None, anew: bool = False
     ) -> "StoredHistory":
-        """Apply, in one pass, the runs later than the last snapshot.
+        """Apply, in one pass, the runs later than the last snapshot; or all of them, `anew`.
 
         `observations` carries each row's run time in `run_at`. `runs` defaults to the times found
-        there; list them if a run may have seen nothing.
+        there; list them if a run may have seen nothing. The last run of a catch-up may have been
+        unfinished, like a day at noon. Given again, with all its rows, it is taken back and redone.
         """
         if runs is None:
             runs = [time for (time,) in observations.select(RUN_AT).distinct().collect()]
-        pending = [time for time in runs if time > (self.last_snapshot or datetime.min)]
-        if not pending and self.table.exists:
-            return self
+        stored, pending = None, list(runs)
+        if self.table.exists and not anew:
+            pending = [time for time in runs if time > (self.last_snapshot or datetime.min)]
+            if self.table.notes.get("redoable") and self.last_snapshot in runs:
+                stored, pending = self._before_last_run(), [self.last_snapshot, *pending]
+            elif pending:
+                stored = self._versions(*_UNSETTLED)
+            else:
+                return self
+
         first, last = min(pending, default=None), max(pending, default=None)
         unseen = observations.where(F.col(RUN_AT).between(moment(first), moment(last)))
-        stored = self._open_versions() if self.table.exists else None
-        return self._store(catch_up(stored, unseen, self.spec, pending), last)
+        state = (
+            F.when(F.col(OPENED_IN) == moment(last), _JUST_OPENED)
+            .when(F.col(CLOSED_IN) == moment(last), _JUST_CLOSED)
+            .otherwise(self._state())
+        )
+        versions = catch_up(stored, unseen, self.spec, pending).withColumn(_STATE, state)
+        notes = {"last_snapshot": last and last.isoformat(), "redoable": True}
+        replaced = self.table.partitions if anew else _UNSETTLED
+        self.table.replace(replaced, versions.drop(OPENED_IN, CLOSED_IN), notes)
+        return self
 
-    def _open_versions(self) -> DataFrame:
-        return self.table.read({"open"}).drop(_STATE)
+    def _versions(self, *states: str) -> DataFrame:
+        return self.table.read(states).drop(_STATE)
 
-    def _by_state(self, versions: DataFrame) -> DataFrame:
-        return versions.withColumn(_STATE, F.when(self.spec.is_open(), "open").otherwise("closed"))
+    def _before_last_run(self) -> DataFrame:
+        reopened = self._versions(_JUST_CLOSED).withColumn("valid_to", moment(self.spec.open_end))
+        return self._versions(_OPEN).unionByName(reopened)
 
-    def _store(self, versions: DataFrame, as_of: datetime | None) -> "StoredHistory":
-        notes = {"last_snapshot": as_of and as_of.isoformat()}
-        self.table.replace({"open"}, self._by_state(versions), notes)
-        return self
+    def _state(self) -> Column:
+        return F.when(self.spec.is_open(), _OPEN).otherwise(_CLOSED)

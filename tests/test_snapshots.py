@@ -12,7 +12,7 @@ from pricetrail.operators.snapshots import SnapshotSpec, change_set, first_versi
 from pricetrail.operators.stored_history import StoredHistory
 from pricetrail.sources import files
 from pricetrail.sources.literals import literal_rows
-from tests.support import Stop, bag
+from tests.support import Stop, bag, session_settings, values
 
 BY_NAME = SnapshotSpec(key="k", check_columns=["name"])
 BY_TIME = SnapshotSpec(key="k", strategy="timestamp", updated_at="seen")
@@ -96,6 +96,26 @@ def test_catching_up_in_two_goes_equals_one_snapshot_per_run(spark, lake, spec):
     caught_up = stored(lake, spec).catch_up(observations, runs[:2]).catch_up(observations, runs)
     assert bag(caught_up.read()) == bag(one_by_one.read())
 
+    # At first the third run has seen only some keys, and those with other values.
+    so_far = observations.where("day(run_at) < 3 OR k % 2 = 0").withColumns(
+        {
+            "name": F.expr("IF(day(run_at) = 3, 'early', name)"),
+            "seen": F.expr("IF(day(run_at) = 3, seen - INTERVAL 1 HOUR, seen)"),
+        }
+    )
+    begun = stored(lake, spec, "begun").catch_up(so_far, runs[:2]).catch_up(so_far, runs[2:3])
+    assert bag(begun.catch_up(observations, runs).read()) == bag(one_by_one.read())
+
+
+def test_versions_without_a_key_are_not_gathered_in_one_task(spark):
+    unkeyed = spark.range(800, numPartitions=8).selectExpr("int(nullif(id, id)) k", "'a' name")
+    history = first_versions(unkeyed, BY_NAME, day(1))
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(spark, settings):
+        after = snapshot(history, source(spark, (1, "a")), BY_NAME, day(2))
+        per_task = values(after.groupBy(F.spark_partition_id()).count(), "count")
+    assert (sum(per_task), max(per_task)) == (801, 100)
+
 
 def test_a_repeated_key_is_refused_and_nothing_stored(spark, lake):
     twice = source(spark, (1, "a"), (1, "b"))
