@@ -34,10 +34,14 @@ def enrich_readings(listings: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def fetch_backlog(listings: DataFrame, history: DataFrame, details: DataFrame) -> DataFrame:
-    """The listed products whose page was 'never_fetched', or is 'outdated' by a later change."""
+    """The listed products whose page was 'never_fetched', or is 'outdated' by a later change.
+
+    A change is the start of any version but the product's first.
+    """
     listed = listings.where("product_id IS NOT NULL").select("product_id").distinct()
     fetches = details.groupBy("product_id").agg(F.max("fetched_at").alias("fetched_at"))
-    changes = history.groupBy("product_id").agg(F.max("valid_to").alias("changed_at"))
+    last_change = F.when(F.count("*") > 1, F.max("valid_from"))
+    changes = history.groupBy("product_id").agg(last_change.alias("changed_at"))
     overtaken = fetches.join(changes, "product_id").where("changed_at > fetched_at")
     missing = listed.subtract(fetches.select("product_id"))
     outdated = listed.intersect(overtaken.select("product_id"))

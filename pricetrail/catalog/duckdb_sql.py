@@ -151,6 +151,8 @@ SELECT DISTINCT product_id, IF(last_fetch IS NULL, 'never_fetched', 'outdated')
 FROM (SELECT DISTINCT product_id FROM silver_listings WHERE product_id IS NOT NULL)
 LEFT JOIN (SELECT product_id, max(fetched_at) AS last_fetch FROM product_details GROUP BY ALL)
     USING (product_id)
-LEFT JOIN product_history USING (product_id)
-WHERE last_fetch IS NULL OR valid_to > last_fetch
+LEFT JOIN (FROM product_history
+           QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY valid_from) > 1)
+    USING (product_id)
+WHERE last_fetch IS NULL OR valid_from > last_fetch
 """

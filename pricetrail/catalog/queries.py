@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.catalog import details, ranges
 from pricetrail.operators.partitioning import fill_cores
-from pricetrail.sources.exports import read_listings, read_table
+from pricetrail.sources.exports import read_listings, read_table, restore_csv
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.seeds import load_csv_lines
+from pricetrail.sources.seeds import load_csv_files
 
 # The columns of the hand-kept seller files, and the types that readers of the table rely on.
 SELLER_TYPES = {
@@ -73,14 +73,11 @@ def relisted_product_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def seller_csv_load(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The hand-kept seller files as a typed table; lines that do not fit are set aside."""
-    lines = fill_cores(read_table(spark, tables_dir, "seller_csv_lines"), "line_id")
+    """The hand-kept seller files as a table of `SELLER_TYPES`; unfit lines are set aside."""
     lake = Lake.scratch(spark)
-    header = ",".join(SELLER_TYPES)
-    report = load_csv_lines(lake, "sellers", lines, header, {"postal_code": "string"})
-    if report.column_types != SELLER_TYPES:
-        # Thin or badly mistyped files have misled inference.
-        load_csv_lines(lake, "sellers", lines, header, SELLER_TYPES, full_refresh=True)
+    folder = f"{lake.root}/seller_files"
+    restore_csv(read_table(spark, tables_dir, "seller_csv_lines"), ",".join(SELLER_TYPES), folder)
+    load_csv_files(lake, "sellers", folder, SELLER_TYPES)
     return lake.table("sellers").read()
 
 

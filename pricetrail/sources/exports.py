@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from pricetrail.sources import layers, schemas
 from pricetrail.sources.lake import Lake
+from pricetrail.sources.literals import literal_rows
 
 # Tables whose shape is fixed. Any other table is read with the schema that its files carry.
 DECLARED = {
@@ -17,8 +18,11 @@ DECLARED = {
     "bronze_lines": schemas.BRONZE_LINES,
     "silver_listings": schemas.SILVER,
     "product_history": schemas.PRODUCT_HISTORY,
+    "sale_calendar": schemas.SALE_CALENDAR,
 }
 
+_LINES_PER_CSV_PART = 1_000_000
+
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """One table of an export."""
@@ -50,3 +54,18 @@ def restore_silver(lake: Lake, tables_dir: str) -> None:
     """Lay the exported listings out as the lake's Silver files."""
     listings = read_listings(lake.spark, tables_dir)
     layers.write_silver(layers.across_cores(listings, "product_id"), lake.silver)
+
+
+def restore_csv(lines: DataFrame, header: str, folder: str) -> None:
+    """Lay exported CSV lines out as files again, each of which begins with the header.
+
+    A long file is cut into parts by `line_id`. Without lines, one file holds just the header.
+    """
+    part = F.floor(F.col("line_id") / _LINES_PER_CSV_PART)
+    body = lines.where(F.col("line") != header).withColumn("part", part)
+    parts = body.select("file_name", "part").distinct()
+    if parts.isEmpty():
+        parts = literal_rows(lines.sparkSession, [("empty.csv", 0)], "file_name string, part long")
+    headed = body.unionByName(parts.withColumn("line", F.lit(header)), allowMissingColumns=True)
+    ordered = headed.repartition(*parts.columns).sortWithinPartitions(*parts.columns, "line_id")
+    ordered.select(*parts.columns, "line").write.partitionBy(*parts.columns).text(folder)

@@ -1,7 +1,8 @@
 """Hand-kept CSV files as typed tables.
 
-People mistype, so one bad value neither fails a load nor turns its column into text: its line is
-set aside in the lake's rejects, under the table's name, with the reason.
+A column gets an inferred type only if all its values fit; otherwise it stays text. Against a stated
+or stored type, a mistyped value does not fail the load: its line is set aside in the lake's
+rejects, under the table's name, with the reason.
 """
 
 import csv
@@ -39,31 +40,17 @@ def load_csv_files(
     overrides: Mapping[str, str] | None = None,
     full_refresh: bool = False,
 ) -> SeedReport:
-    """Load the CSV files at `path`, which all begin with the same header, as table `name`."""
-    lines = lake.spark.read.text(path).selectExpr(
-        "value AS line", "_metadata.file_name", "_metadata.file_block_start AS position"
-    )
-    first = lines.where("position = 0").first()
-    if first is None:
-        raise NoDataError(f"there are no CSV lines at {path}")
-    return load_csv_lines(lake, name, lines, first.line, overrides, full_refresh)
+    """Replace the rows of table `name` by those of the CSV files at `path`.
 
-
-def load_csv_lines(
-    lake: Lake,
-    name: str,
-    lines: DataFrame,
-    header: str,
-    overrides: Mapping[str, str] | None = None,
-    full_refresh: bool = False,
-) -> SeedReport:
-    """Replace the rows of table `name` by the CSV text in columns `line` and `file_name`.
-
-    A new or fully refreshed table gets inferred types, except for the columns in `overrides`. An
-    existing table keeps the types that it has.
+    Files whose headers differ are refused. A new or fully refreshed table gets inferred types,
+    except for the columns in `overrides`. An existing table keeps the types that it has.
     """
     if _is_view(lake.spark, name):
         raise JobError(f"{name} is a view, and a view cannot be loaded")
+    lines = lake.spark.read.text(path, recursiveFileLookup=True).selectExpr(
+        "value AS line", "_metadata.file_path AS file_name", "_metadata.file_block_start AS block"
+    )
+    header = _common_header(lines, path)
     columns = next(csv.reader([header]))
     fields = _split_fields(lines.where(F.col("line") != header), columns)
 
@@ -94,6 +81,18 @@ def load_csv_lines(
     return SeedReport(types, rejected)
 
 
+def _common_header(lines: DataFrame, path: str) -> str:
+    numbered = lines.where("block = 0").withColumn("number", F.monotonically_increasing_id())
+    firsts = numbered.groupBy("file_name").agg(F.min_by("line", "number").alias("header"))
+    headers = firsts.groupBy("header").agg(F.min("file_name")).orderBy("header").take(2)
+    if not headers:
+        raise NoDataError(f"there are no CSV lines at {path}")
+    if len(headers) > 1:
+        differing = " but ".join(f"{file} begins {header!r}" for header, file in headers)
+        raise SchemaError(f"the files' headers differ: {differing}")
+    return headers[0].header
+
+
 def _is_view(spark: SparkSession, name: str) -> bool:
     if not spark.catalog.tableExists(f"`{name}`"):
         return False
@@ -110,7 +109,7 @@ def _split_fields(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:
-    """Per column, the narrowest of the types that fit most values; text if none fits over half."""
+    """Per column, the narrowest type that fits all its values; text if it has none."""
     if not columns:
         return {}
     candidates = (*INFERRED_TYPES, "string")
@@ -121,6 +120,6 @@ def _infer_types(fields: DataFrame, columns: Sequence[str]) -> dict[str, str]:
     inferred = {}
     for column, tally in zip(columns, fields.where("NOT misshapen").agg(*tallies).first()):
         fitting = dict(zip(candidates, tally))
-        best = max(INFERRED_TYPES, key=fitting.get)
-        inferred[column] = best if 2 * fitting[best] > fitting["string"] else "string"
+        fit_all = (kind for kind in INFERRED_TYPES if 0 < fitting[kind] == fitting["string"])
+        inferred[column] = next(fit_all, "string")
     return inferred

@@ -313,3 +313,15 @@ class AwkwardShop(random.Random):
             ]
             line = ",".join(fields[: self.pick(0, 5, 7, *[6] * 12)])
             yield {"line_id": line_id, "file_name": self.pick("a.csv", "b.csv"), "line": line}
+
+    def sale_calendar(self):
+        spans = [(-400, 2), (2, 1), (2, 1), (3, 4), (4, 0), (9, 30), (90, 0)]
+        for sale_id, (start, length) in enumerate(spans):
+            first_day = date(2026, 1, 1) + timedelta(days=start)
+            yield {
+                "sale_id": sale_id,
+                "sale_name": self.pick(None, "Sale"),
+                "first_day": first_day,
+                "last_day": first_day + timedelta(days=length),
+                "announced_on": first_day - timedelta(days=self.pick(2, 30)),
+            }

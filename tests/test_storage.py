@@ -7,6 +7,7 @@ import pytest
 
 from pricetrail.errors import ConcurrentWriteError, JobError, NoDataError, SchemaError
 from pricetrail.sources import seeds
+from pricetrail.sources import table as tables
 from pricetrail.sources.literals import literal_rows
 from pricetrail.sources.scratch import briefly_materialized, materialize, scratch_folder
 from tests.support import bag, data_files, failing_midway, values
@@ -43,6 +44,23 @@ def test_a_write_that_fails_midway_leaves_the_table_as_it_was(spark, lake, chang
     assert values(lake.table("t").read(), "id") == [0, 1]
 
 
+def test_a_run_frees_its_own_replaced_folders_but_never_those_of_another_run(spark, lake):
+    table = lake.table("t", "part").overwrite(notes(spark, ("a", 0)))
+    tables._own_folders.pop(table.path)
+    of_earlier_run = data_files(table.path)
+    table.replace({"a"}, notes(spark, ("a", 1), ("b", 1)))
+    for number in range(2, 8):
+        table.replace({"a"}, notes(spark, ("a", number)))
+    assert values(table.read(), "n") == [1, 7]
+    assert of_earlier_run.items() <= data_files(table.path).items()
+    assert len(table.unused_folders()) == 1 + tables.KEPT_VERSIONS
+
+
+def test_a_partition_column_of_too_many_values_is_refused(spark, lake):
+    with pytest.raises(JobError, match="too many values"):
+        lake.table("t", "id").partitions_of(spark.range(tables.MOST_PARTITIONS + 1))
+
+
 def test_a_stale_writer_cannot_undo_a_newer_version(spark, lake):
     first, second = lake.table("t"), lake.table("t")
     first.append(spark.range(1))
@@ -111,7 +129,8 @@ def csv_folder(tmp_path) -> Path:
 
 
 def test_a_seed_infers_types_and_sets_unfit_lines_aside(lake, csv_folder):
-    report = seeds.load_csv_files(lake, "sellers", str(csv_folder), {"code": "string"})
+    stated = {"id": "bigint", "code": "string"}
+    report = seeds.load_csv_files(lake, "sellers", str(csv_folder), stated)
     assert list(report.column_types.values()) == ["bigint", "string", "string", "boolean"]
     assert bag(lake.table("sellers").read()) == bag(
         [(1, 'Tea, "Ltd"', "007", True), (2, None, "010", False), (3, "Pots ", "1", True)]
@@ -120,6 +139,21 @@ def test_a_seed_infers_types_and_sets_unfit_lines_aside(lake, csv_folder):
     assert (report.rejected, reasons) == (2, ["id is not a bigint", "not 4 fields"])
 
 
+def test_a_mixed_column_without_a_stated_type_stays_text(lake, tmp_path):
+    (tmp_path / "codes.csv").write_text("code,unused\n100,\n200,\n300,\nA17,\nB22,\n")
+    report = seeds.load_csv_files(lake, "codes", str(tmp_path / "codes.csv"))
+    assert report == seeds.SeedReport({"code": "string", "unused": "string"}, rejected=0)
+    assert values(lake.table("codes").read(), "code") == ["100", "200", "300", "A17", "B22"]
+
+
+def test_files_whose_headers_differ_are_refused(lake, tmp_path):
+    (tmp_path / "a.csv").write_text("name,city\nPots,Hue\n")
+    (tmp_path / "b.csv").write_text("city,name\nHanoi,Cups\n")
+    with pytest.raises(SchemaError, match="b.csv begins 'city,name' but .*a.csv begins"):
+        seeds.load_csv_files(lake, "sellers", f"{tmp_path}/*.csv")
+    assert not lake.table("sellers").exists
+
+
 def test_a_seed_keeps_its_types_until_a_full_refresh(lake, csv_folder):
     seeds.load_csv_files(lake, "sellers", str(csv_folder), {"code": "string"})
     seeds.load_csv_files(lake, "sellers", str(csv_folder / "a.csv"))
