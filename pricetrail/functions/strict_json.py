@@ -1,13 +1,15 @@
 """JSON parsing that takes a declared schema at its word.
 
 Spark's parser ignores whatever follows the first value, and turns any value into text for a string
-field. Here the text is parsed inside an envelope, which only closes properly after exactly one
-value. The rare text in which a string field might hold something else is parsed a second time,
-into variants, which remember their JSON type.
+field. Here the text is parsed inside an array, before a seal with a random name. Only if the text
+is exactly one value does that array hold two, the second being the seal, which no text can forge.
+The rare text in which a string field might hold something else is parsed a second time, into
+variants, which remember their JSON type.
 """
 
 import re
 from collections.abc import Iterator
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,24 +31,33 @@ _STANDARD_JSON = {
     "columnNameOfCorruptRecord": "malformed",
 }
 
-# Spark's names for the types of variants, and what JSON calls them. All others are numbers.
-_JSON_TYPES = {
-    "VOID": "null",
-    "BOOLEAN": "boolean",
-    "STRING": "string",
-    "ARRAY": "array",
-    "OBJECT": "object",
-}
+_SEAL = f"seal_{uuid4().hex}"
+
+# The JSON types by a value's first character, strings being marked. All others are numbers.
+_STRING_MARK = "s"
+_JSON_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
+_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 # A field name that is spelled with an escape, and so could be any name.
 _ESCAPED_NAME = r'\\[^"\\]*+"\s*+:'
 
 
-def json_type(variant: ColumnOrName) -> Column:
-    """'null', 'boolean', 'number', 'string', 'array' or 'object'."""
-    kind = F.substring_index(F.coalesce(F.schema_of_variant(variant), F.lit("VOID")), "<", 1)
-    names = F.create_map(*(F.lit(name) for pair in _JSON_TYPES.items() for name in pair))
-    return F.coalesce(F.try_element_at(names, kind), F.lit("number"))
+def with_field_types(rows: DataFrame, name: str, text: ColumnOrName) -> DataFrame:
+    """Add column `name`: each top-level field's `name` and JSON `type`; null if not one object.
+
+    The types are 'null', 'boolean', 'number', 'string', 'array' and 'object'. Values are read as
+    their JSON text, so a mark is first put into every string to tell "5" from 5.
+    """
+    marked = F.regexp_replace(text, _STRING, f'"{_STRING_MARK}$1"')
+    types = F.create_map(*(F.lit(word) for pair in _JSON_TYPES.items() for word in pair))
+
+    def described(field: Column) -> Column:
+        kind = F.try_element_at(types, F.left(field["value"], F.lit(1)))
+        kind = F.when(field["value"].isNull(), "null").otherwise(F.coalesce(kind, F.lit("number")))
+        return F.struct(F.substr(field["key"], F.lit(2)).alias("name"), kind.alias("type"))
+
+    parsed = with_json_object(rows, name, marked, MapType(StringType(), StringType()))
+    return parsed.withColumn(name, F.transform(F.map_entries(name), described))
 
 
 def value_if(variant: ColumnOrName, data_type: str) -> Column:
@@ -69,22 +80,22 @@ def with_json_object(
     `raw_strings`, so do those declared as strings, which then hold the value's JSON text.
     """
     text = as_column(text)
-    envelope_schema = (
-        StructType()
-        .add("values", ArrayType(schema))
-        .add("closed", "boolean")
-        .add("malformed", "string")
-    )
-    enveloped = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
     envelope = F.col(name)
-    fits = envelope["malformed"].isNull() & envelope["closed"] & (F.size(envelope["values"]) == 1)
+    value, seal = F.get(envelope[_SEAL], 0), F.get(envelope[_SEAL], 1)[_SEAL]
+    sealable = schema
+    if isinstance(schema, StructType):
+        sealable = StructType([*schema, StructField(_SEAL, StringType())])
+        value = F.when(value.isNotNull(), F.struct(*(value[n].alias(n) for n in schema.names)))
+    envelope_schema = StructType().add(_SEAL, ArrayType(sealable)).add("malformed", "string")
+    enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
+    fits = envelope["malformed"].isNull() & (F.size(envelope[_SEAL]) == 2) & seal.isNotNull()
     if any(_string_fields(schema)) and not raw_strings:
         rows = rows.withColumn("_suspect", computed_once(_parsed_if_suspect(text, schema)))
         fits &= F.expr(f"_suspect IS NULL OR NOT ({_has_false_string('_suspect', schema)})")
     parsed = F.from_json(enveloped, envelope_schema, _STANDARD_JSON)
     return (
         rows.withColumn(name, computed_once(parsed))
-        .withColumn(name, computed_once(F.when(fits, F.get(envelope["values"], 0))))
+        .withColumn(name, computed_once(F.when(fits, value)))
         .drop("_suspect")
     )
 

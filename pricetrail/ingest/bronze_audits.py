@@ -2,14 +2,14 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, VariantType
+from pyspark.sql.types import VariantType
 
 from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.casts import numeric_id
 from pricetrail.functions.numbers import total
-from pricetrail.functions.strict_json import json_type, value_if, with_json_object
+from pricetrail.functions.strict_json import value_if, with_field_types, with_json_object
 from pricetrail.ingest.silver import AUTHENTIC_BADGE
-from pricetrail.sources.schemas import FOLDER_LABELS, LISTING, STRING, TRACKING, extended, record
+from pricetrail.sources.schemas import FOLDER_LABELS, LISTING, TRACKING, extended, record
 from pricetrail.sources.scratch import materialize
 from pricetrail.sources.table import Table
 
@@ -51,13 +51,9 @@ def audit_parsing(lines: DataFrame, corrupt_lines: Table) -> DataFrame:
 
 def field_census(lines: DataFrame) -> DataFrame:
     """Per day, the top-level fields and JSON types that occur, which exposes upstream changes."""
-    objects = with_json_object(lines, "fields", "line", MapType(STRING, VariantType()))
+    objects = with_field_types(lines, "fields", "line")
     # A name may repeat within a line. As texts, the repeats are found by hashing, not pair by pair.
-    typed_names = F.zip_with(
-        F.map_keys("fields"),
-        F.map_values("fields"),
-        lambda name, value: F.concat_ws(" ", json_type(value), name),
-    )
+    typed_names = F.transform("fields", lambda each: F.concat_ws(" ", each["type"], each["name"]))
     return (
         objects.select("dt", F.explode(F.array_distinct(typed_names)).alias("typed_name"))
         .groupBy("dt", "typed_name")

@@ -15,7 +15,6 @@ from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import value_if
 from pricetrail.ingest import crawls
-from pricetrail.operators.partitioning import unmerged_tasks
 from pricetrail.operators.picks import first_per_key
 from pricetrail.sources import layers
 from pricetrail.sources.lake import Lake
@@ -71,10 +70,7 @@ def land_pages(
     listings = chosen.agg(total("listings")).first()[0]
     if listings == 0:
         raise NoDataError("no crawl yielded any listings")
-    payloads = chosen.join(responses.select("response_id", "payload"), "response_id")
-    file_of_page = F.floor(F.col("page") / PAGES_PER_FILE)
-    by_file = payloads.repartition(unmerged_tasks(lake.spark), *FOLDER_LABELS, file_of_page)
-    layers.write_bronze(_stamped_lines(by_file), lake.bronze)
+    layers.write_bronze(_stamped_lines(_payloads_by_file(responses, chosen)), lake.bronze)
     log.info("landed %d listings", listings)
     return LandingReport(listings, unknown)
 
@@ -116,6 +112,18 @@ def _pages_to_land(pages: DataFrame, categories: DataFrame, hour: str | None) ->
     return counted.select(*FOLDER_LABELS, *stamps, "response_id", "listings")
 
 
+def _payloads_by_file(responses: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The chosen responses. The one shuffle that picks them also brings each file's together."""
+    file_number = F.floor(F.col("page") / PAGES_PER_FILE).alias("file_number")
+    files = chosen.groupBy(*crawls.CRAWL, file_number, "dt", "hour", "category_id").agg(
+        F.collect_list("response_id").alias("response_ids")
+    )
+    payloads = responses.select(*crawls.CRAWL, file_number, "response_id", "page", "payload")
+    # Against a stored side, adaptive execution can split the file of a much-repeated page.
+    gathered = payloads.join(materialize(files).hint("merge"), [*crawls.CRAWL, "file_number"])
+    return gathered.where("array_contains(response_ids, response_id)")
+
+
 def _stamped_lines(pages: DataFrame) -> DataFrame:
     stamps = F.struct(
         F.col("category_id").alias("_category_id"),

@@ -73,8 +73,9 @@ def silver_compaction_dry_run(spark: SparkSession, tables_dir: str) -> DataFrame
 def silver_date_relabel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Silver's rows under the local day on which they were really crawled, beside the old label."""
     lake = Lake.scratch(spark)
-    relabel.migrate_silver(read_listings(spark, tables_dir), lake.silver)
-    corrected = relabel.read_migrated(spark, lake.silver)
+    restore_silver(lake, tables_dir)
+    relabel.migrate_silver(lake)
+    corrected = relabel.read_migrated(lake)
     return corrected.select("product_id", "dt", "hour", "category", "old_dt", "crawled_at", "price")
 
 

@@ -1,22 +1,32 @@
-"""Moving Silver rows that carry the wrong day to the local day on which they were crawled."""
+"""Moving Silver rows that carry the wrong day to the local day on which they were crawled.
 
+Only the folders that rows leave or enter are touched. A migration drops rows, so it deletes
+nothing: the folders that it takes out of Silver are kept, for their owner to compare or put back.
+
+    <lake>/migrations/<id>/corrected   the new folders, until they have moved into Silver
+    <lake>/migrations/<id>/replaced    the former folders
+"""
+
+import json
 import logging
 from dataclasses import dataclass
+from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pricetrail.errors import JobError
 from pricetrail.functions import dates
 from pricetrail.functions.numbers import total
-from pricetrail.sources import layers
+from pricetrail.sources import files, layers
 from pricetrail.sources.folders import scan_folders
-from pricetrail.sources.schemas import SILVER, STRING, extended
-from pricetrail.sources.scratch import materialize
+from pricetrail.sources.lake import Lake
+from pricetrail.sources.schemas import FOLDER_LABELS, SILVER, STRING, extended
+from pricetrail.sources.scratch import briefly_materialized
 
 log = logging.getLogger(__name__)
 
-_NEW_FOLDER = ["true_dt", "hour", "category"]
+_MOVE = [*FOLDER_LABELS, "true_dt"]
 
 
 @dataclass(frozen=True)
@@ -28,58 +38,88 @@ class RelabelReport:
 
 
 def plan_moves(listings: DataFrame) -> DataFrame:
-    """Per corrected folder: the one old day `dt` whose rows fill it, and rows `kept` and `dropped`.
+    """Per folder and `true_dt` of its rows: how many `rows`, and whether they are `kept` there.
 
     Where several old days meet, the one crawled last wins, untimed ones lose, and the later day
     settles a tie. Rows are counted per crawl time first, so the plan is as short as a folder list.
     """
-    crawls = listings.groupBy("dt", "hour", "category", "crawled_at").count()
-    arrivals = (
+    crawls = listings.groupBy(*FOLDER_LABELS, "crawled_at").count()
+    rivals = Window.partitionBy("true_dt", "hour", "category")
+    return (
         crawls.withColumn("true_dt", _true_day())
-        .groupBy(*_NEW_FOLDER, "dt")
+        .groupBy(*_MOVE)
         .agg(F.max(dates.utc_clock("crawled_at")).alias("latest"), F.sum("count").alias("rows"))
+        .withColumn("kept", F.rank().over(rivals.orderBy(F.desc("latest"), F.desc("dt"))) == 1)
     )
-    folders = arrivals.groupBy(*_NEW_FOLDER).agg(
-        F.max(F.struct("latest", "dt", "rows")).alias("winner"), F.sum("rows").alias("arriving")
-    )
-    return materialize(
-        folders.selectExpr(
-            *_NEW_FOLDER, "winner.dt", "winner.rows AS kept", "arriving - winner.rows AS dropped"
-        )
-    )
-
 
-def apply_moves(listings: DataFrame, moves: DataFrame) -> DataFrame:
-    """The rows that stay, with `dt` corrected and the former label in `old_dt`."""
-    contested = moves.where("dropped > 0").select(*_NEW_FOLDER, F.col("dt").alias("winner"))
-    dated = listings.withColumn("true_dt", _true_day()).join(contested, _NEW_FOLDER, "left")
-    kept = dated.where("winner IS NULL OR winner = dt").drop("winner")
-    return kept.withColumns({"old_dt": F.col("dt"), "dt": F.col("true_dt")}).drop("true_dt")
 
-
-def migrate_silver(listings: DataFrame, corrected_layer: str) -> RelabelReport:
-    """Write a Silver layer's listings as a new layer in which no row is under a wrong label.
-
-    The migration drops rows, so it never works in place: the old layer stays as it is until its
-    owner has checked the new one, whose files also record `old_dt`, and switched over.
-    """
-    if layers.day_folders(listings.sparkSession, corrected_layer):
-        raise JobError(f"{corrected_layer} already holds a Silver layer")
-    moves = plan_moves(listings)
-    corrected = layers.across_cores(apply_moves(listings, moves), "product_id")
-    layers.write_silver(corrected, corrected_layer, "old_dt")
-    moved = F.when(F.col("dt") != F.col("true_dt"), F.col("kept"))
-    report = RelabelReport(*moves.agg(total(moved), total("dropped")).first())
+def migrate_silver(lake: Lake) -> RelabelReport:
+    """Leave no Silver row under a wrong day. A stopped migration is finished first."""
+    for name in files.names_in(lake.spark, lake.migrations):
+        _switch_over(lake, f"{lake.migrations}/{name}")
+
+    with briefly_materialized(plan_moves(layers.read_silver(lake.spark, lake.silver))) as moves:
+        moved = F.expr("IF(kept AND dt != true_dt, rows, 0)")
+        report = RelabelReport(*moves.agg(total(moved), total(F.expr("IF(kept, 0, rows)"))).first())
+        if affected := _affected_folders(lake, moves):
+            migration = f"{lake.migrations}/{uuid4().hex}"
+            corrected = _corrected(lake, affected, moves)
+            layers.write_silver(corrected, f"{migration}/corrected", "old_dt")
+            files.create_text(lake.spark, f"{migration}/affected.json", json.dumps(affected))
+            _switch_over(lake, migration)
     log.info("%s", report)
     return report
 
 
-def read_migrated(spark: SparkSession, corrected_layer: str) -> DataFrame:
-    """A migrated layer with each row's former label."""
-    days = layers.day_folders(spark, corrected_layer)
-    return scan_folders(spark, corrected_layer, days, extended(SILVER, old_dt=STRING))
+def read_migrated(lake: Lake) -> DataFrame:
+    """Silver with `old_dt`, the label that each row had before its folder was last migrated."""
+    days = layers.day_folders(lake.spark, lake.silver)
+    listings = scan_folders(lake.spark, lake.silver, days, extended(SILVER, old_dt=STRING))
+    return listings.withColumn("old_dt", F.coalesce("old_dt", "dt"))
 
 
 def _true_day() -> Column:
     crawl_day = dates.shop_clock(dates.utc_clock("crawled_at")).cast("date")
     return F.coalesce(crawl_day.cast("string"), "dt")
+
+
+def _affected_folders(lake: Lake, moves: DataFrame) -> list[str]:
+    misplaced = moves.where("dt != true_dt")
+    ends = misplaced.selectExpr("explode(array(dt, true_dt))", "hour", "category")
+    wanted = {(f"dt={day}/hour={hour}", f"category={name}") for day, hour, name in ends.collect()}
+    return [
+        f"{run}/{name}"
+        for run in sorted({run for run, _ in wanted})
+        for name in files.names_in(lake.spark, f"{lake.silver}/{run}")
+        if (run, unquote(name)) in wanted
+    ]
+
+
+def _corrected(lake: Lake, affected: list[str], moves: DataFrame) -> DataFrame:
+    folders = [f"{lake.silver}/{folder}" for folder in affected]
+    listings = scan_folders(lake.spark, lake.silver, folders, SILVER)
+    kept = listings.withColumn("true_dt", _true_day()).join(moves.where("kept"), _MOVE, "left_semi")
+    return layers.by_folder(kept.withColumns({"old_dt": F.col("dt"), "dt": F.col("true_dt")}))
+
+
+def _switch_over(lake: Lake, migration: str) -> None:
+    """Set the affected folders aside, then move the corrected ones in. It can be repeated."""
+    spark, progress = lake.spark, files.names_in(lake.spark, migration)
+    if "affected.json" not in progress or "done" in progress:
+        return
+    if "set_aside" not in progress:
+        for folder in json.loads(files.read_text(spark, f"{migration}/affected.json")):
+            if files.exists(spark, f"{lake.silver}/{folder}"):
+                files.move(spark, f"{lake.silver}/{folder}", f"{migration}/replaced/{folder}")
+        files.create_text(spark, f"{migration}/set_aside", "")
+
+    waiting = [""]
+    for label in FOLDER_LABELS:
+        waiting = [
+            f"{parent}/{name}"
+            for parent in waiting
+            for name in files.names_in(spark, f"{migration}/corrected{parent}", f"{label}=*")
+        ]
+    for folder in waiting:
+        files.move(spark, f"{migration}/corrected{folder}", f"{lake.silver}{folder}")
+    files.create_text(spark, f"{migration}/done", "")

@@ -2,21 +2,22 @@
 
 import gzip
 import json
+from itertools import count
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from pricetrail.errors import GateError, JobError, NoDataError
+from pricetrail.errors import GateError, NoDataError
 from pricetrail.ingest import compaction, relabel
-from pricetrail.ingest.bronze_audits import audit_parsing
+from pricetrail.ingest.bronze_audits import audit_parsing, field_census
 from pricetrail.ingest.gate import GateLimits, require_complete_run
 from pricetrail.ingest.landing import land_pages
 from pricetrail.ingest.silver import SilverReport, build_silver, typed_listings
-from pricetrail.sources import layers, schemas
+from pricetrail.sources import files, layers, schemas
 from pricetrail.sources.literals import literal_rows
 from tests.shop import DAY, categories, listing, put_bronze, silver_rows
-from tests.support import bag, data_files, data_folders, failing_midway, values
+from tests.support import Stop, bag, data_files, data_folders, failing_midway, values
 
 # Made up for the tests: a line that was cut off, and a blank one.
 CORRUPT = ['{"id": 1, "na', ""]
@@ -209,17 +210,54 @@ def test_a_dry_run_only_reports_and_an_empty_month_fails(lake, two_months):
     assert not Path(lake.compacted).exists()
 
 
-def test_relabelling_reports_its_moves_and_is_done_after_one_pass(spark, tmp_path):
+def test_the_census_types_a_field_whose_nested_names_repeat(spark):
+    lines = ['{"id":3,"seller":{"a":1,"a":2}}', '{"id":"3","id":null,"t":true,"":[1e999]}', "[]"]
+    census = field_census(bronze_lines(spark, *lines)).select("field_name", "json_type", "declared")
+    expected = [("id", kind, True) for kind in ("number", "string", "null")]
+    expected += [("seller", "object", False), ("t", "boolean", False), ("", "array", False)]
+    assert bag(census) == bag(expected)
+
+
+@pytest.fixture
+def mislabelled(spark, lake):
+    """Product 1 displaces 2 on the next day, 3 stays, 4 leaves its folder empty, 5 is far away."""
+    late_evening = {"dt": "2026-01-11", "crawled_at": "2026-01-11T23:30:00+00:00"}
     rows = silver_rows(
         spark,
-        {"product_id": 1, "dt": "2026-01-11", "crawled_at": "2026-01-11T23:30:00+00:00"},
+        {"product_id": 1, **late_evening},
         {"product_id": 2, "crawled_at": "2026-01-12T06:00:00+07:00"},
         {"product_id": 3, "dt": "2026-01-11"},
+        {"product_id": 4, "category": "50% off", **late_evening},
+        {"product_id": 5, "dt": "2026-01-01"},
     )
-    once, twice = str(tmp_path / "once"), str(tmp_path / "twice")
-    assert relabel.migrate_silver(rows, once) == relabel.RelabelReport(moved=1, dropped=1)
-    corrected = layers.read_silver(spark, once)
-    assert bag(corrected.select("product_id", "dt")) == bag([(1, DAY), (3, "2026-01-11")])
-    assert relabel.migrate_silver(corrected, twice) == relabel.RelabelReport(moved=0, dropped=0)
-    with pytest.raises(JobError, match="already holds"):
-        relabel.migrate_silver(corrected, once)
+    layers.write_silver(rows, lake.silver)
+    return bag([(1, DAY), (3, "2026-01-11"), (4, DAY), (5, "2026-01-01")])
+
+
+def labels(lake):
+    return bag(layers.read_silver(lake.spark, lake.silver).select("product_id", "dt"))
+
+
+def test_relabelling_reports_its_moves_and_is_done_after_one_pass(spark, lake, mislabelled):
+    far_away = data_files(f"{lake.silver}/dt=2026-01-01")
+    assert relabel.migrate_silver(lake) == relabel.RelabelReport(moved=2, dropped=1)
+    assert labels(lake) == mislabelled
+    assert data_files(f"{lake.silver}/dt=2026-01-01") == far_away
+    (replaced,) = Path(lake.migrations).glob("*/replaced")
+    assert values(layers.read_silver(spark, str(replaced)), "product_id") == [1, 2, 3, 4]
+    assert relabel.migrate_silver(lake) == relabel.RelabelReport(moved=0, dropped=0)
+
+
+@pytest.mark.parametrize("moves_made", [1, 5])
+def test_a_stopped_relabelling_is_finished_by_the_next(lake, mislabelled, monkeypatch, moves_made):
+    def move_some(*arguments) -> None:
+        if next(attempts) == moves_made:
+            raise Stop
+        move(*arguments)
+
+    attempts, move = count(), files.move
+    monkeypatch.setattr(files, "move", move_some)
+    with pytest.raises(Stop):
+        relabel.migrate_silver(lake)
+    relabel.migrate_silver(lake)
+    assert labels(lake) == mislabelled

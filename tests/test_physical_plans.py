@@ -101,4 +101,4 @@ def test_a_pick_thins_each_key_before_the_shuffle(listings, plan_of):
 
 def test_a_bronze_line_is_not_parsed_again_for_each_column_or_filter(spark, sample_tables, plan_of):
     sound = typed_listings(read_lines(spark, sample_tables)).where("NOT corrupt AND price > 0")
-    assert plan_of(sound).count('{"values":[') == 1
+    assert plan_of(sound).count('concat({"seal_') == 1
