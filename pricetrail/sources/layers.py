@@ -5,14 +5,18 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, TimestampType
 
+from pricetrail.functions.keys import content_stamp
 from pricetrail.operators.partitioning import spread_by, unmerged_tasks
 from pricetrail.sources import files
 from pricetrail.sources.folders import replacing_folders, scan_folders
-from pricetrail.sources.schemas import FOLDER_LABELS, SILVER, STRING, record
+from pricetrail.sources.schemas import BIGINT, FOLDER_LABELS, SILVER, STRING, record
 
 BRONZE = record(line=STRING, dt=STRING, hour=STRING, category=STRING)
 
+_FILES = record(path=STRING, modificationTime=TimestampType(), length=BIGINT, content=BinaryType())
+
 # Several times what an ordinary category crawl leaves behind.
 LARGE_GZIP_BYTES = 1 << 20
 
@@ -43,6 +47,19 @@ def read_silver_since(spark: SparkSession, layer: str, first_day: date) -> DataF
     return scan_folders(spark, layer, days, SILVER)
 
 
+def file_stamps(spark: SparkSession, layer: str, per_day: bool = False) -> DataFrame:
+    """Per `folder` with files, or per day's folder, a `stamp` of their names, sizes and times.
+
+    Folders are named relative to the layer. No file is opened.
+    """
+    options = {"recursiveFileLookup": "true", "ignoreMissingFiles": "true"}
+    listed = scan_folders(spark, layer, day_folders(spark, layer), _FILES, "binaryFile", **options)
+    name = F.substr("path", F.lit(len(files.qualified(spark, layer)) + 2))
+    folder = F.regexp_extract(name, "^([^/]*)/" if per_day else "^(.*)/", 1).alias("folder")
+    stamp = content_stamp(name, F.unix_millis("modificationTime"), "length")
+    return listed.groupBy(folder).agg(stamp.alias("stamp"))
+
+
 def spread_large_files(lines: DataFrame, above_bytes: int = LARGE_GZIP_BYTES) -> DataFrame:
     """Deal the lines of large Bronze files out to many tasks, ahead of costly work on each line.
 

@@ -1,71 +1,51 @@
 """How far the feed lags behind the crawls, hour by hour of arrival.
 
-Unlike crawl times, arrival times advance with the stream, so here a watermark does bound Spark's
-state. A repeated delivery carries its first arrival time: it is dropped as a duplicate while its
-original is remembered, and as late once that is forgotten.
+A repeated delivery carries its first arrival time, so it is recognized among the stored updates of
+that day, however late its file comes. No update is ever dropped as too old.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions import dates
-from pricetrail.operators.picks import first_per_key
 from pricetrail.sources.lake import Lake
-from pricetrail.streaming import batches
+from pricetrail.streaming.batches import append_unseen, follow
 
+ARRIVALS = "feed_arrivals"
 ARRIVAL_HOURS = "feed_arrival_hours"
 
-# How much later than its arrival time an update may reach the feed's folder and still be counted.
-ALLOWED_DISORDER = "1 day"
-
 
-def hourly_lag(feed: DataFrame, allowed_disorder: str = ALLOWED_DISORDER) -> DataFrame:
-    """Per hour of arrival: the updates, and the mean and worst seconds since their crawl."""
-    arrivals = feed.select(
+def track_lag(lake: Lake, batch: DataFrame) -> None:
+    """Store a batch's unseen updates, and their share of each hour's figures."""
+    arrivals = batch.select(
         "update_id",
-        F.timestamp_micros(dates.epoch_microseconds("received_at")).alias("arrived"),
+        F.col("received_at").cast("date").alias("arrival_day"),
+        dates.truncate("hour", "received_at").alias("hour_start"),
         dates.boundaries_between("second", "crawled_at", "received_at").alias("lag"),
     )
-    hours = (
-        _with_fewer_copies(arrivals)
-        .withWatermark("arrived", allowed_disorder)
-        .dropDuplicatesWithinWatermark(["update_id"])
-        .groupBy(F.window("arrived", "1 hour"))
-        .agg(
-            F.count("*").alias("updates"),
-            F.avg("lag").alias("mean_lag_seconds"),
-            F.max("lag").alias("max_lag_seconds"),
-        )
-    )
-    return hours.select(dates.utc_clock("window.start").alias("hour_start"), *hours.columns[1:])
-
-
-def start_lag_stream(lake: Lake, feed: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Log the figures of each hour whenever a batch changes them."""
-    checkpoint = lake.stream_checkpoint(ARRIVAL_HOURS)
-    return batches.start(hourly_lag(feed), partial(_log_hours, lake), checkpoint, every)
+    seen = lake.table(ARRIVALS, partition_by="arrival_day")
+    days = seen.partitions_of(arrivals)
+    append_unseen(seen, arrivals.distinct(), "update_id", days)
+    follow(lake.table(ARRIVAL_HOURS), seen, days, _shares).consolidate(fold=_add_up)
 
 
 def read_hourly_lag(lake: Lake) -> DataFrame:
-    """Each hour's latest figures, which are those that count the most updates."""
-    return first_per_key(lake.table(ARRIVAL_HOURS).read(), "hour_start", [F.desc("updates")])
-
-
-def _with_fewer_copies(rows: DataFrame) -> DataFrame:
-    """Drop the copies within each Arrow batch, since a stream's deduplication shuffles them all."""
+    """Per hour of arrival: the updates, and the mean and worst seconds since their crawl."""
+    mean = F.try_divide("lag_seconds", "timed").alias("mean_lag_seconds")
+    hours = _add_up(lake.table(ARRIVAL_HOURS).read())
+    return hours.select("hour_start", "updates", mean, "max_lag_seconds")
 
-    def thin(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks:
-            groups = pa.Table.from_batches([chunk]).group_by(chunk.schema.names, use_threads=False)
-            yield from groups.aggregate([]).to_batches()
 
-    return rows.mapInArrow(thin, rows.schema)
+def _shares(arrivals: DataFrame) -> DataFrame:
+    return arrivals.groupBy("hour_start").agg(
+        F.count("*").alias("updates"),
+        F.count("lag").alias("timed"),
+        F.sum("lag").alias("lag_seconds"),
+        F.max("lag").alias("max_lag_seconds"),
+    )
 
 
-def _log_hours(lake: Lake, changed: DataFrame) -> None:
-    lake.table(ARRIVAL_HOURS).append(changed.hint("rebalance")).consolidate()
+def _add_up(shares: DataFrame) -> DataFrame:
+    sums = (F.sum(name).alias(name) for name in ("updates", "timed", "lag_seconds"))
+    worst = F.max("max_lag_seconds").alias("max_lag_seconds")
+    return shares.groupBy("hour_start").agg(*sums, worst)

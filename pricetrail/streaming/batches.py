@@ -1,13 +1,15 @@
 """Running a stream batch by batch.
 
 No reading is ever too late for the price tables, so no watermark on crawl time could bound a state
-store. Their state is the stored tables instead, partitioned so that a batch reads and rewrites only
-the part that it concerns. Every handler can be given a batch twice, as Spark does after a stop.
+store. Their state is the stored tables instead. A batch only appends to them what is new, readers
+fold the appended rows, and now and then so does the stream. Every handler can be given a batch
+twice, as Spark does after a stop.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from pricetrail.functions.columns import Names, as_names
@@ -20,16 +22,14 @@ FILES_PER_BATCH = 1_000
 # By default Spark skips a file that is a week older than the newest one it has seen.
 NEVER_TOO_OLD = {"maxFileAge": "36500d"}
 
+# The version of its table with which a row was appended.
+ADDED_IN = "added_in"
 
-def read_feed(
-    spark: SparkSession, path: str, files_per_batch: int | None = FILES_PER_BATCH
-) -> DataFrame:
-    """The price feed as a stream of the Parquet files that arrive in a folder, or match a glob.
 
-    Without `files_per_batch`, a batch takes all files that are waiting.
-    """
-    batching = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}
-    return spark.readStream.schema(PRICE_FEED).options(**NEVER_TOO_OLD, **batching).parquet(path)
+def read_feed(spark: SparkSession, path: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+    """The price feed as a stream of the Parquet files that arrive in a folder, or match a glob."""
+    options = {**NEVER_TOO_OLD, "maxFilesPerTrigger": files_per_batch}
+    return spark.readStream.schema(PRICE_FEED).options(**options).parquet(path)
 
 
 def start(
@@ -37,10 +37,9 @@ def start(
 ) -> StreamingQuery:
     """Hand each batch to `handle`: at an interval such as '1 minute', or until all is caught up.
 
-    Batches are not cached, since reading their files again is as cheap. The batch of an aggregated
-    stream holds the groups that changed.
+    Batches are not cached, since reading their files again is as cheap.
     """
-    writer = stream.writeStream.outputMode("update").foreachBatch(lambda batch, _id: handle(batch))
+    writer = stream.writeStream.foreachBatch(lambda batch, _id: handle(batch))
     timing = {"processingTime": every} if every else {"availableNow": True}
     return writer.option("checkpointLocation", checkpoint).trigger(**timing).start()
 
@@ -51,7 +50,25 @@ def with_stored(rows: DataFrame, table: Table, partitions: set[Partition]) -> Da
 
 
 def append_unseen(table: Table, rows: DataFrame, key: Names, partitions: set[Partition]) -> None:
-    """Add the rows whose key the table lacks. Each key occurs once and belongs in `partitions`."""
+    """Add the rows whose key the table lacks. Each key occurs once and belongs in `partitions`.
+
+    The rows get column `ADDED_IN`, by which other tables can `follow` this one.
+    """
     if partitions & table.partitions:
         rows = join_groups(rows, table.read(partitions).select(*as_names(key)), key, "left_anti")
-    table.append(rows).consolidate()
+    table.append(rows.withColumn(ADDED_IN, F.lit(table.version + 1))).consolidate()
+
+
+def follow(
+    follower: Table,
+    source: Table,
+    partitions: set[Partition],
+    derive: Callable[[DataFrame], DataFrame],
+) -> Table:
+    """Append what `derive` makes of the rows that the source has gained since the last time.
+
+    How far the follower has come is published with its rows, so each row counts exactly once, also
+    if a batch stopped between the two tables. `partitions` are those of the batch.
+    """
+    gained = source.read(partitions).where(F.col(ADDED_IN) > follower.notes.get("followed", 0))
+    return follower.append(derive(gained.drop(ADDED_IN)), {"followed": source.version})

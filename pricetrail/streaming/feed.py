@@ -11,7 +11,7 @@ from pricetrail.functions import dates
 from pricetrail.operators.picks import first_per_key
 from pricetrail.sources.lake import Lake
 from pricetrail.streaming import batches
-from pricetrail.streaming.batches import append_unseen, with_stored
+from pricetrail.streaming.batches import ADDED_IN, append_unseen, follow
 from pricetrail.warehouse.staging import READING_KEY
 
 CURRENT_PRICES = "current_prices"
@@ -20,7 +20,6 @@ UPDATES = "feed_updates"
 WINDOWS = "feed_windows"
 SET_ASIDE = "late_or_untimed_updates"
 
-PRODUCT_BUCKETS = 16
 LATE_AFTER_HOURS = 24
 WINDOW_HOURS = 6
 
@@ -48,27 +47,26 @@ def with_crawl_day(updates: DataFrame) -> DataFrame:
     return updates.withColumn("crawl_day", F.col("crawled_at").cast("date"))
 
 
-def upsert_current_prices(lake: Lake, batch: DataFrame, buckets: int = PRODUCT_BUCKETS) -> None:
+def upsert_current_prices(lake: Lake, batch: DataFrame) -> None:
     """Keep each product's newest update. A late, older one never overwrites it.
 
-    Only the buckets that hold the batch's products are rewritten. A table keeps the number of
-    `buckets` that it was created with.
+    A batch only appends its own winners. They are folded into the settled rows once they number a
+    quarter of those, so over time a batch costs a fixed multiple of its size.
     """
-    table = lake.table(CURRENT_PRICES, partition_by="bucket")
-    buckets = table.notes.get("buckets", buckets)
-    updates = (
-        batch.where("product_id IS NOT NULL")
-        .select("product_id", "update_id", "price", "list_price", "inventory_status", "crawled_at")
-        .withColumn("bucket", F.pmod(F.xxhash64("product_id"), F.lit(buckets)))
+    table = lake.table(CURRENT_PRICES, partition_by="tier")
+    updates = batch.where("product_id IS NOT NULL").select(
+        "product_id", "update_id", "price", "list_price", "inventory_status", "crawled_at"
     )
-    touched = table.partitions_hit_by(updates)
-    newest = newest_per_product(with_stored(updates, table, touched))
-    table.replace(touched, newest, {"buckets": buckets})
+    tier = "recent" if table.partitions else "settled"
+    table.append(newest_per_product(updates).withColumn("tier", F.lit(tier)))
+    table.consolidate(fold=newest_per_product)
+    if tier == "recent" and 4 * table.read({"recent"}).count() > table.read({"settled"}).count():
+        table.overwrite(newest_per_product(table.read()).withColumn("tier", F.lit("settled")))
 
 
 def read_current_prices(lake: Lake) -> DataFrame:
     """One row per product, from its newest update so far."""
-    return lake.table(CURRENT_PRICES).read().drop("bucket")
+    return newest_per_product(lake.table(CURRENT_PRICES).read().drop("tier"))
 
 
 def append_first_readings(lake: Lake, batch: DataFrame) -> None:
@@ -82,38 +80,42 @@ def append_first_readings(lake: Lake, batch: DataFrame) -> None:
 
 def read_first_readings(lake: Lake) -> DataFrame:
     """All readings passed on so far."""
-    return lake.table(READINGS).read()
+    return lake.table(READINGS).read().drop(ADDED_IN)
 
 
 def monitor_feed(lake: Lake, batch: DataFrame) -> None:
     """Keep volume and quality per window of crawl time; late and untimed updates are set aside.
 
-    Updates are stored once each, by crawl day, and the days that a batch touches are judged again
-    from them. So neither a repeated delivery nor a replayed batch counts twice.
+    Updates are stored once each, by crawl day, and only those that a batch adds are counted. So
+    neither a repeated delivery nor a replayed batch counts twice.
     """
-    batch = with_crawl_day(batch)
+    is_late = F.col("received_at") > dates.add("hour", LATE_AFTER_HOURS, "crawled_at")
+    batch = with_crawl_day(batch).withColumn("late", is_late)
     seen = lake.table(UPDATES, partition_by="crawl_day")
     days = seen.partitions_of(batch)
     append_unseen(seen, first_per_key(batch, "update_id", ["received_at"]), "update_id", days)
 
-    is_late = F.col("received_at") > dates.add("hour", LATE_AFTER_HOURS, "crawled_at")
-    updates = seen.read(days).withColumn("late", is_late)
     set_aside = lake.rejects(SET_ASIDE, partition_by="crawl_day")
-    set_aside.replace(days, updates.where("late IS NOT FALSE"))
-    windows = lake.table(WINDOWS, partition_by="crawl_day")
-    windows.replace(days, _window_counts(updates.where("crawl_day IS NOT NULL")))
+    follow(set_aside, seen, days, lambda added: added.where("late IS NOT FALSE")).consolidate()
+    follow(lake.table(WINDOWS), seen, days, _window_counts).consolidate(fold=_add_up)
 
 
 def read_windows(lake: Lake) -> DataFrame:
     """The counts of every window that has had an update."""
-    return lake.table(WINDOWS).read().drop("crawl_day")
+    return _add_up(lake.table(WINDOWS).read())
+
+
+def _add_up(counts: DataFrame) -> DataFrame:
+    sums = (F.sum(n).alias(n) for n in ("updates", "late_updates", "unpriced", "flash_deals"))
+    return counts.groupBy("window_start").agg(*sums, F.max("max_price").alias("max_price"))
 
 
 def _window_counts(updates: DataFrame) -> DataFrame:
     hour = F.hour("crawled_at")
     window_start = dates.at_hour("crawl_day", hour - hour % WINDOW_HOURS)
     on_time = ~F.col("late")
-    return updates.groupBy(window_start.alias("window_start"), "crawl_day").agg(
+    timed = updates.where("crawled_at IS NOT NULL")
+    return timed.groupBy(window_start.alias("window_start")).agg(
         F.count_if(on_time).alias("updates"),
         F.count_if("late").alias("late_updates"),
         F.count_if(on_time & F.expr("price IS NULL OR price <= 0")).alias("unpriced"),

@@ -5,6 +5,10 @@ whose price is not that of the update before, so they also include a product's f
 steps into and out of a missing price. The last turn before a day thus tells the price with which a
 product entered that day, and the older part of the log is never read again.
 
+Turns are never rewritten. A batch appends those that it adds with weight 1, and those that it
+withdraws with weight -1; a turn stands while its weights add up to 1. A late update thus writes
+only to its own day and to that of its successor.
+
 An update that is logged twice stands next to its copy and has the same price, so repeated
 deliveries and replayed batches make no turns.
 """
@@ -47,20 +51,21 @@ def maintain_price_changes(lake: Lake, batch: DataFrame) -> None:
 
     turns = lake.table(PRICE_TURNS, partition_by="crawl_day")
     if not turns.exists:
-        turns.overwrite(turns_in(recent))
+        turns.overwrite(turns_in(recent).withColumn("weight", F.lit(1).cast("long")))
     elif days:
         products = updates.select("product_id").distinct()
-        openings = _last_turns_before(since, turns, lake.table(SETTLED_TURNS)).drop("old_price")
-        sequence = recent.unionByName(openings)
+        openings = _last_turns_before(since, turns, lake.table(SETTLED_TURNS))
+        sequence = recent.unionByName(openings.select(*recent.columns))
         affected = join_lookup(sequence, products, "product_id", crowded, "left_semi")
-        revised = turns_in(affected).where(F.col("crawl_day") >= since)
-        others = join_lookup(turns.read(days), products, "product_id", crowded, "left_anti")
-        turns.replace(days, revised.unionByName(others))
+        due = turns_in(affected).where(F.col("crawl_day") >= since).withColumn("weight", F.lit(1))
+        stored = join_lookup(turns.read(days), products, "product_id", crowded, "left_semi")
+        corrections = _net(due.unionByName(stored.withColumn("weight", -F.col("weight"))))
+        turns.append(corrections).consolidate(fold=_net)
 
 
 def read_price_changes(lake: Lake) -> DataFrame:
     """The changes so far: the turns from one known price (price_cu) to another (price_moi)."""
-    changes = lake.table(PRICE_TURNS).read().where("price != old_price")
+    changes = _net(lake.table(PRICE_TURNS).read()).where("price != old_price")
     return changes.selectExpr(
         "update_id",
         "product_id",
@@ -70,6 +75,12 @@ def read_price_changes(lake: Lake) -> DataFrame:
     )
 
 
+def _net(turns: DataFrame) -> DataFrame:
+    """The turns whose weights do not cancel out, each once."""
+    same_turn = turns.groupBy(*turns.drop("weight").columns)
+    return same_turn.agg(F.sum("weight").alias("weight")).where("weight != 0")
+
+
 def _last_turns_before(day: str, turns: Table, settled: Table) -> DataFrame:
     """Each product's last turn before a day.
 
@@ -82,7 +93,8 @@ def _last_turns_before(day: str, turns: Table, settled: Table) -> DataFrame:
     days = sorted(other for other in turns.partitions if first_unsettled <= other < day)
 
     def last_turns(of_days: list[str]) -> DataFrame:
-        return newest_per_product(with_stored(turns.read(of_days), settled, settled.partitions))
+        standing = _net(turns.read(of_days))
+        return newest_per_product(with_stored(standing, settled, settled.partitions))
 
     older, recent = days[:-UNSETTLED_DAYS], days[-UNSETTLED_DAYS:]
     if older:

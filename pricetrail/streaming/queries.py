@@ -42,11 +42,7 @@ def stream_feed_monitor(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_delivery_lag(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How long after their crawl the feed's updates arrived, per hour of arrival."""
-    lake = Lake.scratch(spark)
-    # An export's files are not in order of arrival, so no watermark may pass between them.
-    stream = batches.read_feed(spark, _exported_feed(tables_dir), files_per_batch=None)
-    arrivals.start_lag_stream(lake, stream).awaitTermination()
-    return arrivals.read_hourly_lag(lake)
+    return arrivals.read_hourly_lag(_caught_up(spark, tables_dir, arrivals.track_lag))
 
 
 def _exported_feed(tables_dir: str) -> str:

@@ -1,4 +1,9 @@
-"""Keeping Silver current as Bronze files land."""
+"""Keeping Silver current as Bronze files land.
+
+A crawl that is landed again keeps its file's name, and Spark's file source never looks at a name
+twice. So the stream is driven by a clock, and each trigger compares the names, sizes and times of
+the Bronze files with a stored ledger of what has been processed.
+"""
 
 from collections.abc import Callable
 
@@ -6,42 +11,55 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from pricetrail.ingest.silver import SilverReport, store_as_silver
+from pricetrail.ingest.silver import SHOP_URL, SilverReport, store_as_silver
+from pricetrail.operators.picks import first_per_key
 from pricetrail.sources import layers
 from pricetrail.sources.lake import Lake
+from pricetrail.sources.literals import literal_rows
+from pricetrail.sources.scratch import briefly_materialized, scratch_folder
+from pricetrail.sources.table import Table
 from pricetrail.streaming import batches
 
-_FILE_LISTING = "path string, modificationTime timestamp, length bigint, content binary"
-
 
 def start_silver_stream(
     lake: Lake,
-    files_per_batch: int = batches.FILES_PER_BATCH,
+    folders_per_batch: int = batches.FILES_PER_BATCH,
     every: str | None = None,
     on_batch: Callable[[SilverReport], object] | None = None,
+    shop_url: str = SHOP_URL,
 ) -> StreamingQuery:
-    """Rebuild the Silver folder of each Bronze folder that gets a new file.
+    """Rebuild the Silver folder of each Bronze folder whose files are new or have changed.
 
-    The stream carries file names only, at most `files_per_batch` at a time. Their folders are then
-    read whole, so the result is that of the batch job even if a folder's files arrive apart, a
-    crawl is landed again, or a batch is replayed. `on_batch` gets each batch's counts.
+    Folders are read whole and entered in the ledger afterwards, so the result is that of the batch
+    job even if a folder's files arrive apart or the stream stops. `on_batch` gets each batch's
+    counts.
     """
-    arrivals = (
-        lake.spark.readStream.format("binaryFile")
-        .schema(_FILE_LISTING)
-        .options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True)
-        .options(ignoreMissingFiles=True, **batches.NEVER_TOO_OLD)
-        .load(lake.bronze)
-        .select(F.regexp_replace("path", "/[^/]*$", "").alias("folder"))
-    )
-
-    def rebuild(batch: DataFrame) -> None:
-        folders = sorted({row.folder for row in batch.collect()})
-        if not folders:
-            return
-        lines = layers.read_bronze_folders(lake.spark, lake.bronze, folders)
-        report = store_as_silver(layers.spread_large_files(lines), lake.silver)
+    spark = lake.spark
+
+    def rebuild(folders: list[str]) -> None:
+        paths = [f"{lake.bronze}/{folder}" for folder in folders]
+        lines = layers.read_bronze_folders(spark, lake.bronze, paths)
+        report = store_as_silver(layers.spread_large_files(lines), lake.silver, shop_url)
         if on_batch:
             on_batch(report)
 
-    return batches.start(arrivals, rebuild, lake.stream_checkpoint("silver"), every)
+    def catch_up(_tick: DataFrame) -> None:
+        ledger = Table(spark, lake.stream_checkpoint("bronze_ledger"))
+        stamps = layers.file_stamps(spark, lake.bronze)
+        if ledger.exists:
+            stamps = stamps.join(_latest(ledger.read()), stamps.columns, "left_anti")
+        with briefly_materialized(stamps) as due:
+            in_order, last = due.orderBy("folder"), ""
+            while batch := in_order.where(F.col("folder") > last).take(folders_per_batch):
+                rebuild([row.folder for row in batch])
+                entries = literal_rows(spark, batch, due.schema)
+                ledger.append(entries.withColumn("entry", F.lit(ledger.version)))
+                ledger.consolidate(fold=_latest)
+                last = batch[-1].folder
+
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    return batches.start(ticks, catch_up, scratch_folder(spark, "ticks"), every)
+
+
+def _latest(entries: DataFrame) -> DataFrame:
+    return first_per_key(entries, "folder", [F.desc("entry")])

@@ -1,11 +1,13 @@
 """Streams fed in shuffled files, restarted, and made to replay a batch, against batch SQL."""
 
+import os
 import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING
 from pricetrail.sources import layers
@@ -13,7 +15,16 @@ from pricetrail.sources.literals import literal_rows
 from pricetrail.streaming import arrivals, batches, duckdb_sql, feed, price_changes, queries
 from pricetrail.streaming.silver import start_silver_stream
 from tests.shop import listing, put_bronze
-from tests.support import assert_same_table, bag, run_sql, session_settings, tuples, values
+from tests.support import (
+    Stop,
+    assert_same_table,
+    bag,
+    data_files,
+    run_sql,
+    session_settings,
+    tuples,
+    values,
+)
 
 UPDATES = "update_id bigint, product_id bigint, crawled_at timestamp_ntz, price bigint"
 
@@ -131,17 +142,72 @@ def test_feed_monitor(lake, stream_roughly, awkward_tables):
     assert_same_table(set_aside.toArrow(), run_sql(late_or_untimed, awkward_tables))
 
 
-def test_delivery_lag_drops_repeats_on_both_sides_of_the_watermark(
+def test_delivery_lag(lake, stream_roughly, awkward_tables):
+    stream_roughly(arrivals.track_lag)
+    expected = run_sql(duckdb_sql.STREAM_DELIVERY_LAG, awkward_tables)
+    assert_same_table(arrivals.read_hourly_lag(lake).toArrow(), expected)
+
+
+def test_delivery_lag_counts_old_files_that_come_last_and_repeats_once(
     spark, lake, updates, inbox, awkward_tables
 ):
     in_order = updates.sort_by("received_at")
-    for number, delivery in enumerate([in_order[:90], in_order[90:], in_order]):
+    for number, delivery in enumerate([in_order[90:], in_order[:90], in_order]):
         pq.write_table(delivery, inbox / f"{number}.parquet")
-        arrivals.start_lag_stream(lake, batches.read_feed(spark, str(inbox))).awaitTermination()
+        arrived = batches.read_feed(spark, str(inbox))
+        feed.start_feed_stream(lake, "lag", arrived, arrivals.track_lag).awaitTermination()
     expected = run_sql(duckdb_sql.STREAM_DELIVERY_LAG, awkward_tables)
     assert_same_table(arrivals.read_hourly_lag(lake).toArrow(), expected)
 
 
+def test_a_batch_that_stopped_between_its_tables_is_counted_by_its_replay(
+    spark, lake, awkward_tables, monkeypatch
+):
+    def stop(*_) -> None:
+        raise Stop
+
+    batch = spark.read.parquet(f"{awkward_tables}/price_feed.parquet")
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(feed, "follow", stop)
+        feed.monitor_feed(lake, batch)
+    feed.monitor_feed(lake, batch)
+    expected = run_sql(duckdb_sql.STREAM_FEED_MONITOR, awkward_tables)
+    assert_same_table(feed.read_windows(lake).toArrow(), expected)
+
+
+@pytest.mark.parametrize(
+    "take_in",
+    [
+        feed.upsert_current_prices,
+        feed.monitor_feed,
+        price_changes.maintain_price_changes,
+        arrivals.track_lag,
+    ],
+)
+def test_one_late_update_writes_a_few_rows_and_replaces_none(spark, lake, awkward_tables, take_in):
+    whole = spark.read.parquet(f"{awkward_tables}/price_feed.parquet")
+    oldest = whole.dropna(subset=["product_id", "crawled_at"]).orderBy("crawled_at").limit(1)
+    take_in(lake, whole)
+    before = data_files(lake.root)
+    changed = {"update_id": F.lit(10**10), "price": F.lit(12_345).cast("long")}
+    take_in(lake, oldest.withColumns(changed))
+
+    written = data_files(lake.root).keys() - before.keys()
+    assert 0 < sum(pq.read_metadata(f"{lake.root}/{file}").num_rows for file in written) <= 4
+    assert not any(lake.table(name).unused_folders() for name in os.listdir(lake.warehouse))
+
+
+def test_silver_follows_a_file_that_is_landed_again_under_its_own_name(spark, lake):
+    reports = []
+    put_bronze(lake, [listing(9, price=9)], category="cups")
+    for crawl in ([listing(1, price=1)], [listing(1, price=2), listing(2, price=3)], None):
+        if crawl:
+            put_bronze(lake, crawl)
+        start_silver_stream(lake, 1, on_batch=reports.append).awaitTermination()
+    assert values(layers.read_silver(spark, lake.silver), "price") == [2, 3, 9]
+    assert [report.bronze_rows for report in reports] == [1, 1, 2]
+
+
 def test_an_empty_bronze_file_does_not_hold_the_stream_up(lake):
     reports = []
     put_bronze(lake, [])
