@@ -6,6 +6,7 @@ So training is one aggregate at any scale, and since the counts are whole number
 always gives the same probabilities.
 """
 
+from collections.abc import Collection
 from datetime import date
 
 import numpy as np
@@ -13,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.analytics.product_prices import by_day
-from pricetrail.estimation.sale_days import is_sale_day
+from pricetrail.estimation.sale_days import continuing_sale_days, is_sale_day, observed_sale_days
 from pricetrail.sources.scratch import materialize
 
 # Factors and their numbers of levels. The product of these bounds the table of counts.
@@ -23,9 +24,18 @@ _RIDGE = 1.0
 _NEWTON_STEPS = 25
 
 
-def change_probabilities(day_prices: DataFrame, first_predicted_day: date) -> DataFrame:
-    """Learn from the days before `first_predicted_day`; score every later step of each product."""
-    examples = materialize(_examples(day_prices))
+def change_probabilities(
+    day_prices: DataFrame, first_predicted_day: date, announced_sales: Collection[date] = ()
+) -> DataFrame:
+    """Learn from the days before `first_predicted_day`; score every later step of each product.
+
+    A sale that is not among the `announced_sales` is known only from the day after it began.
+    """
+    day_prices = materialize(day_prices.select("product_id", "dt", "price", "list_price"))
+    observed = observed_sale_days(day_prices)
+    expected = {*continuing_sale_days(observed, first_predicted_day), *announced_sales}
+    turns = is_sale_day("dt", expected) != is_sale_day("old_day", {*observed, *announced_sales})
+    examples = materialize(_examples(day_prices, turns))
     is_training = F.col("dt") < first_predicted_day
     intercept, effects = _fit(examples.where(is_training))
     score = sum((F.lit(effects[name])[F.col(name)] for name in LEVELS), F.lit(intercept))
@@ -39,7 +49,7 @@ def _level(value: Column, *thresholds: float) -> Column:
     return sum(((value >= threshold).cast("int") for threshold in thresholds), F.lit(0))
 
 
-def _examples(day_prices: DataFrame) -> DataFrame:
+def _examples(day_prices: DataFrame, sale_turns: Column) -> DataFrame:
     """Each step's outcome and factors. A factor uses only the step's date and earlier days.
 
     - habit: how often the product changed price on earlier steps that no sale explains.
@@ -55,9 +65,7 @@ def _examples(day_prices: DataFrame) -> DataFrame:
         (F.col("price") != old_price).alias("changed"),
         F.log(F.col("price") / old_price).alias("move"),
     )
-    steps = steps.where("old_day IS NOT NULL").withColumn(
-        "turns", is_sale_day("dt") != is_sale_day("old_day")
-    )
+    steps = steps.where("old_day IS NOT NULL").withColumn("turns", sale_turns)
 
     earlier = by_day().rowsBetween(Window.unboundedPreceding, -1)
     changed, turns = F.col("changed"), F.col("turns")

@@ -28,7 +28,7 @@ def forecast_prices(
 ) -> DataFrame:
     """Per product and day after `origin`, the expected price, from the prices up to `origin`.
 
-    Sale days are the recurring ones, those seen in the prices, and the `announced_sales`.
+    Sale days are those seen in these prices and the `announced_sales`.
     """
     history = day_prices.where(F.col("dt") <= origin)
     sales = {*observed_sale_days(history), *announced_sales}
@@ -50,13 +50,18 @@ def forecast_prices(
     )
 
 
-def backtest(day_prices: DataFrame, origin: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def backtest(
+    day_prices: DataFrame,
+    origin: date,
+    horizon_days: int = HORIZON_DAYS,
+    announced_sales: Collection[date] = (),
+) -> DataFrame:
     """Per held-out day after `origin`: the error of the forecast, and of repeating the last price.
 
     Errors are mean absolute log ratios, so 0.02 is about 2 % of the price.
     """
     held_out = day_prices.where(F.col("dt").between(origin, origin + timedelta(days=horizon_days)))
-    compared = forecast_prices(day_prices, origin, horizon_days).join(
+    compared = forecast_prices(day_prices, origin, horizon_days, announced_sales).join(
         held_out.select("product_id", "dt", "price"), ["product_id", "dt"]
     )
     return compared.groupBy(F.lit(origin).alias("origin"), "dt", "days_ahead", "sale_day").agg(

@@ -11,7 +11,9 @@ from pricetrail.estimation.adjusted_index import adjusted_index
 from pricetrail.estimation.change_prediction import change_probabilities
 from pricetrail.estimation.discount_response import sales_response
 from pricetrail.estimation.pricing_styles import pricing_styles
-from pricetrail.sources.exports import read_listings
+from pricetrail.estimation.sale_days import announced_sale_days
+from pricetrail.sources import files
+from pricetrail.sources.exports import read_listings, read_table
 from pricetrail.sources.scratch import materialize
 from pricetrail.warehouse.dimensions import CALENDAR_START
 from pricetrail.warehouse.staging import day_prices
@@ -51,14 +53,28 @@ def price_change_prediction(
 
 def price_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each product's expected price on the seven days after the last priced one."""
-    return forecast.forecast_prices(*_prices_and_last_day(spark, tables_dir))
+    prices, last_day = _prices_and_last_day(spark, tables_dir)
+    sales = _sales_known_on(spark, tables_dir, last_day)
+    return forecast.forecast_prices(prices, last_day, announced_sales=sales)
 
 
 def price_forecast_backtest(spark: SparkSession, tables_dir: str, weeks: int = 2) -> DataFrame:
-    """The forecast's error in each of the last `weeks`, made from the days before that week."""
+    """The forecast's error in each of the last `weeks`, made from what was known before it."""
     prices, last_day = _prices_and_last_day(spark, tables_dir)
     origins = (last_day - timedelta(weeks=back) for back in range(1, weeks + 1))
-    return reduce(DataFrame.unionByName, (forecast.backtest(prices, day) for day in origins))
+    errors = (
+        forecast.backtest(prices, day, announced_sales=_sales_known_on(spark, tables_dir, day))
+        for day in origins
+    )
+    return reduce(DataFrame.unionByName, errors)
+
+
+def _sales_known_on(spark: SparkSession, tables_dir: str, day: date) -> set[date]:
+    """The sale days up to the forecast's horizon, if the export has the shop's calendar."""
+    if not files.exists(spark, f"{tables_dir}/sale_calendar.parquet"):
+        return set()
+    calendar = read_table(spark, tables_dir, "sale_calendar")
+    return announced_sale_days(calendar, day, day + timedelta(forecast.HORIZON_DAYS))
 
 
 def _prices_and_last_day(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, date]:

@@ -1,38 +1,52 @@
-"""The days on which the whole shop holds a sale."""
+"""The days on which the whole shop holds a sale, as far as they could be known at the time."""
 
 from collections.abc import Collection
-from datetime import date
-from statistics import median
+from datetime import date, timedelta
+from itertools import count
+from statistics import median, median_high
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.functions.columns import ColumnOrName, as_column
-
-# The shop's recurring sales and their lengths: from each double date (1 January, 2 February and so
-# on), and from Black Friday.
-DOUBLE_DATE_SALE_DAYS = 3
-BLACK_FRIDAY_SALE_DAYS = 2
-
 # How far a day's mean discount must exceed that of a typical day for the day to count as a sale.
 SALE_DISCOUNT_MARGIN = 0.04
 
 
-def is_sale_day(day: ColumnOrName, other_sales: Collection[date] = ()) -> Column:
-    """Whether the day belongs to a recurring sale or is one of `other_sales`."""
-    day = as_column(day)
-    double_date = F.make_date(F.year(day), F.month(day), F.month(day))
-    black_friday = F.next_day(F.make_date(F.year(day), F.lit(11), F.lit(22)), "Friday")
-    return (
-        F.datediff(day, double_date).between(0, DOUBLE_DATE_SALE_DAYS - 1)
-        | F.datediff(day, black_friday).between(0, BLACK_FRIDAY_SALE_DAYS - 1)
-        | day.isin(sorted(other_sales))
-    )
+def is_sale_day(day: str, sales: Collection[date]) -> Column:
+    """Whether the day is one of `sales`."""
+    return F.col(day).isin(sorted(sales))
+
+
+def announced_sale_days(calendar: DataFrame, known_on: date, until: date) -> set[date]:
+    """The days up to `until` of the calendar's sales that had been announced by `known_on`."""
+    known = calendar.where(F.col("announced_on") <= known_on)
+    cut = known.withColumn("last_day", F.least("last_day", F.lit(until)))
+    days = cut.where("first_day <= last_day").select(F.explode(F.sequence("first_day", "last_day")))
+    return {day for (day,) in days.distinct().collect()}
 
 
 def observed_sale_days(day_prices: DataFrame) -> set[date]:
-    """The past days on which discounts across the shop were clearly deeper than usual."""
+    """The days on which discounts across the shop were clearly deeper than usual up to then."""
     depth = F.expr("avg(IF(list_price > price, 1 - price / list_price, 0))")
-    depths = dict(day_prices.groupBy("dt").agg(depth).collect())
-    usual = median(depths.values()) if depths else 0.0
-    return {day for day, mean in depths.items() if mean >= usual + SALE_DISCOUNT_MARGIN}
+    days = sorted(day_prices.groupBy("dt").agg(depth).collect())
+    depths = [mean for _, mean in days]
+    return {
+        day
+        for seen, (day, mean) in enumerate(days, start=1)
+        if mean >= median(depths[:seen]) + SALE_DISCOUNT_MARGIN
+    }
+
+
+def continuing_sale_days(observed: Collection[date], learned_before: date) -> set[date]:
+    """The days on which a sale that was seen to begin earlier could be expected to go on.
+
+    How long sales last is learned from those that were over before `learned_before`.
+    """
+    lengths = {
+        start: next(days for days in count() if start + timedelta(days) not in observed)
+        for start in observed
+        if start - timedelta(1) not in observed
+    }
+    past = [days for start, days in lengths.items() if start + timedelta(days) < learned_before]
+    usual = median_high(past or [1])
+    return {start + timedelta(days) for start in lengths for days in range(1, usual)}

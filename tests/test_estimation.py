@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.analytics.duckdb_sql import CATEGORY_DAY_PRICES, DAY_STEPS
-from pricetrail.estimation import queries
+from pricetrail.estimation import queries, sale_days
 from pricetrail.estimation.adjusted_index import adjusted_index
 from pricetrail.estimation.change_prediction import change_probabilities
 from pricetrail.estimation.forecast import backtest, forecast_prices
@@ -17,6 +17,7 @@ from pricetrail.estimation.pricing_styles import pricing_styles
 from pricetrail.estimation.sketches import distinct_counts, weekly_price_quantiles
 from pricetrail.sources.exports import read_listings
 from pricetrail.sources.literals import literal_rows
+from pricetrail.sources.schemas import SALE_CALENDAR
 from pricetrail.warehouse.staging import day_prices
 from tests.shop import silver_rows
 from tests.support import assert_same_table, bag, run_sql, tuples, values
@@ -164,11 +165,29 @@ def test_a_forecast_ignores_a_glitch_and_repeats_the_products_own_sale(spark):
     rows = [(1, day, 80 if day in on_sale else 100, 0) for day in days]
     rows += [(2, day, 500 if day == origin else 50, 0) for day in days]
     rows += [(3, origin, 7, None), (1, origin + timedelta(days=1), 1, 0)]
-    forecast = forecast_prices(literal_rows(spark, rows, DAY_PRICES), origin).toPandas()
+    announced = on_sale | {date(2026, 2, day) for day in (2, 3, 4)}
+    prices = literal_rows(spark, rows, DAY_PRICES)
+    forecast = forecast_prices(prices, origin, announced_sales=announced).toPandas()
     weeks = forecast.sort_values("dt").groupby("product_id").forecast_price.agg(list).to_dict()
     assert weeks == {1: [100, 100, 80, 80, 80, 100, 100], 2: [50] * 7, 3: [7] * 7}
 
 
+def test_sales_are_known_only_once_announced_or_seen(spark):
+    def days(*numbers: int) -> set[date]:
+        return {date(2026, 1, number) for number in numbers}
+
+    entries = [(1, None, "2026-01-10", "2026-01-20", "2026-01-05")]
+    entries += [(2, None, "2026-01-08", "2026-01-08", "2026-01-06")]
+    calendar = literal_rows(spark, entries, SALE_CALENDAR)
+    known = sale_days.announced_sale_days(calendar, date(2026, 1, 5), date(2026, 1, 11))
+    assert known == days(10, 11)
+
+    on_sale = days(4, 5, 12, 13, 14)
+    rows = [(1, day, 80 if day in on_sale else 100, 100) for day in days(*range(1, 16))]
+    assert sale_days.observed_sale_days(literal_rows(spark, rows, DAY_PRICES)) == on_sale
+    assert sale_days.continuing_sale_days(on_sale, date(2026, 1, 10)) == days(5, 13)
+
+
 def test_a_backtest_scores_only_known_products_on_the_held_out_days(spark):
     origin, held_out = date(2026, 3, 20), date(2026, 3, 22)
     rows = [(1, origin, 100, 0), (1, held_out, 400, 0), (1, date(2026, 3, 28), 1, 0)]
