@@ -176,3 +176,19 @@ FROM (SELECT *, quantity_sold - lag(quantity_sold)
 WHERE rise IS NOT NULL
 GROUP BY ALL
 """
+
+SALE_EVENT_IMPACT = f"""
+SELECT sale_id, category, count(*) AS products, count(*) FILTER (lowest < earlier) AS cheaper,
+       count(*) FILTER (lowest > earlier) AS dearer,
+       avg((earlier - lowest) / earlier) FILTER (lowest < earlier) AS avg_cut,
+       count(*) FILTER (lowest < earlier AND later >= earlier) AS restored
+FROM (
+    SELECT sale_id, min(price) FILTER (dt BETWEEN first_day AND last_day) AS lowest,
+           last(price ORDER BY dt) FILTER (dt < first_day) AS earlier,
+           last(category ORDER BY dt) FILTER (dt < first_day) AS category,
+           first(price ORDER BY dt) FILTER (dt > last_day) AS later
+    FROM ({DAY_PRICES}) JOIN sale_calendar ON dt BETWEEN first_day - 7 AND last_day + 7
+    GROUP BY sale_id, product_id)
+WHERE lowest IS NOT NULL AND earlier IS NOT NULL
+GROUP BY ALL
+"""

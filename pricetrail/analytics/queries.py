@@ -6,7 +6,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricetrail.analytics import market, product_prices
+from pricetrail.analytics import market, product_prices, sales
 from pricetrail.sources.exports import read_listings, read_table
 from pricetrail.warehouse.staging import day_prices, product_readings
 
@@ -28,6 +28,12 @@ def weekday_repricing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return market.changes_by_weekday(readings, read_table(spark, tables_dir, "product_history"))
 
 
+def sale_event_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per announced sale and category: how many prices fell, how far, and if they came back."""
+    prices = day_prices(read_listings(spark, tables_dir))
+    return sales.sale_impact(prices, read_table(spark, tables_dir, "sale_calendar"))
+
+
 def top_price_drops(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten steepest price drops of each day and category."""
     return market.steepest_drops(day_prices(read_listings(spark, tables_dir)))
