@@ -40,9 +40,14 @@ def schema_verdicts(rows: DataFrame, declaration: Declaration) -> DataFrame:
     )
 
 
-def publish(table: Table, rows: DataFrame, declaration: Declaration) -> Table:
-    """Replace the table by the rows, unless they break the declaration."""
+def as_declared(name: str, rows: DataFrame, declaration: Declaration) -> DataFrame:
+    """The rows with their columns in the declared order; `SchemaError` if they break it."""
     drift = compare_with_declaration(rows, declaration)
     if drift.changed:
-        raise SchemaError(f"{table.name} would break its contract: {drift}")
-    return table.overwrite(rows.select(*declaration))
+        raise SchemaError(f"{name} would break its contract: {drift}")
+    return rows.select(*declaration)
+
+
+def publish(table: Table, rows: DataFrame, declaration: Declaration) -> Table:
+    """Replace the table by the rows, unless they break the declaration."""
+    return table.overwrite(as_declared(table.name, rows, declaration))

@@ -192,3 +192,21 @@ SELECT product_id, dt, hour, category, price, list_price, discount_rate,
 FROM silver_listings
 WHERE computed_rate IS NOT NULL AND computed_rate IS DISTINCT FROM discount_rate
 """
+
+FACT_GRAIN_CHECK = " UNION ALL ".join(
+    f"""
+SELECT '{name}' AS check_name, coalesce(sum(n), 0)::BIGINT AS fact_rows,
+       coalesce(sum(n) FILTER (gappy), 0)::BIGINT AS null_key_rows,
+       count(*) FILTER (n > 1 AND NOT gappy) AS repeated_keys,
+       coalesce(sum(n - 1) FILTER (NOT gappy), 0)::BIGINT AS surplus_rows,
+       repeated_keys = 0 AS passed
+FROM (SELECT count(*) AS n, {" OR ".join(f"{column} IS NULL" for column in key)} AS gappy
+      FROM ({warehouse.FACT_ROWS}) WHERE {rows} GROUP BY {", ".join(key)})
+"""
+    for name, rows, key in [
+        ("daily_version", "true", ("date_key", "hour", "product_key")),
+        ("daily_product", "true", ("date_key", "hour", "product_id")),
+        ("change_version", "price <> old_price", ("product_key", "crawled_at")),
+        ("change_product", "price <> old_price", ("product_id", "crawled_at")),
+    ]
+)

@@ -11,9 +11,12 @@ from pricetrail.operators.comparison import surplus_rows
 from pricetrail.quality import audits, checks, listing_checks
 from pricetrail.quality.declared_schema import schema_verdicts
 from pricetrail.quality.freshness import Source, grade_freshness
+from pricetrail.quality.grain import check_grain
 from pricetrail.quality.suite import run_suite
 from pricetrail.sources.exports import read_listings, read_table
 from pricetrail.sources.lake import Lake
+from pricetrail.sources.scratch import briefly_materialized
+from pricetrail.warehouse import facts, staging
 from pricetrail.warehouse.staging import READING_KEY, publish_views
 from pricetrail.warehouse.star import star_models
 
@@ -80,6 +83,16 @@ def warehouse_test_suite(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_suite({**views, **models, "product_history": history})
 
 
+def fact_grain_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether either fact holds a reading twice, per product version and per product."""
+    staged = staging.staged_listings(read_listings(spark, tables_dir))
+    history = read_table(spark, tables_dir, "product_history")
+    rows = facts.fact_rows(staging.readings_by_product(staged), history)
+    tested = rows.select(*facts.GRAIN, "product_id", "crawled_at", "price", "old_price")
+    with briefly_materialized(tested) as daily:
+        return check_grain(daily, facts.as_change_fact(daily, "product_id"), Lake.scratch(spark))
+
+
 def source_freshness(
     spark: SparkSession, tables_dir: str, checked_at: datetime = datetime(2026, 1, 23, 12)
 ) -> DataFrame:

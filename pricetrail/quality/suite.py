@@ -1,14 +1,16 @@
 """The 32 key and completeness tests that every warehouse build is held to."""
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricetrail.functions.columns import any_of
 from pricetrail.functions.numbers import total
+from pricetrail.sources.literals import literal_rows
 
 
 @dataclass(frozen=True)
@@ -50,6 +52,20 @@ def run_suite(
     return reduce(DataFrame.unionByName, outcomes).withColumn("passed", F.col("failures") == 0)
 
 
+def count_failures(models: Mapping[str, DataFrame], tests: Mapping[str, ModelTests]) -> Counter:
+    """Each test's failures under the name 'model column test', so that parts can be added up."""
+    return Counter({" ".join(row[:3]): row.failures for row in run_suite(models, tests).collect()})
+
+
+def as_outcomes(spark: SparkSession, failures: Mapping[str, int]) -> DataFrame:
+    """Counts like those of `count_failures` as the rows that `run_suite` gives."""
+    return literal_rows(
+        spark,
+        [(*test.split(), count, count == 0) for test, count in failures.items()],
+        "model_name string, column_name string, test_name string, failures bigint, passed boolean",
+    )
+
+
 def failed_tests(outcomes: DataFrame) -> list[str]:
     """A line for each test that failed; none means that the suite passed."""
     return sorted(

@@ -1,10 +1,13 @@
 """The five dimensions of the star schema."""
 
+from collections.abc import Sequence
 from datetime import date, datetime, time, timedelta
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pricetrail.concurrency import run_together
 from pricetrail.functions import dates
 from pricetrail.functions.keys import surrogate_key
 from pricetrail.operators.joins import join_lookup
@@ -38,26 +41,37 @@ def date_dimension(spark: SparkSession) -> DataFrame:
     )
 
 
-def naming_listings(staged: DataFrame, entity: str) -> DataFrame:
-    """For each id of a brand, seller or category, the listing that names it: its latest.
-
-    An untimed listing counts as the latest of all, and the lowest name settles ties.
-    """
-    order = [F.desc_nulls_first("crawled_at"), F.asc_nulls_last(f"{entity}_name")]
-    return first_per_key(staged.where(f"{entity}_id IS NOT NULL"), f"{entity}_id", order)
+def name_sightings(staged: DataFrame, entities: Sequence[str] = LOOKUPS) -> DataFrame:
+    """What the listings say of brands, sellers or categories: `entity`, `id`, `name` and when."""
+    cells = ", ".join(f"'{entity}', {entity}_id, {entity}_name" for entity in entities)
+    stacked = f"stack({len(entities)}, {cells}) AS (entity, id, name)"
+    return staged.selectExpr(stacked, "crawled_at").where("id IS NOT NULL")
 
 
-def lookup_dimension(staged: DataFrame, entity: str) -> DataFrame:
-    """One row per id of a brand, seller or category, with its hashed key and its latest name.
+def latest_names(sightings: DataFrame) -> DataFrame:
+    """Each id's latest sighting. An untimed one is the latest of all; the lowest name settles ties.
 
     Repeated sightings of a name are merged by a hash aggregate first, so the listings are never
     sorted and a seller that holds much of the shop is no hot spot.
     """
-    key, id_column, name = f"{entity}_key", f"{entity}_id", f"{entity}_name"
     last_seen = F.when(F.count("crawled_at") == F.count("*"), F.max("crawled_at"))
-    names = staged.groupBy(id_column, name).agg(last_seen.alias("crawled_at"))
-    latest = naming_listings(names, entity)
-    return latest.select(surrogate_key(id_column).alias(key), id_column, name)
+    names = sightings.groupBy("entity", "id", "name").agg(last_seen.alias("crawled_at"))
+    order = [F.desc_nulls_first("crawled_at"), F.asc_nulls_last("name")]
+    return first_per_key(names, ["entity", "id"], order)
+
+
+def as_lookup(names: DataFrame, entity: str) -> DataFrame:
+    """One entity's share of `latest_names` as its dimension."""
+    return names.where(F.col("entity") == entity).select(
+        surrogate_key("id").alias(f"{entity}_key"),
+        F.col("id").alias(f"{entity}_id"),
+        F.col("name").alias(f"{entity}_name"),
+    )
+
+
+def lookup_dimension(staged: DataFrame, entity: str) -> DataFrame:
+    """One row per id of a brand, seller or category, with its hashed key and its latest name."""
+    return as_lookup(latest_names(name_sightings(staged, [entity])), entity)
 
 
 def lookup_keys(staged: DataFrame, entity: str) -> DataFrame:
@@ -71,11 +85,11 @@ def product_dimension(history: DataFrame, lookups: dict[str, DataFrame]) -> Data
 
     Sellers and brands grow with the shop, so Spark decides from their size whether to broadcast.
     """
+    probes = [partial(crowded_keys, history, f"{entity}_id") for entity in LOOKUPS]
     linked = history
-    for entity in LOOKUPS:
-        id_column = f"{entity}_id"
-        keys = lookups[entity].select(id_column, f"{entity}_key")
-        linked = join_lookup(linked, keys, id_column, crowded_keys(history, id_column), "left")
+    for entity, crowded in zip(LOOKUPS, run_together(history.sparkSession, probes)):
+        keys = lookups[entity].select(f"{entity}_id", f"{entity}_key")
+        linked = join_lookup(linked, keys, f"{entity}_id", crowded, "left")
     return linked.select(
         surrogate_key("scd_id").alias("product_key"),
         "product_id",

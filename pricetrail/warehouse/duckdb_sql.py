@@ -1,14 +1,15 @@
 """What the warehouse queries return, stated in DuckDB SQL over the exported tables."""
 
 
-def _hashed(text: str) -> str:
+def hashed(text: str) -> str:
+    """The surrogate key of a value's text."""
     unsigned = f"('0x' || md5({text}::VARCHAR)[:16])::UBIGINT::HUGEINT"
     return f"least({unsigned}, 18446744073709551616 - {unsigned})::BIGINT"
 
 
 def _lookup(entity: str) -> str:
     return f"""
-SELECT {_hashed(f"{entity}_id")} AS {entity}_key, {entity}_id, {entity}_name
+SELECT {hashed(f"{entity}_id")} AS {entity}_key, {entity}_id, {entity}_name
 FROM ({STG_LISTINGS})
 WHERE {entity}_id IS NOT NULL
 QUALIFY row_number() OVER (
@@ -58,7 +59,7 @@ DIM_SELLER = _lookup("seller")
 DIM_CATEGORY = _lookup("category")
 
 DIM_PRODUCT = f"""
-SELECT {_hashed("scd_id")} AS product_key, product_id, name, brand_key, seller_key, category_key,
+SELECT {hashed("scd_id")} AS product_key, product_id, name, brand_key, seller_key, category_key,
        url_key, url, is_authentic, thumbnail_url, valid_from::DATE AS valid_from,
        valid_to::DATE AS valid_to, valid_to IS NULL AS is_current
 FROM product_history
@@ -68,7 +69,7 @@ LEFT JOIN ({DIM_CATEGORY}) USING (category_id)
 """
 
 VERSION_SPANS = f"""
-SELECT product_id, category_id, {_hashed("scd_id")} AS product_key,
+SELECT product_id, category_id, {hashed("scd_id")} AS product_key,
        CASE WHEN row_number() OVER (PARTITION BY product_id ORDER BY valid_from, scd_id) = 1
             THEN DATE '0001-01-01' ELSE valid_from::DATE END AS first_day,
        coalesce(valid_to::DATE - 1, DATE '9999-12-31') AS last_day
@@ -102,3 +103,15 @@ SELECT dt, count(*) AS scanned_rows, count(*) AS loaded_rows,
 FROM silver_listings
 GROUP BY dt
 """
+
+GOLD_CATALOG_PUBLISH = f"""
+SELECT ngay, hour, product_key, tuan, thang, dow, p.product_id, name, brand_name, seller_name,
+       category_name, price,
+       count(*) FILTER (price <> old_price) OVER (PARTITION BY date_key, product_key) AS day_changes
+FROM ({FACT_ROWS})
+JOIN ({DIM_DATE}) USING (date_key)
+JOIN ({DIM_PRODUCT}) AS p USING (product_key)
+LEFT JOIN ({DIM_BRAND}) USING (brand_key)
+LEFT JOIN ({DIM_SELLER}) USING (seller_key)
+LEFT JOIN ({DIM_CATEGORY}) USING (category_key)
+"""

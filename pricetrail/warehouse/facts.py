@@ -11,6 +11,8 @@ from pricetrail.warehouse.staging import MEASURES
 
 GRAIN = ("date_key", "hour", "product_key")
 
+_CHANGED = "price != old_price"
+
 
 def with_dimension_keys(readings: DataFrame, history: DataFrame, *attributes: str) -> DataFrame:
     """The readings that the calendar and a product version cover, with the keys of both.
@@ -22,31 +24,53 @@ def with_dimension_keys(readings: DataFrame, history: DataFrame, *attributes: st
     return join_valid_version(dated, keyed, "product_id", "dt", ["product_key", *attributes])
 
 
-def price_changes(readings: DataFrame) -> DataFrame:
-    """The readings whose price differs from `old_price`, that of the reading just before.
+def with_old_price(readings: DataFrame) -> DataFrame:
+    """The readings of known products, each with the `old_price` of the reading just before.
 
-    A missing price on either side is no change, and is not skipped over. The window holds one row
-    per run, and the version join that follows reuses its partitioning by product.
+    The window holds one row per run, and the version join that follows reuses its partitioning.
     """
     in_time = Window.partitionBy("product_id").orderBy("dt", "hour")
     known = readings.where("product_id IS NOT NULL")
-    return known.withColumn("old_price", F.lag("price").over(in_time)).where("price != old_price")
+    return known.withColumn("old_price", F.lag("price").over(in_time))
 
 
-def daily_price_fact(readings: DataFrame, history: DataFrame) -> DataFrame:
+def price_changes(readings: DataFrame) -> DataFrame:
+    """The readings whose price differs from `old_price`.
+
+    A missing price on either side is no change, and is not skipped over.
+    """
+    return with_old_price(readings).where(_CHANGED)
+
+
+def fact_rows(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """What both facts are cut from: each reading with its keys and its old price."""
+    return with_dimension_keys(with_old_price(readings), history)
+
+
+def as_daily_fact(keyed: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per observed price."""
-    keyed = with_dimension_keys(readings, history)
-    return keyed.select(*GRAIN, *MEASURES)
+    return keyed.select(*GRAIN, *MEASURES, *extra_columns)
 
 
-def price_change_fact(readings: DataFrame, history: DataFrame) -> DataFrame:
+def as_change_fact(keyed: DataFrame, *extra_columns: str) -> DataFrame:
     """One row per real change, with the old price (price_cu) and the new one (price_moi).
 
     It has the grain of the daily fact, so that a change can be joined to its reading.
     """
-    return with_dimension_keys(price_changes(readings), history).select(
+    return keyed.where(_CHANGED).select(
         *GRAIN,
         F.col("crawled_at").alias("changed_at"),
         F.col("old_price").alias("price_cu"),
         F.col("price").alias("price_moi"),
+        *extra_columns,
     )
+
+
+def daily_price_fact(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """The daily fact on its own."""
+    return as_daily_fact(with_dimension_keys(readings, history))
+
+
+def price_change_fact(readings: DataFrame, history: DataFrame) -> DataFrame:
+    """The change fact on its own."""
+    return as_change_fact(fact_rows(readings, history))

@@ -5,7 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pricetrail.sources.exports import read_listings, read_table, restore_silver
 from pricetrail.sources.lake import Lake
 from pricetrail.warehouse import dimensions, facts, raw, staging
-from pricetrail.warehouse.star import store_dimension, store_fact
+from pricetrail.warehouse.publication import publish_catalog
+from pricetrail.warehouse.star import build_star, store_dimension, store_fact
+
+# What a dashboard would ask, knowing nothing but the published names.
+_DASHBOARD_PRICES = """
+SELECT ngay, hour, product_key, tuan, thang, dow, product_id, name, brand_name, seller_name,
+       category_name, price, coalesce(day_changes, 0) AS day_changes
+FROM {gold}.fact_price_daily
+JOIN {gold}.dim_date USING (date_key)
+LEFT JOIN (SELECT date_key, product_key, count(*) AS day_changes
+           FROM {gold}.fact_price_change GROUP BY ALL) USING (date_key, product_key)
+JOIN (SELECT * FROM {gold}.dim_product
+      LEFT JOIN {gold}.dim_brand USING (brand_key)
+      LEFT JOIN {gold}.dim_seller USING (seller_key)
+      LEFT JOIN {gold}.dim_category USING (category_key)) USING (product_key)
+"""
 
 
 def warehouse_load(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,6 +76,21 @@ def fact_price_change(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store_fact(Lake.scratch(spark), "fact_price_change", model).drop("hour")
 
 
+def gold_catalog_publish(
+    spark: SparkSession, tables_dir: str, gold: str = "gold", views: str = "staging"
+) -> DataFrame:
+    """Publish the star schema in the catalog, and list every price by those names alone.
+
+    Names that the session's catalog already has in the two schemas are pointed at the new tables.
+    """
+    lake = Lake.scratch(spark)
+    listings = lake.table(raw.RAW_LISTINGS).overwrite(read_listings(spark, tables_dir)).read()
+    history = read_table(spark, tables_dir, "product_history")
+    build_star(lake, staging.staged_listings(listings), history)
+    publish_catalog(lake, gold, views)
+    return spark.sql(_DASHBOARD_PRICES.format(gold=f"`{gold}`"))
+
+
 def _stored_lookup(spark: SparkSession, tables_dir: str, entity: str) -> DataFrame:
     staged = staging.staged_listings(read_listings(spark, tables_dir))
     model = dimensions.lookup_dimension(staged, entity)

@@ -8,8 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.concurrency import run_together
+from pricetrail.quality import declared_schema
 from pricetrail.sources.lake import Lake
+from pricetrail.sources.scratch import briefly_materialized
 from pricetrail.warehouse import dimensions, facts, staging
+from pricetrail.warehouse.declarations import DECLARED
+from pricetrail.warehouse.dimensions import CALENDAR_START, LOOKUPS
 
 Models = dict[str, DataFrame]
 
@@ -19,57 +23,70 @@ FACTS = ("fact_price_daily", "fact_price_change")
 
 def star_models(staged: DataFrame, history: DataFrame) -> Models:
     """The dimensions and facts by name. Nothing is written."""
-    keys = {entity: dimensions.lookup_keys(staged, entity) for entity in dimensions.LOOKUPS}
-    products = dimensions.product_dimension(history, keys)
-    return {**_plain_dimensions(staged), "dim_product": products, **_facts(staged, history)}
+    keys = {entity: dimensions.lookup_keys(staged, entity) for entity in LOOKUPS}
+    return {
+        "dim_date": dimensions.date_dimension(staged.sparkSession),
+        **{f"dim_{entity}": dimensions.lookup_dimension(staged, entity) for entity in LOOKUPS},
+        "dim_product": dimensions.product_dimension(history, keys),
+        **_facts(facts.fact_rows(staging.readings_by_product(staged), history)),
+    }
 
 
 def store_dimension(lake: Lake, name: str, model: DataFrame) -> DataFrame:
-    """Replace a dimension table by the model's rows, and read them back."""
-    return lake.table(name).overwrite(model).read()
+    """Replace a dimension by the model's rows, if they are as declared, and read them back."""
+    return declared_schema.publish(lake.table(name), model, DECLARED[name]).read()
 
 
-def store_fact(lake: Lake, name: str, model: DataFrame, since: date | None = None) -> DataFrame:
-    """Replace a fact table, or its days from `since` on, by the model's rows; read those back.
+def store_fact(lake: Lake, name: str, model: DataFrame, since: date = CALENDAR_START) -> DataFrame:
+    """Replace a fact table's days from `since` on by the model's rows, and read those back.
 
-    Facts are partitioned by day, so that a dashboard reads only the days that it shows.
+    The model must be as declared. Facts are partitioned by day, so that a dashboard reads only the
+    days that it shows.
     """
-    first_key = int(f"{since:%Y%m%d}") if since else 0
+    declared = declared_schema.as_declared(name, model, DECLARED[name])
+    first_key = int(f"{since:%Y%m%d}")
     table = lake.table(name, partition_by="date_key")
 
     def days() -> set[str]:
         return {day for day in table.partitions if int(day) >= first_key}
 
     # Without the rebalance, every task would leave a small file in every day. It splits large days.
-    by_day = model.where(F.col("date_key") >= first_key).hint("rebalance", "date_key")
+    by_day = declared.where(F.col("date_key") >= first_key).hint("rebalance", "date_key")
     return table.replace(days(), by_day).read(days())
 
 
-def build_star(
-    lake: Lake, staged: DataFrame, history: DataFrame, since: date | None = None
-) -> Models:
-    """Replace all dimensions, and the facts or their days from `since` on; read those back."""
+def build_star(lake: Lake, staged: DataFrame, history: DataFrame) -> Models:
+    """Replace all dimensions and facts, and read them back.
+
+    Facts come last, so that no reader meets a key that its dimension lacks.
+    """
+    stored = build_dimensions(lake, dimensions.name_sightings(staged), history)
+    return stored | build_facts(lake, staged, history)
 
-    def store_all(store: Callable[..., DataFrame], models: Models) -> Models:
-        jobs = [partial(store, lake, name, model) for name, model in models.items()]
-        return dict(zip(models, run_together(lake.spark, jobs), strict=True))
 
-    stored = store_all(store_dimension, _plain_dimensions(staged))
-    lookups = {entity: stored[f"dim_{entity}"] for entity in dimensions.LOOKUPS}
-    products = dimensions.product_dimension(history, lookups)
-    stored["dim_product"] = store_dimension(lake, "dim_product", products)
-    # Facts come last, so that no reader meets a key that its dimension lacks.
-    return stored | store_all(partial(store_fact, since=since), _facts(staged, history))
+def build_dimensions(lake: Lake, sightings: DataFrame, history: DataFrame) -> Models:
+    """Replace the five dimensions. One aggregate of the `sightings` feeds the three lookups."""
+    with briefly_materialized(dimensions.latest_names(sightings)) as names:
+        plain = {f"dim_{entity}": dimensions.as_lookup(names, entity) for entity in LOOKUPS}
+        plain["dim_date"] = dimensions.date_dimension(lake.spark)
+        stored = _store_all(lake, store_dimension, plain)
+    products = dimensions.product_dimension(history, {n: stored[f"dim_{n}"] for n in LOOKUPS})
+    return stored | {"dim_product": store_dimension(lake, "dim_product", products)}
 
 
-def _plain_dimensions(staged: DataFrame) -> Models:
-    lookups = {f"dim_{n}": dimensions.lookup_dimension(staged, n) for n in dimensions.LOOKUPS}
-    return {"dim_date": dimensions.date_dimension(staged.sparkSession), **lookups}
+def build_facts(
+    lake: Lake, staged: DataFrame, history: DataFrame, since: date = CALENDAR_START
+) -> Models:
+    """Replace both facts' days from `since` on, with one shuffle of the listings by product."""
+    keyed = facts.fact_rows(staging.readings_by_product(staged), history)
+    with briefly_materialized(keyed.where(F.col("dt") >= str(since)).drop("product_id")) as rows:
+        return _store_all(lake, partial(store_fact, since=since), _facts(rows))
 
 
-def _facts(staged: DataFrame, history: DataFrame) -> Models:
-    readings = staging.readings_by_product(staged)
-    return {
-        "fact_price_daily": facts.daily_price_fact(readings, history),
-        "fact_price_change": facts.price_change_fact(readings, history),
-    }
+def _store_all(lake: Lake, store: Callable[..., DataFrame], models: Models) -> Models:
+    jobs = [partial(store, lake, name, model) for name, model in models.items()]
+    return dict(zip(models, run_together(lake.spark, jobs), strict=True))
+
+
+def _facts(keyed: DataFrame) -> Models:
+    return dict(zip(FACTS, (facts.as_daily_fact(keyed), facts.as_change_fact(keyed))))

@@ -5,14 +5,18 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from pricetrail.errors import NoDataError, ReconciliationError
+from pricetrail.errors import NoDataError, ReconciliationError, SchemaError
 from pricetrail.history.products import PRODUCT_SNAPSHOT, known_products
 from pricetrail.operators.snapshots import first_versions
-from pricetrail.sources.table import Table
+from pricetrail.quality.grain import check_stored_grain
+from pricetrail.sources import layers
+from pricetrail.sources.table import KEPT_VERSIONS, Table
 from pricetrail.warehouse import dimensions, duckdb_sql, facts, staging, star
+from pricetrail.warehouse.declarations import DECLARED
+from pricetrail.warehouse.publication import publish_catalog
 from pricetrail.warehouse.raw import RAW_LISTINGS, load_raw_listings
 from tests.shop import silver_rows
-from tests.support import assert_same_table, bag, run_sql, values
+from tests.support import assert_same_table, bag, data_folders, run_sql, values
 
 
 def test_an_empty_silver_keeps_the_old_raw_table(spark, lake):
@@ -71,8 +75,10 @@ def test_a_change_needs_two_known_prices_in_a_row(spark):
     assert values(facts.daily_price_fact(readings, history), "date_key") == [20260112] * 5
 
 
-def test_storing_a_fact_replaces_all_days_or_those_from_a_date_on(spark, lake):
-    def store(first: int, last: int, note: str, since: date | None = None) -> list[str]:
+def test_storing_a_fact_replaces_all_days_or_those_from_a_date_on(spark, lake, monkeypatch):
+    monkeypatch.setitem(DECLARED, "fact", {"date_key": "bigint", "note": "string"})
+
+    def store(first: int, last: int, note: str, since: date = date.min) -> list[str]:
         days = spark.range(20260100 + first, 20260101 + last).toDF("date_key")
         star.store_fact(lake, "fact", days.withColumn("note", F.lit(note)), since)
         return values(lake.table("fact").read().selectExpr("date_key % 100 || note AS day"), "day")
@@ -80,3 +86,87 @@ def test_storing_a_fact_replaces_all_days_or_those_from_a_date_on(spark, lake):
     store(1, 3, "a")
     assert store(1, 2, "b", since=date(2026, 1, 2)) == ["1a", "2b"]
     assert store(3, 3, "c") == ["3c"]
+
+
+def build(lake, *prices: int):
+    """Builds the star schema of one product that had these prices, hour by hour."""
+    rows = [{"hour": f"{hour:02}", "price": price} for hour, price in enumerate(prices)]
+    listings = silver_rows(lake.spark, *rows)
+    staged = staging.staged_listings(listings)
+    history = first_versions(known_products(staged), PRODUCT_SNAPSHOT, datetime(2026, 1, 1))
+    star.build_star(lake, staged, history)
+    return listings, staged, history
+
+
+def test_both_facts_come_from_one_pass_over_the_listings(spark, lake):
+    _, staged, history = build(lake, 5, 6)
+    reads = spark.sparkContext.accumulator(0)
+
+    @F.udf("bigint")
+    def counted(price):
+        reads.add(1)
+        return price
+
+    built = star.build_facts(lake, staged.withColumn("price", counted("price")), history)
+    assert ([fact.count() for fact in built.values()], reads.value) == ([2, 1], 2)
+
+
+def test_a_model_that_breaks_its_declaration_is_refused(lake):
+    build(lake, 5, 6)
+    products, prices = (lake.table(name).read() for name in ("dim_product", "fact_price_daily"))
+    with pytest.raises(SchemaError, match="url removed"):
+        star.store_dimension(lake, "dim_product", products.drop("url"))
+    with pytest.raises(SchemaError, match="price retyped"):
+        star.store_fact(lake, "fact_price_daily", prices.withColumn("price", F.lit(0.5)))
+    assert lake.table("dim_product").version == lake.table("fact_price_daily").version == 1
+    reordered = star.store_fact(lake, "fact_price_daily", prices.select(sorted(prices.columns)))
+    assert (reordered.columns, bag(reordered)) == (prices.columns, bag(prices))
+
+
+def test_another_session_reads_the_latest_publication_by_name(spark, lake):
+    def published(name: str) -> list:
+        return values(reader.table(name), "price")
+
+    reader = spark.newSession()
+    with pytest.raises(NoDataError, match="build the models first"):
+        publish_catalog(lake)
+    listings, *_ = build(lake, 5, 6)
+    load_raw_listings(lake, listings)
+    publish_catalog(lake, "shown", "staged")
+    for name, view in staging.publish_views(listings).items():
+        assert_same_table(reader.table(f"staged.{name}").toArrow(), view.toArrow())
+    assert "hour" not in reader.table("shown.fact_price_change").columns
+
+    listings, *_ = build(lake, 7)
+    assert published("shown.fact_price_daily") == [5, 6]
+    lake.table(RAW_LISTINGS).truncate()
+    layers.write_silver(listings, lake.silver)
+    publish_catalog(lake, "shown", "staged")
+    assert published("shown.fact_price_daily") == published("staged.stg_price_readings") == [7]
+    assert reader.table("shown.fact_price_change").isEmpty()
+
+
+def test_repeated_builds_keep_a_bounded_number_of_copies(lake):
+    build(lake, 5)
+    for _ in range(KEPT_VERSIONS + 3):
+        prices = star.store_fact(lake, "fact_price_daily", lake.table("fact_price_daily").read())
+    assert len(data_folders(lake.table_path("fact_price_daily"))) == KEPT_VERSIONS + 1
+    assert values(prices, "price") == [5]
+
+
+def test_the_grain_check_catches_overlapping_versions_and_replaces_its_findings(lake):
+    _, staged, history = build(lake, 5, 6)
+    twin = first_versions(known_products(staged), PRODUCT_SNAPSHOT, datetime(2026, 1, 2))
+    star.build_star(lake, staged, history.union(twin))
+    assert bag(check_stored_grain(lake)) == bag(
+        [
+            ("daily_version", 4, 0, 0, 0, True),
+            ("daily_product", 4, 0, 2, 2, False),
+            ("change_version", 2, 2, 0, 0, True),
+            ("change_product", 2, 2, 0, 0, True),
+        ]
+    )
+    assert values(lake.rejects("daily_product").read(), "n_records") == [2, 2]
+    star.build_facts(lake, staged, history)
+    assert values(check_stored_grain(lake), "passed") == [True] * 4
+    assert lake.rejects("daily_product").read().isEmpty()
