@@ -4,23 +4,28 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from pricetrail.errors import JobError
+from pricetrail.history.products import ATTRIBUTES, CHECKED, PRODUCT_SNAPSHOT
 from pricetrail.ingest import compaction, gate, landing, relabel, silver
 from pricetrail.operators import incremental
+from pricetrail.operators.snapshots import HARD_DELETES, SnapshotSpec
 from pricetrail.plans import runs, warehouse_steps
-from pricetrail.quality import checks, freshness, listing_checks
+from pricetrail.plans.steps import exclusive_run
+from pricetrail.quality import checks, freshness, grain, listing_checks
 from pricetrail.quality.suite import failed_tests
 from pricetrail.reports import all_queries
 from pricetrail.session import build_session
-from pricetrail.sources import layers, schemas, seeds
+from pricetrail.sources import files, layers, schemas, seeds
 from pricetrail.sources.lake import Lake
 from pricetrail.streaming import arrivals, batches, feed, price_changes
 from pricetrail.streaming.silver import start_silver_stream
+from pricetrail.warehouse.publication import publish_catalog
 from pricetrail.warehouse.raw import load_raw_listings
 
 log = logging.getLogger(__name__)
@@ -33,6 +38,7 @@ FEED_STREAMS = {
     "readings": feed.append_first_readings,
     "price-changes": price_changes.maintain_price_changes,
     "monitor": feed.monitor_feed,
+    "lag": arrivals.track_lag,
 }
 
 
@@ -75,9 +81,10 @@ def _compact(spark: SparkSession, options: Options) -> None:
 
 
 def _relabel(spark: SparkSession, options: Options) -> None:
-    """Copy Silver into a new layer, each row under the day on which it was really crawled."""
-    listings = layers.read_silver(spark, Lake(spark, options.lake).silver)
-    relabel.migrate_silver(listings, options.output)
+    """Move Silver rows to the day on which they were really crawled, keeping the old folders."""
+    lake = Lake(spark, options.lake)
+    with exclusive_run(lake):
+        relabel.migrate_silver(lake)
 
 
 def _load(spark: SparkSession, options: Options) -> None:
@@ -87,7 +94,11 @@ def _load(spark: SparkSession, options: Options) -> None:
 
 def _snapshot(spark: SparkSession, options: Options) -> None:
     """Bring the product history up to date with the raw listings."""
-    warehouse_steps.snapshot_products(Lake(spark, options.lake), options.at)
+    lake, spec = Lake(spark, options.lake), _snapshot_spec(options)
+    if options.catch_up:
+        warehouse_steps.catch_up_products(lake, spec)
+    else:
+        warehouse_steps.snapshot_products(lake, options.at, spec)
 
 
 def _models(spark: SparkSession, options: Options) -> None:
@@ -100,6 +111,26 @@ def _test(spark: SparkSession, options: Options) -> None:
     _require_passed(failed_tests(warehouse_steps.check_models(Lake(spark, options.lake))))
 
 
+def _check_grain(spark: SparkSession, options: Options) -> None:
+    """Fail if a fact holds a reading twice, storing the repeated keys."""
+    outcomes = grain.check_stored_grain(Lake(spark, options.lake))
+    outcomes.show()
+    _require_passed([row.check_name for row in outcomes.where("NOT passed").collect()])
+
+
+def _publish(spark: SparkSession, options: Options) -> None:
+    """Point the catalog's permanent names at the current dimensions, facts and staging views."""
+    publish_catalog(Lake(spark, options.lake), options.gold, options.staging)
+
+
+def _unused(spark: SparkSession, options: Options) -> None:
+    """List the folders that no table's current version needs, for a retention policy."""
+    lake = Lake(spark, options.lake)
+    for name in files.names_in(spark, lake.warehouse):
+        for folder in lake.table(name).unused_folders():
+            print(folder)
+
+
 def _check_listings(spark: SparkSession, options: Options) -> None:
     """Grade a day of Silver by the listing checks, storing what fails. Warnings pass."""
     lake = Lake(spark, options.lake)
@@ -125,13 +156,19 @@ def _daily(spark: SparkSession, options: Options) -> None:
     """Take a day's Bronze through the gate and Silver into the tested star schema."""
     lake, categories = Lake(spark, options.lake), _categories(spark, options)
     run = (options.day, options.hour, categories, options.at, _limits(options))
-    status = runs.run_day(lake, *run, incremental=options.incremental)
+    status = runs.run_day(lake, *run, incremental=options.incremental, settings=_settings(options))
     _require_passed(status.failed_tests)
 
 
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Load Silver, rebuild all models, then take the product snapshot."""
-    runs.refresh_warehouse(Lake(spark, options.lake), options.at)
+    settings = runs.LakeSettings(snapshot=_snapshot_spec(options), publish=options.publish)
+    runs.refresh_warehouse(Lake(spark, options.lake), options.at, settings=settings)
+
+
+def _rebuild(spark: SparkSession, options: Options) -> None:
+    """Recover Silver, the product history and the star schema from Bronze alone."""
+    _require_passed(runs.rebuild_lake(Lake(spark, options.lake), _settings(options)).failed_tests)
 
 
 def _seed(spark: SparkSession, options: Options) -> None:
@@ -160,7 +197,8 @@ def _deliver(spark: SparkSession, options: Options) -> None:
 
 def _stream_silver(spark: SparkSession, options: Options) -> None:
     """Keep Silver current as Bronze files land."""
-    start_silver_stream(Lake(spark, options.lake), every=options.every).awaitTermination()
+    lake = Lake(spark, options.lake)
+    start_silver_stream(lake, every=options.every, shop_url=options.shop_url).awaitTermination()
 
 
 def _stream_feed(spark: SparkSession, options: Options) -> None:
@@ -170,12 +208,6 @@ def _stream_feed(spark: SparkSession, options: Options) -> None:
     feed.start_feed_stream(lake, options.keep, updates, take_in, options.every).awaitTermination()
 
 
-def _stream_lag(spark: SparkSession, options: Options) -> None:
-    """Keep hourly figures on how far the price feed lags behind the crawls."""
-    lake, updates = Lake(spark, options.lake), batches.read_feed(spark, options.feed)
-    arrivals.start_lag_stream(lake, updates, options.every).awaitTermination()
-
-
 def _report(spark: SparkSession, options: Options) -> None:
     """Run one of the library's queries over exported tables."""
     _store_or_show(all_queries()[options.query](spark, options.tables), options.output)
@@ -202,6 +234,18 @@ def _limits(options: Options) -> gate.GateLimits:
     return gate.GateLimits(options.min_rows, options.max_empty_categories)
 
 
+def _snapshot_spec(options: Options) -> SnapshotSpec:
+    return replace(
+        PRODUCT_SNAPSHOT,
+        check_columns="all" if "all" in options.check_columns else options.check_columns,
+        hard_deletes=options.hard_deletes,
+    )
+
+
+def _settings(options: Options) -> runs.LakeSettings:
+    return runs.LakeSettings(options.shop_url, _snapshot_spec(options), options.publish)
+
+
 def _require_passed(failures: list[str]) -> None:
     if failures:
         raise JobError("data tests failed: " + "; ".join(failures))
@@ -233,6 +277,23 @@ _AT = {
         "help": "snapshot time in UTC; give the same one again to finish a stopped run",
     }
 }
+_SHOP = {"--shop-url": {"default": silver.SHOP_URL, "help": "what every product's URL starts with"}}
+_HISTORY = {
+    "--check-columns": {
+        "nargs": "+",
+        "choices": ("all", *ATTRIBUTES),
+        "default": CHECKED,
+        "metavar": "COLUMN",
+        "help": "the attributes whose change opens a version, or 'all'",
+    },
+    "--hard-deletes": {
+        "choices": HARD_DELETES,
+        "default": PRODUCT_SNAPSHOT.hard_deletes,
+        "help": "what becomes of a product that the newest crawl day lacks",
+    },
+}
+_PUBLISH = {"--publish": {"action": "store_true", "help": "end by updating the catalog's names"}}
+_SETTINGS = {**_SHOP, **_HISTORY, **_PUBLISH}
 _OUTPUT = {"--output": {"help": "new folder for the result; without it the first rows are shown"}}
 _EVERY = {"--every": {"help": "run on at this interval, such as '1 minute', once caught up"}}
 _FEED = {"feed": {"help": "folder in which the feed's files arrive"}, **_EVERY}
@@ -249,16 +310,26 @@ _LAKE_JOBS: dict[str, tuple[Job, dict[str, dict]]] = {
         },
     ),
     "gate": (_gate, _GATE),
-    "silver": (_silver, {**_DAY, "--shop-url": {"default": silver.SHOP_URL}}),
+    "silver": (_silver, {**_DAY, **_SHOP}),
     "compact": (
         _compact,
         {"month": {"type": _month, "help": "YYYY-MM"}, "--dry-run": {"action": "store_true"}},
     ),
-    "relabel": (_relabel, {"output": {"help": "folder for the corrected layer"}}),
+    "relabel": (_relabel, {}),
     "load": (_load, {}),
-    "snapshot": (_snapshot, _AT),
+    "snapshot": (
+        _snapshot,
+        {
+            **_AT,
+            **_HISTORY,
+            "--catch-up": {"action": "store_true", "help": "one snapshot per missed crawl day"},
+        },
+    ),
     "models": (_models, {}),
     "test": (_test, {}),
+    "check-grain": (_check_grain, {}),
+    "publish": (_publish, {"--gold": {"default": "gold"}, "--staging": {"default": "staging"}}),
+    "unused": (_unused, {}),
     "check-listings": (_check_listings, _DAY),
     "freshness": (
         _freshness,
@@ -274,9 +345,15 @@ _LAKE_JOBS: dict[str, tuple[Job, dict[str, dict]]] = {
     "sql": (_sql, {"statement": {}, **_OUTPUT}),
     "daily": (
         _daily,
-        {**_GATE, **_AT, "--incremental": {"action": "store_true", "help": "read new days only"}},
+        {
+            **_GATE,
+            **_AT,
+            **_SETTINGS,
+            "--incremental": {"action": "store_true", "help": "read new and changed days only"},
+        },
     ),
-    "refresh": (_refresh, _AT),
+    "refresh": (_refresh, {**_AT, **_HISTORY, **_PUBLISH}),
+    "rebuild": (_rebuild, _SETTINGS),
     "seed": (
         _seed,
         {
@@ -302,9 +379,8 @@ _LAKE_JOBS: dict[str, tuple[Job, dict[str, dict]]] = {
             "--load-id": {"help": "names the delivery, so that a retry does not load it twice"},
         },
     ),
-    "stream-silver": (_stream_silver, _EVERY),
+    "stream-silver": (_stream_silver, {**_EVERY, **_SHOP}),
     "stream-feed": (_stream_feed, {**_FEED, "keep": {"choices": FEED_STREAMS}}),
-    "stream-lag": (_stream_lag, _FEED),
 }
 
 

@@ -38,6 +38,9 @@ CHECKED = tuple(name for name in ATTRIBUTES if name not in CARRIED_ONLY)
 
 PRODUCT_SNAPSHOT = SnapshotSpec(key="product_id", check_columns=CHECKED)
 
+# What it takes to tell which of a product's listings defines it.
+DEFINING_COLUMNS = ("product_id", *ATTRIBUTES, "category_slug", "crawled_at", "dt", "hour")
+
 # The hour at which a crawl day's snapshot counts as taken when days are caught up.
 DAILY_SNAPSHOT_HOUR = 6
 
@@ -69,6 +72,14 @@ def daily_products(staged: DataFrame) -> DataFrame:
     return last.select("product_id", *ATTRIBUTES, at_hour("dt", DAILY_SNAPSHOT_HOUR).alias(RUN_AT))
 
 
+def snapshot_source(staged: DataFrame, spec: SnapshotSpec) -> DataFrame:
+    """What a snapshot is taken of: all known products or, if absence counts, the newest day's."""
+    if not spec.closes_absent:
+        return known_products(staged)
+    newest = staged.where(F.col("dt") == staged.agg(F.max("dt")).first()[0])
+    return daily_products(newest).drop(RUN_AT)
+
+
 def daily_runs(staged: DataFrame) -> list[datetime]:
     """The snapshot time of each crawl day, also of a day on which no product could be read."""
     times = staged.select("dt").distinct().select(at_hour("dt", DAILY_SNAPSHOT_HOUR))

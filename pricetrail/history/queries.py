@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from pricetrail.concurrency import run_together
 from pricetrail.history import measures, products
 from pricetrail.history.products import PRODUCT_SNAPSHOT
-from pricetrail.operators.catch_up import RUN_AT
 from pricetrail.operators.snapshots import SnapshotSpec, change_set
 from pricetrail.operators.stored_history import StoredHistory
 from pricetrail.sources.exports import read_listings, read_table
@@ -64,10 +63,8 @@ def snapshot_change_set(
     spark: SparkSession, tables_dir: str, as_of: datetime = SNAPSHOT_TIME
 ) -> DataFrame:
     """What a snapshot of the newest crawl day would insert, update and delete. Stores nothing."""
-    listings = read_listings(spark, tables_dir)
-    newest = listings.where(F.col("dt") == listings.agg(F.max("dt")).first()[0])
-    source = materialize(products.daily_products(staged_listings(newest)).drop(RUN_AT))
     spec = replace(PRODUCT_SNAPSHOT, hard_deletes="invalidate")
+    source = materialize(products.snapshot_source(_staged(spark, tables_dir), spec))
     changes = change_set(read_table(spark, tables_dir, "product_history"), source, spec, as_of)
     return changes.select("change_type", "scd_id", "product_id", "name", "valid_to")
 

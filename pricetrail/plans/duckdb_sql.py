@@ -1,6 +1,6 @@
 """What the whole runs return, stated in DuckDB SQL over the exported tables."""
 
-from pricetrail.history.duckdb_sql import PRODUCT_SNAPSHOT
+from pricetrail.history.duckdb_sql import PRODUCT_SNAPSHOT, SNAPSHOT_BACKFILL
 from pricetrail.ingest.duckdb_sql import BRONZE_GATE, BRONZE_TO_SILVER, silver_after
 from pricetrail.warehouse import duckdb_sql as warehouse
 
@@ -50,3 +50,19 @@ WAREHOUSE_REFRESH = " UNION ALL ".join(
         "product_snapshot": PRODUCT_SNAPSHOT,
     }.items()
 )
+
+_VERSION_REPORT = f"""
+SELECT scd_id, h.product_id, h.name, h.url, h.valid_from, h.valid_to, p.product_key, seller_key,
+       category_key, count(date_key) AS readings, sum(price)::BIGINT AS price_sum,
+       count(*) FILTER (price <> old_price) AS price_changes
+FROM product_history AS h
+JOIN ({warehouse.DIM_PRODUCT}) AS p ON p.product_key = {warehouse.hashed("scd_id")}
+LEFT JOIN ({warehouse.FACT_ROWS}) AS f ON f.product_key = p.product_key
+GROUP BY ALL
+"""
+
+LAKE_REBUILD = f"""
+WITH new_silver AS MATERIALIZED ({BRONZE_TO_SILVER.replace("shop.example", "store.example")}),
+new_history AS MATERIALIZED ({_over(SNAPSHOT_BACKFILL, "new_silver", "new_history")})
+{_over(_VERSION_REPORT, "new_silver", "new_history")}
+"""

@@ -1,62 +1,136 @@
 """Extending the warehouse by new crawl days without reading the old ones again.
 
-Every model looks into the past only for a first row per key: a product's last reading, the listing
-that its snapshot is taken from, and the listing that names a brand, seller or category. Those rows
-are kept as a digest, which grows with the products but not with the days. Run over the digest and
-the days after it, the ordinary models give the tables that a rebuild from all of Silver would.
+Every model looks into the past only for one narrow row per key: a product's last price, the listing
+that its snapshot is taken from, and the name of a brand, seller or category. A digest holds those
+rows for all days before some date, and the number of test failures in those days. Run over a digest
+and the days after it, the ordinary models give the tables and test results of a full rebuild.
+
+Each Silver day has a stamp. A run starts from the latest digest before the earliest day whose stamp
+has changed. Digests are kept for the last runs and for each month, so a late correction costs the
+days since its own month began and not the whole history.
 """
 
+from collections import Counter
+from collections.abc import Iterable
 from datetime import date, datetime
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pricetrail.history.products import defining_listings, known_products, stored_products
+from pricetrail.concurrency import run_together
+from pricetrail.functions.dates import date_key
+from pricetrail.functions.keys import content_stamp
+from pricetrail.history import products
 from pricetrail.operators.picks import first_per_key
-from pricetrail.plans.warehouse_steps import DIGEST, store_test_results
+from pricetrail.operators.snapshots import SnapshotSpec
+from pricetrail.plans.warehouse_steps import DIGESTS, store_test_results
+from pricetrail.quality.suite import WAREHOUSE_TESTS, as_outcomes, count_failures
+from pricetrail.sources import layers
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.layers import read_silver_since
 from pricetrail.warehouse import dimensions, staging, star
 from pricetrail.warehouse.raw import RAW_LISTINGS
 
+RECENT_DIGESTS = 7
+
+_LAST_PRICE = ("product_id", "dt", "hour", "category_slug", "price")
+
 
 def extend_warehouse(
-    lake: Lake, day: date, snapshot_time: datetime, listings: DataFrame | None = None
+    lake: Lake,
+    day: date,
+    snapshot_time: datetime,
+    listings: DataFrame | None = None,
+    spec: SnapshotSpec = products.PRODUCT_SNAPSHOT,
 ) -> None:
-    """Snapshot, model and test the lake's Silver, or `listings`, of which `day` is new or changed.
+    """Snapshot, model and test the lake's Silver, or `listings`, in which at least `day` is new.
 
-    Only the days that the digest does not cover are read, and only their facts replaced. If there
-    is no digest, or `day` lies within it, the warehouse is built from all days. No raw copy of
-    Silver is kept, and one left by a full run is emptied so that nothing reads it as current.
+    The lake's days are stamped by their files, which are not opened; `listings` have to be scanned
+    for theirs. No raw copy of Silver is kept, and one left by a full run is emptied so that nothing
+    reads it as current.
     """
     lake.table(RAW_LISTINGS).truncate()
+    digests = lake.table(DIGESTS, partition_by="before")
+    stamps, known = _day_stamps(lake, listings), digests.notes.get("stamps", {})
     # A snapshot moves the readings of its own date to new versions, so that date is unsettled too.
-    unsettled = min(day, snapshot_time.date())
-    past = lake.table(DIGEST)
-    since = date.fromisoformat(past.notes.get("before", str(date.max)))
-    if since > unsettled:
-        past.truncate()
-        since = date.min
+    unsettled = min(str(snapshot_time.date()), max(stamps, default=str(day)))
+    earliest = min(unsettled, str(day), *(changed for changed, _ in stamps.items() ^ known.items()))
+    failures = {at: n for at, n in digests.notes.get("failures", {}).items() if at <= earliest}
+    since = date.fromisoformat(max(failures, default=str(date.min)))
 
     if listings is None:
-        listings = read_silver_since(lake.spark, lake.silver, since)
+        listings = layers.read_silver_since(lake.spark, lake.silver, since)
     recent = staging.staged_listings(listings.where(F.col("dt") >= str(since)))
-    staged = recent if since == date.min else recent.unionByName(past.read())
-
-    history = stored_products(lake).take_snapshot(known_products(staged), snapshot_time).read()
-    built = star.build_star(lake, staged, history, since)
-    inputs = {"stg_price_readings": staging.price_readings(recent), "product_history": history}
-    store_test_results(lake, {**inputs, **built})
-    past.overwrite(digest(staged.where(F.col("dt") < unsettled)), {"before": str(unsettled)})
-
-
-def digest(staged: DataFrame) -> DataFrame:
-    """The staged listings that can still bear on a model once later days are added."""
-    last_reading_first = [F.desc("dt"), F.desc("hour"), "category_slug"]
-    picks = [
-        first_per_key(staged, "product_id", last_reading_first),
-        defining_listings(staged),
-        *(dimensions.naming_listings(staged, entity) for entity in dimensions.LOOKUPS),
+    past = digests.read({str(since)}) if failures else None
+    inputs = _model_inputs(recent, past)
+    source = products.snapshot_source(inputs["products"], spec)
+    history = products.stored_products(lake, spec).take_snapshot(source, snapshot_time).read()
+    whole = star.build_dimensions(lake, inputs["names"], history) | {"product_history": history}
+    dated = star.build_facts(lake, inputs["prices"], history, since)
+    readings = staging.price_readings(recent).withColumn("date_key", date_key("dt"))
+
+    settled, later = _failures(lake, whole, dated | {"stg_price_readings": readings}, unsettled)
+    settled.update(failures.get(str(since), {}))
+    totals = {test: count + settled[test] for test, count in later.items()}
+    store_test_results(lake, as_outcomes(lake.spark, totals))
+
+    kept = _worth_keeping(failures.keys() - {unsettled})
+    digest = _digest(_model_inputs(recent.where(F.col("dt") < unsettled), past))
+    digests.replace(
+        digests.partitions - kept,
+        digest.withColumn("before", F.lit(unsettled)),
+        {"stamps": stamps, "failures": {at: failures[at] for at in kept} | {unsettled: settled}},
+    )
+
+
+def _day_stamps(lake: Lake, listings: DataFrame | None) -> dict[str, str]:
+    if listings is not None:
+        return dict(listings.groupBy("dt").agg(content_stamp("*")).collect())
+    folders = layers.file_stamps(lake.spark, lake.silver, per_day=True)
+    return {folder.removeprefix("dt="): stamp for folder, stamp in folders.collect()}
+
+
+def _model_inputs(staged: DataFrame, past: DataFrame | None) -> star.Models:
+    """What the snapshot, the lookups and the facts read: listings, and their part of a digest."""
+    inputs = {
+        "products": staged.select(*products.DEFINING_COLUMNS),
+        "names": dimensions.name_sightings(staged),
+        "prices": staged,
+    }
+    if past is None:
+        return inputs
+    return {
+        kind: rows.unionByName(past.where(F.col("kind") == kind), True).select(*rows.columns)
+        for kind, rows in inputs.items()
+    }
+
+
+def _digest(inputs: star.Models) -> DataFrame:
+    """The rows of each `kind` that can still bear on a model once later days are added."""
+    prices = inputs["prices"].select(*_LAST_PRICE).where("product_id IS NOT NULL")
+    newest_first = [F.desc("dt"), F.desc("hour"), "category_slug"]
+    parts = {
+        "products": products.defining_listings(inputs["products"]),
+        "names": dimensions.latest_names(inputs["names"]),
+        "prices": first_per_key(prices, "product_id", newest_first),
+    }
+    labelled = (rows.withColumn("kind", F.lit(kind)) for kind, rows in parts.items())
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), labelled)
+
+
+def _failures(lake: Lake, whole: star.Models, dated: star.Models, day: str) -> list[Counter]:
+    """By test: the failures of the `dated` models before `day`, and all other failures."""
+    is_earlier = F.col("date_key") < int(day.replace("-", ""))
+    earlier = {name: rows.where(is_earlier) for name, rows in dated.items()}
+    others = whole | {name: rows.where(~is_earlier) for name, rows in dated.items()}
+    suites = [
+        partial(count_failures, models, {name: WAREHOUSE_TESTS[name] for name in models})
+        for models in (earlier, others)
     ]
-    return reduce(DataFrame.unionByName, picks).distinct()
+    return run_together(lake.spark, suites)
+
+
+def _worth_keeping(dates: Iterable[str]) -> set[str]:
+    """The latest digests, and the first of each month."""
+    newest_first = sorted(dates, reverse=True)
+    return {*newest_first[:RECENT_DIGESTS], *{day[:7]: day for day in newest_first}.values()}

@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 
 from pricetrail.concurrency import run_together
 from pricetrail.errors import GateError
+from pricetrail.functions.keys import surrogate_key
 from pricetrail.history.products import PRODUCT_HISTORY, stored_products
 from pricetrail.history.queries import SNAPSHOT_TIME
 from pricetrail.ingest.gate import GateLimits
 from pricetrail.plans.extension import extend_warehouse
-from pricetrail.plans.runs import refresh_warehouse, run_day
+from pricetrail.plans.runs import LakeSettings, RunStatus, rebuild_lake, refresh_warehouse, run_day
 from pricetrail.plans.steps import RetryPolicy
 from pricetrail.plans.warehouse_steps import stored_relations
 from pricetrail.sources.exports import read_listings, read_table, restore_bronze, restore_silver
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import no_rows
 from pricetrail.sources.schemas import BIGINT, BOOLEAN, INT, record
-from pricetrail.warehouse import facts
+from pricetrail.warehouse import facts, star
 
 log = logging.getLogger(__name__)
 
@@ -61,8 +62,7 @@ def daily_run(
         status = run_day(lake, day, hour, categories, snapshot_time, limits, _QUICK_RETRIES)
     except GateError:
         return no_rows(spark, _PRICE_REPORT)
-    for failure in status.failed_tests:
-        log.warning("data test failed: %s", failure)
+    _log_failures(status)
     return _price_report(lake)
 
 
@@ -98,6 +98,37 @@ def warehouse_extension(
     return _price_report(lake)
 
 
+def lake_rebuild(
+    spark: SparkSession,
+    tables_dir: str,
+    settings: LakeSettings = LakeSettings(shop_url="https://store.example/"),
+) -> DataFrame:
+    """Recover the lake from its Bronze alone, then list each product version with its facts."""
+    lake = Lake.scratch(spark)
+    restore_bronze(lake, tables_dir)
+    _log_failures(rebuild_lake(lake, settings, _QUICK_RETRIES))
+
+    shown = ["scd_id", "product_id", "name", "url", "valid_from", "valid_to"]
+    links = ["product_key", "seller_key", "category_key"]
+    daily, changes = (lake.table(name).read().groupBy("product_key") for name in star.FACTS)
+    sums = daily.agg(F.count("*").alias("readings"), F.sum("price").alias("price_sum"))
+    return (
+        stored_products(lake)
+        .read()
+        .select(*shown, surrogate_key("scd_id").alias("product_key"))
+        .join(lake.table("dim_product").read().select(*links), "product_key")
+        .join(sums, "product_key", "left")
+        .join(changes.agg(F.count("*").alias("price_changes")), "product_key", "left")
+        .select(*shown, *links, "readings", "price_sum", "price_changes")
+        .fillna(0, ["readings", "price_changes"])
+    )
+
+
+def _log_failures(status: RunStatus) -> None:
+    for failure in status.failed_tests:
+        log.warning("data test failed: %s", failure)
+
+
 def _restore_history(lake: Lake, tables_dir: str) -> None:
     stored_products(lake).adopt(read_table(lake.spark, tables_dir, "product_history"))
 

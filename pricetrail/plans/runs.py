@@ -1,30 +1,48 @@
-"""The two whole runs: the scheduled daily one, and the manual warehouse refresh.
+"""The whole runs: the scheduled daily one, the manual refresh, and the recovery from Bronze.
 
-A run is identified by its arguments, the snapshot time among them. Starting it again finishes what
-is left of it; to process a day anew, give it a new snapshot time.
+The first two are identified by their arguments, the snapshot time among them. Starting one again
+finishes what is left of it; to process a day anew, give it a new snapshot time.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame
 
 from pricetrail.concurrency import run_together
+from pricetrail.errors import NoDataError
+from pricetrail.history.products import PRODUCT_SNAPSHOT
 from pricetrail.ingest.compaction import compact_month
 from pricetrail.ingest.gate import GateLimits, require_complete_run
-from pricetrail.ingest.silver import build_silver
+from pricetrail.ingest.silver import SHOP_URL, build_silver
+from pricetrail.operators.snapshots import SnapshotSpec
 from pricetrail.plans import warehouse_steps
 from pricetrail.plans.extension import extend_warehouse
-from pricetrail.plans.steps import RetryPolicy, run_steps
+from pricetrail.plans.steps import RetryPolicy, Step, run_steps
 from pricetrail.quality.suite import failed_tests
 from pricetrail.sources.lake import Lake
+from pricetrail.warehouse.publication import publish_catalog
 from pricetrail.warehouse.raw import load_raw_listings
 
 
+@dataclass(frozen=True)
+class LakeSettings:
+    """What all runs on one lake should agree on, or products get versions for no real change.
+
+    With `publish`, a run ends by pointing the catalog's `gold` and `staging` names at its tables.
+    """
+
+    shop_url: str = SHOP_URL
+    snapshot: SnapshotSpec = PRODUCT_SNAPSHOT
+    publish: bool = False
+
+
 @dataclass(frozen=True)
 class RunStatus:
-    """How a daily run ended. Failed data tests are reported here and undo nothing."""
+    """How a run ended. Failed data tests are reported here and undo nothing."""
 
     failed_tests: list[str]
 
@@ -43,25 +61,28 @@ def run_day(
     limits: GateLimits = GateLimits(),
     retry: RetryPolicy = RetryPolicy(),
     incremental: bool = False,
+    settings: LakeSettings = LakeSettings(),
 ) -> RunStatus:
     """Take a day's Bronze through Silver into the tested star schema.
 
     The crawl of `hour` must pass the gate first; if not, `GateError` is raised and nothing written.
     By default the warehouse is rebuilt from all of Silver. An `incremental` run gives the same
-    history, dimensions and facts at the cost of the new days only; see `extend_warehouse`.
+    tables and test results at the cost of the new and changed days; see `extend_warehouse`.
     """
     retry.run("gate", partial(require_complete_run, lake, str(day), hour, categories, limits))
     load, compact = partial(load_raw_listings, lake), partial(compact_month, lake, f"{day:%Y-%m}")
-    rebuild = {
-        "load_and_compact": partial(run_together, lake.spark, [load, compact]),
-        "snapshot": partial(warehouse_steps.snapshot_products, lake, snapshot_time),
-        "models": partial(warehouse_steps.build_models, lake),
-        "tests": partial(warehouse_steps.check_models, lake),
-    }
-    extend = {"extend": partial(extend_warehouse, lake, day, snapshot_time), "compact": compact}
-    steps = {"silver": partial(build_silver, lake, str(day))} | (extend if incremental else rebuild)
-    run_steps(lake, f"daily-{day}-{hour}-{snapshot_time:%Y%m%dT%H%M%S}", steps, retry)
-    return RunStatus(failed_tests(lake.table(warehouse_steps.TEST_RESULTS).read()))
+    spec = settings.snapshot
+    steps = {"silver": partial(build_silver, lake, str(day), settings.shop_url)}
+    if incremental:
+        steps["extend"] = partial(extend_warehouse, lake, day, snapshot_time, spec=spec)
+        steps["compact"] = compact
+    else:
+        steps["load_and_compact"] = partial(run_together, lake.spark, [load, compact])
+        steps["snapshot"] = partial(warehouse_steps.snapshot_products, lake, snapshot_time, spec)
+        steps["models"] = partial(warehouse_steps.build_models, lake)
+        steps["tests"] = partial(warehouse_steps.check_models, lake)
+    _run(lake, f"daily-{day}-{hour}-{snapshot_time:%Y%m%dT%H%M%S}", steps, retry, settings)
+    return _status(lake)
 
 
 def refresh_warehouse(
@@ -69,14 +90,53 @@ def refresh_warehouse(
     snapshot_time: datetime,
     retry: RetryPolicy = RetryPolicy(),
     listings: DataFrame | None = None,
+    settings: LakeSettings = LakeSettings(),
 ) -> None:
     """Load the lake's Silver, or `listings`, build all models, and take the product snapshot last.
 
     The dimensions and facts therefore show the history as it was before this run.
     """
+    spec = settings.snapshot
     steps = {
         "load": partial(load_raw_listings, lake, listings),
         "models": partial(warehouse_steps.build_models, lake),
-        "snapshot": partial(warehouse_steps.snapshot_products, lake, snapshot_time),
+        "snapshot": partial(warehouse_steps.snapshot_products, lake, snapshot_time, spec),
     }
-    run_steps(lake, f"refresh-{snapshot_time:%Y%m%dT%H%M%S}", steps, retry)
+    _run(lake, f"refresh-{snapshot_time:%Y%m%dT%H%M%S}", steps, retry, settings)
+
+
+def rebuild_lake(
+    lake: Lake, settings: LakeSettings = LakeSettings(), retry: RetryPolicy = RetryPolicy()
+) -> RunStatus:
+    """Recover Silver, the product history and the tested star schema from all of Bronze.
+
+    There is no gate. The history is replaced by one with a snapshot per crawl day, which daily runs
+    with the same settings continue. Every step starts from scratch, so a stopped rebuild is simply
+    run again. It fails, before touching the warehouse, if Bronze has no sound line.
+    """
+
+    def parse_bronze() -> None:
+        report = build_silver(lake, shop_url=settings.shop_url)
+        if not report.silver_rows:
+            raise NoDataError(f"all {report.corrupt_rows} Bronze lines are corrupt")
+
+    steps = {
+        "silver": parse_bronze,
+        "load": partial(load_raw_listings, lake),
+        "history": partial(warehouse_steps.catch_up_products, lake, settings.snapshot, anew=True),
+        "models": partial(warehouse_steps.build_models, lake),
+        "tests": partial(warehouse_steps.check_models, lake),
+    }
+    _run(lake, f"rebuild-{uuid4().hex}", steps, retry, settings)
+    return _status(lake)
+
+
+def _run(
+    lake: Lake, run_id: str, steps: Mapping[str, Step], retry: RetryPolicy, settings: LakeSettings
+) -> None:
+    publication = {"publish": partial(publish_catalog, lake)} if settings.publish else {}
+    run_steps(lake, run_id, {**steps, **publication}, retry)
+
+
+def _status(lake: Lake) -> RunStatus:
+    return RunStatus(failed_tests(lake.table(warehouse_steps.TEST_RESULTS).read()))

@@ -1,13 +1,14 @@
 """The warehouse steps that runs are made of. Each reads the lake's stored tables."""
 
-from collections.abc import Mapping
 from contextlib import suppress
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from pricetrail.errors import NoDataError
-from pricetrail.history.products import PRODUCT_HISTORY, known_products, stored_products
+from pricetrail.history import products
+from pricetrail.history.products import PRODUCT_HISTORY, PRODUCT_SNAPSHOT, stored_products
+from pricetrail.operators.snapshots import SnapshotSpec
 from pricetrail.quality.suite import run_suite
 from pricetrail.sources import files, schemas
 from pricetrail.sources.lake import Lake
@@ -16,31 +17,40 @@ from pricetrail.warehouse import staging, star
 from pricetrail.warehouse.raw import RAW_LISTINGS, raw_listings
 
 TEST_RESULTS = "test_results"
-DIGEST = "listings_digest"
+DIGESTS = "model_digests"
 
 
-def snapshot_products(lake: Lake, as_of: datetime) -> None:
+def snapshot_products(lake: Lake, as_of: datetime, spec: SnapshotSpec = PRODUCT_SNAPSHOT) -> None:
     """Bring the product history up to date with the raw listings."""
     staged = staging.staged_listings(raw_listings(lake))
-    stored_products(lake).take_snapshot(known_products(staged), as_of)
+    stored_products(lake, spec).take_snapshot(products.snapshot_source(staged, spec), as_of)
+
+
+def catch_up_products(lake: Lake, spec: SnapshotSpec, anew: bool = False) -> None:
+    """Give each crawl day since the last snapshot its own; or every day, in a history `anew`."""
+    # Versions of past days may change, and with them the facts that the digests stand for.
+    lake.table(DIGESTS).truncate()
+    staged = staging.staged_listings(raw_listings(lake))
+    observations, runs = products.daily_products(staged), products.daily_runs(staged)
+    stored_products(lake, spec).catch_up(observations, runs, anew)
 
 
 def build_models(lake: Lake) -> None:
     """Rebuild staging, dimensions and facts from the raw listings and the history as it stands."""
     # Any old day may have changed, so a later extension must not trust its digest of them.
-    lake.table(DIGEST).truncate()
+    lake.table(DIGESTS).truncate()
     views = staging.publish_views(raw_listings(lake))
     star.build_star(lake, views["stg_listings"], _history(lake))
 
 
 def check_models(lake: Lake) -> DataFrame:
     """Test all stored relations and return the outcomes. No tested table is changed."""
-    return store_test_results(lake, stored_relations(lake))
+    return store_test_results(lake, run_suite(stored_relations(lake)))
 
 
-def store_test_results(lake: Lake, models: Mapping[str, DataFrame]) -> DataFrame:
-    """Run the test suite on the models, and store its outcomes in place of the last ones."""
-    return lake.table(TEST_RESULTS).overwrite(run_suite(models).hint("rebalance")).read()
+def store_test_results(lake: Lake, outcomes: DataFrame) -> DataFrame:
+    """Store the suite's outcomes in place of the last ones."""
+    return lake.table(TEST_RESULTS).overwrite(outcomes.hint("rebalance")).read()
 
 
 def stored_relations(lake: Lake) -> dict[str, DataFrame]:

@@ -4,11 +4,14 @@ import json
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from pricetrail.cli import main
+from pricetrail.history.products import stored_products
 from pricetrail.streaming import feed
 from tests.awkward_tables import write_tables
-from tests.support import data_folders, tuples, values
+from tests.shop import listing, put_bronze
+from tests.support import bag, data_folders, tuples, values
 
 
 def test_the_jobs_of_a_day_one_by_one(lake, tmp_path):
@@ -35,6 +38,9 @@ def test_the_jobs_of_a_day_one_by_one(lake, tmp_path):
     assert status("silver", "2026-01-12") == 0
     assert status("compact", "2026-01") == 0
     assert status("load") == status("snapshot") == status("models") == status("test") == 0
+    assert status("check-grain") == status("relabel") == status("unused") == 0
+    assert status("publish", "--gold=shop", "--staging=shop_staging") == 0
+    assert lake.spark.table("shop.dim_product").count() == 2
     assert status("check-listings", "2026-01-12") == 0
     assert lake.rejects("seller_present").read().count() == 2
     assert data_folders(lake.compacted) == ["category=pots/month=2026-01"]
@@ -46,6 +52,25 @@ def test_the_jobs_of_a_day_one_by_one(lake, tmp_path):
     assert sorted(tuples(pq.read_table(tmp_path / "prices"))) == [(1, 10, 1), (2, 20, 1)]
 
 
+def test_history_settings_and_the_shop_url_reach_the_jobs(lake):
+    def versions():
+        return bag(stored_products(lake).read().select("name", "url", F.day("valid_to")))
+
+    url = "--shop-url=https://pots.example/"
+    history = ["--check-columns", "url", "--hard-deletes=invalidate"]
+    put_bronze(lake, [listing(1), listing(2)], "2026-01-01")
+    assert main(["rebuild", lake.root, url, *history]) == 0
+    put_bronze(lake, [listing(1, name="Renamed")], "2026-01-02")
+    assert main(["silver", lake.root, "2026-01-02", url]) == main(["load", lake.root]) == 0
+    assert main(["snapshot", lake.root, "--catch-up", *history]) == 0
+    assert versions() == bag(
+        [
+            ("Teapot 1", "https://pots.example/teapot-p1.html", None),
+            ("Teapot 2", "https://pots.example/teapot-p2.html", 2),
+        ]
+    )
+
+
 def test_deliveries_seeds_and_streams(lake, awkward_tables, tmp_path):
     delivery = ["deliver", lake.root, "prices", f"{awkward_tables}/price_feed.parquet"]
     assert main([*delivery, "--strategy=merge", "--key", "product_id", "dt"]) == 1

@@ -1,6 +1,7 @@
 """Whole runs: order, retries, restarts, and the incremental run against the full one."""
 
 import os
+from dataclasses import replace
 from datetime import date, datetime, time
 from pathlib import Path
 
@@ -10,11 +11,13 @@ from pyspark.sql import functions as F
 from pricetrail.errors import GateError, NoDataError, RunInProgressError
 from pricetrail.history.products import PRODUCT_SNAPSHOT, known_products, stored_products
 from pricetrail.ingest.gate import GateLimits
+from pricetrail.ingest.silver import build_silver
 from pricetrail.operators.snapshots import change_set
 from pricetrail.plans import warehouse_steps
 from pricetrail.plans.extension import extend_warehouse
-from pricetrail.plans.runs import refresh_warehouse, run_day
+from pricetrail.plans.runs import LakeSettings, rebuild_lake, refresh_warehouse, run_day
 from pricetrail.plans.steps import RetryPolicy, exclusive_run, run_steps
+from pricetrail.quality.suite import run_suite
 from pricetrail.sources.exports import read_listings, read_table
 from pricetrail.warehouse import staging, star
 from tests.shop import categories, listing, put_bronze, silver_rows
@@ -23,10 +26,10 @@ from tests.support import Stop, bag, data_folders, values
 NO_WAITING = RetryPolicy(first_wait_seconds=0)
 
 
-def run(lake, day: str, min_rows: int = 1, incremental: bool = False):
+def run(lake, day: str, min_rows: int = 1, incremental: bool = False, **settings):
     at = datetime.fromisoformat(f"{day} 05:07")
     arguments = (categories(lake.spark), at, GateLimits(min_rows), NO_WAITING, incremental)
-    return run_day(lake, at.date(), "06", *arguments)
+    return run_day(lake, at.date(), "06", *arguments, LakeSettings(**settings))
 
 
 def price_changes(lake):
@@ -68,7 +71,10 @@ def test_an_incremental_run_does_not_read_settled_days(lake):
         put_bronze(lake, listings, day)
         assert run(lake, day, incremental=True).passed
     for file in Path(lake.silver, "dt=2025-12-30").rglob("part-*"):
-        file.write_text("made-up damage, which fails any job that reads this file")
+        # Made-up damage that keeps the file's size and time, but fails any job that reads it.
+        intact = file.stat()
+        file.write_bytes(bytes(intact.st_size))
+        os.utime(file, ns=(intact.st_atime_ns, intact.st_mtime_ns))
 
     put_bronze(lake, [listing(1, price=80)], "2026-01-02")
     assert run(lake, "2026-01-02", incremental=True).passed
@@ -83,10 +89,58 @@ def test_extensions_leave_the_tables_of_a_full_rebuild(spark, lake, awkward_tabl
         at = datetime.combine(day, time(5))
         extend_warehouse(lake, day, at, listings.where(F.col("dt") <= str(day)))
 
+    late = silver_rows(spark, {"product_id": 77, "dt": "2026-01-09"}, {"dt": "2026-01-09"})
+    listings, at = listings.unionByName(late), datetime(2026, 1, 12)
+    settled_files = lake.table("fact_price_daily").read({"20260103", "20260105"}).inputFiles()
+    extend_warehouse(lake, day, at, listings)
+    assert settled_files and set(settled_files) < set(lake.table(star.FACTS[0]).read().inputFiles())
+
     staged, history = staging.staged_listings(listings), stored_products(lake).read()
     assert change_set(history, known_products(staged), PRODUCT_SNAPSHOT, at).isEmpty()
-    for name, rebuilt in star.star_models(staged, history).items():
+    models = star.star_models(staged, history)
+    for name, rebuilt in models.items():
         assert bag(lake.table(name).read()) == bag(rebuilt), name
+    inputs = {"product_history": history, "stg_price_readings": staging.price_readings(staged)}
+    results = bag(lake.table(warehouse_steps.TEST_RESULTS).read())
+    assert len(results) == 32 and results == bag(run_suite(models | inputs))
+
+
+def test_an_incremental_run_keeps_old_failures_and_notices_a_rewritten_old_day(lake):
+    unpriced = ["not_null on fact_price_daily.price: 1 failures"]
+    for day, price in (("2026-01-01", None), ("2026-01-02", 100)):
+        put_bronze(lake, [listing(1, price=price)], day)
+        assert run(lake, day, incremental=True).failed_tests == unpriced
+
+    put_bronze(lake, [listing(1, price=120)], "2026-01-01")
+    build_silver(lake, "2026-01-01")
+    put_bronze(lake, [listing(1, price=100)], "2026-01-03")
+    assert run(lake, "2026-01-03", incremental=True).passed
+    assert price_changes(lake) == bag([(20260102, 120, 100)])
+
+
+def test_daily_runs_continue_a_rebuild_that_had_the_same_settings(lake):
+    spec = replace(PRODUCT_SNAPSHOT, hard_deletes="invalidate")
+    settings = {"shop_url": "https://pots.example/", "snapshot": spec}
+    put_bronze(lake, [listing(1), listing(2), "made-up corrupt line"], "2026-01-01")
+    put_bronze(lake, [listing(1, price=90)], "2026-01-02")
+    bronze = {file: file.read_bytes() for file in Path(lake.bronze).rglob("*.gz")}
+    for _ in range(2):
+        assert rebuild_lake(lake, LakeSettings(**settings), NO_WAITING).passed
+    assert bronze == {file: file.read_bytes() for file in Path(lake.bronze).rglob("*.gz")}
+
+    put_bronze(lake, [listing(1, price=80)], "2026-01-03")
+    assert run(lake, "2026-01-03", **settings).passed
+    assert bag(stored_products(lake).read().select("url", F.day("valid_to"))) == bag(
+        [("https://pots.example/teapot-p1.html", None), ("https://pots.example/teapot-p2.html", 2)]
+    )
+    assert price_changes(lake) == bag([(20260102, 100, 90), (20260103, 90, 80)])
+
+
+def test_a_rebuild_from_nothing_but_corrupt_lines_fails(lake):
+    put_bronze(lake, ["made-up corrupt line"])
+    with pytest.raises(NoDataError, match="all 1 Bronze lines are corrupt"):
+        rebuild_lake(lake, retry=NO_WAITING)
+    assert not Path(lake.warehouse).exists()
 
 
 def test_an_extension_for_a_settled_day_starts_over(spark, lake):
