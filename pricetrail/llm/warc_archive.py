@@ -134,8 +134,7 @@ class Archive:
         return f"{self.folder}/layout.json"
 
     def _payload_folder(self) -> str:
-        file_system, path = files.resolve(self.spark, f"{self.folder}/payloads")
-        return file_system.makeQualified(path).toString()
+        return files.qualified(self.spark, f"{self.folder}/payloads")
 
     @contextmanager
     def _table_name(self) -> Iterator[str]:
