@@ -26,6 +26,7 @@ EXACT = [name for name in QUERIES if stated_sql(name)]
 NEED_DATA = {
     "bronze_landing",
     "bronze_to_silver",
+    "lake_rebuild",
     "silver_compaction",
     "silver_folder_overwrite",
     "warehouse_load",
