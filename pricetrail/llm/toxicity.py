@@ -50,13 +50,16 @@ class VoteSettings:
 
     At most `most_examples` labelled rows are drawn, by a hash of their ids, and as many of them
     are indexed as fit `most_postings`. With the defaults the index stays under 100 MB. A term needs
-    a G statistic of `least_evidence`, which chance gives about one term in ten thousand.
+    a G statistic of `least_evidence`, which chance gives about one term in ten thousand. Among
+    many examples even a common word's faint leaning passes that test, so a term must also raise the
+    odds of being toxic by `least_odds_ratio`. That keeps the vectors sparse.
     """
 
     most_examples: int = 40_000
     most_postings: int = 3_000_000
     most_terms: int = 2_000
     least_evidence: float = 15.0
+    least_odds_ratio: float = 3.0
     neighbors: int = 15
 
 
@@ -164,10 +167,12 @@ def _select_terms(examples: DataFrame, settings: VoteSettings) -> pa.StringArray
     toxic, total = F.sum("toxic"), F.sum("total")
     split = log_likelihood(toxic, total) + log_likelihood(n_toxic - toxic, n_all - total)
     evidence = 2 * (split - log_likelihood(F.lit(n_toxic), F.lit(n_all)))
+    clean, n_clean = total - toxic, n_all - n_toxic
+    leans = toxic * (n_clean - clean) > settings.least_odds_ratio * clean * (n_toxic - toxic)
     chosen = (
         tallies.where(F.col("term") != ANY_WORD)
         .groupBy("term", "uses")
-        .agg(F.when(toxic * n_all > total * n_toxic, evidence).alias("evidence"))
+        .agg(F.when(leans, evidence).alias("evidence"))
         .where(F.col("evidence") >= settings.least_evidence)
         .groupBy("term")
         .agg(F.max("evidence").alias("evidence"))
