@@ -8,8 +8,8 @@ and `text`.
     delta           `text` is appended, as when an answer is streamed
     delete          the message is gone, until an event gives it a whole text again
 
-Events are folded per message, and superseded versions and redeliveries are dropped before the
-shuffle. So a busy conversation is spread over many tasks until its final messages are rendered.
+The log is partitioned by conversation once, for both folding and rendering. A crowded conversation
+is folded beforehand, message by message across all tasks, so that only its final messages meet.
 
 Odd rows: a null text or role is empty. A null `conv_id` or `turn` is a value like any other; null
 turns and sequence numbers come first. An event that is delivered twice counts once. At one `seq`, a
@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricetrail.llm.text import let, or_empty
+from pricetrail.operators.partitioning import crowded_keys
 
 MESSAGE, EDIT, REGENERATE, DELTA, DELETE = "message", "edit", "regenerate", "delta", "delete"
 
@@ -37,7 +38,9 @@ def format_conversations(
     events: DataFrame, trained_role: str = "assistant", turns_per_part: int | None = None
 ) -> DataFrame:
     """Fold a log and render its conversations; see `fold_events` and `render`."""
-    return render(fold_events(events), trained_role, turns_per_part)
+    log = events.select("conv_id", "turn", "seq", "kind", "role", "text")
+    placed = log if turns_per_part else _by_conversation(log)
+    return render(fold_events(placed), trained_role, turns_per_part)
 
 
 def fold_events(events: DataFrame) -> DataFrame:
@@ -137,3 +140,10 @@ def texts_under_loss(formatted: Column, loss_spans: Column) -> Column:
         )
 
     return let(formatted.cast("binary"), cut_from)
+
+
+def _by_conversation(log: DataFrame) -> DataFrame:
+    if (crowded := crowded_keys(log, "conv_id")) is not None:
+        final = fold_events(log.where(crowded)).withColumn("kind", F.lit(MESSAGE))
+        log = log.where(~crowded).unionByName(final, allowMissingColumns=True)
+    return log.repartition("conv_id")

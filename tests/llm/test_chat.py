@@ -2,11 +2,13 @@
 
 import random
 
+import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.llm import chat
+from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING
 from tests.llm.corpus import LONG_TEXT, frame, with_clashing_columns
-from tests.support import bag
+from tests.support import bag, session_settings
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
 
@@ -34,7 +36,8 @@ def test_deltas_edits_regenerations_and_deletions_fold_in_sequence_order(spark):
     )
 
 
-def test_nulls_ties_and_unknown_events_have_a_defined_result(spark):
+@pytest.mark.parametrize("rows_per_key", ["3", "1000"], ids=["crowded", "ordinary"])
+def test_nulls_ties_and_unknown_events_have_a_defined_result(spark, rows_per_key):
     log = [
         (None, None, None, "delta", None, "a"),
         (None, None, 1, "delta", None, None),
@@ -44,7 +47,8 @@ def test_nulls_ties_and_unknown_events_have_a_defined_result(spark):
         (None, 0, 2, None, "user", "ignored"),
         (2, 0, 1, "typing", "user", "ignored"),
     ]
-    formatted = chat.format_conversations(with_clashing_columns(frame(spark, log, EVENTS)))
+    with session_settings(spark, {ROWS_PER_KEY_SETTING: rows_per_key}):
+        formatted = chat.format_conversations(with_clashing_columns(frame(spark, log, EVENTS)))
     assert formatted.collect() == [(None, 0, "### :\na</turn>\n### user:\ncd</turn>\n", [])]
     assert chat.format_conversations(frame(spark, [], EVENTS)).isEmpty()
 
@@ -89,3 +93,9 @@ def test_a_long_conversation_renders_in_parts_that_add_up(spark):
     parts = chat.format_conversations(log, turns_per_part=10).orderBy("part").collect()
     assert [len(part.loss_spans) for part in parts] == [10, 10, 5]
     assert "".join(part.formatted for part in parts) == whole.formatted
+
+
+def test_folding_and_rendering_share_one_shuffle_in_the_jvm(spark, capsys):
+    chat.format_conversations(frame(spark, [(1, 0, 0, "message", "user", "a")], EVENTS)).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange") == 1 and "Python" not in plan
