@@ -30,7 +30,7 @@ from pricetrail.llm.arrays import flat, offsets_of, owners_of, stretches
 from pricetrail.llm.prefixes import MOST_MATCHES, Similarity, ranked_sets
 from pricetrail.llm.text import or_empty, row_without_text, tie_break
 from pricetrail.operators.components import smallest_connected
-from pricetrail.operators.joins import join_groups, join_lookup
+from pricetrail.operators.joins import join_lookup
 from pricetrail.operators.partitioning import crowded_keys, partition_by
 from pricetrail.operators.picks import first_per_key
 from pricetrail.sources.scratch import materialize
@@ -77,13 +77,16 @@ def drop_near_copies(
     texts = _link_texts(docs, similarity, sizing, count_links=False)
     named = materialize(docs.select("doc_id", _digest()))
     dropped = _look_up(named, texts, "digest").where("size > 0 AND NOT doc_id <=> smallest_id")
-    key = ["digest", "doc_id"]
-    rows = docs.select(
-        _digest(), "doc_id", tie_break(row_without_text()).alias("tie"), F.struct("*").alias("row")
-    )
-    once = first_per_key(rows, key, ["tie"])
-    gone = materialize(dropped.select(*key).distinct())
-    return join_groups(once, gone, key, "left_anti").select("row.*")
+    gone = materialize(dropped.select(_identity(F.col("digest"))).distinct())
+    tie, row = tie_break(row_without_text()).alias("tie"), F.struct("*").alias("row")
+    once = first_per_key(docs.select(_identity(_digest()), tie, row), "identity", ["tie"])
+    return once.join(gone, "identity", "left_anti").select("row.*")
+
+
+def _identity(digest: Column) -> Column:
+    """Text and id as one key that is never null, so that a pick and a join share their shuffle."""
+    doc_id = or_empty(F.col("doc_id").cast("string"))
+    return F.concat(digest, doc_id.cast("binary")).alias("identity")
 
 
 def _digest() -> Column:
