@@ -2,8 +2,11 @@
 
 Sizes are summed per source before the shuffle, and each source gets a repetition rate. A document
 is then emitted floor(rate) times, and once more if a hash of its id and text falls below the
-fraction. Reruns agree whatever the partitioning. The rates are stored before they are joined, so
-Spark broadcasts them if they are small and else splits a hot source's partition.
+fraction. In a source of few or very unequal documents such draws can miss the target by far, so a
+few seeds are tried and each source keeps the one that comes nearest.
+
+Reruns agree whatever the partitioning. The rates are stored before they are joined, so Spark
+broadcasts them if they are small and else splits a hot source's partition.
 
 Odd rows: a null text has size 0. A null source is a source of its own. A source without a positive
 weight, or without words, gets target and rate 0; of several weights for one source the largest
@@ -27,15 +30,19 @@ _ROW_BITS = 33
 
 @dataclass(frozen=True)
 class MixSettings:
-    """The mix holds `budget` times the corpus's words and no source more than `max_rate` times."""
+    """The mix holds `budget` times the corpus's words and no source more than `max_rate` times.
+
+    `trials` is the number of seeds tried; with 1, no document's draw depends on any other's.
+    """
 
     budget: float = 1.0
     max_rate: float = 3.0
     seed: int = 0
+    trials: int = 16
 
     def __post_init__(self) -> None:
-        if self.budget <= 0 or self.max_rate <= 0:
-            raise ValueError("the budget and the largest rate must be positive")
+        if self.budget <= 0 or self.max_rate <= 0 or self.trials <= 0:
+            raise ValueError("the budget, the largest rate and the trials must be positive")
 
 
 def mix_sources(
@@ -45,9 +52,8 @@ def mix_sources(
 
     `weights` has a `weight` per `source`.
     """
-    sized = docs.select("source", word_count("text").alias("size"))
-    rows = docs.select("source", _draw(settings).alias("draw"), F.struct("*").alias("row"))
-    taken = _with_copies(rows, source_rates(sized, weights, settings)).where("copies > 0")
+    rows = docs.select("source", _lot(settings), F.struct("*").alias("row"))
+    taken = _with_copies(rows, _sized(docs, settings), weights, settings).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
@@ -58,10 +64,9 @@ def mix_counts(
 
     Columns: `doc_id`, `size`, `source_size`, `target`, `taken`, `source`, `rate`, `copies`.
     """
-    size, draw = word_count("text").alias("size"), _draw(settings).alias("draw")
-    sized = materialize(docs.select("doc_id", "source", size, draw))
+    sized = _sized(docs, settings)
     taken = (F.col("copies") * F.col("size")).alias("taken")
-    return _with_copies(sized, source_rates(sized, weights, settings)).select(
+    return _with_copies(sized, sized, weights, settings).select(
         "doc_id", "size", "source_size", "target", taken, "source", "rate", "copies"
     )
 
@@ -112,12 +117,30 @@ def _words_per_weight(sources: DataFrame, limit: Column, settings: MixSettings)
         level, full_before = max(level, left / float(open_weight)), full
 
 
-def _draw(settings: MixSettings) -> Column:
-    """A number from 0 up to 1 that the seed and the document fix."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(settings.seed), "doc_id", "text"), 11) / 2.0**53
+def _lot(settings: MixSettings) -> Column:
+    return F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("lot")
+
 
+def _sized(docs: DataFrame, settings: MixSettings) -> DataFrame:
+    size = word_count("text").alias("size")
+    return materialize(docs.select("doc_id", "source", size, _lot(settings)))
 
-def _with_copies(rows: DataFrame, rates: DataFrame) -> DataFrame:
-    whole = F.floor("rate")
-    one_more = (F.col("draw") < F.col("rate") - whole).cast("long")
-    return join_groups(rows, rates, "source").withColumn("copies", whole + one_more)
+
+def _copies(trial: Column) -> Column:
+    """The whole part of `rate`, and one more with the chance of its fraction."""
+    draw = F.shiftrightunsigned(F.xxhash64("lot", trial), 11) / 2.0**53
+    return F.floor("rate") + (draw < F.col("rate") % 1).cast("long")
+
+
+def _with_copies(
+    rows: DataFrame, sized: DataFrame, weights: DataFrame, settings: MixSettings
+) -> DataFrame:
+    def outcome(trial: Column) -> Column:
+        miss = F.abs(F.sum(_copies(trial) * F.col("size")) - F.col("target"))
+        return F.struct(miss.alias("miss"), trial.alias("trial"))
+
+    rates = source_rates(sized, weights, settings)
+    nearest = F.array_min(F.array(*(outcome(F.lit(trial)) for trial in range(settings.trials))))
+    sources = join_groups(sized, rates, "source").groupBy(*rates.columns)
+    seeded = materialize(sources.agg(nearest["trial"].alias("trial")))
+    return join_groups(rows, seeded, "source").withColumn("copies", _copies(F.col("trial")))

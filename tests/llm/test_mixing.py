@@ -61,6 +61,19 @@ def test_copies_come_near_the_targets_and_do_not_depend_on_the_partitioning(spar
     assert mixed != bag(mix_sources(docs, weights, MixSettings(seed=1)).select("doc_id"))
 
 
+def test_trying_seeds_brings_small_sources_nearer_to_their_targets(spark):
+    docs = spark.range(600).selectExpr(
+        "id AS doc_id", "repeat('w ', int(id % 97)) AS text", "string(id % 30) AS source"
+    )
+
+    def mean_miss(trials: int) -> float:
+        counts = mix_counts(docs, rotating_weights(docs, (1, 3)), MixSettings(trials=trials))
+        sources = counts.groupBy("source", "target").agg(F.sum("taken").alias("taken"))
+        return sources.selectExpr("avg(abs(taken / target - 1))").first()[0]
+
+    assert mean_miss(16) < min(0.03, mean_miss(1) / 4)
+
+
 def test_odd_rows_are_repeated_unchanged(spark):
     docs = with_clashing_columns(frame(spark, ODD_DOCUMENTS, SOURCED))
     mixed = mix_sources(docs, rotating_weights(docs, [1]), MixSettings(budget=2))
