@@ -62,7 +62,7 @@ def link_documents(
     return _look_up(rows, texts, "digest").select(
         "doc_id",
         F.col("size").alias("n_shingles"),
-        F.expr("if(size > 0, smallest_id, doc_id)").alias("component_id"),
+        F.expr("if(size > 0, smallest.first_id, doc_id)").alias("component_id"),
         F.expr("if(size > 0, copies - 1 + links, 0)").alias("n_links"),
     )
 
@@ -76,7 +76,8 @@ def drop_near_copies(
     """
     texts = _link_texts(docs, similarity, sizing, count_links=False)
     named = materialize(docs.select("doc_id", _digest()))
-    dropped = _look_up(named, texts, "digest").where("size > 0 AND NOT doc_id <=> smallest_id")
+    stays = F.expr("size = 0 OR doc_id <=> smallest.first_id AND set_id = smallest.set_id")
+    dropped = _look_up(named, texts, "digest").where(~stays)
     gone = materialize(dropped.select(_identity(F.col("digest"))).distinct())
     tie, row = tie_break(row_without_text()).alias("tie"), F.struct("*").alias("row")
     once = first_per_key(docs.select(_identity(_digest()), tie, row), "identity", ["tie"])
@@ -100,7 +101,7 @@ def _look_up(rows: DataFrame, lookup: DataFrame, key: Names, how: str = "inner")
 def _link_texts(
     docs: DataFrame, similarity: Similarity, sizing: Sizing, count_links: bool
 ) -> DataFrame:
-    """Per `digest`: `size`, `copies`, its component's `smallest_id`, and `links` to other texts.
+    """Per `digest`: `size`, `copies`, `links` to other texts, and its component's `smallest`.
 
     If links need no counting, a core takes in every follower that links with its leader.
     """
@@ -122,7 +123,8 @@ def _link_texts(
         .join(links, "set_id", "left")
         .withColumns({"root": F.coalesce("root", "set_id"), "links": F.zeroifnull("links")})
     )
-    smallest = rooted.groupBy("root").agg(F.min("first_id").alias("smallest_id"))
+    by_id = F.struct(F.isnull("first_id"), "first_id", "digest", "set_id")
+    smallest = rooted.groupBy("root").agg(F.min(by_id).dropFields("digest").alias("smallest"))
     return _look_up(rooted, smallest, "root").drop(*([] if count_links else ["links"]))
 
 
