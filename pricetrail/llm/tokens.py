@@ -1,8 +1,8 @@
 """Token ids for whole batches of texts.
 
 Words repeat, and a byte-level BPE never merges across the start of a word. So a batch is cut at its
-words, the tokenizer sees each distinct word once, and Arrow puts the ids back in order. The ids are
-those that the tokenizer gives for each whole text. Other kinds of tokenizer see whole texts.
+words, the tokenizer sees only those that are new to it, and Arrow puts the ids back in order. They
+are those that the tokenizer gives for each whole text. Other kinds of tokenizer see whole texts.
 """
 
 import json
@@ -23,6 +23,9 @@ _WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 _WORDS_PER_STRING = 64
 _STRINGS_PER_CALL = 256
 
+# Frequent words turn up early, so the memory is simply filled once.
+_MOST_REMEMBERED_BYTES = 8 << 20
+
 
 class BatchTokenizer:
     """A tokenizer, given as the JSON of the `tokenizers` library, that adds no special tokens."""
@@ -36,12 +39,14 @@ class BatchTokenizer:
         # A byte-level vocabulary spells each byte as one character.
         self._token_bytes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int32)
         self._token_bytes[list(vocabulary.values())] = [len(token) for token in vocabulary]
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = self._encode_each(self._known_words)
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of texts that are not null, end to end, and how many each text has."""
         words, first_words = self._cut(texts)
         coded = words.dictionary_encode()
-        ids = self._encode_distinct(coded.dictionary).take(coded.indices)
+        ids = self._look_up(coded.dictionary).take(coded.indices)
         return ids.flatten().to_numpy(), np.diff(ids.offsets.to_numpy()[first_words])
 
     def _cut(self, texts: pa.StringArray) -> tuple[pa.StringArray, np.ndarray]:
@@ -53,6 +58,16 @@ class BatchTokenizer:
         cuts = np.flatnonzero(is_cut).astype(np.int32)
         return _strings_of(content, cuts), np.searchsorted(cuts, offsets)
 
+    def _look_up(self, words: pa.StringArray) -> pa.ListArray:
+        known_words, known_ids = self._known_words, self._known_ids
+        places = pc.index_in(words, known_words).fill_null(-1).to_numpy()
+        is_new = places < 0
+        new_words = words.filter(is_new)
+        ids = pa.concat_arrays([known_ids, self._encode_distinct(new_words)])
+        if known_words.nbytes + new_words.nbytes <= _MOST_REMEMBERED_BYTES:
+            self._known_words, self._known_ids = pa.concat_arrays([known_words, new_words]), ids
+        return ids.take(np.where(is_new, len(known_words) + np.cumsum(is_new) - 1, places))
+
     def _encode_distinct(self, words: pa.StringArray) -> pa.ListArray:
         """Words that begin at a cut can be strung together, which saves most calls."""
         content, offsets = _bytes_of(words)

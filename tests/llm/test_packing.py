@@ -34,7 +34,7 @@ def test_cutting_at_words_changes_no_id(name):
     texts = ["".join(chance.choices(parts, k=chance.randrange(25))) for _ in range(4_000)]
     whole = Tokenizer.from_str(definition(name)).encode_batch(texts, add_special_tokens=False)
     tokenizer = BatchTokenizer(definition(name))
-    for some in (slice(None), slice(7, 9), slice(0, 0)):
+    for some in (slice(7, 900), slice(None), slice(7, 9), slice(0, 0)):
         ids, counts = tokenizer.encode(pa.array(texts)[some])
         assert counts.tolist() == [len(each) for each in whole[some]]
         assert ids.tolist() == [token for each in whole[some] for token in each.ids]
