@@ -15,6 +15,7 @@ from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import value_if
 from pricetrail.ingest import crawls
+from pricetrail.operators.partitioning import crowded_keys
 from pricetrail.operators.picks import first_per_key
 from pricetrail.sources import layers
 from pricetrail.sources.lake import Lake
@@ -67,10 +68,11 @@ def land_pages(
         log.warning("unknown categories, such as %s", ", ".join(row.category for row in examples))
 
     chosen = materialize(_pages_to_land(pages, categories, hour))
-    listings = chosen.agg(total("listings")).first()[0]
+    listings, n_pages = chosen.agg(total("listings"), F.count("*")).first()
     if listings == 0:
         raise NoDataError("no crawl yielded any listings")
-    layers.write_bronze(_stamped_lines(_payloads_by_file(responses, chosen)), lake.bronze)
+    tasks = max(lake.spark.sparkContext.defaultParallelism, n_pages // PAGES_PER_FILE)
+    layers.write_bronze(_stamped_lines(_payloads_by_file(responses, chosen, tasks)), lake.bronze)
     log.info("landed %d listings", listings)
     return LandingReport(listings, unknown)
 
@@ -112,16 +114,22 @@ def _pages_to_land(pages: DataFrame, categories: DataFrame, hour: str | None) ->
     return counted.select(*FOLDER_LABELS, *stamps, "response_id", "listings")
 
 
-def _payloads_by_file(responses: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The chosen responses. The one shuffle that picks them also brings each file's together."""
-    file_number = F.floor(F.col("page") / PAGES_PER_FILE).alias("file_number")
-    files = chosen.groupBy(*crawls.CRAWL, file_number, "dt", "hour", "category_id").agg(
-        F.collect_list("response_id").alias("response_ids")
+def _payloads_by_file(responses: DataFrame, chosen: DataFrame, tasks: int) -> DataFrame:
+    """The chosen responses. The one shuffle that picks them also brings each file's together.
+
+    The responses for a page that was requested very often are dealt out by their ids.
+    """
+    file_number = F.floor(F.col("page") / PAGES_PER_FILE)
+    if (crowded := crowded_keys(responses, [*crawls.CRAWL, "page"])) is not None:
+        file_number = F.when(crowded, F.col("response_id")).otherwise(file_number)
+    file = [*crawls.CRAWL, "file_number"]
+    wanted = (
+        chosen.withColumn("file_number", file_number)
+        .groupBy(*file, "dt", "hour", "category_id")
+        .agg(F.collect_list("response_id").alias("response_ids"))
     )
-    payloads = responses.select(*crawls.CRAWL, file_number, "response_id", "page", "payload")
-    # Against a stored side, adaptive execution can split the file of a much-repeated page.
-    gathered = payloads.join(materialize(files).hint("merge"), [*crawls.CRAWL, "file_number"])
-    return gathered.where("array_contains(response_ids, response_id)")
+    gathered = responses.withColumn("file_number", file_number).repartition(tasks, *file)
+    return gathered.join(wanted, file).where("array_contains(response_ids, response_id)")
 
 
 def _stamped_lines(pages: DataFrame) -> DataFrame:

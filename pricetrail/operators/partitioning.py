@@ -38,14 +38,6 @@ def crowded_keys(rows: DataFrame, key: Names) -> Column | None:
     return key_hash.isin([row.key_hash for row in hits.where(F.col("count") > most).collect()])
 
 
-def spread_by(rows: DataFrame, key: Names, within_key: str, tasks: int) -> DataFrame:
-    """Bring each key's rows to one task, but deal a crowded key out by column `within_key`."""
-    placement = as_names(key)
-    if (crowded := crowded_keys(rows, key)) is not None:
-        placement.append(F.when(crowded, F.col(within_key)))
-    return rows.repartition(tasks, *placement)
-
-
 def partition_by(rows: DataFrame, key: Names) -> DataFrame:
     """Bring each key's rows together, once for all the windows, groups and joins that follow."""
     return rows.repartition(unmerged_tasks(rows.sparkSession), *as_names(key))

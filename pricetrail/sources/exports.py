@@ -47,13 +47,13 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def restore_bronze(lake: Lake, tables_dir: str) -> None:
     """Lay the exported lines out as the lake's Bronze files."""
     lines = read_lines(lake.spark, tables_dir)
-    layers.write_bronze(layers.across_cores(lines, "line_id"), lake.bronze)
+    layers.write_bronze(layers.by_folder(lines), lake.bronze)
 
 
 def restore_silver(lake: Lake, tables_dir: str) -> None:
     """Lay the exported listings out as the lake's Silver files."""
     listings = read_listings(lake.spark, tables_dir)
-    layers.write_silver(layers.across_cores(listings, "product_id"), lake.silver)
+    layers.write_silver(layers.by_folder(listings), lake.silver)
 
 
 def restore_csv(lines: DataFrame, header: str, folder: str) -> None:

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, TimestampType
 
 from pricetrail.functions.keys import content_stamp
-from pricetrail.operators.partitioning import spread_by, unmerged_tasks
 from pricetrail.sources import files
 from pricetrail.sources.folders import replacing_folders, scan_folders
 from pricetrail.sources.schemas import BIGINT, FOLDER_LABELS, SILVER, STRING, record
@@ -75,14 +74,6 @@ def by_folder(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance", *FOLDER_LABELS)
 
 
-def across_cores(rows: DataFrame, within_folder: str) -> DataFrame:
-    """Like `by_folder`, for the thousands of folders of a whole layer, which keep all cores busy.
-
-    A crowded folder is shared between tasks by column `within_folder`.
-    """
-    return spread_by(rows, FOLDER_LABELS, within_folder, unmerged_tasks(rows.sparkSession))
-
-
 def write_bronze(lines: DataFrame, layer: str) -> None:
     """Store lines as gzip files, replacing the folders that they fill."""
     replacing_folders(lines.select(*BRONZE.names), FOLDER_LABELS).text(layer, compression="gzip")

@@ -15,12 +15,7 @@ from pricetrail.operators.components import smallest_connected
 from pricetrail.operators.joins import join_in_tiles, join_lookup, join_valid_version
 from pricetrail.operators.lists import list_top
 from pricetrail.operators.medians import exact_median
-from pricetrail.operators.partitioning import (
-    ROWS_PER_KEY_SETTING,
-    crowded_keys,
-    fill_cores,
-    spread_by,
-)
+from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING, crowded_keys, fill_cores
 from pricetrail.operators.sequences import join_as_of, with_previous
 from pricetrail.operators.spells import spells
 from pricetrail.sources.literals import literal_rows
@@ -122,13 +117,6 @@ def test_more_than_a_thousand_crowded_keys_are_all_marked(spark):
         assert rows.where(~crowded_keys(rows, "k")).isEmpty()
 
 
-def test_spread_by_splits_only_the_crowded_key(skewed):
-    placed = spread_by(skewed, "k", "id", tasks=10).withColumn("task", F.spark_partition_id())
-    assert max(values(placed.groupBy("task").count(), "count")) < 4_500
-    tasks = placed.groupBy("k").agg(F.count_distinct("task").alias("tasks"))
-    assert bag(tasks.where("tasks > 1")) == bag([(0, 10)])
-
-
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_lookup_join_shares_a_crowded_key_out_and_changes_no_row(spark, skewed, how):
     rows = skewed.repartition(8, "id").select("k")
