@@ -57,10 +57,11 @@ def upsert_current_prices(lake: Lake, batch: DataFrame) -> None:
     updates = batch.where("product_id IS NOT NULL").select(
         "product_id", "update_id", "price", "list_price", "inventory_status", "crawled_at"
     )
-    tier = "recent" if table.partitions else "settled"
-    table.append(newest_per_product(updates).withColumn("tier", F.lit(tier)))
-    table.consolidate(fold=newest_per_product)
-    if tier == "recent" and 4 * table.read({"recent"}).count() > table.read({"settled"}).count():
+    settled = table.notes.get("settled_rows") or (table.read().count() if table.exists else 0)
+    tier = F.lit("recent" if settled else "settled")
+    winners = newest_per_product(updates).withColumn("tier", tier)
+    table.append(winners, {"settled_rows": settled}).consolidate(fold=newest_per_product)
+    if settled and 4 * table.read({"recent"}).count() > settled:
         table.overwrite(newest_per_product(table.read()).withColumn("tier", F.lit("settled")))
 
 
