@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pricetrail.llm.arrays import as_lists, flat, in_slices, offsets_of, owners_of, runs
 from pricetrail.llm.shingles import shingle_sets
 from pricetrail.llm.workers import Batches, map_batches
+from pricetrail.operators.partitioning import unmerged_tasks
 
 MOST_MATCHES = 8
 
@@ -70,10 +71,12 @@ def ranked_sets(rows: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     spark = rows.sparkSession
     total = rows.agg(F.sum(F.octet_length("text") + _BYTES_PER_ROW)).first()[0] or 0
     n_blocks = max(math.ceil(total / block_bytes), spark.sparkContext.defaultParallelism)
+    # Dealt by number and not by hash, so that every task gets equally many blocks and ranges.
+    tasks = min(n_blocks, unmerged_tasks(spark))
     blocks = (
         map_batches(rows, _fold_copies, "digest binary, text string, copies long, first_id long")
         .withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(n_blocks)).cast("int"))
-        .repartition("block")
+        .repartitionById(tasks, "block")
         .groupBy("block", "digest")
         .agg(
             F.min("text").alias("text"),
@@ -84,8 +87,10 @@ def ranked_sets(rows: DataFrame, similarity: Similarity, block_bytes: int) -> Da
     shared = (
         blocks.groupBy("block")
         .applyInArrow(lambda block: _count_block(block, similarity, n_blocks), _COUNTS)
+        .repartitionById(tasks, "range")
         .groupBy("range")
         .applyInArrow(_total_range, _COUNTS)
+        .repartitionById(tasks, "block")
     )
     return (
         blocks.groupBy("block")

@@ -11,7 +11,7 @@ import pytest
 
 from pricetrail.llm import jaccard_join
 from pricetrail.llm.jaccard_join import Sizing, drop_near_copies, link_documents
-from pricetrail.llm.prefixes import Similarity, choose_matches
+from pricetrail.llm.prefixes import Similarity, choose_matches, ranked_sets
 from pricetrail.llm.shingles import shingle_sets
 from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING
 from tests.llm.corpus import ODD_DOCUMENTS, edited, frame, prose, with_clashing_columns
@@ -79,7 +79,8 @@ def test_the_threshold_itself_links(spark):
 
 def test_one_unchanged_row_of_each_component_stays(spark):
     tangled = tangled_corpus(3)
-    docs = with_clashing_columns(frame(spark, tangled + ODD_DOCUMENTS))
+    same_ids = [(6, prose(2, 80) + " more"), (None, prose(3, 80) + " more")]
+    docs = with_clashing_columns(frame(spark, tangled + ODD_DOCUMENTS + same_ids))
     kept = drop_near_copies(docs, sizing=TINY_TASKS)
     smallest = sorted({component for _, _, component, _ in every_pair(tangled, Similarity())})
     assert kept.dtypes == docs.dtypes
@@ -98,6 +99,15 @@ def test_a_crowd_of_near_copies_is_counted_without_being_compared(spark, monkeyp
     assert (bag(outcomes), visitors) == (bag([(0, 4_999, 5_000)]), [0])
 
 
+def test_counting_and_ranking_read_one_shuffle_of_the_texts(spark, capsys):
+    rows = spark.range(50).selectExpr("id doc_id", "binary(string(id)) digest", "string(id) text")
+    sets = ranked_sets(rows, Similarity(), block_bytes=100)
+    assert len(sets.collect()) == 50
+    sets.explain()
+    final_plan = capsys.readouterr().out.partition("Initial Plan")[0]
+    assert (final_plan.count("MapInArrow"), final_plan.count("- Exchange")) == (1, 3)
+
+
 def test_a_prefix_grows_until_its_next_list_costs_more_than_it_saves():
     entries = np.array([[40, 41, 42, 43], [40, 41, 9_000, 9_001], [1, 2, 3, 4], [40, 41, 42, 43]])
     chosen = choose_matches(entries, sizes=np.full(4, 100), most=np.array([4, 4, 4, 3]))
