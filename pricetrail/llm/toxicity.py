@@ -187,7 +187,7 @@ def _tally_terms(batches: Batches) -> Batches:
         vocabulary, terms, counts = count_terms(batch["text"])
         (numbers, lengths), (occurrences, _) = flat(terms), flat(counts)
         is_toxic = np.repeat(batch["toxic"].to_numpy(False), lengths)
-        for uses in (1, 2):
+        for uses in (1, 2, 3):
             reached = occurrences >= uses
             toxic = np.bincount(numbers[reached & is_toxic], minlength=len(vocabulary))
             total = np.bincount(numbers[reached], minlength=len(vocabulary))
