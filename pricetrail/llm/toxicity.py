@@ -40,6 +40,9 @@ _VOTES = "vote double, evidence array<struct<doc_id: long, cosine: double, toxic
 _SLICE_BYTES = 8 << 20
 _VOTE_DECIMALS = 3
 
+# From this many words on, a text's length no longer waters down the terms that it has.
+_LONG_TEXT = 1_000
+
 # Added to every cosine distance, so that an identical example does not outvote all others.
 _LEAST_DISTANCE = 0.01
 
@@ -50,7 +53,7 @@ class VoteSettings:
 
     At most `most_examples` labelled rows are drawn, by a hash of their ids, and as many of them
     are indexed as fit `most_postings`. With the defaults the index stays under 100 MB. A term needs
-    a G statistic of `least_evidence`, which chance gives about one term in ten thousand. Among
+    a G statistic of `least_evidence`, which chance gives about one term in two thousand. Among
     many examples even a common word's faint leaning passes that test, so a term must also raise the
     odds of being toxic by `least_odds_ratio`. That keeps the vectors sparse.
     """
@@ -58,7 +61,7 @@ class VoteSettings:
     most_examples: int = 40_000
     most_postings: int = 3_000_000
     most_terms: int = 2_000
-    least_evidence: float = 15.0
+    least_evidence: float = 12.0
     least_odds_ratio: float = 3.0
     neighbors: int = 15
 
@@ -104,12 +107,12 @@ def score_toxicity(
 def unit_vectors(
     terms: pa.Array, counts: pa.Array, idf: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Terms, weights and lengths of the normalized vectors of sqrt(count) * idf.
+    """Terms, weights and lengths of the normalized vectors of count * idf.
 
-    Term 0, any word, is damped to 1 + log10(count), so that a long text does not drown an insult.
+    Term 0, any word, counts by its cube root and stops growing, so no length drowns an insult.
     """
     (numbers, lengths), (occurrences, _) = flat(terms), flat(counts)
-    damped = np.where(numbers == 0, 1 + np.log10(occurrences), np.sqrt(occurrences))
+    damped = np.where(numbers == 0, np.cbrt(np.minimum(occurrences, _LONG_TEXT)), occurrences)
     weights, owners = damped * idf[numbers], owners_of(lengths)
     return numbers, weights / np.sqrt(np.bincount(owners, weights**2))[owners], lengths
 
