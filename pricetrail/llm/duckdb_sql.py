@@ -43,7 +43,7 @@ ARCHIVED_PAGES = """
 WITH payloads AS (
     SELECT page_id, coalesce(html, '') AS payload, unhex(sha1(payload))::BIT::VARCHAR AS bits,
         coalesce(replace(replace(replace(replace(
-            url, ' ', '%20'), chr(9), '%09'), chr(13), '%0D'), chr(10), '%0A'),
+            nullif(url, ''), ' ', '%20'), chr(9), '%09'), chr(13), '%0D'), chr(10), '%0A'),
             'about:blank') AS uri
     FROM (SELECT page_id, url, html FROM pages)
 ), ranked AS (

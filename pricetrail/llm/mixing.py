@@ -52,7 +52,7 @@ def mix_sources(
 
     `weights` has a `weight` per `source`.
     """
-    rows = docs.select("source", _lot(settings), F.struct("*").alias("row"))
+    rows = docs.select(_source(), _lot(settings), F.struct("*").alias("row"))
     taken = _with_copies(rows, _sized(docs, settings), weights, settings).where("copies > 0")
     return taken.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
@@ -74,7 +74,7 @@ def mix_counts(
 def source_rates(sized: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:
     """Per `source` of rows that have a `size`: its `source_size`, `target` and `rate`."""
     # Decimal weights add up to the same total in any order.
-    stated = weights.groupBy("source").agg(F.max("weight").cast("decimal(28, 12)").alias("weight"))
+    stated = weights.groupBy(_source()).agg(F.max("weight").cast("decimal(28, 12)").alias("weight"))
     totals = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     weighed = join_groups(totals, stated, "source", "left")
     sources = materialize(weighed.withColumn("weight", F.greatest("weight", F.lit(0))))
@@ -90,7 +90,7 @@ def rotating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
     Sources are numbered within sorted ranges, so only one count per range meets in a single task.
     """
-    ordered = docs.select("source").distinct().orderBy(F.asc_nulls_last("source"))
+    ordered = docs.select(_source()).distinct().orderBy(F.asc_nulls_last("source"))
     numbered = materialize(ordered.withColumn("serial", F.monotonically_increasing_id()))
     ranged = numbered.withColumn("range", F.shiftright("serial", _ROW_BITS))
     before = F.sum("count").over(Window.orderBy("range")) - F.col("count")
@@ -117,13 +117,18 @@ def _words_per_weight(sources: DataFrame, limit: Column, settings: MixSettings)
         level, full_before = max(level, left / float(open_weight)), full
 
 
+def _source() -> Column:
+    """The source as text. Untyped nulls would match nothing, even in a null-safe join."""
+    return F.col("source").cast("string").alias("source")
+
+
 def _lot(settings: MixSettings) -> Column:
     return F.xxhash64(F.lit(settings.seed), "doc_id", "text").alias("lot")
 
 
 def _sized(docs: DataFrame, settings: MixSettings) -> DataFrame:
     size = word_count("text").alias("size")
-    return materialize(docs.select("doc_id", "source", size, _lot(settings)))
+    return materialize(docs.select("doc_id", _source(), size, _lot(settings)))
 
 
 def _copies(trial: Column) -> Column:

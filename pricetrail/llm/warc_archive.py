@@ -7,10 +7,10 @@
 Digests are verified both ways: payloads of one address are compared byte by byte when stored, and
 hashed again when read. Records come back by a join in which only the heads are shuffled.
 
-Odd rows: null HTML is the empty payload, and a null URL is written as `about:blank`. A null page id
-is left out of the header and ranks after all ids. Repeated rows are records of their own, of which
-one is the response. An empty input gives an empty archive. Other columns are ignored, whatever
-their names.
+Odd rows: null HTML is the empty payload, and a null or empty URL is written as `about:blank`. A
+null page id is left out of the header and ranks after all ids. Repeated rows are records of their
+own, of which one is the response. An empty input gives an empty archive. Other columns are ignored,
+whatever their names.
 """
 
 import json

@@ -45,10 +45,10 @@ def record_id(identity: Column) -> Column:
 
 
 def target_uri(url: Column) -> Column:
-    """The URL as a header value: white space is percent-encoded, and null is `about:blank`."""
+    """The URL as a header value: white space is percent-encoded, and none is `about:blank`."""
     for blank in " \t\r\n":
         url = F.replace(url, F.lit(blank), F.lit(f"%{ord(blank):02X}"))
-    return F.coalesce(url, F.lit("about:blank"))
+    return F.when(url != "", url).otherwise("about:blank")
 
 
 def header(first_line: str, fields: Mapping[str, Column | str]) -> Column:

@@ -74,8 +74,10 @@ def test_trying_seeds_brings_small_sources_nearer_to_their_targets(spark):
     assert mean_miss(16) < min(0.03, mean_miss(1) / 4)
 
 
-def test_odd_rows_are_repeated_unchanged(spark):
-    docs = with_clashing_columns(frame(spark, ODD_DOCUMENTS, SOURCED))
+@pytest.mark.parametrize("null_type", ["string", "void"])
+def test_odd_rows_are_repeated_unchanged(spark, null_type):
+    unsourced = frame(spark, ODD_DOCUMENTS).withColumn("source", F.lit(None).cast(null_type))
+    docs = with_clashing_columns(unsourced)
     mixed = mix_sources(docs, rotating_weights(docs, [1]), MixSettings(budget=2))
     assert mixed.dtypes == docs.dtypes
     assert bag(mixed.drop("tags")) == bag(docs.union(docs).drop("tags"))
