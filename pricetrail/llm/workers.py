@@ -1,4 +1,4 @@
-"""Getting this library's code to the executors' Python workers."""
+"""Running this library's code in the executors' Python workers, with little memory."""
 
 import io
 import zipfile
@@ -17,6 +17,9 @@ Batches = Iterator[pa.RecordBatch]
 _PACKAGE = Path(__file__).resolve().parents[1]
 _ARCHIVE = f"{_PACKAGE.name}-workers.zip"
 
+# Work on texts takes some twenty times their bytes, so batches are an eighth of Spark's default.
+_BATCH_BYTES_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 8 << 20
+
 
 def ship_library(spark: SparkSession) -> None:
     """Let workers import this library without its being installed there; once per application.
@@ -38,6 +41,15 @@ def ship_library(spark: SparkSession) -> None:
 def map_batches(
     rows: DataFrame, work: Callable[[Batches], Iterable[pa.RecordBatch]], schema: StructType | str
 ) -> DataFrame:
-    """`mapInArrow` for a function of this library."""
-    ship_library(rows.sparkSession)
-    return rows.mapInArrow(work, schema)
+    """`mapInArrow` for a function of this library. Sets the batch size if the session has none."""
+    spark = rows.sparkSession
+    ship_library(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+
+    def work_and_release(batches: Batches) -> Batches:
+        for result in work(batches):
+            yield result
+            pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(work_and_release, schema)
