@@ -55,7 +55,9 @@ def append_unseen(table: Table, rows: DataFrame, key: Names, partitions: set[Par
     The rows get column `ADDED_IN`, by which other tables can `follow` this one.
     """
     if partitions & table.partitions:
-        rows = join_groups(rows, table.read(partitions).select(*as_names(key)), key, "left_anti")
+        # Asked this way round, Spark can broadcast a small batch and need not shuffle stored keys.
+        stored, brought = (side.select(*as_names(key)) for side in (table.read(partitions), rows))
+        rows = join_groups(rows, join_groups(stored, brought, key, "left_semi"), key, "left_anti")
     table.append(rows.withColumn(ADDED_IN, F.lit(table.version + 1))).consolidate()
 
 
