@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricetrail.concurrency import run_together
-from pricetrail.functions.dates import date_key
+from pricetrail.functions.dates import date_key, moment
 from pricetrail.functions.keys import content_stamp
 from pricetrail.history import products
 from pricetrail.operators.picks import first_per_key
@@ -58,13 +58,16 @@ def extend_warehouse(
     failures = {at: n for at, n in digests.notes.get("failures", {}).items() if at <= earliest}
     since = date.fromisoformat(max(failures, default=str(date.min)))
 
-    if listings is None:
-        listings = layers.read_silver_since(lake.spark, lake.silver, since)
-    recent = staging.staged_listings(listings.where(F.col("dt") >= str(since)))
+    recent = staging.staged_listings(_listings_since(lake, listings, since))
     past = digests.read({str(since)}) if failures else None
     inputs = _model_inputs(recent, past)
     source = products.snapshot_source(inputs["products"], spec)
     history = products.stored_products(lake, spec).take_snapshot(source, snapshot_time).read()
+    if past is not None and spec.closes_absent and _reaches_back(history, past, snapshot_time):
+        digests.truncate()
+        extend_warehouse(lake, day, snapshot_time, listings, spec)
+        return
+
     whole = star.build_dimensions(lake, inputs["names"], history) | {"product_history": history}
     dated = star.build_facts(lake, inputs["prices"], history, since)
     readings = staging.price_readings(recent).withColumn("date_key", date_key("dt"))
@@ -90,6 +93,22 @@ def _day_stamps(lake: Lake, listings: DataFrame | None) -> dict[str, str]:
     return {folder.removeprefix("dt="): stamp for folder, stamp in folders.collect()}
 
 
+def _listings_since(lake: Lake, listings: DataFrame | None, since: date) -> DataFrame:
+    if listings is None:
+        return layers.read_silver_since(lake.spark, lake.silver, since)
+    return listings.where(F.col("dt") >= str(since))
+
+
+def _reaches_back(history: DataFrame, past: DataFrame, snapshot_time: datetime) -> bool:
+    """Whether a product of the digested days has just got its first version, which covers them.
+
+    That can happen only where a snapshot is taken of the newest day's products alone.
+    """
+    firsts = history.groupBy("product_id").agg(F.min("valid_from").alias("first_from"))
+    newcomers = firsts.where(F.col("first_from") == moment(snapshot_time))
+    return not past.join(newcomers, "product_id", "left_semi").isEmpty()
+
+
 def _model_inputs(staged: DataFrame, past: DataFrame | None) -> star.Models:
     """What the snapshot, the lookups and the facts read: listings, and their part of a digest."""
     inputs = {

@@ -154,6 +154,15 @@ def test_an_extension_for_a_settled_day_starts_over(spark, lake):
     assert price_changes(lake) == bag([(20260102, 20, 10), (20260103, 10, 30)])
 
 
+def test_a_first_version_that_comes_late_still_covers_digested_days(spark, lake):
+    spec = replace(PRODUCT_SNAPSHOT, hard_deletes="invalidate")
+    rows = [{"product_id": k, "dt": f"2026-01-0{n}"} for n, k in enumerate([1, 2, 1], 1)]
+    for day in (2, 3):
+        listings = silver_rows(spark, *rows[:day])
+        extend_warehouse(lake, date(2026, 1, day), datetime(2026, 1, day), listings, spec)
+    assert lake.table("fact_price_daily").partitions == {"20260101", "20260102", "20260103"}
+
+
 def test_a_refresh_stops_at_its_first_failed_step(lake):
     with pytest.raises(NoDataError):
         refresh_warehouse(lake, datetime(2026, 1, 12), NO_WAITING)
