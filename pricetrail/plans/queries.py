@@ -17,6 +17,7 @@ from pricetrail.plans.extension import extend_warehouse
 from pricetrail.plans.runs import LakeSettings, RunStatus, rebuild_lake, refresh_warehouse, run_day
 from pricetrail.plans.steps import RetryPolicy
 from pricetrail.plans.warehouse_steps import stored_relations
+from pricetrail.sources import layers
 from pricetrail.sources.exports import read_listings, read_table, restore_bronze, restore_silver
 from pricetrail.sources.lake import Lake
 from pricetrail.sources.literals import no_rows
@@ -91,10 +92,10 @@ def warehouse_extension(
     """Build the warehouse as it stood before `day`, extend it by the rest, and list every price."""
     lake = Lake.scratch(spark)
     _restore_history(lake, tables_dir)
-    listings = read_listings(spark, tables_dir)
-    earlier = listings.where(F.col("dt") < str(day))
-    extend_warehouse(lake, day, datetime.combine(day, time.min), earlier)
-    extend_warehouse(lake, day, snapshot_time, listings)
+    listings, earlier = read_listings(spark, tables_dir), F.col("dt") < str(day)
+    for arrives, at in [(earlier, datetime.combine(day, time.min)), (~earlier, snapshot_time)]:
+        layers.write_silver(layers.by_folder(listings.where(arrives)), lake.silver)
+        extend_warehouse(lake, day, at)
     return _price_report(lake)
 
 
