@@ -25,14 +25,15 @@ from pyspark.sql.types import (
 
 from pricetrail.functions.columns import ColumnOrName, as_column, computed_once
 
+# Field names that no text can guess.
+_SEAL, _MALFORMED = f"seal_{uuid4().hex}", f"malformed_{uuid4().hex}"
+
 _STANDARD_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "malformed",
+    "columnNameOfCorruptRecord": _MALFORMED,
 }
 
-_SEAL = f"seal_{uuid4().hex}"
-
 # The JSON types by a value's first character, strings being marked. All others are numbers.
 _STRING_MARK = "s"
 _JSON_TYPES = {_STRING_MARK: "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean"}
@@ -86,12 +87,14 @@ def with_json_object(
     if isinstance(schema, StructType):
         sealable = StructType([*schema, StructField(_SEAL, StringType())])
         value = F.when(value.isNotNull(), F.struct(*(value[n].alias(n) for n in schema.names)))
-    envelope_schema = StructType().add(_SEAL, ArrayType(sealable)).add("malformed", "string")
+    envelope_schema = StructType().add(_SEAL, ArrayType(sealable)).add(_MALFORMED, "string")
     enveloped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f',{{"{_SEAL}":""}}]}}'))
-    fits = envelope["malformed"].isNull() & (F.size(envelope[_SEAL]) == 2) & seal.isNotNull()
+    fits = envelope[_MALFORMED].isNull() & (F.size(envelope[_SEAL]) == 2) & seal.isNotNull()
     if any(_string_fields(schema)) and not raw_strings:
         rows = rows.withColumn("_suspect", computed_once(_parsed_if_suspect(text, schema)))
-        fits &= F.expr(f"_suspect IS NULL OR NOT ({_has_false_string('_suspect', schema)})")
+        # What cannot even be a variant, such as an object that repeats a name, is no string.
+        unfit = f"_suspect.{_MALFORMED} IS NOT NULL OR {_has_false_string('_suspect', schema)}"
+        fits &= F.expr(f"_suspect IS NULL OR NOT ({unfit})")
     parsed = F.from_json(enveloped, envelope_schema, _STANDARD_JSON)
     return (
         rows.withColumn(name, computed_once(parsed))
@@ -100,13 +103,14 @@ def with_json_object(
     )
 
 
-def _parsed_if_suspect(text: Column, schema: DataType) -> Column:
+def _parsed_if_suspect(text: Column, schema: StructType) -> Column:
     """The text with variants in place of its strings, if one of those may be of another type."""
     names = "|".join(map(re.escape, sorted(set(_string_fields(schema)))))
     suspect = text.rlike(rf'"(?:{names})"\s*+:\s*+[^"n]') | (
         text.contains("\\") & text.rlike(_ESCAPED_NAME)
     )
-    return F.when(suspect, F.from_json(text, _strings_as_variants(schema)))
+    as_variants = _strings_as_variants(schema).add(_MALFORMED, "string")
+    return F.when(suspect, F.from_json(text, as_variants, _STANDARD_JSON))
 
 
 def _string_fields(data_type: DataType, name: str = "") -> Iterator[str]:

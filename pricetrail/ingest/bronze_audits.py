@@ -6,18 +6,18 @@ from pyspark.sql.types import VariantType
 
 from pricetrail.functions.arrays import or_empty
 from pricetrail.functions.casts import numeric_id
+from pricetrail.functions.columns import computed_once
 from pricetrail.functions.numbers import total
 from pricetrail.functions.strict_json import value_if, with_field_types, with_json_object
 from pricetrail.ingest.silver import AUTHENTIC_BADGE
-from pricetrail.sources.schemas import FOLDER_LABELS, LISTING, TRACKING, extended, record
+from pricetrail.sources.schemas import FOLDER_LABELS, LISTING, record
 from pricetrail.sources.scratch import materialize
 from pricetrail.sources.table import Table
 
-# The declared listing plus two fields that it leaves out. As variants they make no line corrupt.
-_WIDER_LISTING = extended(
-    LISTING,
+# Two fields that the declared listing leaves out. Parsed on their own, they make no line corrupt.
+_UNDECLARED = record(
     primary_category_path=VariantType(),
-    visible_impression_info=record(amplitude=extended(TRACKING, is_flash_deal=VariantType())),
+    visible_impression_info=record(amplitude=record(is_flash_deal=VariantType())),
 )
 
 
@@ -73,13 +73,14 @@ def recover_dropped_fields(lines: DataFrame, *keep: str) -> DataFrame:
     tracking = F.col("listing.visible_impression_info.amplitude")
     flagged = F.when(tracking["is_authentic"].isin(0, 1), tracking["is_authentic"] == 1)
     codes = F.array_compact(or_empty("listing.badges_new.code"))
-    path = value_if("listing.primary_category_path", "string")
-    parsed = with_json_object(lines, "listing", "line", _WIDER_LISTING)
-    return parsed.where("listing IS NOT NULL").select(
+    path = value_if("extras.primary_category_path", "string")
+    flash_deal = value_if("extras.visible_impression_info.amplitude.is_flash_deal", "boolean")
+    parsed = with_json_object(lines, "listing", "line", LISTING).where("listing IS NOT NULL")
+    return parsed.withColumn("extras", computed_once(F.from_json("line", _UNDECLARED))).select(
         *keep,
         F.col("listing.id").alias("product_id"),
         tracking["seller_type"].alias("seller_type"),
-        value_if(tracking["is_flash_deal"], "boolean").alias("is_flash_deal"),
+        flash_deal.alias("is_flash_deal"),
         flagged.alias("flagged_authentic"),
         codes.alias("badge_codes"),
         (flagged != F.array_contains(codes, AUTHENTIC_BADGE)).alias("authenticity_conflict"),

@@ -163,10 +163,11 @@ def test_defining_a_function_again_replaces_it(spark):
 def test_a_line_fits_only_if_it_is_one_object_of_the_declared_types(spark):
     # The broken lines are made up for the test.
     sound = ["{}", ' {"id": null} ', '{"rating_average": 4}', '{"other": {"name": 5}}']
+    sound += ['{"malformed": "yes", "other": {"name": {"a": 1, "a": 2}}}']
     corrupt = ["", "null", "[{}]", "{}{}", "{},{}", '{"id": 1', "{'id': 1}", '{"id": "1"}']
     corrupt += ['{"id": 1.5}', '{"name": 5}', '{"n\\u0061me": 5}', '{"badges_new": [{"code": []}]}']
     corrupt += ['{"id":2}],"x":[1', '{"id":1}],"closed":true} trailing junk', '{"id":1},{}]} junk']
-    corrupt += ['{"id":1},{"x":[1', '{"id":1},null],"x":[1']
+    corrupt += ['{"id":1},{"x":[1', '{"id":1},null],"x":[1', '{"name": {"a": 1, "a": 2}}']
     lines = literal_rows(spark, [(line,) for line in sound + corrupt], "line string")
     parsed = with_json_object(lines, "listing", "line", LISTING)
     assert {row.line for row in parsed.where("listing IS NOT NULL").collect()} == set(sound)

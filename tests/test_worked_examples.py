@@ -473,9 +473,11 @@ def test_reparsing_takes_only_well_typed_extras(answer):
         return json.dumps({**extras, "badges_new": badges and [{"code": code} for code in badges]})
 
     texts = [line(1, True, "1/2/30", [None, "Authentic_Brand"]), line(2, "true", 30, None), "[]"]
+    texts += ['{"id": 4, "primary_category_path": {"a": 1, "a": 2}}']
     path = "bronze/dt=2026-01-01/hour=06/category=pots/listings.jsonl.gz"
     lines = [{"line_id": n, "file_path": path, "line": text} for n, text in enumerate(texts)]
     assert answer("bronze_reparse", bronze_lines=lines) == rows(
         (0, None, None, True, True, ["Authentic_Brand"], True, 30),
         (1, None, None, None, None, [], None, None),
+        (3, 4, None, None, None, [], None, None),
     )
