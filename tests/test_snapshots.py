@@ -8,9 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from pricetrail.errors import DuplicateKeyError, JobError, SchemaError
+from pricetrail.history.measures import PRICE_SNAPSHOT, prices_by_delivery_day
 from pricetrail.operators.snapshots import SnapshotSpec, change_set, first_versions, snapshot
 from pricetrail.operators.stored_history import StoredHistory
 from pricetrail.sources import files
+from pricetrail.sources.exports import read_table
 from pricetrail.sources.literals import literal_rows
 from tests.support import Stop, bag, session_settings, values
 
@@ -107,6 +109,14 @@ def test_catching_up_in_two_goes_equals_one_snapshot_per_run(spark, lake, spec):
     assert bag(begun.catch_up(observations, runs).read()) == bag(one_by_one.read())
 
 
+def test_a_price_history_begun_mid_day_ends_like_one_built_at_once(spark, lake, larger_tables):
+    feed = read_table(spark, larger_tables, "price_feed")
+    morning = prices_by_delivery_day(feed.where("received_at < '2026-01-18 06:00:00'"))
+    whole = prices_by_delivery_day(feed)
+    continued = stored(lake, PRICE_SNAPSHOT).catch_up(morning).catch_up(whole)
+    assert bag(continued.read()) == bag(stored(lake, PRICE_SNAPSHOT, "all").catch_up(whole).read())
+
+
 def test_versions_without_a_key_are_not_gathered_in_one_task(spark):
     unkeyed = spark.range(800, numPartitions=8).selectExpr("int(nullif(id, id)) k", "'a' name")
     history = first_versions(unkeyed, BY_NAME, day(1))

@@ -2,6 +2,7 @@
 
 import os
 import random
+from functools import partialmethod
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +13,7 @@ from pyspark.sql import functions as F
 from pricetrail.operators.partitioning import ROWS_PER_KEY_SETTING
 from pricetrail.sources import layers
 from pricetrail.sources.literals import literal_rows
+from pricetrail.sources.table import Table
 from pricetrail.streaming import arrivals, batches, duckdb_sql, feed, price_changes, queries
 from pricetrail.streaming.silver import start_silver_stream
 from tests.shop import listing, put_bronze
@@ -29,6 +31,12 @@ from tests.support import (
 UPDATES = "update_id bigint, product_id bigint, crawled_at timestamp_ntz, price bigint"
 
 
+@pytest.fixture(autouse=True)
+def early_folding(monkeypatch):
+    """Lets a few batches reach the point at which a long-running stream folds its tables."""
+    monkeypatch.setattr(Table, "consolidate", partialmethod(Table.consolidate, most_folders=2))
+
+
 @pytest.fixture
 def updates(awkward_tables):
     return pq.read_table(f"{awkward_tables}/price_feed.parquet")
