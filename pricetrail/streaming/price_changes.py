@@ -47,20 +47,25 @@ def maintain_price_changes(lake: Lake, batch: DataFrame) -> None:
     def turns_in(sequence: DataFrame) -> DataFrame:
         paired = with_previous(sequence, "product_id", UPDATE_ORDER, "price", crowded)
         turning = paired.where("previous IS NULL OR previous.price IS DISTINCT FROM price")
-        return turning.select(*recent.columns, F.col("previous.price").alias("old_price"))
+        return turning.selectExpr(*recent.columns, "previous.price AS old_price", "1L AS weight")
 
-    turns = lake.table(PRICE_TURNS, partition_by="crawl_day")
+    def affected(rows: DataFrame) -> DataFrame:
+        products = updates.select("product_id").distinct()
+        return join_lookup(rows, products, "product_id", crowded, "left_semi")
+
+    turns, settled = lake.table(PRICE_TURNS, partition_by="crawl_day"), lake.table(SETTLED_TURNS)
     if not turns.exists:
-        turns.overwrite(turns_in(recent).withColumn("weight", F.lit(1).cast("long")))
+        turns.overwrite(turns_in(recent))
     elif days:
-        products = updates.select("product_id").distinct()
-        openings = _last_turns_before(since, turns, lake.table(SETTLED_TURNS))
-        sequence = recent.unionByName(openings.select(*recent.columns))
-        affected = join_lookup(sequence, products, "product_id", crowded, "left_semi")
-        due = turns_in(affected).where(F.col("crawl_day") >= since).withColumn("weight", F.lit(1))
-        stored = join_lookup(turns.read(days), products, "product_id", crowded, "left_semi")
-        corrections = _net(due.unionByName(stored.withColumn("weight", -F.col("weight"))))
-        turns.append(corrections).consolidate(fold=_net)
+        settled_before = settled.notes.get("before", "")
+        very_late = since < settled_before
+        earlier = _days_before(since, turns) if very_late else _settle(since, turns, settled)
+        openings = _last_turns(affected(earlier)).select(*recent.columns)
+        due = turns_in(affected(recent).unionByName(openings)).where(F.col("crawl_day") >= since)
+        _correct(turns, affected(turns.read(days)), due)
+        if very_late:
+            due = _last_turns(affected(_days_before(settled_before, turns)))
+            _correct(settled, affected(settled.read()), due)
 
 
 def read_price_changes(lake: Lake) -> DataFrame:
@@ -81,22 +86,30 @@ def _net(turns: DataFrame) -> DataFrame:
     return same_turn.agg(F.sum("weight").alias("weight")).where("weight != 0")
 
 
-def _last_turns_before(day: str, turns: Table, settled: Table) -> DataFrame:
-    """Each product's last turn before a day.
+def _correct(table: Table, stored: DataFrame, due: DataFrame) -> None:
+    """Append what it takes to turn some `stored` turns into the `due` ones."""
+    withdrawn = stored.withColumn("weight", -F.col("weight"))
+    table.append(_net(due.unionByName(withdrawn))).consolidate(fold=_net)
+
+
+def _last_turns(turns: DataFrame) -> DataFrame:
+    return newest_per_product(_net(turns))
+
+
+def _days_before(day: str, turns: Table) -> DataFrame:
+    return turns.read(other for other in turns.partitions if other < day)
+
+
+def _settle(day: str, turns: Table, settled: Table) -> DataFrame:
+    """Turns before a day, among which is each product's last.
 
     Old turns are reduced to one per product in `settled`, so a batch's cost does not grow with the
-    length of the history. An update that is older than those makes the reduction start anew.
+    length of the history. Only an update that is older than those needs the old turns themselves.
     """
-    if settled.notes.get("before", "") > day:
-        settled.truncate()
     first_unsettled = settled.notes.get("before", "")
     days = sorted(other for other in turns.partitions if first_unsettled <= other < day)
-
-    def last_turns(of_days: list[str]) -> DataFrame:
-        standing = _net(turns.read(of_days))
-        return newest_per_product(with_stored(standing, settled, settled.partitions))
-
     older, recent = days[:-UNSETTLED_DAYS], days[-UNSETTLED_DAYS:]
     if older:
-        settled.overwrite(last_turns(older), {"before": recent[0]})
-    return last_turns(recent)
+        reduced = _last_turns(with_stored(turns.read(older), settled, settled.partitions))
+        settled.overwrite(reduced, {"before": recent[0]})
+    return with_stored(turns.read(recent), settled, settled.partitions)

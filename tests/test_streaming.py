@@ -2,6 +2,7 @@
 
 import os
 import random
+from datetime import datetime
 from functools import partialmethod
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from pricetrail.sources.literals import literal_rows
 from pricetrail.sources.table import Table
 from pricetrail.streaming import arrivals, batches, duckdb_sql, feed, price_changes, queries
 from pricetrail.streaming.silver import start_silver_stream
+from tests.awkward_tables import write_tables
 from tests.shop import listing, put_bronze
 from tests.support import (
     Stop,
@@ -136,9 +138,24 @@ def test_settled_days_still_give_old_prices_and_take_very_late_updates(spark, la
     assert quiet_product_changes(20, 70) == [(50, 70)]
     assert lake.table(price_changes.SETTLED_TURNS).notes == {"before": "2026-01-06"}
     assert quiet_product_changes(3, 55) == [(50, 55), (55, 70)]
+    assert not lake.table(price_changes.SETTLED_TURNS).unused_folders()
     assert quiet_product_changes(19, 60) == [(50, 55), (55, 60), (60, 70)]
 
 
+def test_price_changes_of_a_month_that_arrives_in_any_order(spark, lake, tmp_path):
+    chance = random.Random(4)
+    rows = [
+        (n, chance.randrange(12), datetime(2026, 1, 1 + n // 5), chance.choice([None, 1, 2]))
+        for n in range(150)
+    ]
+    for batch in (rows[:100:2], rows[140:], rows[1:40:2], rows[120:140], rows[41:120], rows[:9]):
+        price_changes.maintain_price_changes(lake, literal_rows(spark, batch, UPDATES))
+    columns = ("update_id", "product_id", "crawled_at", "price")
+    export = write_tables(tmp_path, {"price_feed": [dict(zip(columns, row)) for row in rows]})
+    expected = run_sql(duckdb_sql.STREAM_PRICE_CHANGE, export)
+    assert_same_table(price_changes.read_price_changes(lake).toArrow(), expected)
+
+
 def test_feed_monitor(lake, stream_roughly, awkward_tables):
     stream_roughly(feed.monitor_feed)
     expected = run_sql(duckdb_sql.STREAM_FEED_MONITOR, awkward_tables)
