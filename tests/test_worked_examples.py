@@ -11,9 +11,11 @@ from math import log, sqrt
 import pytest
 
 from pricetrail.reports import all_queries
-from tests.awkward_tables import write_tables
+from tests.awkward_tables import CSV_HEADER, write_tables
 from tests.support import tuples
 
+HASH_OF_1 = 4266524885998034046
+
 
 def jan(day: int) -> date:
     return date(2026, 1, day)
@@ -441,10 +443,9 @@ def test_the_row_checks_treat_nulls_each_in_their_own_way(answer):
 
 
 def test_the_product_dimension_links_only_ids_that_were_listed(answer):
-    hash_of_1 = 4266524885998034046
     history = [version(None, at(1, 5), at(1, 9), scd_id="1", brand_id=1, seller_id=1)]
     assert answer("dim_product", [seen(7, 1, seller_id=1)], product_history=history) == rows(
-        (hash_of_1, None, None, None, hash_of_1, *[None] * 5, jan(1), jan(1), False)
+        (HASH_OF_1, None, None, None, HASH_OF_1, *[None] * 5, jan(1), jan(1), False)
     )
 
 
@@ -481,3 +482,63 @@ def test_reparsing_takes_only_well_typed_extras(answer):
         (1, None, None, None, None, [], None, None),
         (3, 4, None, None, None, [], None, None),
     )
+
+
+def test_seller_files_keep_zeros_padding_and_repeats_but_no_unfit_line(answer):
+    # The sellers and their typing mistakes are made up for the test.
+    texts = [CSV_HEADER, '1,"Tea, ""Ltd"" ",007,2024-02-29,1,TRUE', *['2,"",,,,'] * 2, CSV_HEADER]
+    texts += ["3,Pots,1,2025-02-29,0.5,true", "4,Cups,1,,,yes", "5,Short", "6,,,,,,"]
+    lines = [{"line_id": n, "file_name": f"{n // 4}.csv", "line": x} for n, x in enumerate(texts)]
+    assert answer("seller_csv_load", seller_csv_lines=lines) == rows(
+        (1, 'Tea, "Ltd" ', "007", date(2024, 2, 29), 1.0, True), *[(2, *[None] * 5)] * 2
+    )
+
+
+def test_the_load_and_the_compaction_plan_count_folders_and_null_ids(answer):
+    listings = [seen(None, 1, 5), seen(1, 1, -2), seen(1, 1, hour=9), seen(1, 31, category="Pots")]
+    assert answer("warehouse_load", listings) == rows(
+        ("2026-01-01", 3, 3, 2, 1, 3, True), ("2026-01-31", 1, 1, 1, 1, None, True)
+    )
+    assert answer("silver_compaction_dry_run", [*listings, seen(1, "2026-02-01")]) == rows(
+        ("2026-01", "pots", 2, 3, 4), ("2026-01", "Pots", 1, 1, 4), ("2026-02", "pots", 1, 1, 1)
+    )
+
+
+def test_published_prices_carry_their_days_changes(answer):
+    hours = list(enumerate([5, 6, 0, None, 7]))
+    listings = [seen(1, 4, price, hour, seller_id=7, seller_name="Tea") for hour, price in hours]
+    history = [version(1, at(9), scd_id="1", name="Pot", seller_id=7, brand_id=3)]
+    product = (HASH_OF_1, 1, 1, 7, 1, "Pot", None, "Tea", None)
+    assert answer("gold_catalog_publish", listings, product_history=history) == rows(
+        *((jan(4), hour, *product, price, 2) for hour, price in hours)
+    )
+
+
+def test_a_source_turns_stale_only_beyond_its_limits(answer):
+    tables = {
+        "product_history": [version(1, at(16, 11, 59, 59))],
+        "product_details": [fetch(1, time=at(9, 11, 59, 59))],
+        "price_feed": [{"received_at": at(24), "price": 0}, {"received_at": at(25)}],
+    }
+    listings = [seen(1, 16, crawled_at="2026-01-16T19:00:00+07:00")]
+    assert answer("source_freshness", listings, **tables) == rows(
+        ("silver_listings", at(16, 12), 604_800, "pass"),
+        ("product_history", at(16, 11, 59, 59), 604_801, "warn"),
+        ("product_details", at(9, 11, 59, 59), 1_209_601, "error"),
+        ("price_feed", at(24), -43_200, "pass"),
+        ("stored_prices", None, None, "error"),
+    )
+
+
+def test_the_feed_streams_on_ties_repeats_and_the_edge_of_lateness(answer):
+    columns = ("update_id", "product_id", "price", "crawled_at", "received_at")
+    updates = [(1, 1, 9, at(1, 6), at(2, 6)), *[(2, 1, None, at(1, 6), at(2, 6, 0, 1))] * 2]
+    updates += [(3, 1, 5, None, at(2, 6)), (4, None, 0, at(1, 5, 59, 59), at(1, 5, 59))]
+    feed = [dict(zip(columns, update)) for update in updates]
+    assert answer("stream_price_upsert", price_feed=feed) == rows((1, 2, *[None] * 3, at(1, 6)))
+    assert answer("stream_feed_monitor", price_feed=feed) == rows(
+        (at(1), 1, 0, 1, 0, 0), (at(1, 6), 1, 1, 0, 0, 9)
+    )
+    assert answer("stream_delivery_lag", price_feed=feed) == rows(
+        (at(1, 5), 1, -59.0, -59), (at(2, 6), 3, 86_400.5, 86_401)
+    )
