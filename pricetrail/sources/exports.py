@@ -52,8 +52,7 @@ def restore_bronze(lake: Lake, tables_dir: str) -> None:
 
 def restore_silver(lake: Lake, tables_dir: str) -> None:
     """Lay the exported listings out as the lake's Silver files."""
-    listings = read_listings(lake.spark, tables_dir)
-    layers.write_silver(layers.by_folder(listings), lake.silver)
+    layers.copy_to_silver(read_listings(lake.spark, tables_dir), lake.silver)
 
 
 def restore_csv(lines: DataFrame, header: str, folder: str) -> None:

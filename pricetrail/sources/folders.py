@@ -13,6 +13,9 @@ from pricetrail.sources.literals import no_rows
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _listing_lock = threading.Lock()
 
+_FEWEST_SPLITS = "spark.sql.files.minPartitionNum"
+_splitting_lock = threading.Lock()
+
 
 def scan_folders(
     spark: SparkSession,
@@ -40,6 +43,25 @@ def replacing_folders(rows: DataFrame, labels: Sequence[str]) -> DataFrameWriter
     return writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+@contextmanager
+def scanning_in(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Within the block, ask file scans for at least so many tasks, however few bytes they read."""
+    with _splitting_lock:
+        configured = spark.conf.get(_FEWEST_SPLITS, None)
+        usual = int(configured or spark.sparkContext.defaultParallelism)
+        if tasks > usual:
+            spark.conf.set(_FEWEST_SPLITS, tasks)
+            try:
+                yield
+            finally:
+                if configured:
+                    spark.conf.set(_FEWEST_SPLITS, configured)
+                else:
+                    spark.conf.unset(_FEWEST_SPLITS)
+            return
+    yield
+
+
 @contextmanager
 def _listing_in_bulk(spark: SparkSession) -> Iterator[None]:
     """Unless the session says otherwise, list with one task per core instead of one per folder."""

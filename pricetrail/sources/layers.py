@@ -1,6 +1,7 @@
 """Bronze and Silver on storage: one folder per `dt=/hour=/category=`."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql.types import BinaryType, TimestampType
 
 from pricetrail.functions.keys import content_stamp
 from pricetrail.sources import files
-from pricetrail.sources.folders import replacing_folders, scan_folders
+from pricetrail.sources.folders import replacing_folders, scan_folders, scanning_in
 from pricetrail.sources.schemas import BIGINT, FOLDER_LABELS, SILVER, STRING, record
 
 BRONZE = record(line=STRING, dt=STRING, hour=STRING, category=STRING)
@@ -19,6 +20,15 @@ _FILES = record(path=STRING, modificationTime=TimestampType(), length=BIGINT, co
 # Several times what an ordinary category crawl leaves behind.
 LARGE_GZIP_BYTES = 1 << 20
 
+# A writing task sorts its rows by folder. So many of them take about 150 MB of memory.
+LISTINGS_PER_TASK = 250_000
+
+# Row groups cannot be split, so a task may get up to so many times its share.
+_TOLERATED_OVERLOAD = 5
+
+# So many rows are worth a further file in their folder.
+_ROWS_PER_EXTRA_FILE = 10_000
+
 
 def day_folders(spark: SparkSession, layer: str, days: str = "*") -> list[str]:
     """The layer's day folders whose date matches a glob such as '2026-01-12' or '2026-01-*'."""
@@ -82,4 +92,35 @@ def write_bronze(lines: DataFrame, layer: str) -> None:
 def write_silver(listings: DataFrame, layer: str, *extra_columns: str) -> None:
     """Store listings as Parquet, replacing the folders that they fill."""
     writer = replacing_folders(listings.select(*SILVER.names, *extra_columns), FOLDER_LABELS)
-    writer.parquet(layer, compression="snappy")
+    writer.parquet(layer, compression="zstd")
+
+
+def copy_to_silver(scanned: DataFrame, layer: str) -> None:
+    """`write_silver` for listings that come straight from files, in any order."""
+    with _placed_for_writing(scanned, LISTINGS_PER_TASK) as listings:
+        write_silver(listings, layer)
+
+
+@contextmanager
+def _placed_for_writing(scanned: DataFrame, rows_per_task: int) -> Iterator[DataFrame]:
+    """The rows `by_folder`, unless their labels show that the scan's own tasks can write them.
+
+    A shuffle of whole rows takes many times their files' bytes. Either way, the folders get the
+    same rows.
+    """
+    with scanning_in(scanned.sparkSession, scanned.count() // rows_per_task):
+        ready = _is_ready_to_write(scanned, _TOLERATED_OVERLOAD * rows_per_task)
+        yield scanned if ready else by_folder(scanned)
+
+
+def _is_ready_to_write(scanned: DataFrame, most_rows: int) -> bool:
+    """Whether the scan's tasks keep the cores busy, fit in memory and leave few small files."""
+    new_files = scanned.groupBy(F.spark_partition_id().alias("task"), *FOLDER_LABELS).count()
+    loads = new_files.groupBy("task").agg(F.count("*").alias("files"), F.sum("count").alias("rows"))
+    tasks, file_count, rows, largest = loads.agg(
+        F.count("*"), F.sum("files"), F.sum("rows"), F.max("rows")
+    ).first()
+    if 2 * tasks < scanned.sparkSession.sparkContext.defaultParallelism or largest > most_rows:
+        return False
+    folders = scanned.select(*FOLDER_LABELS).distinct().count()
+    return file_count <= 2 * folders + rows // _ROWS_PER_EXTRA_FILE

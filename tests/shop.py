@@ -55,3 +55,16 @@ def silver_rows(spark: SparkSession, *rows: dict) -> DataFrame:
     usual = {"product_id": 1, "dt": DAY, "hour": "06", "category": "pots"}
     filled = [[{**usual, **row}.get(name) for name in schemas.SILVER.names] for row in rows]
     return literal_rows(spark, filled, schemas.SILVER)
+
+
+def export_by_category(spark: SparkSession, folder: Path, *days: str) -> DataFrame:
+    """Export ten products a day for one category per core, each category in a file of its own."""
+    path = str(folder / "silver_listings.parquet")
+    for number in range(spark.sparkContext.defaultParallelism):
+        rows = (
+            {"product_id": 10 * number + n, "category": f"c{number}", "dt": day, "price": 5}
+            for n in range(10)
+            for day in days
+        )
+        silver_rows(spark, *rows).coalesce(1).write.parquet(path, "append")
+    return spark.read.parquet(path)
