@@ -44,6 +44,20 @@ DEFINING_COLUMNS = ("product_id", *ATTRIBUTES, "category_slug", "crawled_at", "d
 # The hour at which a crawl day's snapshot counts as taken when days are caught up.
 DAILY_SNAPSHOT_HOUR = 6
 
+# A listing's three times as one number that sorts like them, and the way back from `_latest`.
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+_TIMES_AS_NUMBER = f"""
+    coalesce(timestampdiff(MICROSECOND, {_EPOCH}, crawled_at), 0) * {2**64}BD
+    + (coalesce(unix_date(dt), 0) + {2**31}) * {2**32}BD
+    + (coalesce(hour, 0) + {2**31})
+"""
+_RUN = f"pmod(_latest, {2**64}BD)"
+_TIMES = {
+    "crawled_at": f"{_EPOCH} + INTERVAL '0.000001' SECOND * ((_latest - {_RUN}) div {2**64}BD)",
+    "dt": f"date_from_unix_date(int({_RUN} div {2**32} - {2**31}))",
+    "hour": f"int({_RUN} % {2**32} - {2**31})",
+}
+
 
 def stored_products(lake: Lake, spec: SnapshotSpec = PRODUCT_SNAPSHOT) -> StoredHistory:
     """The lake's product history."""
@@ -57,12 +71,29 @@ def defining_listings(staged: DataFrame) -> DataFrame:
     their ids and opening a version each time.
     """
     order = ["category_slug", F.desc_nulls_first("crawled_at"), F.desc("dt"), F.desc("hour")]
-    return first_per_key(staged, "product_id", order)
+    return first_per_key(_without_repeats(staged), "product_id", order)
+
+
+def _without_repeats(staged: DataFrame) -> DataFrame:
+    """Of listings that differ only in `crawled_at`, `dt` and `hour`, the latest.
+
+    Spark sorts all rows for the maximum of a struct, but hashes them for that of a number. So the
+    three travel as the digits of one decimal, and a task holds each description of a product once
+    instead of once per run. A missing time is never merged with a known one.
+    """
+    alike = staged.groupBy(
+        *(name for name in staged.columns if name not in _TIMES),
+        *(F.isnotnull(name).alias(f"_has_{name}") for name in _TIMES),
+    )
+    latest = alike.agg(F.max(F.expr(_TIMES_AS_NUMBER)).alias("_latest"))
+    times = {name: F.when(F.col(f"_has_{name}"), F.expr(sql)) for name, sql in _TIMES.items()}
+    return latest.withColumns(times).select(*staged.columns)
 
 
 def known_products(staged: DataFrame, *extra_columns: str) -> DataFrame:
     """Every product ever listed, with the attributes of its defining listing."""
-    return defining_listings(staged).select("product_id", *ATTRIBUTES, *extra_columns)
+    described = staged.select(*dict.fromkeys([*DEFINING_COLUMNS, *extra_columns]))
+    return defining_listings(described).select("product_id", *ATTRIBUTES, *extra_columns)
 
 
 def daily_products(staged: DataFrame) -> DataFrame:
