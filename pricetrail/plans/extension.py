@@ -95,7 +95,7 @@ def _day_stamps(lake: Lake, listings: DataFrame | None) -> dict[str, str]:
 
 def _listings_since(lake: Lake, listings: DataFrame | None, since: date) -> DataFrame:
     if listings is None:
-        return layers.read_silver_since(lake.spark, lake.silver, since)
+        return layers.apart_by_category(layers.read_silver_since(lake.spark, lake.silver, since))
     return listings.where(F.col("dt") >= str(since))
 
 

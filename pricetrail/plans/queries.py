@@ -94,7 +94,7 @@ def warehouse_extension(
     _restore_history(lake, tables_dir)
     listings, earlier = read_listings(spark, tables_dir), F.col("dt") < str(day)
     for arrives, at in [(earlier, datetime.combine(day, time.min)), (~earlier, snapshot_time)]:
-        layers.write_silver(layers.by_folder(listings.where(arrives)), lake.silver)
+        layers.copy_to_silver(listings.where(arrives), lake.silver)
         extend_warehouse(lake, day, at)
     return _price_report(lake)
 

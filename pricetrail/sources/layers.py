@@ -3,6 +3,8 @@
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import date
+from functools import reduce
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,9 @@ _TOLERATED_OVERLOAD = 5
 # So many rows are worth a further file in their folder.
 _ROWS_PER_EXTRA_FILE = 10_000
 
+# Bounds the size of a plan. More categories than this share their scans.
+_MOST_SCANS = 64
+
 
 def day_folders(spark: SparkSession, layer: str, days: str = "*") -> list[str]:
     """The layer's day folders whose date matches a glob such as '2026-01-12' or '2026-01-*'."""
@@ -56,6 +61,21 @@ def read_silver_since(spark: SparkSession, layer: str, first_day: date) -> DataF
     return scan_folders(spark, layer, days, SILVER)
 
 
+def apart_by_category(silver: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Silver's listings, read so that a task meets many runs of the same products. No shuffle.
+
+    Spark packs files into tasks by their size alone. That mixes the categories, and leaves a task
+    few repeated texts to compress. Here each category has a scan that opens only its own folders.
+    """
+    scan = F.pmod(F.xxhash64("category"), F.lit(_MOST_SCANS))
+    sizes = dict(silver.groupBy(scan).count().collect())
+    if sum(sizes.values()) <= rows_per_task:
+        return silver
+    # Spark would run a union of single tasks as one task.
+    tasks = {number: max(2, ceil(rows / rows_per_task)) for number, rows in sizes.items()}
+    return reduce(DataFrame.union, (silver.where(scan == n).coalesce(tasks[n]) for n in tasks))
+
+
 def file_stamps(spark: SparkSession, layer: str, per_day: bool = False) -> DataFrame:
     """Per `folder` with files, or per day's folder, a `stamp` of their names, sizes and times.
 

@@ -13,14 +13,16 @@ from pricetrail.history.products import PRODUCT_SNAPSHOT, known_products, stored
 from pricetrail.ingest.gate import GateLimits
 from pricetrail.ingest.silver import build_silver
 from pricetrail.operators.snapshots import change_set
-from pricetrail.plans import warehouse_steps
+from pricetrail.plans import queries, warehouse_steps
 from pricetrail.plans.extension import extend_warehouse
 from pricetrail.plans.runs import LakeSettings, rebuild_lake, refresh_warehouse, run_day
 from pricetrail.plans.steps import RetryPolicy, exclusive_run, run_steps
 from pricetrail.quality.suite import run_suite
+from pricetrail.sources import layers, schemas
 from pricetrail.sources.exports import read_listings, read_table
+from pricetrail.sources.literals import no_rows
 from pricetrail.warehouse import staging, star
-from tests.shop import categories, listing, put_bronze, silver_rows
+from tests.shop import categories, export_by_category, listing, put_bronze, silver_rows
 from tests.support import Stop, bag, data_folders, values
 
 NO_WAITING = RetryPolicy(first_wait_seconds=0)
@@ -208,3 +210,11 @@ def test_the_lock_of_a_killed_run_expires(lake):
     os.utime(abandoned, (0, 0))
     run_steps(lake, "next", {}, NO_WAITING)
     assert abandoned.exists()
+
+
+def test_an_extension_does_not_shuffle_listings_that_lie_by_folder(spark, tmp_path, monkeypatch):
+    listings = export_by_category(spark, tmp_path, "2026-01-10", "2026-01-11")
+    no_rows(spark, schemas.PRODUCT_HISTORY).write.parquet(str(tmp_path / "product_history.parquet"))
+    monkeypatch.setattr(layers, "by_folder", lambda rows: pytest.fail("shuffled"))
+    prices = queries.warehouse_extension(spark, str(tmp_path))
+    assert bag(prices.select("product_id", "price")) == bag(listings.select("product_id", "price"))
