@@ -21,6 +21,9 @@ COMPACTED_LABELS = ["category", "month"]
 # At most about 128 MB of Parquet.
 ROWS_PER_FILE = 1_000_000
 
+# A task that reads so many listings sorts them in about 300 MB of memory.
+_ROWS_PER_READER = 500_000
+
 
 def compaction_plan(listings: DataFrame, file_id: Column) -> DataFrame:
     """Per month and category: the files to merge, their rows, and all rows of the month."""
@@ -53,12 +56,14 @@ def compact_month(
 
     new_files = F.ceil(F.col("row_count") / rows_per_file)
     shares = plan.select(*COMPACTED_LABELS, new_files.alias("files"))
-    share = F.pmod(F.xxhash64("product_id", "dt", "hour"), F.col("files"))
+    # A product stays in one file, which stores its texts once. The month's runs bound its rows.
+    share = F.pmod(F.xxhash64("product_id"), F.col("files"))
     # Spare tasks make it rare that hashing gives two large files to one of them.
     tasks = 4 * max(lake.spark.sparkContext.defaultParallelism, rows // rows_per_file)
+    scanned = layers.apart_by_category(listings, _ROWS_PER_READER)
+    labelled = scanned.withColumn("month", month_label("dt")).join(shares, COMPACTED_LABELS)
     merged = (
-        listings.withColumn("month", month_label("dt"))
-        .join(shares, COMPACTED_LABELS)
+        _compressible(labelled)
         .repartition(tasks, *COMPACTED_LABELS, share)
         .sortWithinPartitions(*COMPACTED_LABELS, "product_id", "dt", "hour")
         .select(*COMPACTED.names)
@@ -71,3 +76,12 @@ def read_compacted(lake: Lake) -> DataFrame:
     """All compacted listings, with their `month`."""
     stored = scan_folders(lake.spark, lake.compacted, [lake.compacted], COMPACTED)
     return stored.select(*COMPACTED.names)
+
+
+def _compressible(listings: DataFrame) -> DataFrame:
+    """Put a product's listings side by side in each task, so that a shuffle compresses their texts.
+
+    The optimizer drops a sort that a later one makes look useless, unless its rows are observed.
+    """
+    side_by_side = listings.sortWithinPartitions("product_id", "category", "dt", "hour")
+    return side_by_side.observe("compaction", F.count("*").alias("shuffled_rows"))

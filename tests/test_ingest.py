@@ -261,3 +261,29 @@ def test_a_stopped_relabelling_is_finished_by_the_next(lake, mislabelled, monkey
         relabel.migrate_silver(lake)
     relabel.migrate_silver(lake)
     assert labels(lake) == mislabelled
+
+
+def test_compaction_keeps_a_product_together_in_the_shuffle_and_the_files(
+    spark, lake, monkeypatch, capsys
+):
+    def explained(rows, labels):
+        rows.explain()
+        return writer(rows, labels)
+
+    runs = ({"product_id": n % 10, "hour": f"0{n // 10}"} for n in range(60))
+    layers.write_silver(silver_rows(spark, *runs), lake.silver)
+    writer = compaction.replacing_folders
+    monkeypatch.setattr(compaction, "replacing_folders", explained)
+    compaction.compact_month(lake, rows_per_file=12)
+    assert "Sort [product_id" in capsys.readouterr().out.partition("REPARTITION_BY_NUM")[2]
+    stored = spark.read.parquet(lake.compacted).select("product_id", "_metadata.file_path")
+    assert sorted(bag(stored).values()) == [6] * 10
+
+
+def test_categories_are_read_by_tasks_of_their_own(spark, lake, two_months, capsys):
+    apart = layers.apart_by_category(layers.read_silver(spark, lake.silver), rows_per_task=31)
+    apart.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert bag(apart) == bag(two_months)
+    tasks = values(apart.selectExpr("spark_partition_id() AS task", "category").distinct(), "task")
+    assert len(tasks) == len(set(tasks))
