@@ -48,13 +48,21 @@ class Table:
 
     `partition_by` names a column of few values, such as a day; a stored table keeps the one that
     it was created with. Partitions are named by the text of their value. `notes` are facts that a
-    job publishes together with its rows, such as the deliveries applied so far.
+    job publishes together with its rows, such as the deliveries applied so far. `write_options`
+    go to the Parquet writer.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str | None = None,
+        write_options: Mapping[str, object] | None = None,
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.partition_by = partition_by
+        self.write_options = {"compression": "zstd", **(write_options or {})}
         self.version = 0
         self.schema = StructType()
         self.notes: dict = {}
@@ -175,7 +183,8 @@ class Table:
 
     def _write(self, rows: DataFrame) -> list[str]:
         write = f"write_id=w{uuid4().hex}"
-        rows.write.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
+        writer = rows.write.options(**self.write_options)
+        writer.parquet(f"{self.path}/data/{write}", partitionBy=self.partition_by)
         written = self._folders_of(write)
         _own_folders[self.path].update(dict.fromkeys(written, self.version + 1))
         return written

@@ -84,7 +84,7 @@ def gold_catalog_publish(
     Names that the session's catalog already has in the two schemas are pointed at the new tables.
     """
     lake = Lake.scratch(spark)
-    listings = lake.table(raw.RAW_LISTINGS).overwrite(read_listings(spark, tables_dir)).read()
+    listings = raw.raw_table(lake).overwrite(read_listings(spark, tables_dir)).read()
     history = read_table(spark, tables_dir, "product_history")
     build_star(lake, staging.staged_listings(listings), history)
     publish_catalog(lake, gold, views)

@@ -7,13 +7,26 @@ from pyspark.sql import functions as F
 
 from pricetrail.errors import NoDataError, ReconciliationError
 from pricetrail.sources.lake import Lake
-from pricetrail.sources.layers import day_folders, read_silver
+from pricetrail.sources.layers import apart_by_category, day_folders, read_silver
 from pricetrail.sources.table import Table
 
 log = logging.getLogger(__name__)
 
 RAW_LISTINGS = "raw_listings"
 
+# Every run repeats the products' texts. Parquet stores them once per row group only if they fit its
+# dictionary and already repeat within the first page, so both must hold more than one crawl.
+_ROOMY_DICTIONARIES = {
+    "parquet.dictionary.page.size": 16 << 20,
+    "parquet.page.size": 16 << 20,
+    "parquet.page.row.count.limit": 250_000,
+}
+
+
+def raw_table(lake: Lake) -> Table:
+    """The raw table, set up for writing listings."""
+    return Table(lake.spark, lake.table_path(RAW_LISTINGS), write_options=_ROOMY_DICTIONARIES)
+
 
 def load_raw_listings(lake: Lake, listings: DataFrame | None = None) -> Table:
     """Replace the raw table by the lake's Silver, or by `listings` kept elsewhere. No shuffle.
@@ -22,7 +35,7 @@ def load_raw_listings(lake: Lake, listings: DataFrame | None = None) -> Table:
     Silver is empty or the two counts differ.
     """
     if listings is None:
-        listings = read_silver(lake.spark, lake.silver)
+        listings = apart_by_category(read_silver(lake.spark, lake.silver))
     if listings.isEmpty():
         raise NoDataError("Silver has no listings to load")
     scan = Observation()
@@ -34,7 +47,7 @@ def load_raw_listings(lake: Lake, listings: DataFrame | None = None) -> Table:
         log.info("loaded %d listings", loaded)
 
     counted = listings.observe(scan, F.count("*").alias("rows"))
-    return lake.table(RAW_LISTINGS).overwrite(counted, verify=reconcile)
+    return raw_table(lake).overwrite(counted, verify=reconcile)
 
 
 def raw_listings(lake: Lake) -> DataFrame:

@@ -1,6 +1,7 @@
 """The raw load, staging, dimensions and facts."""
 
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -170,3 +171,15 @@ def test_the_grain_check_catches_overlapping_versions_and_replaces_its_findings(
     star.build_facts(lake, staged, history)
     assert values(check_stored_grain(lake), "passed") == [True] * 4
     assert lake.rejects("daily_product").read().isEmpty()
+
+
+def test_the_raw_table_stores_the_texts_of_a_large_crawl_once(spark, lake):
+    products, runs = 40_000, 6
+    crawls = spark.range(0, products * runs, 1, 1).selectExpr(
+        f"id % {products} AS product_id",
+        f"sha2(string(id % {products}), 512) AS url",
+        f"concat('0', id div {products}) AS hour",
+    )
+    assert load_raw_listings(lake, crawls).read().count() == products * runs
+    files = Path(lake.table_path(RAW_LISTINGS)).rglob("part-*")
+    assert sum(file.stat().st_size for file in files) < 128 * products
