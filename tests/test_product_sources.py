@@ -43,3 +43,12 @@ def test_merging_keeps_the_listing_that_sorting_would_pick(spark):
     picked, expected = defining_listings(staged), first_per_key(staged, "product_id", order)
     assert picked.dtypes == expected.dtypes
     assert bag(picked.select(*as_text)) == bag(expected.select(*as_text))
+
+
+def test_an_added_column_comes_from_the_defining_listing_without_a_full_sort(spark, capsys):
+    rows = [{"hour": f"0{hour}", "badge_count": n} for hour, n in enumerate([2, 3, 1, 2])]
+    elsewhere = {"hour": "09", "category": "woks", "badge_count": 7}
+    staged = staged_listings(silver_rows(spark, *rows, elsewhere).repartition(2).checkpoint())
+    source = known_products(staged, "badge_count", "hour")
+    assert_hashed_before_any_sort(source, capsys)
+    assert bag(source.select("product_id", "badge_count", "hour")) == bag([(1, 2, 3)])
