@@ -46,8 +46,7 @@ def read_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def restore_bronze(lake: Lake, tables_dir: str) -> None:
     """Lay the exported lines out as the lake's Bronze files."""
-    lines = read_lines(lake.spark, tables_dir)
-    layers.write_bronze(layers.by_folder(lines), lake.bronze)
+    layers.copy_to_bronze(read_lines(lake.spark, tables_dir), lake.bronze)
 
 
 def restore_silver(lake: Lake, tables_dir: str) -> None:

@@ -24,6 +24,7 @@ LARGE_GZIP_BYTES = 1 << 20
 
 # A writing task sorts its rows by folder. So many of them take about 150 MB of memory.
 LISTINGS_PER_TASK = 250_000
+LINES_PER_TASK = 125_000
 
 # Row groups cannot be split, so a task may get up to so many times its share.
 _TOLERATED_OVERLOAD = 5
@@ -115,6 +116,12 @@ def write_silver(listings: DataFrame, layer: str, *extra_columns: str) -> None:
     writer.parquet(layer, compression="zstd")
 
 
+def copy_to_bronze(scanned: DataFrame, layer: str) -> None:
+    """`write_bronze` for lines that come straight from files, in any order."""
+    with _placed_for_writing(scanned, LINES_PER_TASK) as lines:
+        write_bronze(lines, layer)
+
+
 def copy_to_silver(scanned: DataFrame, layer: str) -> None:
     """`write_silver` for listings that come straight from files, in any order."""
     with _placed_for_writing(scanned, LISTINGS_PER_TASK) as listings:

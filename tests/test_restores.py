@@ -39,3 +39,16 @@ def test_finer_scans_end_with_their_block(spark):
         with scanning_in(spark, 9000):
             assert spark.conf.get(setting) == "9000"
         assert spark.conf.get(setting) == "3"
+
+
+def test_lines_that_lie_by_folder_are_not_shuffled(spark, lake, tmp_path, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    spark.range(0, 3 * cores, 1, cores).selectExpr(
+        "id AS line_id",
+        f"concat('bronze/dt={DAY}/hour=06/category=', id div 3, '/listings.jsonl.gz') AS file_path",
+        "to_json(struct(id)) AS line",
+    ).write.parquet(str(tmp_path / "bronze_lines.parquet"))
+    monkeypatch.setattr(layers, "by_folder", lambda rows: pytest.fail("shuffled"))
+    exports.restore_bronze(lake, str(tmp_path))
+    lines = exports.read_lines(spark, str(tmp_path)).select(*layers.BRONZE.names)
+    assert bag(layers.read_bronze(spark, lake.bronze)) == bag(lines)
