@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from pricetrail.functions.dates import at_hour
 from pricetrail.operators.catch_up import RUN_AT
@@ -75,17 +76,24 @@ def defining_listings(staged: DataFrame) -> DataFrame:
 
 
 def _without_repeats(staged: DataFrame) -> DataFrame:
-    """Of listings that differ only in `crawled_at`, `dt` and `hour`, the latest.
+    """Of listings that differ only in `crawled_at`, `dt`, `hour` and numeric measures, the latest.
 
     Spark sorts all rows for the maximum of a struct, but hashes them for that of a number. So the
-    three travel as the digits of one decimal, and a task holds each description of a product once
+    times travel as the digits of one decimal, and a task holds each description of a product once
     instead of once per run. A missing time is never merged with a known one.
+
+    A measure may change with every run, so it is taken from the latest listing and not grouped by.
+    An added text is grouped by, since picking one would make Spark sort again.
     """
-    alike = staged.groupBy(
-        *(name for name in staged.columns if name not in _TIMES),
+    numbers = (field.name for field in staged.schema if isinstance(field.dataType, NumericType))
+    measures = [name for name in numbers if name not in DEFINING_COLUMNS]
+    alike = staged.withColumn("_time", F.expr(_TIMES_AS_NUMBER)).groupBy(
+        *(name for name in staged.columns if name not in (*_TIMES, *measures)),
         *(F.isnotnull(name).alias(f"_has_{name}") for name in _TIMES),
     )
-    latest = alike.agg(F.max(F.expr(_TIMES_AS_NUMBER)).alias("_latest"))
+    latest = alike.agg(
+        F.max("_time").alias("_latest"), *(F.max_by(name, "_time").alias(name) for name in measures)
+    )
     times = {name: F.when(F.col(f"_has_{name}"), F.expr(sql)) for name, sql in _TIMES.items()}
     return latest.withColumns(times).select(*staged.columns)
 

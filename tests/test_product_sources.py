@@ -1,5 +1,6 @@
 """Picking the listing that defines each product, without sorting all listings."""
 
+import re
 from itertools import combinations, product
 
 from pyspark.sql import functions as F
@@ -52,3 +53,35 @@ def test_an_added_column_comes_from_the_defining_listing_without_a_full_sort(spa
     source = known_products(staged, "badge_count", "hour")
     assert_hashed_before_any_sort(source, capsys)
     assert bag(source.select("product_id", "badge_count", "hour")) == bag([(1, 2, 3)])
+
+
+def test_changing_measures_do_not_keep_a_products_listings_from_merging(spark, capsys):
+    rows = ({"hour": f"{n:02}", "badge_count": 24 - n, "rating_average": n / 8} for n in range(24))
+    staged = staged_listings(silver_rows(spark, *rows).repartition(2).checkpoint())
+    source = known_products(staged, "badge_count", "rating_average")
+    assert_hashed_before_any_sort(source, capsys)
+    source.explain()
+    merged_by = " ".join(re.findall(r"HashAggregate\(keys=\[(.*?)\]", capsys.readouterr().out))
+    assert "product_id" in merged_by
+    assert not re.search("badge_count|rating_average", merged_by)
+    assert bag(source.select("badge_count", "rating_average")) == bag([(1, 23 / 8)])
+
+
+def test_added_columns_all_come_from_the_listing_that_sorting_would_pick(spark):
+    crawled = [None, "2026-01-11T05:00:06+00:00", "2026-01-12T05:00:06+00:00"]
+    places = product(["cups", "pots"], crawled, [None, "06", "12"])
+    added = ("badge_count", "price", "inventory_status")
+    readings = [(None, 5, "available"), (3, None, "available"), (1, 9, None)]
+    cases = product(combinations(places, 2), product(readings, repeat=2))
+    names = ("category", "crawled_at", "hour", *added)
+    rows = (
+        {"product_id": number or None, **dict(zip(names, place + reading))}
+        for number, case in enumerate(cases)
+        for place, reading in zip(*case)
+    )
+    staged = staged_listings(silver_rows(spark, *rows))
+    order = ["category_slug", F.desc_nulls_first("crawled_at"), F.desc("hour")]
+    picked = known_products(staged.union(staged).repartition(3), *added)
+    expected = first_per_key(staged, "product_id", order).select(*picked.columns)
+    assert picked.dtypes == expected.dtypes
+    assert bag(picked) == bag(expected)
